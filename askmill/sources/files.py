@@ -1,0 +1,51 @@
+"""Small marker files and folder listings, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The session's Hadoop file systems. Table data never goes through this class."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def absolute(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder does not exist."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+    def read_text(self, path: str) -> str:
+        """A small file's text; empty if the file does not exist."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            return ""
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str = "") -> None:
+        """Create or replace a small file, and any folders above it."""
+        system, location = self._locate(path)
+        stream = system.create(location, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def _locate(self, path: str):
+        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(self._configuration), location
