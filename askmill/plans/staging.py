@@ -4,9 +4,9 @@ Nothing is cast or cleaned. A raw column that is not declared is dropped, and a
 missing is an error.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from askmill.operators.ranking import latest_per_key, row_number_by_key
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, TAGS, USERS
@@ -21,11 +21,15 @@ TIE_BREAKERS = (
 )
 
 
-def latest_questions(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The given columns of each question's newest row. Only those and the order are read."""
-    columns = list(columns)
-    tie_breakers = [name for name in TIE_BREAKERS if name in columns]
-    return latest_per_key(raw, ["id"], VERSION_ORDER, tie_breakers).select(*columns)
+def latest_questions(raw: DataFrame, columns: Sequence[str], **derived: Column) -> DataFrame:
+    """The given columns of each question's newest row, and columns derived from that row.
+
+    Only what is asked for is read. Derived columns are computed before the shuffle, so a report on
+    the length of bodies does not move the bodies.
+    """
+    tie_breakers = [*(name for name in TIE_BREAKERS if name in columns), *derived]
+    latest = latest_per_key(raw.withColumns(derived), ["id"], VERSION_ORDER, tie_breakers)
+    return latest.select(*columns, *derived)
 
 
 def stage_questions(raw: DataFrame) -> DataFrame:

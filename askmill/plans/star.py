@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.plans import marts
@@ -27,13 +27,15 @@ class Star:
         self._spark = spark
         self._origin = origin
         self._stored = isinstance(origin, Warehouse)
+        self._opened: dict[str, DataFrame] = {}
 
-    def questions(self, *columns: str) -> DataFrame:
-        """One row per question: ``question_id`` and the given staging columns."""
+    def questions(self, *columns: str, **derived: Column) -> DataFrame:
+        """One row per question: ``question_id``, the given staging columns, and derived ones."""
         if self._stored:
-            rows = self._origin.read(STAGED[QUESTIONS]).select("id", *columns)
+            staged = self._origin.read(STAGED[QUESTIONS])
+            rows = staged.withColumns(derived).select("id", *columns, *derived)
         else:
-            rows = latest_questions(self.raw(QUESTIONS), ["id", *columns])
+            rows = latest_questions(self.raw(QUESTIONS), ["id", *columns], **derived)
         # A join on the id adds this filter by itself. Stating it makes every use of the frame in a
         # report the same plan, so that Spark scans and shuffles the questions only once.
         return rows.where(F.isnotnull("id")).withColumnRenamed("id", "question_id")
@@ -73,4 +75,6 @@ class Star:
         """A table of the raw layer: the landed rows, before any deduplication."""
         if self._stored:
             return self._origin.read(RAW[name])
-        return read_as_raw(self._spark, self._origin, name)
+        if name not in self._opened:
+            self._opened[name] = read_as_raw(self._spark, self._origin, name)
+        return self._opened[name]

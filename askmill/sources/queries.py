@@ -151,7 +151,7 @@ def catalog_questions(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_reputations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a model of the users as a plain table."""
     users = read_source(spark, source_dir, USERS)
-    return _stored(Table("marts", "reputations"), users.select("id", "display_name", "reputation"))
+    return stored_copy(Table("marts", "reputations"), users.select("id", "display_name", "reputation"))
 
 
 def edited_answers_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,13 +168,13 @@ def edited_answers_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def answers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every answer row by creation month, including rows that have no creation time."""
     answers = read_source(spark, source_dir, ANSWERS).select(*_POST_KEYS)
-    return _stored(Table("trusted", "answer_scores", month_of="creation_date"), answers)
+    return stored_copy(Table("trusted", "answer_scores", month_of="creation_date"), answers)
 
 
 def answers_by_question(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every answer row in key order, so that a question's answers lie together."""
     answers = read_source(spark, source_dir, ANSWERS).select("parent_id", *_POST_KEYS)
-    return _stored(Table("trusted", "threads", cluster_by=STAGED[ANSWERS].cluster_by), answers)
+    return stored_copy(Table("trusted", "threads", cluster_by=STAGED[ANSWERS].cluster_by), answers)
 
 
 def _with_landed(spark: SparkSession, source_dir: str, name: str) -> Landing:
@@ -183,7 +183,8 @@ def _with_landed(spark: SparkSession, source_dir: str, name: str) -> Landing:
     return landing
 
 
-def _stored(table: Table, rows: DataFrame) -> DataFrame:
+def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
+    """Write one table to a scratch warehouse, and read it back."""
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.write(table, rows)
     return warehouse.read(table)
