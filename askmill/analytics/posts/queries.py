@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.analytics.posts import activity, answerers, answers, questions
 from askmill.plans.star import Origin, Star
-from askmill.sources.schemas import YEARS
 
 
 def question_traits_outcomes(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -18,7 +17,7 @@ def question_traits_outcomes(spark: SparkSession, origin: Origin) -> DataFrame:
 def unanswered_backlog(spark: SparkSession, origin: Origin) -> DataFrame:
     """How many questions were still waiting for a first answer at the end of each month."""
     star = Star(spark, origin)
-    return questions.unanswered_backlog(star.questions("creation_date"), star.answers, YEARS)
+    return questions.unanswered_backlog(star.questions("creation_date"), star.answers, star.years)
 
 
 def asking_time_heatmap(spark: SparkSession, origin: Origin) -> DataFrame:

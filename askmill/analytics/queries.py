@@ -24,7 +24,7 @@ def technology_trends(spark: SparkSession, origin: Origin) -> DataFrame:
     """The mart of each tag's yearly question volume, share, rank and change."""
     star = Star(spark, origin)
     asked, tagged = star.questions("tags", "creation_date"), star.tagged_questions("creation_date")
-    return stored_copy(marts.TECHNOLOGY_TRENDS, trends.technology_trends(asked, tagged, YEARS))
+    return stored_copy(marts.TECHNOLOGY_TRENDS, trends.technology_trends(asked, tagged, star.years))
 
 
 def user_engagement(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -94,7 +94,7 @@ def publish_dashboard_extracts(
         days_active=days_active(),
     )
     tagged = star.tagged_questions("creation_date")
-    warehouse.write_all(marts.analytics_marts(asked, tagged, star.answers, star.users, YEARS))
+    warehouse.write_all(marts.analytics_marts(asked, tagged, star.answers, star.users, star.years))
     return stack(
         labelled(
             rows.agg(row_count().alias("row_count"), total("question_count").alias("question_count")),

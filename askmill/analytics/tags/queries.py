@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.analytics.tags import relations, standings, trends
 from askmill.plans.star import Origin, Star
-from askmill.sources.schemas import YEARS
 
 
 def tag_monthly_momentum(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every tag's gap-free monthly series, with trailing-year and running totals."""
-    return trends.monthly_momentum(Star(spark, origin).tagged_questions("creation_date"), YEARS)
+    star = Star(spark, origin)
+    return trends.monthly_momentum(star.tagged_questions("creation_date"), star.years)
 
 
 def rising_and_falling_tags(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -17,12 +17,14 @@ def rising_and_falling_tags(spark: SparkSession, origin: Origin) -> DataFrame:
     star = Star(spark, origin)
     questions = star.questions("tags", "creation_date")
     tagged = star.tagged_questions("creation_date")
-    return trends.rising_and_falling(questions, tagged, early=YEARS[-6:-3], late=YEARS[-3:])
+    end = star.years.stop
+    return trends.rising_and_falling(questions, tagged, range(end - 6, end - 3), range(end - 3, end))
 
 
 def tag_lifecycle(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each tag's first and last question, its peak year, and how much of the peak remains."""
-    return trends.lifecycle(Star(spark, origin).tagged_questions("creation_date"), YEARS[-1])
+    star = Star(spark, origin)
+    return trends.lifecycle(star.tagged_questions("creation_date"), star.years[-1])
 
 
 def tag_cooccurrence(spark: SparkSession, origin: Origin) -> DataFrame:

@@ -17,8 +17,8 @@ from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
 
-def merge_questions(warehouse: Warehouse, batch: DataFrame) -> set[date]:
-    """Upsert exported question rows into the staging table; return the months rewritten.
+def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Upsert exported question rows into the staging table, which is created if need be.
 
     A row takes the stored one's place only if it is newer, so batches may come in any order and
     any number of times. A question whose creation month changes leaves no copy in the old month.
@@ -26,17 +26,17 @@ def merge_questions(warehouse: Warehouse, batch: DataFrame) -> set[date]:
     table = STAGED[QUESTIONS]
     incoming = stage_questions(batch)
     if not warehouse.exists(table):
-        warehouse.write(table, incoming.limit(0))
+        warehouse.write(table, incoming)
+        return
     warehouse.finish_rewrite(table)
 
-    newer = materialize(_newer_than_stored(incoming, warehouse.read(table)))
+    newer = materialize(_newer_than_stored(incoming, warehouse.read(table)), warehouse.workbench)
     arrives_in = month_bucket("creation_date")
     leaves = F.when(F.isnotnull("_stored"), F.col("_stored.month")).otherwise(arrives_in)
     months = _distinct_months(newer, F.explode(F.array(arrives_in, leaves)))
     stored = warehouse.read_months(table, months)
     kept = stored.join(newer, stored.id.eqNullSafe(newer.id), "left_anti")
     warehouse.replace_months(table, months, kept.unionByName(newer.drop("_stored")))
-    return months
 
 
 def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,13 +19,11 @@ class RunJournal:
 
     def __init__(self, warehouse: Warehouse, parameters: dict):
         self._files = warehouse.files
-        runs = f"{warehouse.root}/runs"
-        latest = max((int(name) for name in self._files.names(runs) if name.isdigit()), default=0)
-        described = json.dumps(parameters, sort_keys=True)
-        self.folder = f"{runs}/{latest:06d}"
-        if self._has(_FINISHED) or self._files.read_text(self._path(_PARAMETERS)) != described:
-            self.folder = f"{runs}/{latest + 1:06d}"
-            self._files.write_text(self._path(_PARAMETERS), described)
+        number = _latest_number(warehouse)
+        self.folder = _run_folder(warehouse, number)
+        if self._has(_FINISHED) or _parameters(warehouse, number) != parameters:
+            self.folder = _run_folder(warehouse, number + 1)
+            self._files.write_text(self._path(_PARAMETERS), json.dumps(parameters))
 
     def is_done(self, step: str) -> bool:
         return self._has(step + _STEP_SUFFIX)
@@ -41,3 +39,22 @@ class RunJournal:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
+
+
+def latest_parameters(warehouse: Warehouse) -> dict:
+    """The parameters of the latest run; empty if there has been none."""
+    return _parameters(warehouse, _latest_number(warehouse))
+
+
+def _latest_number(warehouse: Warehouse) -> int:
+    names = warehouse.files.names(f"{warehouse.root}/runs")
+    return max((int(name) for name in names if name.isdigit()), default=0)
+
+
+def _run_folder(warehouse: Warehouse, number: int) -> str:
+    return f"{warehouse.root}/runs/{number:06d}"
+
+
+def _parameters(warehouse: Warehouse, number: int) -> dict:
+    text = warehouse.files.read_text(f"{_run_folder(warehouse, number)}/{_PARAMETERS}")
+    return json.loads(text or "{}")

@@ -222,9 +222,9 @@ def bridge_question_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.expose_bridge(_filled(spark, inputs))
 
 
-def question_version_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+def question_version_ranks(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every raw question row, numbered within its id from the one that staging keeps."""
-    return staging.version_ranks(read_as_raw(spark, source_dir, QUESTIONS))
+    return staging.version_ranks(Star(spark, origin).raw(QUESTIONS))
 
 
 def read_month_range(

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.plans import marts
+from askmill.plans.journal import latest_parameters
 from askmill.plans.staging import latest_questions
 from askmill.plans.tables import DIM_TAGS, DIM_USERS, FACT_ANSWERS, RAW, STAGED
 from askmill.sources.folder import read_as_raw
-from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS, USERS
+from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS, USERS, YEARS
 from askmill.sources.warehouse import Warehouse
 
 # A source folder, or a warehouse that has been refreshed.
@@ -49,6 +50,12 @@ class Star:
         questions = self.questions(*columns).select(F.lit(True).alias("is_question"), *columns)
         return questions.union(self.answers.select(F.lit(False), *columns))
 
+    @cached_property
+    def years(self) -> range:
+        """The years of posts: those of the warehouse's latest refresh, or else the default ones."""
+        years = latest_parameters(self._origin).get("years", YEARS) if self._stored else YEARS
+        return range(years[0], years[-1] + 1)
+
     @cached_property
     def answers(self) -> DataFrame:
         """The answer fact."""

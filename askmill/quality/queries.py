@@ -11,6 +11,12 @@ from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS, Y
 from askmill.sources.warehouse import Warehouse
 
 
+def declared_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every missing, extra or retyped column of the sources' files, to be read before a load."""
+    actual = {name: rows.schema for name, rows in read_sources(spark, source_dir).items()}
+    return profile.compare_schemas(spark, SCHEMAS, actual)
+
+
 def key_tests(spark: SparkSession, origin: Origin) -> DataFrame:
     """Nulls and repeats in the raw layer's five keys."""
     star = Star(spark, origin)

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,11 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for one-off runs."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
 
+    @cached_property
+    def workbench(self) -> str:
+        """A scratch folder that successive updates reuse, so that a long stream leaves only one."""
+        return scratch_folder(self.spark, "update")
+
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
