@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count, total
 from askmill.functions.text import parse_count
-from askmill.functions.time import month_bucket
+from askmill.functions.time import month_number, month_start, utc_date
 
 ALL = "all"
 
+# The grains of the rollup, by their length in months.
+GRAINS = {1: "month", 3: "quarter", 12: "year"}
+
 
 def all_posts(questions: DataFrame, staged_answers: DataFrame) -> DataFrame:
     """One table of posts. An answer's view count is text, and is kept only if it is a plain number."""
@@ -33,32 +36,41 @@ def all_posts(questions: DataFrame, staged_answers: DataFrame) -> DataFrame:
 def activity_rollup(posts: DataFrame) -> DataFrame:
     """Posts, distinct authors and score by month, quarter, year and overall, per type and for both.
 
-    Only one row per author, type and month is copied to the eight groups that it belongs to.
+    Each author is reduced to one row per type and month, and those few rows are brought together.
+    Their eight-fold expansion and the distinct counts then need no further large shuffle.
     """
-    kind = F.when(F.col("is_question"), "question").otherwise("answer")
-    monthly = posts.groupBy(
-        kind.alias("kind"), month_bucket("creation_date").alias("month"), "owner_user_id"
-    ).agg(row_count().alias("posts"), F.sum("score").alias("score"))
-    return (
-        monthly.withColumn("post_type", F.explode(F.array("kind", F.lit(ALL))))
-        .select("*", F.inline(_periods(F.col("month"))))
-        .groupBy("post_type", "period", "grain")
+    month = month_number(utc_date("creation_date")).alias("month")
+    monthly = posts.groupBy("is_question", month, "owner_user_id").agg(
+        row_count().alias("posts"), F.sum("score").alias("score")
+    )
+    either_kind = F.array("is_question", F.lit(None))
+    totals = (
+        monthly.repartition("owner_user_id")
+        .withColumn("is_question", F.explode(either_kind))
+        .withColumn("months", F.explode(F.lit([*GRAINS, None])))
+        .groupBy("is_question", "months", (F.col("month") - F.col("month") % F.col("months")).alias("start"))
         .agg(
             F.sum("posts").alias("post_count"),
             F.count_distinct("owner_user_id").alias("author_count"),
             total("score").alias("total_score"),
         )
     )
+    post_type = F.when(totals.is_question, "question").when(~totals.is_question, "answer")
+    grain = F.coalesce(*[F.when(totals.months == months, name) for months, name in GRAINS.items()])
+    return totals.select(
+        F.coalesce(post_type, F.lit(ALL)).alias("post_type"),
+        F.coalesce(_period_label(month_start(totals.start), grain), F.lit(ALL)).alias("period"),
+        F.coalesce(grain, F.lit(ALL)).alias("grain"),
+        "post_count",
+        "author_count",
+        "total_score",
+    )
 
 
-def _periods(month: Column) -> Column:
-    year = F.year(month).cast("string")
-    labels = {
-        "month": F.left(month.cast("string"), F.lit(len("yyyy-mm"))),
-        "quarter": F.concat(year, F.lit("-Q"), F.quarter(month).cast("string")),
-        "year": year,
-        ALL: F.lit(ALL),
-    }
-    return F.array(
-        *[F.struct(label.alias("period"), F.lit(grain).alias("grain")) for grain, label in labels.items()]
+def _period_label(start: Column, grain: Column) -> Column:
+    year = F.year(start)
+    return (
+        F.when(grain == "month", F.format_string("%04d-%02d", year, F.month(start)))
+        .when(grain == "quarter", F.format_string("%04d-Q%d", year, F.quarter(start)))
+        .when(grain == "year", F.format_string("%04d", year))
     )

@@ -4,13 +4,14 @@ Every iteration is stored in the shared folder, so plans stay short and a lost e
 most part of one iteration.
 """
 
-import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from askmill.functions.measures import or_zero, row_count, total
+from askmill.functions.measures import row_count, total
 from askmill.operators.joins import (
     HOT_KEY_ROWS,
     HotKeys,
@@ -28,29 +29,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     Nodes without outgoing edges spread their rank over all nodes, so the ranks sum to 1. Every
     rank ends within the relative ``tolerance`` of its limit.
     """
-    spark = edges.sparkSession
     edges = materialize(edges)
     nodes = materialize(_node_weights(edges))
     size, dead_ends = nodes.agg(row_count(), F.count_if(F.col("out_weight") == 0)).first()
     ranks = nodes.withColumn("rank", F.lit(1 / max(size, 1)))
-    if size == 0:
-        return ranks.select("node", "rank", "in_weight")
-
-    # The edges are laid out for the join once; each iteration shuffles only the ranks to them.
+    if size:
+        folder = scratch_folder(edges.sparkSession, "pagerank")
+        settled = tolerance / _error_growth(size, damping)
+        stranded, change, slot = dead_ends / size, math.inf, 0
+        with _prepared_links(edges) as (links, hot):
+            while change > settled:
+                base = (1 - damping + damping * stranded) / size
+                passed = _pass_ranks(ranks, links, hot, base, damping)
+                # Two folders take turns, so the space used does not grow with the iterations.
+                ranks, stranded, change = _store_ranks(passed, f"{folder}/{slot}")
+                slot = 1 - slot
+    return ranks.select("node", "rank", "in_weight")
+
+
+@contextmanager
+def _prepared_links(edges: DataFrame) -> Iterator[tuple[DataFrame, HotKeys]]:
+    """The edges partitioned and sorted for the join, so an iteration only shuffles ranks to them."""
     hot = find_hot_keys(edges, ["source"])
-    links = salt_rows(edges, ["source"], hot)
-    links = links.repartition(shuffle_partitions(spark), "source", "_salt").persist()
-    folder = scratch_folder(spark, "pagerank")
-    settled = tolerance / _error_growth(size, damping)
-    stranded, change = dead_ends / size, math.inf
+    links = (
+        salt_rows(edges, ["source"], hot)
+        .repartition(shuffle_partitions(edges.sparkSession), "source", "_salt")
+        .sortWithinPartitions("source", "_salt")
+        .persist()
+    )
     try:
-        for iteration in itertools.count():
-            if change <= settled:
-                return ranks.select("node", "rank", "in_weight")
-            base = (1 - damping + damping * stranded) / size
-            ranks, stranded, change = _store_ranks(
-                _pass_ranks(ranks, links, hot, base, damping), f"{folder}/{iteration % 2}"
-            )
+        yield links, hot
     finally:
         links.unpersist()
 
@@ -77,20 +85,17 @@ def _error_growth(size: int, damping: float) -> float:
 def _pass_ranks(
     ranks: DataFrame, links: DataFrame, hot: HotKeys, base: float, damping: float
 ) -> DataFrame:
-    senders = ranks.where(F.col("out_weight") > 0).select(
-        F.col("node").alias("source"), (F.col("rank") / F.col("out_weight")).alias("per_weight")
-    )
-    flows = links.join(salt_lookup(senders, ["source"], hot), ["source", "_salt"]).select(
-        F.col("target").alias("node"), (F.col("per_weight") * F.col("weight")).alias("inflow")
-    )
+    senders = ranks.where("out_weight > 0").selectExpr("node AS source", "rank / out_weight AS per_weight")
+    flows = links.join(salt_lookup(senders, ["source"], hot), ["source", "_salt"])
     return (
-        flows.unionByName(ranks, allowMissingColumns=True)
+        flows.selectExpr("target AS node", "per_weight * weight AS inflow")
+        .unionByName(ranks, allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            F.max("out_weight").alias("out_weight"),
-            F.max("in_weight").alias("in_weight"),
-            F.max("rank").alias("previous"),
-            (base + damping * total("inflow")).alias("rank"),
+            F.expr("max(out_weight) AS out_weight"),
+            F.expr("max(in_weight) AS in_weight"),
+            F.expr("max(rank) AS previous"),
+            F.expr(f"{base!r}D + {damping!r}D * coalesce(sum(inflow), 0) AS rank"),
         )
     )
 
@@ -100,11 +105,12 @@ def _store_ranks(ranks: DataFrame, folder: str) -> tuple[DataFrame, float, float
     observation = Observation()
     observed = ranks.observe(
         observation,
-        total(F.when(F.col("out_weight") == 0, F.col("rank"))).alias("stranded"),
-        F.max(F.abs(F.col("previous") / F.col("rank") - 1)).alias("change"),
+        F.expr("sum(if(out_weight = 0, rank, 0)) AS stranded"),
+        F.expr("max(abs(previous / rank - 1)) AS change"),
     )
     stored = materialize(observed.drop("previous"), folder)
-    return stored, observation.get["stranded"], observation.get["change"]
+    metrics = observation.get
+    return stored, metrics["stranded"], metrics["change"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

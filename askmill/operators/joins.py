@@ -61,6 +61,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_
 
 def salt_rows(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_salt``, which scatters the rows of hot keys and is 0 for the others."""
+    if not hot.hashes:
+        return rows.withColumn("_salt", F.lit(0))
     # The input partition scatters identical rows, and both parts are the same when a task reruns.
     scatter = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.splits))
     return rows.withColumn("_salt", F.when(hot.contains(keys), scatter.cast("int")).otherwise(0))
@@ -68,6 +70,8 @@ def salt_rows(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
 
 def salt_lookup(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_salt``, repeating the row of a hot key once for each value it can take."""
+    if not hot.hashes:
+        return lookup.withColumn("_salt", F.lit(0))
     last = F.when(hot.contains(keys), hot.splits - 1).otherwise(0)
     return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 

@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegralType, StructField, StructType, TimestampType
 
 from askmill.functions.measures import or_zero, row_count, total
 
@@ -43,17 +43,16 @@ def _status(declared_type: str | None, actual_type: str | None) -> str:
 
 def column_fill(rows: DataFrame) -> DataFrame:
     """Each column's name, position and type, the table's rows, and the column's non-null values."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).cast("long").alias("column_position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            row_count().alias("row_count"),
-            F.count(field.name).alias("filled_count"),
-        )
-        for position, field in enumerate(rows.schema, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    counts = rows.agg(row_count().alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled"))
+    types = F.lit([field.dataType.simpleString() for field in rows.schema])
+    place = F.col("place")
+    return counts.select("row_count", F.posexplode("filled").alias("place", "filled_count")).select(
+        F.lit(rows.columns)[place].alias("column_name"),
+        (place + 1).cast("long").alias("column_position"),
+        types[place].alias("data_type"),
+        "row_count",
+        "filled_count",
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -64,9 +63,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     and a column's distinct values are spread over all tasks.
     """
     fields = rows.schema.fields
-    cells = rows.select(F.inline(F.array(*[_cell(*numbered) for numbered in enumerate(fields)])))
+    cells = ", ".join(_cell(place, field) for place, field in enumerate(fields))
     profile = (
-        cells.groupBy("place", "number", "text")
+        rows.selectExpr(f"stack({len(fields)}, {cells}) AS (place, number, text)")
+        .groupBy("place", "number", "text")
         .count()
         .groupBy("place")
         .agg(
@@ -98,18 +98,13 @@ def _is_time(field: StructField) -> bool:
     return isinstance(field.dataType, TimestampType)
 
 
-def _cell(place: int, field: StructField) -> Column:
-    """A value in a form common to all columns: ``number`` gives its range, ``text`` its identity."""
-    value, text = F.col(field.name), F.lit(None).cast("string")
+def _cell(place: int, field: StructField) -> str:
+    """SQL for a value in a form common to all columns: its place, a number to range over, and text."""
+    value = "`" + field.name.replace("`", "``") + "`"
     if isinstance(field.dataType, IntegralType):
-        number = value
-    elif _is_time(field):
-        number = F.unix_micros(value)
-    else:
-        value = value if isinstance(field.dataType, StringType) else value.cast("string")
-        number = F.length(value)
-        # Bodies are most of the data. Their digests tell them apart at a fraction of the shuffle.
-        text = F.when(number > _DIGEST_LENGTH, F.sha2(value, 256)).otherwise(value)
-    return F.struct(
-        F.lit(place).alias("place"), number.cast("long").alias("number"), text.alias("text")
-    )
+        return f"{place}, bigint({value}), string(NULL)"
+    if _is_time(field):
+        return f"{place}, unix_micros({value}), string(NULL)"
+    # Bodies are most of the data. Their digests tell them apart at a fraction of the shuffle.
+    text = f"string({value})"
+    return f"{place}, bigint(length({text})), if(length({text}) > {_DIGEST_LENGTH}, sha2({text}, 256), {text})"

@@ -23,6 +23,8 @@ SINGLE_MACHINE_SETTINGS = {
     # Listing a few hundred local month folders is quicker than starting a Spark job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.hive.gatherFastStats": "false",
+    # Writing 180 month folders takes every core, even when the rows would fit in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
 }
 
 

@@ -59,10 +59,12 @@ def audience_overlap(tagged: DataFrame, size: int = 50) -> DataFrame:
     place = F.row_number().over(Window.orderBy("tag_name"))
     placed = materialize(biggest.select(place.alias("place"), "tag_name", "askers"))
     earlier = F.explode(F.sequence(F.lit(0), F.col("place") - 1))
-    second = placed.withColumn("place", earlier).toDF("place", "tag_b", "askers_b")
+    second = placed.repartition(size).withColumn("place", earlier).toDF("place", "tag_b", "askers_b")
     pairs = second.join(F.broadcast(placed.toDF("place", "tag_a", "askers_a")), "place")
-    either = F.theta_sketch_estimate(F.theta_union("askers_a", "askers_b", LOG_SKETCH_SIZE))
-    shared = F.theta_sketch_estimate(F.theta_intersection("askers_a", "askers_b"))
-    return pairs.select(
-        "tag_a", "tag_b", F.least(shared, either).alias("shared_users"), either.alias("either_users")
+    estimates = pairs.select(
+        "tag_a",
+        "tag_b",
+        F.theta_sketch_estimate(F.theta_intersection("askers_a", "askers_b")).alias("shared_users"),
+        F.theta_sketch_estimate(F.theta_union("askers_a", "askers_b", LOG_SKETCH_SIZE)).alias("either_users"),
     )
+    return estimates.withColumn("shared_users", F.least("shared_users", "either_users"))

@@ -23,7 +23,7 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     with connect(source_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
