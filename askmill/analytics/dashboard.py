@@ -40,8 +40,15 @@ WAIT_BANDS = {
 }
 ACTIVITY_BANDS = {0: "no posts", 1: "1 post", 2: "2 to 9 posts", 10: "10 to 99 posts", 100: "100 or more"}
 
-_CSV = {"header": "true", "escape": '"', "timeZone": "UTC", "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false"}
+# Standard CSV that keeps every value: by default Spark trims text and cuts times to milliseconds.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def top_technologies(trends: DataFrame) -> DataFrame:
@@ -102,7 +109,9 @@ def publish_extracts(warehouse: Warehouse, run_date: date) -> dict[str, DataFram
         rows, folder = extract(warehouse.read(mart)), f"{root}/run_date={run_date}/{name}"
         one_file = rows.repartition(1).sortWithinPartitions(*rows.columns[:2])
         one_file.write.mode("overwrite").options(**_CSV).csv(folder)
-        return warehouse.spark.read.options(**_CSV).csv(folder, rows.schema, multiLine=True)
+        # With a null marker of its own, the reader tells a quoted empty text from an empty field.
+        reader = warehouse.spark.read.options(**_CSV, multiLine="true", nullValue="\0")
+        return reader.csv(folder, rows.schema)
 
     published = run_together(warehouse.spark, [partial(publish, name) for name in EXTRACTS])
     if run_date.isoformat() >= warehouse.files.read_text(f"{root}/latest"):

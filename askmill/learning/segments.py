@@ -31,7 +31,8 @@ def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
     # Most users share their point with many others, so the distinct points are clustered, weighted.
     weighted = points.groupBy(*_AXES).count()
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(weighted)
-    model = KMeans(k=count, weightCol="count", seed=seed, tol=0.01).fit(vectors)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=count, weightCol="count", seed=seed, tol=0.01, solver="row").fit(vectors)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
 

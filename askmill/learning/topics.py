@@ -24,6 +24,9 @@ LABEL_WORDS = 8
 MAX_WORD_SHARE = 0.1
 MIN_WORD_QUESTIONS = 3
 
+# K-means can leave two centres in one theme. Centres with this cosine or more are one topic.
+SAME_THEME = 0.8
+
 # The topic of questions that have no word of the vocabulary.
 NO_TOPIC = -1
 
@@ -49,8 +52,9 @@ def assign_topics(questions: DataFrame, topics: int = 20, seed: int = 0) -> Data
     has_words = F.size(F.unwrap_udt("present")["values"]) > 0
     learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, tol=0.02, seed=seed)
     model = learner.fit(vectors.where(has_words).select("features"))
-    labels = F.lit([_label(centre, list(weights)) for centre in model.clusterCenters()])
-    topic = F.col("prediction")
+    topic_numbers, centres = _merge_alike(model.clusterCenters())
+    labels = F.lit([_label(centre, list(weights)) for centre in centres])
+    topic = F.lit(topic_numbers)[F.col("prediction")]
     return (
         model.transform(vectors.where(has_words))
         .select(*kept, topic.cast("long").alias("topic"), labels[topic].alias("top_words"))
@@ -85,6 +89,14 @@ def _unit_vectors(questions: DataFrame, weights: dict[str, float]) -> DataFrame:
     return questions
 
 
+def _merge_alike(centres: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
+    """The topic number of each unit-length centre, and the summed centres of each topic."""
+    alike = np.array(centres) @ np.array(centres).T >= SAME_THEME
+    _, numbers = np.unique(alike.argmax(axis=1), return_inverse=True)
+    merged = [np.array(centres)[numbers == number].sum(axis=0) for number in range(numbers.max() + 1)]
+    return numbers.tolist(), merged
+
+
 def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
     heaviest = np.argsort(-centre, kind="stable")[:LABEL_WORDS]
     return " ".join(vocabulary[place] for place in heaviest if centre[place] > 0)

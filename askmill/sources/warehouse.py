@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
 from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,7 +193,7 @@ class Warehouse:
         database, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
         if layer not in self._layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
-            taken_by = self.files.absolute(self.spark.catalog.getDatabase(database).locationUri)
+            taken_by = self.files.absolute(unquote(self.spark.catalog.getDatabase(database).locationUri))
             if taken_by != folder:
                 raise ValueError(f"The database {database} belongs to {taken_by}; use another name.")
             self._layers.add(layer)
