@@ -15,12 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.analytics.marts import (
-    ANSWER_PERFORMANCE,
-    QUESTION_QUALITY,
-    TECHNOLOGY_TRENDS,
-    USER_ENGAGEMENT,
-)
+from askmill.analytics.marts import ANSWER_PERFORMANCE, QUESTION_QUALITY, TECHNOLOGY_TRENDS, USER_ENGAGEMENT
 from askmill.functions.measures import row_count
 from askmill.operators.ranking import top_per_group
 from askmill.parallel import run_together

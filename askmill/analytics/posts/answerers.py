@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.functions.measures import row_count, total
+from askmill.functions.measures import row_count
 from askmill.functions.time import HOUR, extract_year
-from askmill.operators.joins import lookup_join
-from askmill.operators.windows import max_before, split_window, sum_before
+from askmill.operators.joins import find_hot_keys
+from askmill.operators.windows import balanced_window, max_before, sum_before
 
 
 def concentration(answers: DataFrame) -> DataFrame:
@@ -47,26 +47,27 @@ def concentration(answers: DataFrame) -> DataFrame:
 def track_record(answers: DataFrame, recent: int = 720 * HOUR) -> DataFrame:
     """Each answer with what its author had answered strictly before it, ever and within ``recent``.
 
-    The recent count needs no sliding window: each answer adds one when it is given and takes one
-    away when it ages out, so all the figures are running totals over the author's timeline.
+    An answer is three events on its author's timeline: it reads the record, it enters the record,
+    and it ages out of the recent count. Of simultaneous events the readings come first. So all the
+    figures are running totals, with no sliding window and no join.
     """
     owned = answers.where(F.isnotnull("owner_user_id")).withColumnRenamed("owner_user_id", "user_id")
-    moment = ["user_id", "creation_date"]
     ages_out_at = F.timestamp_micros(F.unix_micros("creation_date") + recent)
-    given = F.col("ages_out") == 0
-    timeline = (
-        owned.select(
-            "user_id",
-            "score",
-            F.posexplode(F.array("creation_date", ages_out_at)).alias("ages_out", "creation_date"),
-        )
-        .groupBy(*moment)
-        .agg(
-            F.count_if(given).alias("given"),
-            total(F.when(given, F.col("score"))).alias("earned"),
-            (F.count_if(given) - F.count_if(~given)).alias("recent_change"),
-            F.max(F.when(given, F.col("creation_date"))).alias("given_at"),
-        )
+    reads, enters, ages_out = (F.col("event") == place for place in range(3))
+    timeline = owned.select(
+        "user_id",
+        "answer_id",
+        "score",
+        F.posexplode(F.array("creation_date", "creation_date", ages_out_at)).alias("event", "at"),
+    ).select(
+        "user_id",
+        "at",
+        "event",
+        F.when(reads, F.col("answer_id")).alias("answer_id"),
+        F.when(enters, 1).alias("given"),
+        F.when(enters, F.col("score")).alias("earned"),
+        F.when(enters, 1).when(ages_out, -1).alias("recent_change"),
+        F.when(enters, F.col("at")).alias("given_at"),
     )
     measures = {
         "prior_answers": sum_before("given"),
@@ -74,9 +75,6 @@ def track_record(answers: DataFrame, recent: int = 720 * HOUR) -> DataFrame:
         "recent_answers": sum_before("recent_change"),
         "previous_answer_at": max_before("given_at"),
     }
-    records = split_window(timeline, ["user_id"], ["creation_date"], measures)
-    return lookup_join(
-        owned.select("answer_id", *moment),
-        records.where(F.col("given") > 0).select(*moment, *measures),
-        moment,
-    ).select("answer_id", *moment, *measures)
+    hot = find_hot_keys(owned, ["user_id"])
+    records = balanced_window(timeline, ["user_id"], ["at", "event"], measures, hot).where(reads)
+    return records.select("answer_id", "user_id", F.col("at").alias("creation_date"), *measures)

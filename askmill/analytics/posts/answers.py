@@ -7,7 +7,7 @@ from askmill.analytics.threads import is_accepted, with_question
 from askmill.functions.measures import or_zero, ratio, row_count
 from askmill.functions.time import elapsed_seconds
 from askmill.operators.joins import find_hot_keys, lookup_join
-from askmill.operators.windows import split_window, sum_before
+from askmill.operators.windows import balanced_window, sum_before
 
 
 def answer_performance(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -38,8 +38,9 @@ def answer_performance(questions: DataFrame, answers: DataFrame) -> DataFrame:
 def order_effect(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Acceptance and mean score by an answer's place in its thread. Repeated rows share a place."""
     order = ["creation_date", "answer_id"]
+    hot = find_hot_keys(answers, ["question_id"])
     places = (
-        with_question(answers.select("question_id", "score", *order), questions)
+        with_question(answers.select("question_id", "score", *order), questions, hot=hot)
         .groupBy("question_id", *order)
         .agg(
             F.lit(1).alias("one"),
@@ -49,7 +50,7 @@ def order_effect(questions: DataFrame, answers: DataFrame) -> DataFrame:
             F.sum("score").alias("score"),
         )
     )
-    placed = split_window(places, ["question_id"], order, {"earlier": sum_before("one")})
+    placed = balanced_window(places, ["question_id"], order, {"earlier": sum_before("one")}, hot)
     return placed.groupBy((F.col("earlier") + 1).alias("answer_position")).agg(
         F.sum("rows").alias("answer_rows"),
         row_count().alias("question_count"),

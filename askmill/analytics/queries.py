@@ -10,14 +10,14 @@ from askmill.analytics.posts import answers, questions
 from askmill.analytics.tags import trends
 from askmill.analytics.users import engagement
 from askmill.functions.measures import row_count, total
+from askmill.operators.frames import labelled, stack
 from askmill.plans import refresh
 from askmill.plans.marts import days_active
 from askmill.plans.queries import staged_warehouse
 from askmill.plans.star import Origin, Star
-from askmill.plans.totals import labelled, stack
-from askmill.sources.queries import RUN_DATE, stored_copy
+from askmill.sources.queries import RUN_DATE
 from askmill.sources.schemas import YEARS
-from askmill.sources.warehouse import Warehouse
+from askmill.sources.warehouse import Warehouse, stored_copy
 
 
 def technology_trends(spark: SparkSession, origin: Origin) -> DataFrame:

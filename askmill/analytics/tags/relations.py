@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askmill.functions.measures import row_count
 from askmill.functions.time import extract_year
 from askmill.operators.graphs import connected_components
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 
 def tag_sets(tagged: DataFrame) -> DataFrame:

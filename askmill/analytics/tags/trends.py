@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import or_zero, row_count, total
-from askmill.functions.time import (
-    extract_year,
-    in_years,
-    month_number,
-    month_numbers,
-    month_start,
-    utc_date,
-)
+from askmill.functions.time import extract_year, in_years, month_number, month_numbers, month_start, utc_date
 from askmill.operators.ranking import top_per_group
 
 

@@ -7,7 +7,7 @@ from askmill.analytics.threads import is_accepted, with_question
 from askmill.functions.measures import row_count
 from askmill.operators.graphs import connected_components, pagerank
 from askmill.operators.joins import lookup_join
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 
 def _help_given(questions: DataFrame, answers: DataFrame) -> DataFrame:

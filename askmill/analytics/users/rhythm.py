@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count
-from askmill.functions.time import (
-    MINUTE,
-    elapsed_micros,
-    month_number,
-    month_start,
-    time_slot,
-    utc_date,
-)
+from askmill.functions.time import MINUTE, elapsed_micros, month_number, month_start, time_slot, utc_date
 
 
 def _owned(posts: DataFrame) -> DataFrame:

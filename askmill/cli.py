@@ -11,18 +11,24 @@ from askmill.analytics.dashboard import publish_extracts
 from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
 from askmill.plans import history, incremental, refresh
-from askmill.plans.tables import DIM_TAGS, RAW
+from askmill.plans.marts import fact_answers
+from askmill.plans.staging import stage_answers
+from askmill.plans.tables import DIM_TAGS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.plans.totals import warehouse_totals
+from askmill.quality.freshness import check_freshness
 from askmill.quality.quarantine import CLEAN, quarantine_posts
-from askmill.quality.queries import declared_schema_check
+from askmill.quality.queries import declared_schema_check, layer_reconciliation
 from askmill.reports import REPORTS, SOURCE_REPORTS
+from askmill.scratch import scratch_scope
 from askmill.session import build_session
 from askmill.sources.folder import read_sources
-from askmill.sources.schemas import ANSWERS, QUESTIONS, USERS, YEARS
+from askmill.sources.schemas import ANSWERS, QUESTIONS, YEARS
 from askmill.sources.warehouse import Warehouse
 from askmill.streaming import ingest, monitors
 from askmill.streaming.arrivals import read_arrivals
 
+logger = logging.getLogger(__name__)
+
 STREAM_JOBS = ("land-answers", "latest-questions", "daily-tags", "fast-answers", "alerts")
 
 _STORAGE_HELP = "root folder of the warehouse"
@@ -34,7 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("askmill").setLevel(logging.INFO)
-    return options.command(build_session(options.master), options) or 0
+    spark = build_session(options.master)
+    with scratch_scope(spark):
+        return options.command(spark, options) or 0
 
 
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -42,15 +50,18 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     faults = declared_schema_check(spark, options.sources).where("status IN ('missing', 'type_mismatch')")
     if not faults.isEmpty():
         faults.show(100, truncate=False)
-        logging.getLogger(__name__).error("The sources do not have the declared columns.")
+        logger.error("The sources do not have the declared columns.")
         return 1
     warehouse, sources = _warehouse(spark, options), read_sources(spark, options.sources)
+    for stale in check_freshness(sources, options.run_date).where("NOT passed").collect():
+        logger.warning("%s shows no activity in the month before the run date.", stale.table_name)
     if options.quarantine:
         quarantine_posts(sources, warehouse)
         sources = {**sources, **{name: warehouse.read(table) for name, table in CLEAN.items()}}
     refresh.full_refresh(sources, warehouse, options.years, options.run_date, options.years_per_step)
-    if options.user_history:
-        history.merge_user_snapshot(warehouse, warehouse.read(RAW[USERS]), options.run_date)
+    if options.history:
+        for name in history.HISTORIES:
+            history.merge_snapshot(warehouse, name, warehouse.read(RAW[name]), options.run_date)
     build_analytics_marts(warehouse, options.years)
     publish_extracts(warehouse, options.run_date)
     warehouse_totals(warehouse).show(truncate=False)
@@ -58,14 +69,32 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def run_merge_questions(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Upsert a batch of exported question rows into the staging table."""
-    incremental.merge_questions(_warehouse(spark, options), _batch(spark, options))
+    """Upsert a batch of exported question rows into staging, and carry the changes into the fact."""
+    warehouse = _warehouse(spark, options)
+    incremental.merge_questions(warehouse, _batch(spark, options))
+    logger.info("Rewrote %d months of the fact.", len(incremental.update_fact(warehouse, FACT_QUESTIONS)))
 
 
 def run_add_answers(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add newly active answers to the answer fact, rewriting only their months."""
-    months = incremental.add_active_answers(_warehouse(spark, options), _batch(spark, options), options.since)
-    print(f"Rewrote {len(months)} months.")
+    """Add newly active answers to staging and to the fact, rewriting only their months."""
+    warehouse, staged = _warehouse(spark, options), stage_answers(_batch(spark, options))
+    incremental.add_active_rows(warehouse, STAGED[ANSWERS], staged, options.since)
+    months = incremental.add_active_rows(warehouse, FACT_ANSWERS, fact_answers(staged), options.since)
+    logger.info("Rewrote %d months of the fact.", len(months))
+
+
+def run_update_marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the facts and the analytic marts up to date with staging, after merges or a stream."""
+    warehouse = _warehouse(spark, options)
+    for fact in (FACT_QUESTIONS, FACT_ANSWERS):
+        logger.info("Rewrote %d months of %s.", len(incremental.update_fact(warehouse, fact)), fact.name)
+    build_analytics_marts(warehouse, options.years)
+
+
+def run_reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Account for every source post row in the warehouse's facts: not landed, superseded or kept."""
+    counts = layer_reconciliation(spark, options.sources, _warehouse(spark, options))
+    counts.orderBy("table_name", "period").show(1_000, truncate=False)
 
 
 def run_report(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -140,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-date", type=date.fromisoformat, required=True, help="date of the snapshots")
     sub.add_argument("--years-per-step", type=int, help="land posts in restartable groups of years")
     sub.add_argument("--quarantine", action="store_true", help="set faulty posts aside first")
-    sub.add_argument("--user-history", action="store_true", help="also update the user history")
+    sub.add_argument("--history", action="store_true", help="also update the user and tag histories")
 
     sub = job("merge-questions", run_merge_questions)
     sub.add_argument("batch", help="Parquet files of question rows")
@@ -149,6 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("batch", help="Parquet files of answer rows")
     sub.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC activity time")
 
+    job("update-marts", run_update_marts)
+
+    sub = command("reconcile", run_reconcile)
+    sub.add_argument("--storage", required=True, help=_STORAGE_HELP)
+    sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
+
     sub = command("report", run_report)
     sub.add_argument("report", choices=sorted(REPORTS | SOURCE_REPORTS))
     origin = sub.add_mutually_exclusive_group(required=True)

@@ -7,7 +7,7 @@ class Files:
     """The session's Hadoop file systems. Table data never goes through this class."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def absolute(self, path: str) -> str:
@@ -19,6 +19,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder; 0 if there is no such path."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder does not exist."""
         system, location = self._locate(folder)
@@ -46,6 +51,11 @@ class Files:
         finally:
             stream.close()
 
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a folder that ``scratch_folder`` named in this run."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def _locate(self, path: str):
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        location = self._path_class(path)
         return location.getFileSystem(self._configuration), location

@@ -13,6 +13,9 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters as a pattern.
+_SPACE = r"[\pZ\t-\r\x85]"
+
 _WORD = r"[\p{L}\p{Nd}]+"
 _COUNT = r"\A[0-9]{1,18}\z"
 
@@ -27,6 +30,18 @@ def trim_whitespace(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
+def trimmed_pieces_sql(column: str, separator: str) -> str:
+    """SQL for the array of a list's pieces, each without outer white space. Views need it as text.
+
+    Few lists have any white space, and those are cleaned in one pass before the split. That takes
+    half the time of trimming every piece.
+    """
+    mark = re.escape(separator)
+    padding = rf"(?:\A|(?<={mark})){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?={mark}|\z)"
+    unpadded = f"if({column} RLIKE r'{_SPACE}', regexp_replace({column}, r'{padding}', ''), {column})"
+    return f"split({unpadded}, r'{mark}')"
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower the letters A to Z and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

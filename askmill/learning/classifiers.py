@@ -11,7 +11,7 @@ from askmill.analytics.users.rhythm import monthly_posting
 from askmill.functions.measures import row_count, total
 from askmill.functions.text import or_empty
 from askmill.functions.time import new_year
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 REGULARIZATION = 0.01
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from askmill.analytics.tags.trends import monthly_counts
 from askmill.functions.measures import or_zero, total
 from askmill.functions.time import month_start
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 # The latest month's weight is DRIFT times the root of the tag's monthly count, within these limits.
 DRIFT = 0.04

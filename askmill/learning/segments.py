@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.analytics.users.engagement import with_post_counts
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 _AXES = ("question_count", "answer_count", "reputation")
 

@@ -15,7 +15,7 @@ from askmill.functions.time import DAY, elapsed_micros, in_years, new_year
 from askmill.operators.joins import lookup_join
 from askmill.operators.ranking import top_per_group
 from askmill.plans.marts import tag_questions
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 # A word must raise a tag's chance by this much. Its questions are padded by this many without the
 # tag, so that a word seen once is not taken as proof.

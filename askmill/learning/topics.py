@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count
 from askmill.functions.time import extract_year
-from askmill.session import materialize
+from askmill.scratch import materialize
 
 VOCABULARY_SIZE = 20_000
 LABEL_WORDS = 8

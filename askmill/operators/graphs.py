@@ -12,15 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count, total
-from askmill.operators.joins import (
-    HOT_KEY_ROWS,
-    HotKeys,
-    find_hot_keys,
-    lookup_join,
-    salt_lookup,
-    salt_rows,
-)
-from askmill.session import materialize, scratch_folder, shuffle_partitions
+from askmill.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys, lookup_join, salt_lookup, salt_rows
+from askmill.scratch import materialize, scratch_folder
+from askmill.session import shuffle_partitions
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

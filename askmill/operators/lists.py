@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.text import split_literal, trim_whitespace
+from askmill.functions.text import trimmed_pieces_sql
 
 
 def unnest_list(
@@ -13,7 +13,7 @@ def unnest_list(
 
     With ``distinct``, repeats are removed inside each list, which needs no shuffle.
     """
-    pieces = F.transform(split_literal(column, separator), trim_whitespace)
+    pieces = F.expr(trimmed_pieces_sql(column, separator))
     if distinct:
         pieces = F.array_distinct(pieces)
     return rows.withColumn(piece, F.explode(pieces)).drop(column)

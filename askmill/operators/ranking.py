@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.operators.windows import split_window, sum_before, sum_overall
+from askmill.operators.windows import balanced_window, sum_before, sum_overall
 
 
 def top_per_group(
@@ -43,7 +43,7 @@ def row_number_by_key(
 
     Null is least, and tied rows take consecutive numbers.
     """
-    numbered = split_window(
+    numbered = balanced_window(
         rows.withColumn("_one", F.lit(1)),
         keys,
         [F.desc_nulls_last(column) for column in order],

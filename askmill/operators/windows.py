@@ -1,8 +1,8 @@
 """Running totals and exact medians for groups too large for one task.
 
-An ordinary window sends all rows of a key to one task. Here the rows are cut into ordered blocks
-of even size first. Each block computes its own running values, and a key that spans several blocks
-is corrected with the totals of its other blocks.
+An ordinary window sends all rows of a key to one task. For large groups, the rows are cut into
+ordered blocks of even size first. Each block computes its own running values, and a key that spans
+several blocks is corrected with the totals of its other blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import or_zero, row_count
-from askmill.session import materialize
+from askmill.operators.joins import HotKeys, find_hot_keys
+from askmill.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,10 @@ class Measure:
     combine: Callable[[Column, Column], Column]
     whole_group: bool = False
 
+    def of_whole_groups(self, window: WindowSpec) -> Column:
+        """The measure, where each of the window's partitions is a whole group."""
+        return self.combine(F.lit(None), self.over(self.column, window))
+
     def over(self, column: str, window: WindowSpec) -> Column:
         end = Window.unboundedFollowing if self.whole_group else -1
         return self.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, end))
@@ -51,6 +56,27 @@ def spread_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return marked.repartitionByRange(*order, "_origin").drop("_origin")
 
 
+def balanced_window(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Like ``split_window``, but only hot keys pay for being split; the others take one shuffle.
+
+    Pass ``hot`` when ``rows`` is costly to compute and a cheaper frame has the same keys.
+    """
+    hot = hot or find_hot_keys(rows, keys)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    columns = {name: measure.of_whole_groups(in_group) for name, measure in measures.items()}
+    if not hot.hashes:
+        return rows.withColumns(columns)
+    is_hot = hot.contains(keys)
+    split = split_window(rows.where(is_hot), keys, order, measures)
+    return rows.where(~is_hot).withColumns(columns).unionByName(split)
+
+
 def split_window(
     rows: DataFrame,
     keys: Sequence[str],

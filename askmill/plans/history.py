@@ -1,16 +1,31 @@
-"""What changes between dated snapshots, and the user history built from them."""
+"""What changes between dated snapshots, and the history dimensions built from them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.plans.tables import USER_HISTORY
+from askmill.plans.tables import TAG_HISTORY, USER_HISTORY
+from askmill.sources.layout import Table
+from askmill.sources.schemas import TAGS, USERS
 from askmill.sources.warehouse import Warehouse
 
-# A change in one of these columns starts a new version of a user.
-TRACKED_COLUMNS = ("display_name", "location", "reputation")
+
+@dataclass(frozen=True)
+class History:
+    """A history dimension: its table, its name for ``id``, and the columns that start a new version."""
+
+    table: Table
+    key: str
+    tracked: tuple[str, ...]
+
+
+HISTORIES = {
+    USERS: History(USER_HISTORY, "user_id", ("display_name", "location", "reputation")),
+    TAGS: History(TAG_HISTORY, "tag_id", ("tag_name",)),
+}
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, columns: Sequence[str], counter: str) -> DataFrame:
@@ -21,12 +36,8 @@ def snapshot_diff(old: DataFrame, new: DataFrame, columns: Sequence[str], counte
     """
     before = old.select("id", F.struct(*columns).alias("old"))
     after = new.select("id", F.struct(*columns).alias("new"))
-    change_type = (
-        F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    )
-    differing = [
-        F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in columns
-    ]
+    change_type = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in columns]
     return (
         before.join(after, "id", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
@@ -39,47 +50,51 @@ def snapshot_diff(old: DataFrame, new: DataFrame, columns: Sequence[str], counte
     )
 
 
-def merge_user_snapshot(warehouse: Warehouse, users: DataFrame, snapshot_date: date) -> None:
-    """Bring the user history up to one snapshot. Snapshots must come in date order.
+def merge_snapshot(warehouse: Warehouse, name: str, snapshot: DataFrame, snapshot_date: date) -> None:
+    """Bring the history of users or of tags up to one snapshot. Snapshots must come in date order.
 
-    A version ends when its user is missing from a snapshot or differs in a tracked column. The
+    A version ends when its id is missing from a snapshot or differs in a tracked column. The
     latest date may be merged again, with the same or corrected rows, and then replaces its effects.
     """
-    if not warehouse.exists(USER_HISTORY):
-        warehouse.write(USER_HISTORY, _first_versions(users, snapshot_date))
+    history = HISTORIES[name]
+    table = history.table
+    if not warehouse.exists(table):
+        warehouse.write(table, _first_versions(history, snapshot, snapshot_date))
         return
-    warehouse.finish_rewrite(USER_HISTORY)
-    _check_date_order(warehouse.read(USER_HISTORY), snapshot_date)
+    warehouse.finish_rewrite(table)
+    _check_date_order(warehouse.read(table), snapshot_date)
 
     months = {None, snapshot_date.replace(day=1)}
-    recent = warehouse.read_months(USER_HISTORY, months)
+    recent = warehouse.read_months(table, months)
     ended_earlier = (F.col("valid_to") < snapshot_date).eqNullSafe(True)
     open_before = recent.where(~ended_earlier & (F.col("valid_from") < snapshot_date))
-    versions = _advance_versions(open_before, users, snapshot_date)
-    warehouse.replace_months(USER_HISTORY, months, versions.union(recent.where(ended_earlier)))
+    versions = _advance_versions(history, open_before, snapshot, snapshot_date)
+    warehouse.replace_months(table, months, versions.union(recent.where(ended_earlier)))
 
 
-def _check_date_order(history: DataFrame, snapshot_date: date) -> None:
-    [latest] = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()
+def _check_date_order(versions: DataFrame, snapshot_date: date) -> None:
+    [latest] = versions.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()
     if latest and latest > snapshot_date:
         raise ValueError(f"The history has reached {latest}, so {snapshot_date} cannot be merged.")
 
 
-def _first_versions(users: DataFrame, snapshot_date: date) -> DataFrame:
-    return users.select(
-        F.col("id").alias("user_id"),
+def _first_versions(history: History, snapshot: DataFrame, snapshot_date: date) -> DataFrame:
+    return snapshot.select(
+        F.col("id").alias(history.key),
         F.lit(snapshot_date).alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"),
-        *TRACKED_COLUMNS,
+        *history.tracked,
     )
 
 
-def _advance_versions(open_versions: DataFrame, users: DataFrame, snapshot_date: date) -> DataFrame:
-    """Continue or end each open version, and start one for each new or changed user."""
-    values = F.struct(*TRACKED_COLUMNS)
-    before = open_versions.select("user_id", "valid_from", values.alias("old"))
-    after = users.select(F.col("id").alias("user_id"), values.alias("new"))
+def _advance_versions(
+    history: History, open_versions: DataFrame, snapshot: DataFrame, snapshot_date: date
+) -> DataFrame:
+    """Continue or end each open version, and start one for each new or changed id."""
+    key, values = history.key, F.struct(*history.tracked)
+    before = open_versions.select(key, "valid_from", values.alias("old"))
+    after = snapshot.select(F.col("id").alias(key), values.alias("new"))
     changed = ~F.col("old").eqNullSafe(F.col("new"))
     today = F.lit(snapshot_date)
     continued = F.struct(
@@ -91,10 +106,8 @@ def _advance_versions(open_versions: DataFrame, users: DataFrame, snapshot_date:
         F.when(changed, F.col("new")).alias("tracked"),
     )
     return (
-        before.join(after, "user_id", "full")
-        .select("user_id", F.inline(F.array(continued, started)))
+        before.join(after, key, "full")
+        .select(key, F.inline(F.array(continued, started)))
         .where(F.isnotnull("tracked"))
-        .select(
-            "user_id", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "tracked.*"
-        )
+        .select(key, "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "tracked.*")
     )

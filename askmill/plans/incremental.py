@@ -1,6 +1,6 @@
 """Updates between full refreshes, which rewrite only the months that they change.
 
-Both updates can be repeated, also after a stop, and end in the table that a rebuild would give.
+Each update can be repeated, also after a stop, and ends in the table that a rebuild would give.
 """
 
 from datetime import date, datetime
@@ -8,11 +8,13 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmill.functions.measures import row_count
 from askmill.functions.time import instant, month_bucket
-from askmill.plans.marts import fact_answers
+from askmill.plans.refresh import MART_MODELS
 from askmill.plans.staging import TIE_BREAKERS, VERSION_ORDER, stage_questions
-from askmill.plans.tables import FACT_ANSWERS, STAGED
-from askmill.session import materialize
+from askmill.plans.tables import STAGED
+from askmill.scratch import materialize
+from askmill.sources.layout import Table
 from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
@@ -60,20 +62,41 @@ def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def add_active_answers(warehouse: Warehouse, staged_answers: DataFrame, since: datetime) -> set[date]:
-    """Add the answer rows last active at or after ``since`` to the fact; return the months rewritten.
+def add_active_rows(warehouse: Warehouse, table: Table, rows: DataFrame, since: datetime) -> set[date]:
+    """Add the rows last active at or after ``since`` to a table of answers; return the months rewritten.
 
     Answers have no key, so the time span identifies the update: in the months concerned, stored
     rows from that span are what an earlier attempt added, and they are replaced rather than doubled.
     """
-    warehouse.finish_rewrite(FACT_ANSWERS)
+    warehouse.finish_rewrite(table)
     is_new = F.col("last_activity_date") >= instant(since)
-    new_rows = fact_answers(staged_answers.where(is_new))
+    new_rows = rows.where(is_new)
     months = _distinct_months(new_rows, month_bucket("creation_date"))
-    kept = warehouse.read_months(FACT_ANSWERS, months).where(~is_new.eqNullSafe(True))
-    warehouse.replace_months(FACT_ANSWERS, months, kept.unionByName(new_rows))
+    kept = warehouse.read_months(table, months).where(~is_new.eqNullSafe(True))
+    warehouse.replace_months(table, months, kept.unionByName(new_rows))
+    return months
+
+
+def update_fact(warehouse: Warehouse, fact: Table) -> set[date]:
+    """Rebuild the months of a fact that no longer agree with its staging table, and return them.
+
+    Months are compared by checksum, which reads no bodies and shuffles one row per task and month.
+    It needs no record of what changed, so it also catches up after a stop or after a stream's merges.
+    """
+    name, model = MART_MODELS[fact]
+    warehouse.finish_rewrite(fact)
+    wanted = _month_checksums(model(warehouse.read(STAGED[name])))
+    months = {month for month, *_ in wanted ^ _month_checksums(warehouse.read(fact))}
+    warehouse.replace_months(fact, months, model(warehouse.read_months(STAGED[name], months)))
     return months
 
 
+def _month_checksums(rows: DataFrame) -> set[tuple]:
+    # Hashing skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19)")
+    by_month = rows.groupBy(month_bucket("creation_date")).agg(row_count(), F.sum(row_hash))
+    return {tuple(row) for row in by_month.collect()}
+
+
 def _distinct_months(rows: DataFrame, month: Column) -> set[date]:
     return {row[0] for row in rows.select(month).distinct().collect()}

@@ -6,24 +6,22 @@ Counters such as ``answer_count`` and ``tag_count`` are the site's own and are n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.text import WHITESPACE
+from askmill.functions.text import trimmed_pieces_sql
 from askmill.functions.time import elapsed_days
 from askmill.operators.lists import unnest_list
 
 TAG_SEPARATOR = "|"
 
-_WHITESPACE_LITERAL = "".join(f"\\u{ord(character):04x}" for character in WHITESPACE)
-
 # In SQL because a catalog view needs its text. A tag listed twice, or a name shared by two tag
 # ids, gives two rows. Only the question's side is trimmed, and case matters.
 BRIDGE_QUERY = f"""
 SELECT question.id AS question_id, tag.tag_id, tag.tag_name
 FROM (
-    SELECT id, explode(split(tags, '[{TAG_SEPARATOR}]')) AS piece
+    SELECT id, explode({trimmed_pieces_sql("tags", TAG_SEPARATOR)}) AS piece
     FROM {{questions}}
     WHERE tags IS NOT NULL
 ) AS question
-JOIN {{tags}} AS tag ON tag.tag_name = btrim(question.piece, '{_WHITESPACE_LITERAL}')
+JOIN {{tags}} AS tag ON tag.tag_name = question.piece
 """
 
 

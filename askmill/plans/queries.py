@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count, total
 from askmill.functions.time import extract_year, month_bucket
+from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
 from askmill.plans import history, lookups, marts, refresh, staging
+from askmill.plans.journal import latest_parameters
 from askmill.plans.star import Origin, Star
-from askmill.plans.tables import (
-    BRIDGE,
-    DIM_TAGS,
-    DIM_USERS,
-    FACT_ANSWERS,
-    FACT_QUESTIONS,
-    RAW,
-    STAGED,
-    USER_HISTORY,
-)
-from askmill.plans.totals import control_totals, labelled, mart_totals, stack, warehouse_totals
+from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
+from askmill.plans.totals import control_totals, mart_totals, warehouse_totals
 from askmill.quality.profile import column_fill
 from askmill.sources.folder import (
     archived_copy,
@@ -245,33 +238,52 @@ def lookup_clustered_answers(spark: SparkSession, origin: Origin) -> DataFrame:
     return lookups.most_viewed_threads(questions, stored.read(STAGED[ANSWERS]))
 
 
-def user_snapshot_diff(spark: SparkSession, source_dir: str, since: date = LAST_RUN_DATE) -> DataFrame:
-    """The users added, removed or changed since an archived snapshot."""
-    changes = _changes_since(spark, source_dir, USERS, since, "reputation")
+def user_snapshot_diff(spark: SparkSession, origin: Origin, since: date | None = None) -> DataFrame:
+    """The users added, removed or changed since an earlier snapshot, by default the previous run's."""
+    changes = _changes_since(spark, origin, USERS, since, "reputation")
     return changes.withColumnsRenamed({"id": "user_id", "change": "reputation_change"})
 
 
-def tag_snapshot_diff(spark: SparkSession, source_dir: str, since: date = LAST_RUN_DATE) -> DataFrame:
-    """The tags added, removed or changed since an archived snapshot; a rename breaks old links."""
-    changes = _changes_since(spark, source_dir, TAGS, since, "count")
+def tag_snapshot_diff(spark: SparkSession, origin: Origin, since: date | None = None) -> DataFrame:
+    """The tags added, removed or changed since an earlier snapshot; a rename breaks old links."""
+    changes = _changes_since(spark, origin, TAGS, since, "count")
     return changes.withColumnsRenamed({"id": "tag_id", "change": "count_change"})
 
 
 def user_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the archived user snapshots in date order, and return the stored history."""
-    warehouse = Warehouse.scratch(spark)
-    archive = read_archive(spark, source_dir, USERS)
+    return _archived_history(spark, source_dir, USERS)
+
+
+def tag_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the archived tag snapshots in date order, and return the names that each tag has had."""
+    return _archived_history(spark, source_dir, TAGS)
+
+
+def _archived_history(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    warehouse, archive = Warehouse.scratch(spark), read_archive(spark, source_dir, name)
     for snapshot_date in archived_dates(archive) or [RUN_DATE]:
-        history.merge_user_snapshot(warehouse, archived_copy(archive, snapshot_date), snapshot_date)
-    return warehouse.read(USER_HISTORY)
+        history.merge_snapshot(warehouse, name, archived_copy(archive, snapshot_date), snapshot_date)
+    return warehouse.read(history.HISTORIES[name].table)
 
 
 def _changes_since(
-    spark: SparkSession, source_dir: str, name: str, since: date, counter: str
+    spark: SparkSession, origin: Origin, name: str, since: date | None, counter: str
 ) -> DataFrame:
-    old = archived_copy(read_archive(spark, source_dir, name), since)
+    if isinstance(origin, Warehouse):
+        old = origin.landing.load_snapshot(name, since or _previous_run_date(origin, name))
+    else:
+        old = archived_copy(read_archive(spark, origin, name), since or LAST_RUN_DATE)
     columns = [column for column in SCHEMAS[name].names if column != "id"]
-    return history.snapshot_diff(old, read_source(spark, source_dir, name), columns, counter)
+    return history.snapshot_diff(old, Star(spark, origin).raw(name), columns, counter)
+
+
+def _previous_run_date(warehouse: Warehouse, name: str) -> date:
+    loaded = latest_parameters(warehouse).get("run_date", "")
+    earlier = [day for day in warehouse.landing.snapshot_dates(name) if day.isoformat() < loaded]
+    if not earlier:
+        raise ValueError(f"No snapshot of {name} was landed before the latest refresh.")
+    return earlier[-1]
 
 
 def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

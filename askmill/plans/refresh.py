@@ -15,26 +15,10 @@ from askmill.parallel import run_together
 from askmill.plans import marts
 from askmill.plans.journal import RunJournal
 from askmill.plans.staging import STAGING_MODELS
-from askmill.plans.tables import (
-    BRIDGE,
-    DIM_TAGS,
-    DIM_USERS,
-    FACT_ANSWERS,
-    FACT_QUESTIONS,
-    RAW,
-    STAGED,
-)
+from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.sources.folder import Sources
 from askmill.sources.layout import Table
-from askmill.sources.schemas import (
-    ANSWERS,
-    POST_SOURCES,
-    QUESTIONS,
-    SCHEMAS,
-    SNAPSHOT_SOURCES,
-    TAGS,
-    USERS,
-)
+from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS, SNAPSHOT_SOURCES, TAGS, USERS
 from askmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

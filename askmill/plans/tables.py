@@ -20,3 +20,4 @@ BRIDGE = Table("marts", "bridge_question_tags")
 
 # Filed by the month in which a version ended, so a new snapshot leaves older versions' files alone.
 USER_HISTORY = Table("marts", "dim_users_history", "valid_to", ("user_id", "valid_from"))
+TAG_HISTORY = Table("marts", "dim_tags_history", "valid_to", ("tag_id", "valid_from"))

@@ -1,12 +1,10 @@
 """Control totals: the row counts and sums by which a run's output is checked."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count, total
+from askmill.operators.frames import labelled, stack
 from askmill.plans.refresh import MART_MODELS, expose_bridge
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS, USERS
@@ -25,16 +23,6 @@ MEASURES = {
 }
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def labelled(rows: DataFrame, **labels: object) -> DataFrame:
-    """Put constant columns in front of the rows."""
-    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
-
-
 def control_totals(rows: DataFrame, table_name: str, *by: Column | str) -> DataFrame:
     """A table's rows, distinct ids (its first column) and measure, overall or per group."""
     measure = total(MEASURES[table_name]) if table_name in MEASURES else F.lit(None).cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import total
-from askmill.plans.totals import labelled, stack
+from askmill.operators.frames import labelled, stack
 from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS, USERS
 
 KEYS = ((QUESTIONS, "id"), (ANSWERS, "id"), (USERS, "id"), (TAGS, "id"), (TAGS, "tag_name"))

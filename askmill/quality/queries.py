@@ -1,13 +1,17 @@
 """The data tests and audits, run on a source folder or, where it says ``origin``, on a warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from askmill.operators.frames import labelled, stack
 from askmill.plans.star import Origin, Star
-from askmill.plans.totals import labelled, stack
-from askmill.quality import audits, keys, profile
+from askmill.plans.tables import FACT_QUESTIONS
+from askmill.quality import audits, freshness, keys, profile
 from askmill.quality.quarantine import QUARANTINE, quarantine_posts
 from askmill.sources.folder import read_sources
-from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS, YEARS
+from askmill.sources.queries import RUN_DATE
+from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS
 from askmill.sources.warehouse import Warehouse
 
 
@@ -17,6 +21,11 @@ def declared_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.compare_schemas(spark, SCHEMAS, actual)
 
 
+def source_freshness(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How old each source's latest activity is on the run date, to catch an export that has stalled."""
+    return freshness.check_freshness(read_sources(spark, source_dir, freshness.ACTIVITY_COLUMNS), run_date)
+
+
 def key_tests(spark: SparkSession, origin: Origin) -> DataFrame:
     """Nulls and repeats in the raw layer's five keys."""
     star = Star(spark, origin)
@@ -48,13 +57,18 @@ def unmatched_tag_tokens(spark: SparkSession, origin: Origin) -> DataFrame:
     return audits.unmatched_tag_tokens(star.questions("tags"), star.tags)
 
 
-def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every source post row, counted by year as not landed, superseded or kept."""
-    sources, star = read_sources(spark, source_dir, POST_SOURCES), Star(spark, source_dir)
-    facts = {QUESTIONS: star.questions("creation_date"), ANSWERS: star.answers}
+def layer_reconciliation(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Every source post row, counted by year as not landed, superseded or kept.
+
+    With a ``warehouse``, the kept rows are counted in its tables; otherwise a refresh is foreseen.
+    """
+    sources, star = read_sources(spark, source_dir, POST_SOURCES), Star(spark, warehouse or source_dir)
+    questions = warehouse.read(FACT_QUESTIONS) if warehouse else star.questions("creation_date")
     return stack(
-        labelled(audits.reconcile_layers(sources[name], fact, YEARS), table_name=name)
-        for name, fact in facts.items()
+        labelled(audits.reconcile_layers(sources[name], fact, star.years), table_name=name)
+        for name, fact in {QUESTIONS: questions, ANSWERS: star.answers}.items()
     )
 
 

@@ -1,11 +1,21 @@
-"""Spark session settings, and the shared folder that holds intermediate results."""
+"""Spark session settings, and shuffles sized to the data."""
 
-import tempfile
-import uuid
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from askmill.files import Files
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# True if the session's owner has left the number of shuffle partitions to this library.
+SIZE_SHUFFLES = "spark.askmill.sizeShuffles"
+
+# This much Parquet is a few hundred megabytes of rows, which a task can sort without spilling.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
+# With more partitions than this, a shuffle's blocks get so small that spilling is the lesser cost.
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 SETTINGS = {
     # The default, INT96, carries no min/max statistics, so time filters could skip nothing.
@@ -38,48 +48,37 @@ def build_session(master: str | None = None, app_name: str = "askmill") -> Spark
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's preferred settings, except those the session's owner has set."""
+    if spark.conf.get(SIZE_SHUFFLES, None) is not None:
+        return spark
     settings = dict(SETTINGS)
-    if _is_single_machine(spark):
-        settings |= SINGLE_MACHINE_SETTINGS
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark):
+        settings |= SINGLE_MACHINE_SETTINGS | {SHUFFLE_PARTITIONS: cores}
+    else:
+        settings[SHUFFLE_PARTITIONS] = max(shuffle_partitions(spark), 2 * cores)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    spark.conf.set(SIZE_SHUFFLES, SHUFFLE_PARTITIONS in unset)
     return spark
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
+def size_shuffles(spark: SparkSession, path: str) -> None:
+    """Raise the number of shuffle partitions to suit the Parquet files at ``path``.
 
-
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
-
-    This cuts the lineage in a way that outlives any executor, and gives the optimizer the real
-    size of the data in place of an estimate.
+    Spark merges partitions that turn out small, but it never adds any, so the number has to suit
+    the largest input. A number that the session's owner has set is left alone.
     """
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "step")
-    rows.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if configure(spark).conf.get(SIZE_SHUFFLES) == "true":
+        needed = min(math.ceil(Files(spark).size(path) / INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+        if needed > shuffle_partitions(spark):
+            spark.conf.set(SHUFFLE_PARTITIONS, needed)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
+def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not _is_single_machine(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="askmill-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")

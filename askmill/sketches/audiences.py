@@ -7,7 +7,7 @@ from askmill.analytics.tags.standings import tagged_answers
 from askmill.functions.measures import row_count
 from askmill.functions.time import extract_year
 from askmill.plans.marts import tag_questions
-from askmill.session import materialize
+from askmill.scratch import materialize
 from askmill.sources.layout import Table
 
 CONTRIBUTOR_SKETCHES = Table("marts", "tag_contributor_sketches")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.plans.star import Origin, Star
 from askmill.sketches import audiences, distributions
-from askmill.sources.queries import stored_copy
+from askmill.sources.warehouse import stored_copy
 
 
 def approx_tag_contributors(spark: SparkSession, origin: Origin) -> DataFrame:

@@ -14,10 +14,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.files import Files
 from askmill.functions.time import extract_year, in_years
 from askmill.parallel import run_together
-from askmill.session import configure
-from askmill.sources.files import Files
+from askmill.session import configure, size_shuffles
 
 YEAR = "year"
 SNAPSHOT_DATE = "snapshot_date"
@@ -76,6 +76,7 @@ class Landing:
 
         The schema is the union of the files' columns, matched by name.
         """
+        size_shuffles(self.spark, self.table_folder(table))
         folders = [self.year_folder(table, year) for year in sorted(set(years))]
         return self.spark.read.option("mergeSchema", "true").parquet(*folders)
 

@@ -7,28 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import or_zero, row_count, total
+from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
 from askmill.plans.tables import RAW, STAGED
-from askmill.plans.totals import MEASURES, labelled, stack
-from askmill.sources.folder import (
-    archived_copy,
-    archived_dates,
-    read_archive,
-    read_source,
-    read_sources,
-)
+from askmill.plans.totals import MEASURES
+from askmill.sources.folder import archived_copy, archived_dates, read_archive, read_source, read_sources
 from askmill.sources.landing import SNAPSHOT_DATE, YEAR, Landing
 from askmill.sources.layout import Table
-from askmill.sources.schemas import (
-    ANSWERS,
-    POST_SOURCES,
-    QUESTIONS,
-    SNAPSHOT_SOURCES,
-    TAGS,
-    USERS,
-    YEARS,
-)
-from askmill.sources.warehouse import Warehouse
+from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SNAPSHOT_SOURCES, USERS, YEARS
+from askmill.sources.warehouse import Warehouse, stored_copy
 
 # The run date of the one-off jobs, where the caller gives none.
 RUN_DATE = date(2024, 4, 1)
@@ -181,10 +168,3 @@ def _with_landed(spark: SparkSession, source_dir: str, name: str) -> Landing:
     landing = Warehouse.scratch(spark).landing
     landing.export_by_year(name, read_source(spark, source_dir, name), YEARS)
     return landing
-
-
-def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
-    """Write one table to a scratch warehouse, and read it back."""
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    warehouse.write(table, rows)
-    return warehouse.read(table)

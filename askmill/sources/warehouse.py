@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askmill.files import Files
 from askmill.functions.time import as_utc, instant
 from askmill.parallel import run_together
-from askmill.session import configure, scratch_folder
-from askmill.sources.files import Files
+from askmill.scratch import scratch_folder
+from askmill.session import configure, size_shuffles
 from askmill.sources.landing import Landing, write_empty
 from askmill.sources.layout import Table
 
@@ -51,6 +52,7 @@ class Warehouse:
         self.name = name
         self.landing = Landing(spark, f"{self.root}/landing")
         self._layers: set[str] = set()
+        size_shuffles(spark, f"{self.root}/raw")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -210,6 +212,13 @@ class Warehouse:
         return f"{self.root}/rewrites/{table.layer}/{table.name}"
 
 
+def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
+    """Write one table to a scratch warehouse, and read it back."""
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    warehouse.write(table, rows)
+    return warehouse.read(table)
+
+
 def _in_months(table: Table, months: Months) -> Column:
     [partition] = map(F.col, table.partition_columns)
     dated = partition.isin([month for month in months if month])

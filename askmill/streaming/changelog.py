@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.files import Files
 from askmill.operators.ranking import latest_per_key
-from askmill.sources.files import Files
 
 BATCH = "batch_id"
 

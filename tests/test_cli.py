@@ -4,8 +4,9 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from askmill.analytics.marts import ANSWER_PERFORMANCE
 from askmill.cli import main
-from askmill.plans.tables import FACT_ANSWERS, RAW, STAGED, USER_HISTORY
+from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED, TAG_HISTORY, USER_HISTORY
 from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS
 from askmill.sources.warehouse import Warehouse
 from askmill.streaming import monitors
@@ -28,7 +29,7 @@ def site(tmp_path_factory):
 def installed(spark, site, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("storage")), f"cli_{uuid.uuid4().hex[:8]}")
     arguments = ["--sources", site, "--run-date", "2024-04-01", "--years", "2019-2020"]
-    assert run(warehouse, "refresh", *arguments, "--quarantine", "--user-history") == 0
+    assert run(warehouse, "refresh", *arguments, "--quarantine", "--history") == 0
     return warehouse
 
 
@@ -39,6 +40,7 @@ def run(warehouse, *arguments):
 def test_refresh_builds_everything_down_to_the_extracts(installed):
     assert installed.read(RAW[QUESTIONS]).count() == 1
     assert installed.read(USER_HISTORY).count() == 1
+    assert installed.read(TAG_HISTORY).count() == 1
     assert installed.files.read_text(f"{installed.root}/extracts/latest") == "2024-04-01"
 
 
@@ -61,12 +63,21 @@ def test_a_failed_data_test_sets_the_exit_status(installed, site):
         run(installed, "report", "column_profile")
 
 
+def test_reconcile_counts_the_rows_of_the_stored_facts(installed, site, capsys):
+    run(installed, "reconcile", "--sources", site)
+    assert f"|{QUESTIONS}|2020|2|0|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_updates_between_refreshes(installed, tmp_path):
-    batch = write_sources(tmp_path, [question(3), question(4, "2001-01-01")], [answer(11, 1, active="2024-05-01")])
+    questions, answers = [question(3), question(4, "2001-01-01")], [answer(11, 1, active="2024-05-01")]
+    batch = write_sources(tmp_path, questions, answers)
     run(installed, "merge-questions", f"{batch}/{QUESTIONS}.parquet")
     run(installed, "add-answers", f"{batch}/{ANSWERS}.parquet", "--since", "2024-04-01")
     assert rows_of(installed.read(STAGED[QUESTIONS]).select("id")) == [(1,), (3,)]
-    assert installed.read(FACT_ANSWERS).count() == 3
+    assert rows_of(installed.read(FACT_QUESTIONS).select("question_id")) == [(1,), (3,)]
+    assert installed.read(STAGED[ANSWERS]).count() == installed.read(FACT_ANSWERS).count() == 3
+    run(installed, "update-marts")
+    assert rows_of(installed.read(ANSWER_PERFORMANCE).select("question_id", "answer_rows")) == [(1, 3), (3, 0)]
 
 
 def test_a_stream_works_off_its_inbox(installed, tmp_path, settings):

@@ -87,6 +87,13 @@ def test_split_takes_the_separator_literally(spark):
     assert pieces == [["a", "b", "", ""], [""], None, ["a.b"]]
 
 
+def test_pieces_are_trimmed_of_exactly_the_white_space(spark):
+    characters = [chr(point) for point in range(0x3100) if chr(point) != "|"]
+    lists = [f"{c}a{c}b{c}|{c}{c}|\N{SNAKE}{c}" for c in characters] + ["", "|", " " * 50_000 + "x y"]
+    found = evaluate(spark, F.expr(text.trimmed_pieces_sql("s", "|")), "s string", *zip(lists), (None,))
+    assert found == [[piece.strip(text.WHITESPACE) for piece in row.split("|")] for row in lists] + [None]
+
+
 def test_words_are_runs_of_letters_and_digits(spark):
     rows = [("Größe_2x, C++ ½ ぬぽ",), ("?!",), (None,)]
     assert evaluate(spark, text.words("s"), "s string", *rows) == [["größe", "2x", "c", "ぬぽ"], [], None]

@@ -2,8 +2,8 @@ from datetime import date, datetime
 
 import pytest
 
-from askmill.plans import history, incremental, marts, staging
-from askmill.plans.tables import FACT_ANSWERS, STAGED, USER_HISTORY
+from askmill.plans import history, incremental, marts, refresh, staging
+from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, STAGED, USER_HISTORY
 from askmill.sources.schemas import ANSWERS, QUESTIONS, USERS
 from askmill.sources.warehouse import Warehouse
 from tests.comparison import rows_of
@@ -49,20 +49,40 @@ def test_a_merge_rewrites_only_the_months_it_changes(spark, warehouse):
     assert data_files(folder) == second
 
 
+def test_the_fact_follows_staging_in_just_the_months_that_changed(spark, warehouse):
+    merge(spark, warehouse, "first")
+    refresh.build_mart(warehouse, FACT_QUESTIONS)
+    march = data_files(warehouse.location(FACT_QUESTIONS))["creation_month=2020-03-01"]
+    merge(spark, warehouse, "second")
+    assert incremental.update_fact(warehouse, FACT_QUESTIONS) == {date(2020, month, 1) for month in (1, 2, 4)}
+    rebuilt = marts.fact_questions(warehouse.read(STAGED[QUESTIONS]))
+    assert rows_of(warehouse.read(FACT_QUESTIONS)) == rows_of(rebuilt)
+    assert data_files(warehouse.location(FACT_QUESTIONS))["creation_month=2020-03-01"] == march
+    assert incremental.update_fact(warehouse, FACT_QUESTIONS) == set()
+
+
+@pytest.mark.parametrize("changed", [[answer(1, comment_count=5)] * 2, [answer(1, score=5)] * 4])
+def test_the_fact_notices_a_moved_value_and_added_copies(spark, warehouse, changed):
+    warehouse.write(FACT_ANSWERS, marts.fact_answers(frame(spark, ANSWERS, [answer(1, score=5)] * 2)))
+    warehouse.write(STAGED[ANSWERS], frame(spark, ANSWERS, changed))
+    assert incremental.update_fact(warehouse, FACT_ANSWERS) == {date(2020, 1, 1)}
+
+
 def test_new_answers_are_added_once_even_after_a_stop(spark, warehouse, monkeypatch):
     since = datetime(2021, 1, 1)
     old = [answer(1, created="2020-01-01"), answer(2, created="2020-02-01", active="2020-12-31 23:59:59")]
     new = [answer(2, created="2020-02-01", active="2021-01-01")] * 2 + [answer(3, None, "2020-06-01", "2022-01-01")]
-    everything = frame(spark, ANSWERS, old + new)
+    everything = marts.fact_answers(frame(spark, ANSWERS, old + new))
     warehouse.write(FACT_ANSWERS, marts.fact_answers(frame(spark, ANSWERS, old)))
     january = data_files(warehouse.location(FACT_ANSWERS))["creation_month=2020-01-01"]
 
     with monkeypatch.context() as patch:
         patch.setattr(Warehouse, "finish_rewrite", lambda self, table: None)
-        incremental.add_active_answers(warehouse, everything, since)
+        incremental.add_active_rows(warehouse, FACT_ANSWERS, everything, since)
     for _ in range(2):
-        assert incremental.add_active_answers(warehouse, everything, since) == {date(2020, 2, 1), date(2020, 6, 1)}
-        assert rows_of(warehouse.read(FACT_ANSWERS)) == rows_of(marts.fact_answers(everything))
+        months = incremental.add_active_rows(warehouse, FACT_ANSWERS, everything, since)
+        assert months == {date(2020, 2, 1), date(2020, 6, 1)}
+        assert rows_of(warehouse.read(FACT_ANSWERS)) == rows_of(everything)
     assert data_files(warehouse.location(FACT_ANSWERS))["creation_month=2020-01-01"] == january
 
 
@@ -71,7 +91,7 @@ def test_history_of_users_who_change_vanish_and_return(spark, warehouse):
 
     def snapshot(day, **names):
         rows = [user(ord(letter), display_name=name, views=day.day) for letter, name in names.items()]
-        history.merge_user_snapshot(warehouse, frame(spark, USERS, rows), day)
+        history.merge_snapshot(warehouse, USERS, frame(spark, USERS, rows), day)
 
     snapshot(days[0], a=None, b="x", c="x")
     snapshot(days[1], a=None, b="y")

@@ -11,6 +11,7 @@ from askmill.operators.joins import HotKeys, find_hot_keys, lookup_join, salt_ro
 from askmill.operators.lists import unnest_list
 from askmill.operators.ranking import latest_per_key, row_number_by_key, top_per_group
 from askmill.operators.windows import (
+    balanced_window,
     max_before,
     median_with_counts,
     split_window,
@@ -41,24 +42,33 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_split_window_equals_a_running_scan(skewed, skewed_rows):
+def salting(rows, condition: str) -> HotKeys:
+    """Treat the keys that meet a condition as hot, as they would be among many more rows."""
+    hashes = rows.where(condition).select(F.xxhash64("key")).distinct().collect()
+    return HotKeys(tuple(value for (value,) in hashes), splits=4)
+
+
+@pytest.mark.parametrize("hot", ["true", "key = 'hot' OR key IS NULL", "false"])
+def test_a_window_equals_a_running_scan_whichever_keys_are_split(skewed, skewed_rows, hot):
     measures = {"before": sum_before("value"), "high": max_before("value"), "all": sum_overall("value")}
     seen, expected = defaultdict(list), []
     for key, step, value in skewed_rows:
         whole = sum(v for k, _, v in skewed_rows if k == key and v is not None)
         expected.append((key, step, value, sum(seen[key]), max(seen[key], default=None), whole))
         seen[key] += [] if value is None else [value]
-    assert Counter(rows_of(split_window(skewed, ["key"], ["step"], measures))) == Counter(expected)
+    found = balanced_window(skewed, ["key"], ["step"], measures, salting(skewed, hot))
+    assert Counter(rows_of(found)) == Counter(expected)
 
 
 def test_split_window_of_no_rows(skewed):
     assert split_window(skewed.limit(0), ["key"], ["step"], {"before": sum_before("value")}).count() == 0
 
 
-def test_identical_rows_take_consecutive_numbers(spark):
-    copies = spark.range(0, 400, numPartitions=8).select(F.lit(1).alias("key"), F.lit("x").alias("same"))
+@pytest.mark.parametrize("size", [400, 60_000])
+def test_identical_rows_take_consecutive_numbers(spark, size):
+    copies = spark.range(0, size, numPartitions=8).select(F.lit(1).alias("key"), F.lit("x").alias("same"))
     numbered = row_number_by_key(copies, ["key"], ["same"], "number", "size")
-    assert rows_of(numbered.select("number", "size")) == [(number, 400) for number in range(1, 401)]
+    assert rows_of(numbered.select("number", "size")) == [(number + 1, size) for number in range(size)]
 
 
 def test_range_spreading_divides_identical_rows(spark):

@@ -1,11 +1,13 @@
+from datetime import date
+
 from pyspark.sql import functions as F
 
-from askmill.quality import keys, profile
+from askmill.quality import freshness, keys, profile
 from askmill.quality.quarantine import CLEAN, QUARANTINE, quarantine_posts
 from askmill.sources.folder import read_sources
 from askmill.sources.schemas import POST_SOURCES, SCHEMAS, TAGS
 from tests.comparison import rows_of
-from tests.rows import frame
+from tests.rows import answer, frame, plain, question, sources
 
 
 def test_schema_check_reports_every_difference(spark):
@@ -31,6 +33,17 @@ def test_clean_and_quarantined_rows_are_exactly_the_source(spark, warehouse, awk
         assert rows_of(clean.union(faulty.drop("reasons"))) == rows_of(rows)
 
 
+def test_a_time_in_the_future_does_not_make_a_source_fresh(spark):
+    questions = [question(1, active="2024-02-29 00:00:01"), question(2)]
+    answers = [answer(1, active="2024-02-29"), answer(2, active="2024-04-01")]
+    report = freshness.check_freshness(sources(spark, questions, answers), date(2024, 4, 1))
+    assert rows_of(report.drop("column_name")) == [
+        ("posts_answers", plain("2024-02-29"), 32, 1, False),
+        ("posts_questions", plain("2024-02-29 00:00:01"), 31, 0, True),
+        ("users", None, None, 0, False),
+    ]
+
+
 def test_keys_compare_exactly_and_an_empty_table_passes(spark):
     names = spark.createDataFrame([("a",), ("a",), ("a",), ("A",), ("a ",), (None,), (None,)], "name string")
     assert rows_of(keys.check_key(names, "name")) == [(7, 2, 1, 2, False)]

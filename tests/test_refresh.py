@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.plans import marts, refresh
-from askmill.plans.queries import PlannedStop
+from askmill.plans.queries import PlannedStop, user_snapshot_diff
 from askmill.plans.star import Star
 from askmill.plans.tables import BRIDGE, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.sources.schemas import ANSWERS, QUESTIONS, USERS
@@ -78,6 +78,13 @@ def test_a_later_run_replaces_everything_but_the_snapshots(spark, warehouse, apr
     refresh.full_refresh(april_sources, warehouse, YEARS, APRIL)
     assert contents(warehouse) == uninterrupted
     assert warehouse.landing.snapshot_dates(USERS) == [MARCH, APRIL]
+    changes = user_snapshot_diff(spark, warehouse).select("user_id", "change_type")
+    assert rows_of(changes) == [(5, "added"), (6, "added"), (7, "removed")]
+
+
+def test_a_first_run_has_no_snapshot_to_compare_with(spark, refreshed):
+    with pytest.raises(ValueError, match="No snapshot"):
+        user_snapshot_diff(spark, refreshed)
 
 
 def test_a_finished_run_can_be_repeated(refreshed, april_sources, uninterrupted):

@@ -1,9 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from askmill import session as session_module
 from askmill.parallel import run_together
-from askmill.session import configure, materialize, scratch_folder
+from askmill.scratch import materialize, scratch_folder, scratch_scope
+from askmill.session import configure, shuffle_partitions
+from askmill.sources.folder import read_source
+from askmill.sources.schemas import ANSWERS
 
 
 def test_configure_keeps_what_the_owner_has_set(spark):
@@ -14,6 +19,29 @@ def test_configure_keeps_what_the_owner_has_set(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+@pytest.mark.parametrize("owner_chose", [False, True])
+def test_shuffles_grow_with_the_input_unless_the_owner_chose(spark, awkward_dir, monkeypatch, owner_chose):
+    monkeypatch.setattr(session_module, "INPUT_BYTES_PER_PARTITION", 1)
+    monkeypatch.setattr(session_module, "MAX_SHUFFLE_PARTITIONS", 500)
+    session = spark.newSession()
+    if not owner_chose:
+        session.conf.unset("spark.sql.shuffle.partitions")
+    read_source(session, awkward_dir, ANSWERS)
+    assert shuffle_partitions(session) == (8 if owner_chose else 500)
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    def exists(file: str) -> bool:
+        return Path(file.removeprefix("file://")).exists()
+
+    outside = materialize(spark.range(5)).inputFiles()
+    with scratch_scope(spark):
+        inside = materialize(spark.range(5)).inputFiles()
+        assert all(map(exists, inside))
+    assert all(map(exists, outside))
+    assert not any(map(exists, inside))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(5))
     assert stored.count() == 5
