@@ -71,7 +71,8 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 def run_merge_questions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a batch of exported question rows into staging, and carry the changes into the fact."""
     warehouse = _warehouse(spark, options)
-    incremental.merge_questions(warehouse, _batch(spark, options))
+    batch = _batch(spark, options) if options.batch else ingest.question_log(warehouse).current()
+    incremental.merge_questions(warehouse, batch)
     logger.info("Rewrote %d months of the fact.", len(incremental.update_fact(warehouse, FACT_QUESTIONS)))
 
 
@@ -84,7 +85,7 @@ def run_add_answers(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_update_marts(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the facts and the analytic marts up to date with staging, after merges or a stream."""
+    """Bring the facts and the analytic marts up to date with staging, after updates."""
     warehouse = _warehouse(spark, options)
     for fact in (FACT_QUESTIONS, FACT_ANSWERS):
         logger.info("Rewrote %d months of %s.", len(incremental.update_fact(warehouse, fact)), fact.name)
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--history", action="store_true", help="also update the user and tag histories")
 
     sub = job("merge-questions", run_merge_questions)
-    sub.add_argument("batch", help="Parquet files of question rows")
+    sub.add_argument("batch", nargs="?", help="Parquet files of question rows; by default the streamed ones")
 
     sub = job("add-answers", run_add_answers)
     sub.add_argument("batch", help="Parquet files of answer rows")

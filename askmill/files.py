@@ -12,28 +12,28 @@ class Files:
 
     def absolute(self, path: str) -> str:
         """The path in full, with its scheme."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder; 0 if there is no such path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder does not exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
     def read_text(self, path: str) -> str:
         """A small file's text; empty if the file does not exist."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.exists(location):
             return ""
         stream = system.open(location)
@@ -44,18 +44,14 @@ class Files:
 
     def write_text(self, path: str, text: str = "") -> None:
         """Create or replace a small file, and any folders above it."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.create(location, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
-    def remove_scratch(self, folder: str) -> None:
-        """Remove a folder that ``scratch_folder`` named in this run."""
-        system, location = self._locate(folder)
-        system.delete(location, True)
-
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple:
+        """The Hadoop file system that holds a path, and the path as Hadoop's own object."""
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location

@@ -5,15 +5,13 @@ most part of one iteration.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count, total
 from askmill.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys, lookup_join, salt_lookup, salt_rows
-from askmill.scratch import materialize, scratch_folder
+from askmill.scratch import cached, materialize, scratch_folder
 from askmill.session import shuffle_partitions
 
 
@@ -31,7 +29,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         folder = scratch_folder(edges.sparkSession, "pagerank")
         settled = tolerance / _error_growth(size, damping)
         stranded, change, slot = dead_ends / size, math.inf, 0
-        with _prepared_links(edges) as (links, hot):
+        hot = find_hot_keys(edges, ["source"])
+        with cached(_sorted_links(edges, hot)) as links:
             while change > settled:
                 base = (1 - damping + damping * stranded) / size
                 passed = _pass_ranks(ranks, links, hot, base, damping)
@@ -41,20 +40,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     return ranks.select("node", "rank", "in_weight")
 
 
-@contextmanager
-def _prepared_links(edges: DataFrame) -> Iterator[tuple[DataFrame, HotKeys]]:
+def _sorted_links(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """The edges partitioned and sorted for the join, so an iteration only shuffles ranks to them."""
-    hot = find_hot_keys(edges, ["source"])
-    links = (
+    return (
         salt_rows(edges, ["source"], hot)
         .repartition(shuffle_partitions(edges.sparkSession), "source", "_salt")
         .sortWithinPartitions("source", "_salt")
-        .persist()
     )
-    try:
-        yield links, hot
-    finally:
-        links.unpersist()
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:

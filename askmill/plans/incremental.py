@@ -18,6 +18,8 @@ from askmill.sources.layout import Table
 from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
+DISPLACED = "_displaced"
+
 
 def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Upsert exported question rows into the staging table, which is created if need be.
@@ -26,40 +28,33 @@ def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
     any number of times. A question whose creation month changes leaves no copy in the old month.
     """
     table = STAGED[QUESTIONS]
+    batch = batch.withColumn("id", F.coalesce("id", F.raise_error("A question to merge has no id.")))
     incoming = stage_questions(batch)
     if not warehouse.exists(table):
         warehouse.write(table, incoming)
         return
     warehouse.finish_rewrite(table)
 
-    newer = materialize(_newer_than_stored(incoming, warehouse.read(table)), warehouse.workbench)
+    # The semi join thins out the table before any shuffle when the batch is small.
+    rivals = warehouse.read(table).join(batch.select("id").distinct(), "id", "left_semi")
+    newer = materialize(newer_rows(incoming, rivals))
     arrives_in = month_bucket("creation_date")
-    leaves = F.when(F.isnotnull("_stored"), F.col("_stored.month")).otherwise(arrives_in)
+    leaves = F.when(F.isnotnull(DISPLACED), F.col(DISPLACED)["month"]).otherwise(arrives_in)
     months = _distinct_months(newer, F.explode(F.array(arrives_in, leaves)))
-    stored = warehouse.read_months(table, months)
-    kept = stored.join(newer, stored.id.eqNullSafe(newer.id), "left_anti")
-    warehouse.replace_months(table, months, kept.unionByName(newer.drop("_stored")))
+    kept = warehouse.read_months(table, months).join(newer, "id", "left_anti")
+    warehouse.replace_months(table, months, kept.unionByName(newer.drop(DISPLACED)))
 
 
-def _newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that win, each with the month of the row it displaces in ``_stored``.
+def newer_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming questions that are new or newer than stored, each with the row it has ``DISPLACED``.
 
-    Bodies are not compared, which spares reading those of the whole table: a row that differs from
-    the stored one in nothing else counts as the same state.
+    Bodies are not compared, which spares reading the stored ones: a row that differs from the
+    stored one in nothing else counts as the same state.
     """
     state = F.struct(*VERSION_ORDER, *(name for name in TIE_BREAKERS if name != "body"))
-    rivals = stored.select(
-        F.col("id").alias("_stored_id"),
-        F.struct(state.alias("state"), month_bucket("creation_date").alias("month")).alias("_stored"),
-    )
-    same_id = F.col("id").eqNullSafe(F.col("_stored_id"))
-    # The semi join thins out the table before any shuffle when the batch is small.
-    rivals = rivals.join(incoming.select("id"), same_id, "left_semi")
-    return (
-        incoming.join(rivals, same_id, "left")
-        .where(F.isnull("_stored") | (state > F.col("_stored.state")))
-        .drop("_stored_id")
-    )
+    summary = F.struct(state.alias("state"), month_bucket("creation_date").alias("month"))
+    rivals = stored.select("id", summary.alias(DISPLACED))
+    return incoming.join(rivals, "id", "left").where(F.isnull(DISPLACED) | (state > F.col(DISPLACED)["state"]))
 
 
 def add_active_rows(warehouse: Warehouse, table: Table, rows: DataFrame, since: datetime) -> set[date]:

@@ -35,8 +35,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         files = Files(spark)
-        for folder in _scopes.pop():
-            files.remove_scratch(folder)
+        for own_folder in _scopes.pop():
+            system, location = files.locate(own_folder)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -51,6 +52,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. What an executor loses is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

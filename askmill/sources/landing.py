@@ -48,28 +48,34 @@ class Landing:
         tasks as hold its rows. Rows of other years, or without a time, are not written.
         """
         years = set(years)
-        if not years:
-            return
+        if years:
+            dated = rows.where(in_years(time_column, years)).withColumn(YEAR, extract_year(time_column))
+            self._export_folders(table, dated, YEAR, years)
+
+    def export_snapshot(self, table: str, rows: DataFrame, snapshot_date: date) -> None:
+        """Replace one date's copy of a table, and leave the other dates alone."""
+        rows.write.mode("overwrite").parquet(self.snapshot_folder(table, snapshot_date))
+
+    def export_archive(self, table: str, archive: DataFrame, dates: Iterable[date] = ()) -> None:
+        """Replace the copy of every ``snapshot_date`` in an archive, all from one scan.
+
+        The given ``dates`` are replaced even if the archive has no rows for them.
+        """
+        self._export_folders(table, archive, SNAPSHOT_DATE, set(dates))
+
+    def _export_folders(self, table: str, rows: DataFrame, column: str, expected: set) -> None:
         written = Observation()
         (
-            rows.where(in_years(time_column, years))
-            .withColumn(YEAR, extract_year(time_column))
-            .observe(written, F.collect_set(YEAR).alias("years"))
+            rows.observe(written, F.collect_set(column).alias("values"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(YEAR)
+            .partitionBy(column)
             .parquet(self.table_folder(table))
         )
-        # A dynamic overwrite does not touch a year that got no rows, so its old files would stay.
-        empty_years = years - set(written.get.get("years") or ())
-        run_together(
-            self.spark,
-            [partial(write_empty, rows, self.year_folder(table, year)) for year in empty_years],
-        )
-
-    def export_snapshot(self, table: str, rows: DataFrame, snapshot_date: date) -> None:
-        """Replace one date's copy of a table, and leave the other dates alone."""
-        rows.write.mode("overwrite").parquet(self.snapshot_folder(table, snapshot_date))
+        # A dynamic overwrite does not touch a folder that got no rows, so its old files would stay.
+        unfilled = expected - set(written.get.get("values") or ())
+        folders = [f"{self.table_folder(table)}/{column}={value}" for value in unfilled]
+        run_together(self.spark, [partial(write_empty, rows.drop(column), folder) for folder in folders])
 
     def load_years(self, table: str, years: Iterable[int]) -> DataFrame:
         """The rows of exactly the given slices. A missing slice is an error.

@@ -11,7 +11,7 @@ from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
 from askmill.plans.tables import RAW, STAGED
 from askmill.plans.totals import MEASURES
-from askmill.sources.folder import archived_copy, archived_dates, read_archive, read_source, read_sources
+from askmill.sources.folder import read_archive, read_source, read_sources
 from askmill.sources.landing import SNAPSHOT_DATE, YEAR, Landing
 from askmill.sources.layout import Table
 from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SNAPSHOT_SOURCES, USERS, YEARS
@@ -74,14 +74,8 @@ def backfill_snapshots(landing: Landing, source_dir: str, *also: date) -> None:
 
     The dates in ``also`` are landed even if the archive has no rows for them.
     """
-    exports = []
-    for name in SNAPSHOT_SOURCES:
-        archive = read_archive(landing.spark, source_dir, name)
-        exports += [
-            partial(landing.export_snapshot, name, archived_copy(archive, day), day)
-            for day in {*archived_dates(archive), *also}
-        ]
-    run_together(landing.spark, exports)
+    archives = {name: read_archive(landing.spark, source_dir, name) for name in SNAPSHOT_SOURCES}
+    run_together(landing.spark, [partial(landing.export_archive, *table, also) for table in archives.items()])
 
 
 def landed_answer_years(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +104,7 @@ def landed_user_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_user_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the run date's users from a landing area that holds other dates too."""
     landing = Warehouse.scratch(spark).landing
-    backfill_snapshots(landing, source_dir)
+    landing.export_archive(USERS, read_archive(spark, source_dir, USERS))
     landing.export_snapshot(USERS, read_source(spark, source_dir, USERS), RUN_DATE)
     return landing.load_snapshot(USERS, RUN_DATE)
 

@@ -1,4 +1,4 @@
-"""Storing arriving rows: answers in year folders, and questions in the staging table."""
+"""Storing arriving rows: answers in year folders, and the newest state of each question."""
 
 from collections.abc import Iterable
 
@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askmill.functions.time import extract_year, in_years
-from askmill.plans.incremental import merge_questions
+from askmill.plans.incremental import DISPLACED, newer_rows
+from askmill.plans.staging import stage_questions
+from askmill.scratch import cached
 from askmill.sources.landing import YEAR
-from askmill.sources.schemas import ANSWERS, SCHEMAS
+from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS
 from askmill.sources.warehouse import Warehouse
 from askmill.streaming.arrivals import output_folder, start
+from askmill.streaming.changelog import ChangeLog
 
 LANDED = f"landing/{ANSWERS}"
 REJECTED = "landing/rejected"
+LATEST_QUESTIONS = "latest_questions"
 
 
 def land_answers(
@@ -50,11 +54,26 @@ def landed_answers(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def question_log(warehouse: Warehouse) -> ChangeLog:
+    """The table that ``keep_latest_questions`` keeps; ``current()`` has one row per question."""
+    folder = output_folder(warehouse, LATEST_QUESTIONS)
+    return ChangeLog(warehouse.spark, folder, keys=["id"], schema=SCHEMAS[QUESTIONS].toDDL())
+
+
 def keep_latest_questions(
     questions: DataFrame, warehouse: Warehouse, years: Iterable[int], every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of question rows into the staging table, where only newer states count."""
-    writer = questions.where(in_years("creation_date", years)).writeStream.foreachBatch(
-        lambda batch, batch_id: merge_questions(warehouse, batch)
-    )
-    return start(writer, warehouse, "latest_questions", every)
+    """Upsert each batch of question rows into a stored table, where only newer states count.
+
+    Late rows touch nearly every month, so merging each batch into staging would rewrite it whole.
+    This table stores just the rows that a batch changes; merge it into staging now and then.
+    """
+    log = question_log(warehouse)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(stage_questions(batch)) as incoming:
+            stored = log.current(before=batch_id, of=incoming)
+            log.append(newer_rows(incoming, stored).drop(DISPLACED), batch_id)
+
+    writer = questions.where(in_years("creation_date", years)).writeStream.foreachBatch(upsert)
+    return start(writer, warehouse, LATEST_QUESTIONS, every)

@@ -19,6 +19,7 @@ from askmill.functions.time import (
     utc_date,
 )
 from askmill.plans.marts import tag_questions
+from askmill.scratch import cached
 from askmill.sources.warehouse import Warehouse
 from askmill.streaming.arrivals import first_occurrences, output_folder, start
 from askmill.streaming.changelog import ChangeLog
@@ -138,11 +139,8 @@ def watch_unanswered(
     log = alert_log(warehouse)
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.persist()
-        try:
+        with cached(batch) as touched:
             log.append(_alert_changes(touched, log.current(before=batch_id, of=touched)), batch_id)
-        finally:
-            touched.unpersist()
 
     writer = threads.writeStream.outputMode("update").foreachBatch(report)
     return start(writer, warehouse, "unanswered_alerts", every)

@@ -86,3 +86,6 @@ def test_a_stream_works_off_its_inbox(installed, tmp_path, settings):
     pq.write_table(arrow_table(QUESTIONS, [question(8, tags="go")]), tmp_path / QUESTIONS / "0.parquet")
     run(installed, "stream", "daily-tags", "--inbox", tmp_path)
     assert monitors.tag_count_log(installed).current().count() == 1
+    run(installed, "stream", "latest-questions", "--inbox", tmp_path)
+    run(installed, "merge-questions")
+    assert (8,) in rows_of(installed.read(FACT_QUESTIONS).select("question_id"))

@@ -49,6 +49,13 @@ def test_a_merge_rewrites_only_the_months_it_changes(spark, warehouse):
     assert data_files(folder) == second
 
 
+def test_a_question_without_an_id_cannot_be_merged(spark, warehouse):
+    merge(spark, warehouse, "first")
+    with pytest.raises(Exception, match="no id"):
+        incremental.merge_questions(warehouse, frame(spark, QUESTIONS, [question(None)]))
+    assert warehouse.read(STAGED[QUESTIONS]).count() == 3
+
+
 def test_the_fact_follows_staging_in_just_the_months_that_changed(spark, warehouse):
     merge(spark, warehouse, "first")
     refresh.build_mart(warehouse, FACT_QUESTIONS)

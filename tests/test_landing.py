@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from askmill.sources.schemas import ANSWERS, SCHEMAS, USERS
+from askmill.sources.schemas import ANSWERS, SCHEMAS, SNAPSHOT_ARCHIVES, USERS
 from tests.comparison import rows_of
 from tests.rows import answer, data_files, frame, user
 
@@ -83,3 +83,14 @@ def test_each_date_keeps_its_own_snapshot(spark, landing):
     assert landing.load_snapshot(USERS, february).schema == SCHEMAS[USERS]
     with pytest.raises(AnalysisException, match="2024-03-01"):
         landing.load_snapshot(USERS, date(2024, 3, 1))
+
+
+def test_an_archive_lands_under_its_own_dates(spark, landing):
+    january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
+    for day in (january, february, march):
+        landing.export_snapshot(USERS, frame(spark, USERS, [user(9)]), day)
+    archive = frame(spark, SNAPSHOT_ARCHIVES[USERS], [user(1, snapshot_date=january)])
+    landing.export_archive(USERS, archive, dates=[february])
+    assert [ids(landing.load_snapshot(USERS, day)) for day in (january, february, march)] == [[1], [], [9]]
+    assert landing.load_snapshot(USERS, january).schema == SCHEMAS[USERS]
+    assert landing.load_snapshot(USERS, february).schema == SCHEMAS[USERS]

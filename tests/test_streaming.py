@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from askmill.plans.tables import STAGED
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, TAGS, YEARS
 from askmill.streaming import ingest, monitors
 from askmill.streaming.arrivals import read_arrivals
@@ -78,7 +77,10 @@ def test_a_late_old_state_never_replaces_a_newer_one(warehouse, inbox):
         ]
     )
     ingest.keep_latest_questions(inbox.questions, warehouse, YEARS).awaitTermination()
-    assert rows_of(warehouse.read(STAGED[QUESTIONS]).select("id", "title")) == [(1, "new"), (2, "new")]
+    log = ingest.question_log(warehouse)
+    assert rows_of(log.current().select("id", "title")) == [(1, "new"), (2, "new")]
+    assert log.current().schema == SCHEMAS[QUESTIONS]
+    assert rows_of(log.changes().select("batch_id", "id")) == [(0, 1), (0, 2), (1, 2)]
 
 
 def test_daily_counts_take_each_question_once(spark, warehouse, inbox):
