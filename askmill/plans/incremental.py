@@ -54,7 +54,8 @@ def newer_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     state = F.struct(*VERSION_ORDER, *(name for name in TIE_BREAKERS if name != "body"))
     summary = F.struct(state.alias("state"), month_bucket("creation_date").alias("month"))
     rivals = stored.select("id", summary.alias(DISPLACED))
-    return incoming.join(rivals, "id", "left").where(F.isnull(DISPLACED) | (state > F.col(DISPLACED)["state"]))
+    is_newer = F.isnull(DISPLACED) | (state > F.col(DISPLACED)["state"])
+    return incoming.join(rivals, "id", "left").where(is_newer)
 
 
 def add_active_rows(warehouse: Warehouse, table: Table, rows: DataFrame, since: datetime) -> set[date]:

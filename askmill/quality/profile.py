@@ -107,4 +107,5 @@ def _cell(place: int, field: StructField) -> str:
         return f"{place}, unix_micros({value}), string(NULL)"
     # Bodies are most of the data. Their digests tell them apart at a fraction of the shuffle.
     text = f"string({value})"
-    return f"{place}, bigint(length({text})), if(length({text}) > {_DIGEST_LENGTH}, sha2({text}, 256), {text})"
+    identity = f"if(length({text}) > {_DIGEST_LENGTH}, sha2({text}, 256), {text})"
+    return f"{place}, bigint(length({text})), {identity}"

@@ -40,8 +40,10 @@ GAPS = [
 ]
 
 TAG_NAMES = ["python", "c++", "c#", ".net", "go", "größe", "\N{SNAKE}", "\N{FULLWIDTH TILDE}", "Zig", "sql"]
-ODD_PIECES = ["", "Python", "GRÖSSE", "nosuch", "\tgo\n", "\N{NO-BREAK SPACE}c#\N{IDEOGRAPHIC SPACE}", "<a><b>"]
-TITLES = [None, "", "Why?", "why? ", "How to sort 2 lists", "ÉTÉ été x_y", "\N{SNAKE}?", "\N{FULLWIDTH TILDE}"]
+PADDED_PIECES = ["\tgo\n", "\N{NO-BREAK SPACE}c#\N{IDEOGRAPHIC SPACE}"]
+ODD_PIECES = ["", "Python", "GRÖSSE", "nosuch", *PADDED_PIECES, "<a><b>"]
+NON_ASCII_TITLES = ["ÉTÉ été x_y", "\N{SNAKE}?", "\N{FULLWIDTH TILDE}"]
+TITLES = [None, "", "Why?", "why? ", "How to sort 2 lists", *NON_ASCII_TITLES]
 BODIES = [
     None,
     "",
@@ -52,7 +54,8 @@ BODIES = [
     "z" * 499 + "a",
     "z" * 499 + "b",
 ]
-COUNT_TEXTS = [None, None, "", "0", "007", "n/a", "12\n", " 3", "-4", "9" * 18, "9" * 19, "\N{FULLWIDTH DIGIT ONE}"]
+NEAR_NUMBERS = ["12\n", " 3", "-4", "9" * 18, "9" * 19, "\N{FULLWIDTH DIGIT ONE}"]
+COUNT_TEXTS = [None, None, "", "0", "007", "n/a", *NEAR_NUMBERS]
 PLACES = [None, "", " \t", "Köln", " KÖLN\N{EM SPACE}", "Oslo, Land", "(Unknown)"]
 SNAPSHOT_DATES = [date(2023, 12, 1), date(2024, 2, 1), date(2024, 2, 15), date(2024, 3, 1)]
 

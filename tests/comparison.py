@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from askmill.crosscheck import with_relations
 from askmill.sources.schemas import SCHEMAS, SNAPSHOT_ARCHIVES
 
 
@@ -26,6 +27,11 @@ def run_sql(source_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def exact(source_dir: str, select: str) -> list[tuple]:
+    """The sorted rows of a statement over the shared cross-check relations."""
+    return rows_of(run_sql(source_dir, with_relations(select)))
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order, with times as plain UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -22,7 +22,10 @@ from tests.rows import answer, frame, plain, write_sources
 
 
 def answers_by(spark, owner_and_times):
-    rows = [answer(n, None, time, owner_user_id=owner, score=n) for n, (owner, time) in enumerate(owner_and_times)]
+    rows = [
+        answer(number, None, time, owner_user_id=owner, score=number)
+        for number, (owner, time) in enumerate(owner_and_times)
+    ]
     return fact_answers(frame(spark, ANSWERS, rows))
 
 
@@ -69,7 +72,8 @@ def refreshed(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "report", [tag_answer_health, tag_migration, unanswered_backlog, answer_order_effect, lookup_clustered_answers]
+    "report",
+    [tag_answer_health, tag_migration, unanswered_backlog, answer_order_effect, lookup_clustered_answers],
 )
 def test_a_report_is_the_same_from_the_warehouse_and_the_sources(spark, refreshed, awkward_dir, report):
     assert rows_of(report(spark, refreshed)) == rows_of(report(spark, awkward_dir))

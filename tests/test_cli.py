@@ -77,7 +77,8 @@ def test_updates_between_refreshes(installed, tmp_path):
     assert rows_of(installed.read(FACT_QUESTIONS).select("question_id")) == [(1,), (3,)]
     assert installed.read(STAGED[ANSWERS]).count() == installed.read(FACT_ANSWERS).count() == 3
     run(installed, "update-marts")
-    assert rows_of(installed.read(ANSWER_PERFORMANCE).select("question_id", "answer_rows")) == [(1, 3), (3, 0)]
+    threads = installed.read(ANSWER_PERFORMANCE).select("question_id", "answer_rows")
+    assert rows_of(threads) == [(1, 3), (3, 0)]
 
 
 def test_a_stream_works_off_its_inbox(installed, tmp_path, settings):

@@ -38,8 +38,8 @@ def outcomes(spark, request):
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
-        for case in selected
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in ((case["name"], case["data"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
 

@@ -54,7 +54,8 @@ def test_month_numbers_lead_back_to_their_months(spark):
         date(2019, 12, 1),
         date(2020, 1, 1),
     ]
-    assert evaluate(spark, time.month_number("d"), "d date", days[1]) == [time.month_numbers(range(2020, 2021))[0]]
+    [january] = evaluate(spark, time.month_number("d"), "d date", days[1])
+    assert january == time.month_numbers(range(2020, 2021))[0]
 
 
 def test_in_years_takes_any_set_of_years(spark):

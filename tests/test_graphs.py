@@ -4,11 +4,10 @@ import numpy as np
 import pytest
 
 from askmill.analytics.users.queries import user_expertise_rank
-from askmill.crosscheck import with_relations
 from askmill.operators import graphs
 from askmill.operators.graphs import connected_components, pagerank
 from askmill.operators.joins import HotKeys
-from tests.comparison import rows_of, run_sql
+from tests.comparison import exact, rows_of
 
 
 def solved_ranks(edges: list[tuple]) -> dict:
@@ -53,7 +52,7 @@ def test_expertise_follows_the_answers(spark, awkward_dir):
     sql = """SELECT q.owner_user_id, a.owner_user_id AS answerer, count(*)
         FROM answers a JOIN questions q ON q.id = a.parent_id
         WHERE q.owner_user_id <> a.owner_user_id GROUP BY ALL"""
-    edges = rows_of(run_sql(awkward_dir, with_relations(sql)))
+    edges = exact(awkward_dir, sql)
     found = user_expertise_rank(spark, awkward_dir).collect()
     assert {row.user_id: row.expertise for row in found} == pytest.approx(solved_ranks(edges), rel=1e-3)
     assert sum(row.answers_given for row in found) == sum(weight for *_, weight in edges)

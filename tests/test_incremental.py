@@ -78,7 +78,8 @@ def test_the_fact_notices_a_moved_value_and_added_copies(spark, warehouse, chang
 def test_new_answers_are_added_once_even_after_a_stop(spark, warehouse, monkeypatch):
     since = datetime(2021, 1, 1)
     old = [answer(1, created="2020-01-01"), answer(2, created="2020-02-01", active="2020-12-31 23:59:59")]
-    new = [answer(2, created="2020-02-01", active="2021-01-01")] * 2 + [answer(3, None, "2020-06-01", "2022-01-01")]
+    new = [answer(2, created="2020-02-01", active="2021-01-01")] * 2
+    new += [answer(3, created="2020-06-01", active="2022-01-01")]
     everything = marts.fact_answers(frame(spark, ANSWERS, old + new))
     warehouse.write(FACT_ANSWERS, marts.fact_answers(frame(spark, ANSWERS, old)))
     january = data_files(warehouse.location(FACT_ANSWERS))["creation_month=2020-01-01"]

@@ -51,7 +51,9 @@ def test_an_export_replaces_its_years_and_no_others(spark, landing):
     assert data_files(landing.table_folder(ANSWERS))["year=2008"] == before["year=2008"]
 
 
-@pytest.mark.parametrize("emptied", [lambda rows: rows.limit(0), lambda rows: rows.distinct().where("id < 0")])
+@pytest.mark.parametrize(
+    "emptied", [lambda rows: rows.limit(0), lambda rows: rows.distinct().where("id < 0")]
+)
 def test_an_empty_source_empties_the_slices(spark, landing, emptied):
     rows = answers_of(spark, "2008-05-05")
     landing.export_by_year(ANSWERS, rows, [2008])

@@ -7,19 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.crosscheck import with_relations
 from askmill.learning import classifiers, forecast, queries, suggestions, topics
 from askmill.learning.text import question_words
 from askmill.plans.star import Star
 from askmill.sources.schemas import QUESTIONS
-from tests.comparison import rows_of, run_sql
+from tests.comparison import exact, rows_of
 from tests.rows import answer, at, frame, question, tag, user, write_sources
 
 
-def exact(source_dir, sql):
-    return rows_of(run_sql(source_dir, with_relations(sql)))
-
-
 def grouped(pairs) -> dict[object, set]:
     groups = defaultdict(set)
     for key, value in pairs:
@@ -48,7 +43,8 @@ def test_acceptance_ignores_the_labels_that_it_predicts(spark, awkward_dir):
     hidden = questions.withColumn(
         "accepted_answer_id", F.when(F.col("creation_date") < at("2020-01-01"), F.col("accepted_answer_id"))
     )
-    chances = [[row[2] for row in rows_of(classifiers.predict_acceptance(rows, 2020))] for rows in (questions, hidden)]
+    predictions = [classifiers.predict_acceptance(rows, 2020) for rows in (questions, hidden)]
+    chances = [[row[2] for row in rows_of(predicted)] for predicted in predictions]
     assert chances[0] == pytest.approx(chances[1])
 
 
@@ -63,7 +59,8 @@ def test_returns_are_predicted_better_than_by_chance(spark, large_sample_dir):
 def test_returns_ignore_later_posts(spark, sample_dir):
     posts = Star(spark, sample_dir).posts("owner_user_id", "creation_date")
     earlier = posts.where(F.col("creation_date") < at("2022-01-01"))
-    chances = [[row[2] for row in rows_of(classifiers.predict_return(rows, 2021))] for rows in (posts, earlier)]
+    predictions = [classifiers.predict_return(rows, 2021) for rows in (posts, earlier)]
+    chances = [[row[2] for row in rows_of(predicted)] for predicted in predictions]
     assert chances[0] == pytest.approx(chances[1])
 
 
@@ -100,7 +97,9 @@ def answered_tags(source_dir, condition):
 def assert_new_and_complete(found, histories):
     eligible = set().union(*histories.values())
     assert [row[:2] for row in found] == [
-        (owner, place + 1) for owner in sorted(histories) for place in range(min(5, len(eligible - histories[owner])))
+        (owner, place + 1)
+        for owner in sorted(histories)
+        for place in range(min(5, len(eligible - histories[owner])))
     ]
     assert len({(owner, name) for owner, _, name in found}) == len(found)
     assert all(name in eligible - histories[owner] for owner, _, name in found)
@@ -110,7 +109,8 @@ def test_recommendations_beat_the_most_popular_tags(spark, large_sample_dir):
     found = rows_of(queries.recommend_tags_to_answerers(spark, large_sample_dir))
     histories, later = answered_tags(large_sample_dir, "< 2020"), answered_tags(large_sample_dir, ">= 2020")
     assert_new_and_complete(found, histories)
-    popular = [name for name, _ in Counter(name for names in histories.values() for name in names).most_common()]
+    answerers = Counter(name for names in histories.values() for name in names)
+    popular = [name for name, _ in answerers.most_common()]
     recommended = grouped((owner, name) for owner, _, name in found)
     hits = sum(bool(recommended[owner] & later[owner]) for owner in histories)
     baseline = sum(
@@ -125,7 +125,8 @@ def test_recommendations_when_few_tags_are_left_and_without_later_rows(spark, aw
     assert_new_and_complete(found, answered_tags(awkward_dir, "< 2020"))
     star = Star(spark, awkward_dir)
     earlier = star.answers.where(F.col("creation_date") < at("2020-01-01"))
-    assert rows_of(suggestions.recommend_tags(star.questions("creation_date", "tags"), earlier, star.tags, 2020)) == found
+    questions = star.questions("creation_date", "tags")
+    assert rows_of(suggestions.recommend_tags(questions, earlier, star.tags, 2020)) == found
 
 
 def test_segments_explain_most_of_the_spread(spark, sample_dir):
@@ -143,8 +144,9 @@ def test_segments_explain_most_of_the_spread(spark, sample_dir):
 
 def test_equal_users_share_a_segment(spark, tmp_path):
     users = [user(1), user(2, reputation=-4), user(3, reputation=0), user(4, reputation=900)]
-    folder = write_sources(tmp_path, users=users, answers=[answer(1, owner_user_id=4), answer(2, owner_user_id=77)])
-    assert rows_of(queries.segment_users(spark, folder)) == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 1, 1)]
+    answers = [answer(1, owner_user_id=4), answer(2, owner_user_id=77)]
+    found = queries.segment_users(spark, write_sources(tmp_path, users=users, answers=answers))
+    assert rows_of(found) == [(1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 1, 1)]
 
 
 def squared_errors(found, counts):
@@ -170,8 +172,9 @@ def test_the_forecast_follows_trend_and_season_where_counts_are_large(spark):
         for name, growth in {"rising": 1.25, "falling": 0.8}.items()
         for number, month in enumerate(months)
     }
-    volumes = spark.createDataFrame([(name, at(str(month)), count) for (name, month), count in counts.items()])
-    tagged = volumes.toDF("tag_name", "creation_date", "count").select("*", F.explode(F.sequence(F.lit(1), "count")))
+    rows = [(name, at(str(month)), count) for (name, month), count in counts.items()]
+    volumes = spark.createDataFrame(rows, "tag_name string, creation_date timestamp, count long")
+    tagged = volumes.select("*", F.explode(F.sequence(F.lit(1), "count")))
     model, last_year, _ = squared_errors(rows_of(forecast.forecast_volume(tagged, 2022)), counts)
     assert model < 0.3 * last_year
 
@@ -193,7 +196,8 @@ def test_topics_separate_planted_themes(spark):
 def test_topic_shares_cover_every_question(spark, sample_dir):
     found = queries.discover_question_topics(spark, sample_dir)
     yearly = rows_of(found.groupBy("creation_year").agg(F.sum("question_count"), F.sum("share")))
-    assert [row[:2] for row in yearly] == exact(sample_dir, "SELECT year(creation_date), count(*) FROM questions GROUP BY 1")
+    sql = "SELECT year(creation_date), count(*) FROM questions GROUP BY 1"
+    assert [row[:2] for row in yearly] == exact(sample_dir, sql)
     assert [row[2] for row in yearly] == pytest.approx([1] * len(yearly))
 
 

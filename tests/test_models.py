@@ -22,8 +22,8 @@ def test_each_version_column_outranks_the_next(spark):
 
 def test_staging_does_not_depend_on_row_order_even_in_a_tie(spark):
     rows = [question(1, tags=tags, body=body) for tags in ("a", "b", None) for body in ("x", "y")]
-    kept = {tuple(rows_of(staging.stage_questions(frame(spark, QUESTIONS, order)))) for order in (rows, rows[::-1])}
-    assert len(kept) == 1
+    first, second = (staging.stage_questions(frame(spark, QUESTIONS, order)) for order in (rows, rows[::-1]))
+    assert rows_of(first) == rows_of(second)
 
 
 def test_staging_again_changes_nothing(spark, awkward_dir):
@@ -69,12 +69,14 @@ TAG_LISTS = {
 def listed(spark):
     names = {1: "python", 2: "c++", 3: "c#", 4: ".net", 5: None, 6: " padded", 8: "twice", 9: "twice"}
     questions = [question(number, tags=tags) for number, tags in enumerate(TAG_LISTS)]
-    return frame(spark, QUESTIONS, questions), marts.dim_tags(frame(spark, TAGS, [tag(*n) for n in names.items()]))
+    tags = frame(spark, TAGS, [tag(*named) for named in names.items()])
+    return frame(spark, QUESTIONS, questions), marts.dim_tags(tags)
 
 
 def test_bridge_links_every_piece_to_every_tag_of_that_name(listed):
     bridge = marts.bridge_question_tags(*listed).select("question_id", "tag_id")
-    assert rows_of(bridge) == [(number, tag_id) for number, ids in enumerate(TAG_LISTS.values()) for tag_id in ids]
+    expected = [(number, tag_id) for number, ids in enumerate(TAG_LISTS.values()) for tag_id in ids]
+    assert rows_of(bridge) == expected
 
 
 def test_tagged_questions_are_the_distinct_bridge_rows(listed):

@@ -118,7 +118,8 @@ def hot_rows(spark):
 
 def test_hot_keys_are_found_and_spread(hot_rows):
     hot = find_hot_keys(hot_rows, ["key"])
-    assert {row.key for row in hot_rows.where(hot.contains(["key"])).select("key").distinct().collect()} == {7, None}
+    salted_keys = hot_rows.where(hot.contains(["key"])).select("key").distinct()
+    assert rows_of(salted_keys) == [(None,), (7,)]
     assert largest_share(hot_rows.repartition(8, "key")) > 1 / 3
     assert largest_share(salt_rows(hot_rows, ["key"], hot).repartition(8, "key", "_salt")) < 0.22
 
@@ -129,7 +130,8 @@ def test_even_keys_are_not_salted(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(spark, hot_rows, how):
-    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c"), (None, "d"), (-1, "e")], "key long, x string")
+    labels = [(7, "a"), (7, "b"), (8, "c"), (None, "d"), (-1, "e")]
+    lookup = spark.createDataFrame(labels, "key long, x string")
     salted, ordinary = lookup_join(hot_rows, lookup, ["key"], how), hot_rows.join(lookup, "key", how)
     assert salted.columns == ordinary.columns
     assert rows_of(salted) == rows_of(ordinary)

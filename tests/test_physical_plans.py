@@ -88,4 +88,5 @@ def test_a_popular_tag_is_split_when_the_dimension_is_too_large_to_broadcast(spa
     name = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 500).cast("string"))
     questions = spark.range(0, 60_000, numPartitions=8).select("id", name.alias("tags"))
     known = spark.createDataFrame([("hot",), ("1",)], "tag_name string")
-    assert "skew=true" in final_plan_of(marts.tag_questions(questions, known).groupBy("tag_name").agg(F.max("id")))
+    newest = marts.tag_questions(questions, known).groupBy("tag_name").agg(F.max("id"))
+    assert "skew=true" in final_plan_of(newest)

@@ -11,7 +11,8 @@ from tests.rows import answer, frame, plain, question, sources
 
 
 def test_schema_check_reports_every_difference(spark):
-    files = frame(spark, TAGS, []).select("tag_name", F.col("id").cast("string"), "count", F.lit("").alias("note"))
+    columns = "tag_name", F.col("id").cast("string"), "count", F.lit("").alias("note")
+    files = frame(spark, TAGS, []).select(*columns)
     report = profile.compare_schemas(spark, {TAGS: SCHEMAS[TAGS]}, {TAGS: files.schema})
     assert rows_of(report.drop("table_name")) == [
         ("count", "bigint", "bigint", "ok"),

@@ -8,18 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.crosscheck import with_relations
 from askmill.sketches import audiences, distributions, queries
-from tests.comparison import rows_of, run_sql
+from tests.comparison import exact, rows_of
 from tests.rows import at
 
 DATA = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 
 
-def exact(source_dir, sql):
-    return rows_of(run_sql(source_dir, with_relations(sql)))
-
-
 @DATA
 def test_contributors(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -56,7 +51,8 @@ def test_audience_overlap(spark, request, data):
         askers[name].append(owner)
     biggest = sorted(askers, key=lambda name: (-len(askers[name]), name))[:50]
     sets = {name: set(askers[name]) - {None} for name in sorted(biggest)}
-    expected = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)]
+    pairs = itertools.combinations(sets, 2)
+    expected = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
     assert rows_of(queries.approx_tag_audience_overlap(spark, folder)) == expected
 
 
@@ -82,7 +78,8 @@ def test_answer_time_quantiles(spark, request, data):
     assert [row[:2] for row in found] == [(year, len(values)) for year, values in waits.items()]
     for year, size, *estimates in found:
         for share, estimate in zip(distributions.QUANTILES.values(), estimates):
-            first, last = bisect.bisect_left(waits[year], estimate) + 1, bisect.bisect_right(waits[year], estimate)
+            first = bisect.bisect_left(waits[year], estimate) + 1
+            last = bisect.bisect_right(waits[year], estimate)
             slack = 0.002 * size + 1
             assert first <= last and first - slack <= share * size <= last + slack
 
@@ -111,6 +108,7 @@ def test_frequent_title_terms(spark, request, data):
 def test_frequent_terms_among_more_words_than_the_sketch_holds(spark):
     size = 120_000
     title = F.format_string("rare%d w%d", "id", F.floor(F.sqrt(F.col("id") % 40_000) * 0.8))
-    titles = spark.range(0, size, numPartitions=5).select(title.alias("title"), F.lit(at("2020-06-01")).alias("creation_date"))
+    created = F.lit(at("2020-06-01")).alias("creation_date")
+    titles = spark.range(0, size, numPartitions=5).select(title.alias("title"), created)
     counts = Counter(word for (text,) in titles.select("title").collect() for word in text.split())
     assert_frequent_terms(rows_of(distributions.frequent_title_terms(titles)), {2020: counts})

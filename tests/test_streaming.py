@@ -93,7 +93,8 @@ def test_daily_counts_take_each_question_once(spark, warehouse, inbox):
 
     assert counts_after(*[question(1, tags="go| go|Go")] * 3) == [(day, "go", 1)]
     lose_last_commit(warehouse)
-    assert counts_after(question(1, tags="go|sql"), question(2, tags="go"), question(3, "2008-01-01", tags="go")) == [
+    late = question(3, "2008-01-01", tags="go")
+    assert counts_after(question(1, tags="go|sql"), question(2, tags="go"), late) == [
         (date(2008, 1, 1), "go", 1),
         (day, "go", 2),
         (day, "sql", 1),
@@ -106,7 +107,7 @@ def test_fast_answers_match_whichever_side_comes_first(warehouse, inbox):
         monitors.match_fast_answers(inbox.questions, inbox.answers, warehouse, YEARS).awaitTermination()
         return rows_of(monitors.fast_answers(warehouse))
 
-    times = ["2020-01-01 10:29:59.999999", "2020-01-01 10:30", "2020-01-01 11:30", "2020-01-01 11:30:00.000001"]
+    times = [f"2020-01-01 {time}" for time in ("10:29:59.999999", "10:30", "11:30", "11:30:00.000001")]
     answers = [answer(number, 1, time) for number, time in enumerate(times)]
     assert matches_after([question(2, "2009-01-01")], answers * 2) == []
     assert matches_after([question(1, times[1])], [answer(9, 2, "2009-01-01 00:00:01.9")]) == [

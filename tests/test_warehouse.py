@@ -49,7 +49,8 @@ def test_a_write_replaces_rows_and_columns(warehouse, events, settings, table):
 def test_files_hold_sorted_and_separate_key_ranges(spark, warehouse, as_if_large):
     month = F.when(F.col("id") % 10 == 0, at("2020-02-02")).otherwise(at("2020-01-02"))
     owner = F.when(F.col("id") % 3 == 0, 7).otherwise(F.pmod(F.xxhash64("id"), F.lit(500)))
-    warehouse.write(MONTHLY, spark.range(20_000).select("id", owner.alias("owner"), month.alias("creation_date")))
+    rows = spark.range(20_000).select("id", owner.alias("owner"), month.alias("creation_date"))
+    warehouse.write(MONTHLY, rows)
     folder = Path(warehouse.location(MONTHLY).removeprefix("file:")) / "creation_month=2020-01-01"
     files = sorted(
         list(zip(*pq.ParquetFile(file).read(["owner", "id"]).to_pydict().values()))
