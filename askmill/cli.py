@@ -7,10 +7,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askmill import catalog
 from askmill.analytics.dashboard import publish_extracts
 from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
 from askmill.plans import history, incremental, refresh
+from askmill.plans.journal import latest_years
 from askmill.plans.marts import fact_answers
 from askmill.plans.staging import stage_answers
 from askmill.plans.tables import DIM_TAGS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
@@ -19,9 +21,9 @@ from askmill.quality.freshness import check_freshness
 from askmill.quality.quarantine import CLEAN, quarantine_posts
 from askmill.quality.queries import declared_schema_check, layer_reconciliation
 from askmill.reports import REPORTS, SOURCE_REPORTS
-from askmill.scratch import scratch_scope
+from askmill.scratch import cached, scratch_scope
 from askmill.session import build_session
-from askmill.sources.folder import read_sources
+from askmill.sources.folder import Sources, read_sources
 from askmill.sources.schemas import ANSWERS, QUESTIONS, YEARS
 from askmill.sources.warehouse import Warehouse
 from askmill.streaming import ingest, monitors
@@ -35,29 +37,29 @@ _STORAGE_HELP = "root folder of the warehouse"
 _SOURCES_HELP = "folder that holds each source as <table>.parquet"
 
 
+class CheckFailed(Exception):
+    """The data did not pass a check. The command says why, and ends with exit status 1."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("askmill").setLevel(logging.INFO)
     spark = build_session(options.master)
-    with scratch_scope(spark):
-        return options.command(spark, options) or 0
+    try:
+        with scratch_scope():
+            options.command(spark, options)
+    except CheckFailed as failure:
+        logger.error("%s", failure)
+        return 1
+    return 0
 
 
-def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the monthly refresh, or resume it: sources to star schema, marts and extracts."""
-    faults = declared_schema_check(spark, options.sources).where("status IN ('missing', 'type_mismatch')")
-    if not faults.isEmpty():
-        faults.show(100, truncate=False)
-        logger.error("The sources do not have the declared columns.")
-        return 1
-    warehouse, sources = _warehouse(spark, options), read_sources(spark, options.sources)
-    for stale in check_freshness(sources, options.run_date).where("NOT passed").collect():
-        logger.warning("%s shows no activity in the month before the run date.", stale.table_name)
-    if options.quarantine:
-        quarantine_posts(sources, warehouse)
-        sources = {**sources, **{name: warehouse.read(table) for name, table in CLEAN.items()}}
+    warehouse = _warehouse(spark, options)
+    sources = _checked_sources(warehouse, options)
     refresh.full_refresh(sources, warehouse, options.years, options.run_date, options.years_per_step)
     if options.history:
         for name in history.HISTORIES:
@@ -65,56 +67,76 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     build_analytics_marts(warehouse, options.years)
     publish_extracts(warehouse, options.run_date)
     warehouse_totals(warehouse).show(truncate=False)
-    return 0
+
+
+def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Only land the sources and load the raw layer."""
+    warehouse = _warehouse(spark, options)
+    refresh.ingest_raw(_checked_sources(warehouse, options), warehouse, options.years, options.run_date)
+
+
+def run_build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild one layer from the one before it."""
+    warehouse = _warehouse(spark, options)
+    match options.layer:
+        case "staging":
+            refresh.build_staging(warehouse)
+        case "marts":
+            refresh.build_marts(warehouse)
+        case "analytics":
+            build_analytics_marts(warehouse, latest_years(warehouse))
 
 
 def run_merge_questions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a batch of exported question rows into staging, and carry the changes into the fact."""
     warehouse = _warehouse(spark, options)
-    batch = _batch(spark, options) if options.batch else ingest.question_log(warehouse).current()
+    batch = _batch(warehouse, options) if options.batch else ingest.question_log(warehouse).current()
     incremental.merge_questions(warehouse, batch)
     logger.info("Rewrote %d months of the fact.", len(incremental.update_fact(warehouse, FACT_QUESTIONS)))
 
 
 def run_add_answers(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add newly active answers to staging and to the fact, rewriting only their months."""
-    warehouse, staged = _warehouse(spark, options), stage_answers(_batch(spark, options))
+    warehouse = _warehouse(spark, options)
+    staged = stage_answers(_batch(warehouse, options))
     incremental.add_active_rows(warehouse, STAGED[ANSWERS], staged, options.since)
     months = incremental.add_active_rows(warehouse, FACT_ANSWERS, fact_answers(staged), options.since)
     logger.info("Rewrote %d months of the fact.", len(months))
 
 
-def run_update_marts(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the facts and the analytic marts up to date with staging, after updates."""
-    warehouse = _warehouse(spark, options)
-    for fact in (FACT_QUESTIONS, FACT_ANSWERS):
-        logger.info("Rewrote %d months of %s.", len(incremental.update_fact(warehouse, fact)), fact.name)
-    build_analytics_marts(warehouse, options.years)
-
-
-def run_reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Account for every source post row in the warehouse's facts: not landed, superseded or kept."""
-    counts = layer_reconciliation(spark, options.sources, _warehouse(spark, options))
-    counts.orderBy("table_name", "period").show(1_000, truncate=False)
+def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query on the warehouse's tables, or list their names."""
+    names = catalog.attach(_warehouse(spark, options))
+    if options.query:
+        _deliver(spark.sql(options.query), options)
+    else:
+        print(*names, sep="\n")
 
 
-def run_report(spark: SparkSession, options: argparse.Namespace) -> int:
+def run_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one report on a warehouse or a source folder. A failed data test gives exit status 1."""
     if options.report in SOURCE_REPORTS and not options.sources:
         raise SystemExit(f"{options.report} reads the sources; give --sources.")
-    origin = options.sources or _warehouse(spark, options)
-    result = (REPORTS | SOURCE_REPORTS)[options.report](spark, origin)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
-    return int("passed" in result.columns and not result.where(~result.passed).isEmpty())
+    result = (REPORTS | SOURCE_REPORTS)[options.report](spark, options.sources or _warehouse(spark, options))
+    if "passed" not in result.columns:
+        _deliver(result, options)
+        return
+    with cached(result) as tests:
+        _deliver(tests, options)
+        if failed := tests.where(~tests.passed).count():
+            raise CheckFailed(f"{failed} of the tests failed.")
+
+
+def run_reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Account for every source post row in the warehouse's facts: not landed, superseded or kept."""
+    counts = layer_reconciliation(spark, options.sources, _warehouse(spark, options))
+    _deliver(counts.orderBy("table_name", "period"), options)
 
 
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in <inbox>/posts_questions and posts_answers."""
     warehouse = _warehouse(spark, options)
-    target = {"warehouse": warehouse, "years": options.years, "every": options.every}
+    target = {"warehouse": warehouse, "years": latest_years(warehouse), "every": options.every}
 
     def arrivals(name: str) -> DataFrame:
         return read_arrivals(spark, f"{options.inbox}/{name}", name)
@@ -139,8 +161,32 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.storage, options.name)
 
 
-def _batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.read.parquet(options.batch).where(in_years("creation_date", options.years))
+def _checked_sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
+    """The sources, once their columns are known to be right, less any rows that go to quarantine."""
+    schema_report = declared_schema_check(warehouse.spark, options.sources)
+    faults = schema_report.where("status IN ('missing', 'type_mismatch')").collect()
+    if faults:
+        listed = ", ".join(f"{fault.table_name}.{fault.column_name} ({fault.status})" for fault in faults)
+        raise CheckFailed(f"The sources do not have the declared columns: {listed}.")
+    sources = read_sources(warehouse.spark, options.sources)
+    for stale in check_freshness(sources, options.run_date).where("NOT passed").collect():
+        logger.warning("%s shows no activity in the month before the run date.", stale.table_name)
+    if not options.quarantine:
+        return sources
+    quarantine_posts(sources, warehouse)
+    return {**sources, **{name: warehouse.read(table) for name, table in CLEAN.items()}}
+
+
+def _batch(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    rows = warehouse.spark.read.parquet(options.batch)
+    return rows.where(in_years("creation_date", latest_years(warehouse)))
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
 
 
 def _years(text: str) -> range:
@@ -149,51 +195,55 @@ def _years(text: str) -> range:
 
 
 def _parser() -> argparse.ArgumentParser:
+    session, storage, loading, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session.add_argument("--master", help="Spark master; leave out under spark-submit")
+    session.add_argument("--name", default="askmill", help="prefix of the catalog databases")
+    storage.add_argument("--storage", required=True, help=_STORAGE_HELP)
+    loading.add_argument("--sources", required=True, help=_SOURCES_HELP)
+    loading.add_argument("--run-date", type=date.fromisoformat, required=True, help="date of the snapshots")
+    loading.add_argument("--years", type=_years, default=YEARS, help="years of posts, as in 2008-2022")
+    loading.add_argument("--quarantine", action="store_true", help="set faulty posts aside first")
+    output.add_argument("--output", help="new folder for the whole result, as Parquet")
+    output.add_argument("--rows", type=int, default=50, help="rows to print when there is no --output")
+
     parser = argparse.ArgumentParser(prog="askmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, function) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+    def command(name: str, function, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        summary = function.__doc__
+        sub = commands.add_parser(name, parents=[session, *shared], help=summary, description=summary)
         sub.set_defaults(command=function)
-        sub.add_argument("--master", help="Spark master; leave out under spark-submit")
-        sub.add_argument("--name", default="askmill", help="prefix of the catalog databases")
         return sub
 
-    def job(name: str, function) -> argparse.ArgumentParser:
-        sub = command(name, function)
-        sub.add_argument("--storage", required=True, help=_STORAGE_HELP)
-        sub.add_argument("--years", type=_years, default=YEARS, help="years of posts, as in 2008-2022")
-        return sub
-
-    sub = job("refresh", run_refresh)
-    sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
-    sub.add_argument("--run-date", type=date.fromisoformat, required=True, help="date of the snapshots")
+    sub = command("refresh", run_refresh, storage, loading)
     sub.add_argument("--years-per-step", type=int, help="land posts in restartable groups of years")
-    sub.add_argument("--quarantine", action="store_true", help="set faulty posts aside first")
     sub.add_argument("--history", action="store_true", help="also update the user and tag histories")
 
-    sub = job("merge-questions", run_merge_questions)
+    command("ingest", run_ingest, storage, loading)
+
+    sub = command("build", run_build, storage)
+    sub.add_argument("layer", choices=("staging", "marts", "analytics"))
+
+    sub = command("merge-questions", run_merge_questions, storage)
     sub.add_argument("batch", nargs="?", help="Parquet files of question rows; by default the streamed ones")
 
-    sub = job("add-answers", run_add_answers)
+    sub = command("add-answers", run_add_answers, storage)
     sub.add_argument("batch", help="Parquet files of answer rows")
     sub.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC activity time")
 
-    job("update-marts", run_update_marts)
-
-    sub = command("reconcile", run_reconcile)
-    sub.add_argument("--storage", required=True, help=_STORAGE_HELP)
-    sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
+    sub = command("sql", run_sql, storage, output)
+    sub.add_argument("query", nargs="?", help="as in 'SELECT count(*) FROM askmill_marts.fact_answers'")
 
-    sub = command("report", run_report)
+    sub = command("report", run_report, output)
     sub.add_argument("report", choices=sorted(REPORTS | SOURCE_REPORTS))
     origin = sub.add_mutually_exclusive_group(required=True)
     origin.add_argument("--storage", help=_STORAGE_HELP)
     origin.add_argument("--sources", help=_SOURCES_HELP)
-    sub.add_argument("--output", help="new folder for the whole result, as Parquet")
-    sub.add_argument("--rows", type=int, default=20, help="rows to print when there is no --output")
 
-    sub = job("stream", run_stream)
+    sub = command("reconcile", run_reconcile, storage, output)
+    sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
+
+    sub = command("stream", run_stream, storage)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--inbox", required=True, help="folder that files arrive in")
     sub.add_argument("--every", help="keep running at this interval, as in '5 minutes'")

@@ -1,7 +1,10 @@
 """A durable record of the steps that a refresh has finished."""
 
 import json
+from collections.abc import Sequence
+from datetime import date
 
+from askmill.sources.schemas import YEARS
 from askmill.sources.warehouse import Warehouse
 
 _PARAMETERS = "parameters.json"
@@ -17,7 +20,8 @@ class RunJournal:
     sources may have changed since a run that finished.
     """
 
-    def __init__(self, warehouse: Warehouse, parameters: dict):
+    def __init__(self, warehouse: Warehouse, years: Sequence[int], run_date: date):
+        parameters = {"run_date": run_date.isoformat(), "years": list(years)}
         self._files = warehouse.files
         number = _latest_number(warehouse)
         self.folder = _run_folder(warehouse, number)
@@ -41,9 +45,16 @@ class RunJournal:
         return f"{self.folder}/{name}"
 
 
-def latest_parameters(warehouse: Warehouse) -> dict:
-    """The parameters of the latest run; empty if there has been none."""
-    return _parameters(warehouse, _latest_number(warehouse))
+def latest_years(warehouse: Warehouse) -> range:
+    """The span of years that the latest run loaded, or the default one if there has been no run."""
+    years = _parameters(warehouse, _latest_number(warehouse)).get("years") or YEARS
+    return range(years[0], years[-1] + 1)
+
+
+def latest_run_date(warehouse: Warehouse) -> date | None:
+    """The run date of the latest run, if there has been one."""
+    text = _parameters(warehouse, _latest_number(warehouse)).get("run_date")
+    return date.fromisoformat(text) if text else None
 
 
 def _latest_number(warehouse: Warehouse) -> int:

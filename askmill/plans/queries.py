@@ -16,7 +16,7 @@ from askmill.functions.time import extract_year, month_bucket
 from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
 from askmill.plans import history, lookups, marts, refresh, staging
-from askmill.plans.journal import latest_parameters
+from askmill.plans.journal import latest_run_date
 from askmill.plans.star import Origin, Star
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.plans.totals import control_totals, mart_totals, warehouse_totals
@@ -279,8 +279,8 @@ def _changes_since(
 
 
 def _previous_run_date(warehouse: Warehouse, name: str) -> date:
-    loaded = latest_parameters(warehouse).get("run_date", "")
-    earlier = [day for day in warehouse.landing.snapshot_dates(name) if day.isoformat() < loaded]
+    loaded = latest_run_date(warehouse) or date.min
+    earlier = [day for day in warehouse.landing.snapshot_dates(name) if day < loaded]
     if not earlier:
         raise ValueError(f"No snapshot of {name} was landed before the latest refresh.")
     return earlier[-1]

@@ -50,7 +50,7 @@ def full_refresh(
     the source once for each. ``before_step`` is told each step's name, and may raise to stop.
     """
     years = sorted(set(years))
-    journal = RunJournal(warehouse, {"run_date": run_date.isoformat(), "years": years})
+    journal = RunJournal(warehouse, years, run_date)
 
     def run(name: str, step: Callable[[], object]) -> str:
         before_step(name)
@@ -76,6 +76,8 @@ def full_refresh(
 def ingest_raw(sources: Sources, warehouse: Warehouse, years: Iterable[int], run_date: date) -> None:
     """Land the four sources, then load the raw layer from the landed files."""
     years = sorted(set(years))
+    # This run is never resumed, and it leaves no stopped refresh in a state to be resumed either.
+    RunJournal(warehouse, years, run_date).finish()
     run_together(warehouse.spark, _landing_stage(sources, warehouse, years, run_date).values())
     run_together(warehouse.spark, _load_stage(warehouse, years, run_date).values())
 

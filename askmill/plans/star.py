@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.plans import marts
-from askmill.plans.journal import latest_parameters
+from askmill.plans.journal import latest_years
 from askmill.plans.staging import latest_questions
 from askmill.plans.tables import DIM_TAGS, DIM_USERS, FACT_ANSWERS, RAW, STAGED
 from askmill.sources.folder import read_as_raw
@@ -53,8 +53,7 @@ class Star:
     @cached_property
     def years(self) -> range:
         """The years of posts: those of the warehouse's latest refresh, or else the default ones."""
-        years = latest_parameters(self._origin).get("years", YEARS) if self._stored else YEARS
-        return range(years[0], years[-1] + 1)
+        return latest_years(self._origin) if self._stored else YEARS
 
     @cached_property
     def answers(self) -> DataFrame:

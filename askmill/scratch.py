@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,32 +12,38 @@ from askmill.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders named within each open ``scratch_scope``, innermost last.
-_scopes: list[list[str]] = []
+# What each open ``scratch_scope`` has to clean up, innermost last.
+_scopes: list[ExitStack] = []
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders and warehouses that this process made inside the block.
+
+    A report's DataFrame may read from them, so use its result before the block ends.
+    """
+    with ExitStack() as cleanups:
+        _scopes.append(cleanups)
+        cleanups.callback(_scopes.pop)
+        yield
+
+
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Have the innermost ``scratch_scope`` call ``cleanup``. Outside any scope, it is never called."""
+    if _scopes:
+        _scopes[-1].callback(cleanup)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
     folder = f"{_shared_folder(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
-    if _scopes:
-        _scopes[-1].append(folder)
-    return folder
 
+    def remove_own_folder() -> None:
+        system, location = Files(spark).locate(folder)
+        system.delete(location, True)
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders that this process made inside the block.
-
-    A report's DataFrame may read from such folders, so use its result before the block ends.
-    """
-    _scopes.append([])
-    try:
-        yield
-    finally:
-        files = Files(spark)
-        for own_folder in _scopes.pop():
-            system, location = files.locate(own_folder)
-            system.delete(location, True)
+    at_scope_end(remove_own_folder)
+    return folder
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from askmill.files import Files
 from askmill.functions.time import as_utc, instant
 from askmill.parallel import run_together
-from askmill.scratch import scratch_folder
+from askmill.scratch import at_scope_end, scratch_folder
 from askmill.session import configure, size_shuffles
 from askmill.sources.landing import Landing, write_empty
 from askmill.sources.layout import Table
@@ -57,7 +57,14 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder, for one-off runs."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")
+
+        def drop_own_databases() -> None:
+            for layer in warehouse._layers:
+                spark.sql(f"DROP DATABASE {warehouse._database(layer)} CASCADE")
+
+        at_scope_end(drop_own_databases)
+        return warehouse
 
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"

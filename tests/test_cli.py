@@ -6,6 +6,7 @@ import pytest
 
 from askmill.analytics.marts import ANSWER_PERFORMANCE
 from askmill.cli import main
+from askmill.plans.journal import latest_years
 from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED, TAG_HISTORY, USER_HISTORY
 from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS
 from askmill.sources.warehouse import Warehouse
@@ -51,6 +52,27 @@ def test_refresh_does_not_start_on_sources_that_lack_a_column(warehouse, site, t
     assert warehouse.files.names(warehouse.root) == []
 
 
+def test_the_layers_can_be_built_one_by_one(warehouse, site, capsys):
+    def tables_after(*arguments) -> int:
+        assert run(warehouse, *arguments) == 0
+        capsys.readouterr()
+        run(warehouse, "sql")
+        return len(capsys.readouterr().out.split())
+
+    assert tables_after("ingest", "--sources", site, "--run-date", "2024-04-01", "--years", "2020") == 4
+    assert tables_after("build", "staging") == 8
+    assert tables_after("build", "marts") == 13
+    assert latest_years(warehouse) == range(2020, 2021)
+
+
+def test_sql_finds_the_tables_in_a_catalog_that_has_not_seen_them(spark, installed, tmp_path):
+    reopened = Warehouse(spark, installed.root, f"{installed.name}_again")
+    query = f"""SELECT tag_name, count(*) AS answers FROM {reopened.name}_marts.bridge_question_tags
+        JOIN {reopened.name}_marts.fact_answers USING (question_id) GROUP BY tag_name"""
+    assert run(reopened, "sql", query, "--output", tmp_path / "out") == 0
+    assert rows_of(pq.read_table(tmp_path / "out")) == [("go", 2)]
+
+
 def test_a_report_is_written_whole(installed, tmp_path):
     assert run(installed, "report", "tag_monthly_momentum", "--output", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").num_rows == 12
@@ -76,7 +98,7 @@ def test_updates_between_refreshes(installed, tmp_path):
     assert rows_of(installed.read(STAGED[QUESTIONS]).select("id")) == [(1,), (3,)]
     assert rows_of(installed.read(FACT_QUESTIONS).select("question_id")) == [(1,), (3,)]
     assert installed.read(STAGED[ANSWERS]).count() == installed.read(FACT_ANSWERS).count() == 3
-    run(installed, "update-marts")
+    run(installed, "build", "analytics")
     threads = installed.read(ANSWER_PERFORMANCE).select("question_id", "answer_rows")
     assert rows_of(threads) == [(1, 3), (3, 0)]
 

@@ -8,7 +8,9 @@ from askmill.parallel import run_together
 from askmill.scratch import materialize, scratch_folder, scratch_scope
 from askmill.session import configure, shuffle_partitions
 from askmill.sources.folder import read_source
+from askmill.sources.layout import Table
 from askmill.sources.schemas import ANSWERS
+from askmill.sources.warehouse import stored_copy
 
 
 def test_configure_keeps_what_the_owner_has_set(spark):
@@ -30,16 +32,21 @@ def test_shuffles_grow_with_the_input_unless_the_owner_chose(spark, awkward_dir,
     assert shuffle_partitions(session) == (8 if owner_chose else 500)
 
 
-def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+def test_a_scope_removes_only_the_scratch_data_made_in_it(spark):
     def exists(file: str) -> bool:
         return Path(file.removeprefix("file://")).exists()
 
-    outside = materialize(spark.range(5)).inputFiles()
-    with scratch_scope(spark):
-        inside = materialize(spark.range(5)).inputFiles()
+    def scratch_files() -> list[str]:
+        table = stored_copy(Table("raw", "numbers"), spark.range(5))
+        return table.inputFiles() + materialize(spark.range(5)).inputFiles()
+
+    outside, databases = scratch_files(), spark.sql("SHOW DATABASES").count()
+    with scratch_scope():
+        inside = scratch_files()
         assert all(map(exists, inside))
     assert all(map(exists, outside))
     assert not any(map(exists, inside))
+    assert spark.sql("SHOW DATABASES").count() == databases
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
