@@ -40,7 +40,7 @@ def concentration(answers: DataFrame) -> DataFrame:
         answer_count.alias("answer_count"),
         (F.max(each) / answer_count).alias("top_user_share"),
         (F.sum(each * in_top_percent) / answer_count).alias("top_percent_share"),
-        (spread / F.sum(users) / answer_count).alias("gini"),
+        (spread / (F.sum(users).cast("double") * answer_count)).alias("gini"),
     )
 
 

@@ -12,9 +12,10 @@ from askmill.analytics.users import engagement
 from askmill.functions.measures import row_count, total
 from askmill.operators.frames import labelled, stack
 from askmill.plans import refresh
-from askmill.plans.marts import days_active
+from askmill.plans.marts import days_active, tag_questions
 from askmill.plans.queries import staged_warehouse
 from askmill.plans.star import Origin, Star
+from askmill.scratch import materialize
 from askmill.sources.queries import RUN_DATE
 from askmill.sources.schemas import YEARS
 from askmill.sources.warehouse import Warehouse, stored_copy
@@ -77,23 +78,16 @@ def build_analytics_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def publish_dashboard_extracts(
-    spark: SparkSession, origin: Origin, run_date: date = RUN_DATE
-) -> DataFrame:
+def publish_dashboard_extracts(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build the marts and publish their extracts.
 
     Returns what was published: each extract's mart, columns, rows, and the questions it covers.
     """
-    star, warehouse = Star(spark, origin), Warehouse.scratch(spark)
-    asked = star.questions(
-        "owner_user_id",
-        "creation_date",
-        "accepted_answer_id",
-        "answer_count",
-        "score",
-        days_active=days_active(),
-    )
-    tagged = star.tagged_questions("creation_date")
+    star, warehouse = Star(spark, source_dir), Warehouse.scratch(spark)
+    columns = ("owner_user_id", "creation_date", "accepted_answer_id", "answer_count", "score", "tags")
+    # Stored, so that the four marts do not each deduplicate the questions again.
+    asked = materialize(star.questions(*columns, days_active=days_active()))
+    tagged = tag_questions(asked, star.tags)
     warehouse.write_all(marts.analytics_marts(asked, tagged, star.answers, star.users, star.years))
     return stack(
         labelled(

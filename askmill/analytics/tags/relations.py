@@ -53,7 +53,7 @@ def cooccurrence(tagged: DataFrame) -> DataFrame:
     return tag_pairs(sets).withColumns(
         {
             "jaccard": both / (count_a + count_b - both),
-            "lift": (both / count_a) * (tagged_questions / count_b),
+            "lift": both.cast("double") * tagged_questions / (count_a.cast("double") * count_b),
         }
     )
 

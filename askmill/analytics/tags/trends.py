@@ -69,6 +69,8 @@ def rising_and_falling(
     def count_in(years: range) -> Column:
         return F.count_if(in_years("creation_date", years))
 
+    compared = in_years("creation_date", [*early, *late])
+    questions, tagged = questions.where(compared), tagged.where(compared)
     # An empty period has no tagged questions either, so dividing by 1 gives its share of 0.
     totals = questions.agg(F.array(*[F.greatest(count_in(p), F.lit(1)) for p in (early, late)]))
     counts = (

@@ -228,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("batch", nargs="?", help="Parquet files of question rows; by default the streamed ones")
 
     sub = command("add-answers", run_add_answers, storage)
-    sub.add_argument("batch", help="Parquet files of answer rows")
+    sub.add_argument("batch", help="Parquet files with every answer row that has been active --since")
     sub.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC activity time")
 
     sub = command("sql", run_sql, storage, output)

@@ -121,16 +121,19 @@ def _best_tags(
     votes: DataFrame, fillers: DataFrame, subject: str, size: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Each subject's tags by their summed ``vote``, then by the fillers' ``popularity`` place."""
-    # Decimals add up to the same value in any order, so equal scores tie the same way on every run.
+    candidates = votes.unionByName(fillers, allowMissingColumns=True).withColumn("allowed", F.lit(True))
+    if excluded is not None:
+        vetoes = excluded.select(subject, "tag_name", F.lit(False).alias("allowed"))
+        candidates = candidates.unionByName(vetoes, allowMissingColumns=True)
+    # Whole millionths add up to the same value in any order, so scores tie the same way on every run.
     scores = (
-        votes.unionByName(fillers, allowMissingColumns=True)
-        .groupBy(subject, "tag_name")
+        candidates.groupBy(subject, "tag_name")
         .agg(
-            F.sum(F.col("vote").cast("decimal(24, 9)")).alias("score"),
+            F.sum((F.col("vote") * 1e6).cast("long")).alias("score"),
             F.min("popularity").alias("popularity"),
+            F.bool_and("allowed").alias("allowed"),
         )
+        .where("allowed")
     )
-    if excluded is not None:
-        scores = scores.join(excluded, [subject, "tag_name"], "left_anti")
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "tag_name"]
     return top_per_group(scores, [subject], order, size).select(subject, "list_position", "tag_name")

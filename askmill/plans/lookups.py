@@ -1,9 +1,22 @@
 """Reads that the tables' clustering makes cheap."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def equals_any(column: str, values: Sequence) -> Column:
+    """Whether a column has one of the values, in a form that lets Parquet skip the data between them.
+
+    Parquet tests a long ``IN`` list only by its least and greatest value, but equalities one by one.
+    """
+    if len(values) <= 1:
+        return F.col(column).isin(list(values))
+    middle = len(values) // 2
+    return equals_any(column, values[:middle]) | equals_any(column, values[middle:])
+
+
 def most_viewed_threads(questions: DataFrame, staged_answers: DataFrame, size: int = 100) -> DataFrame:
     """The answer rows of the ``size`` most viewed questions.
 
@@ -12,7 +25,7 @@ def most_viewed_threads(questions: DataFrame, staged_answers: DataFrame, size: i
     """
     viewed = questions.select("question_id", "view_count")
     top = viewed.orderBy(F.desc_nulls_last("view_count"), "question_id").take(size)
-    threads = staged_answers.where(F.col("parent_id").isin([row.question_id for row in top])).select(
+    threads = staged_answers.where(equals_any("parent_id", [row.question_id for row in top])).select(
         F.col("parent_id").alias("question_id"),
         F.col("id").alias("answer_id"),
         "owner_user_id",

@@ -1,5 +1,6 @@
 """A keyed result that a stream updates by writing only what changed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from askmill.operators.ranking import latest_per_key
 
 BATCH = "batch_id"
 
+# Two folders take turns, so the last summary stays readable while the next one is written.
+_SUMMARIES = ("summary_a", "summary_b")
+_LAST_BATCH = "_last_batch"
+
 
 class ChangeLog:
     """One folder of changed rows per batch; a key's current row is the one of its latest batch.
@@ -34,33 +39,36 @@ class ChangeLog:
         numbered = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         numbered.write.mode("overwrite").parquet(f"{self._folder}/changes/{batch_id}")
         if (batch_id + 1) % self._summary_every == 0:
-            summary = self._latest(self._recent(batch_id + 1, summaries_before=batch_id))
-            summary.write.mode("overwrite").parquet(f"{self._folder}/summaries/{batch_id}")
+            self._summarise(batch_id)
 
     def changes(self) -> DataFrame:
         """Every change ever recorded, with its ``batch_id``."""
-        return self._read([f"changes/{number}" for number in self._numbers("changes")])
+        return self._read(self._batches(after=-1, before=math.inf))
 
-    def current(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
+    def current(self, before: float = math.inf, of: DataFrame | None = None) -> DataFrame:
         """Each key's latest row; as it was ``before`` a batch, and only for the keys ``of`` a frame."""
-        rows = self._recent(before, summaries_before=before)
+        summarised, summary = self._last_summary(before)
+        rows = self._read(summary + self._batches(summarised, before))
         if of is not None:
             rows = rows.join(of, list(self._keys), "left_semi")
-        return self._latest(rows).drop(BATCH)
+        return latest_per_key(rows, self._keys, [BATCH]).drop(BATCH)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, [BATCH])
+    def _summarise(self, batch_id: int) -> None:
+        summarised, summary = self._last_summary(before=batch_id)
+        rows = self._read(summary + self._batches(summarised, before=batch_id + 1))
+        spare = next(name for name in _SUMMARIES if name not in summary)
+        latest_per_key(rows, self._keys, [BATCH]).write.mode("overwrite").parquet(f"{self._folder}/{spare}")
+        self._files.write_text(f"{self._folder}/{spare}/{_LAST_BATCH}", str(batch_id))
 
-    def _recent(self, before: int | None, summaries_before: int | None) -> DataFrame:
-        summaries = reversed(self._numbers("summaries", summaries_before))
-        complete = (n for n in summaries if self._files.exists(f"{self._folder}/summaries/{n}/_SUCCESS"))
-        summarised = next(complete, -1)
-        parts = [f"changes/{n}" for n in self._numbers("changes", before) if n > summarised]
-        return self._read(parts + [f"summaries/{summarised}"] * (summarised >= 0))
+    def _last_summary(self, before: float) -> tuple[int, list[str]]:
+        """The last batch in the newest complete summary, and its folder; -1 and none if there is none."""
+        marks = {name: self._files.read_text(f"{self._folder}/{name}/{_LAST_BATCH}") for name in _SUMMARIES}
+        usable = [(int(mark), [name]) for name, mark in marks.items() if mark and int(mark) < before]
+        return max(usable, default=(-1, []))
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = (int(name) for name in self._files.names(f"{self._folder}/{kind}") if name.isdigit())
-        return sorted(number for number in numbers if before is None or number < before)
+    def _batches(self, after: int, before: float) -> list[str]:
+        names = self._files.names(f"{self._folder}/changes")
+        return [f"changes/{name}" for name in names if name.isdigit() and after < int(name) < before]
 
     def _read(self, parts: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[f"{self._folder}/{part}" for part in parts])

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from askmill.analytics.posts import queries as posts
 from askmill.analytics.tags import queries as tags
+from askmill.analytics.tags import trends
 from askmill.analytics.users import queries as users
+from askmill.functions.time import new_year
 from askmill.plans import lookups, marts, staging
 from askmill.plans.star import Star
+from askmill.plans.tables import STAGED
 from askmill.quality import queries as quality
 from askmill.sources.folder import read_as_raw
 from askmill.sources.schemas import ANSWERS, QUESTIONS
@@ -61,6 +64,13 @@ def test_deduplication_drops_old_rows_before_its_one_shuffle(spark, awkward_dir)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(creation_date.*LessThan\(creation_date", plan)
 
 
+def test_a_report_on_two_periods_reads_only_their_years(spark, awkward_dir):
+    questions = read_as_raw(spark, awkward_dir, QUESTIONS)
+    tagged = questions.withColumnRenamed("tags", "tag_name")
+    plan = plan_of(trends.rising_and_falling(questions, tagged, range(2017, 2020), range(2020, 2023)))
+    assert all("(creation_date,2017-01-01" in line for line in plan.splitlines() if "FileScan" in line)
+
+
 def test_derived_columns_are_computed_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(Star(spark, awkward_dir).questions(size=F.length("body")))
     assert "body" not in plan.partition("Exchange")[0]
@@ -71,10 +81,18 @@ def test_a_report_that_uses_the_questions_twice_scans_them_once(spark, awkward_d
     assert len(re.findall(rf"FileScan .*{QUESTIONS}", plan)) == 1
 
 
-def test_a_thread_lookup_reaches_the_scan(spark, awkward_dir):
-    questions = Star(spark, awkward_dir).questions("view_count")
-    threads = lookups.most_viewed_threads(questions, read_as_raw(spark, awkward_dir, ANSWERS))
-    assert re.search(r"PushedFilters: .*In\(parent_id", plan_of(threads))
+def test_a_thread_lookup_skips_the_files_of_other_questions(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 40})
+    size, table = 40_000, STAGED[ANSWERS]
+    columns = {name: F.col("id") for name in ("parent_id", "owner_user_id", "score")}
+    warehouse.write(table, spark.range(size).withColumns(columns | {"creation_date": new_year(2020)}))
+    # The most viewed questions are the first and the last ones, so their range spans every file.
+    questions = spark.range(size).selectExpr("id AS question_id", f"abs(2 * id - {size}) AS view_count")
+    threads = lookups.most_viewed_threads(questions, warehouse.read(table))
+    assert len(threads.collect()) == 100
+    scan = threads._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.nodeName().startswith("Scan parquet")
+    assert scan.metrics().apply("numOutputRows").value() < size / 10
 
 
 def test_a_popular_tag_is_split_when_the_dimension_is_too_large_to_broadcast(spark, as_if_large, settings):

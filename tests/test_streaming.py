@@ -150,3 +150,14 @@ def test_a_change_log_reads_its_summary_in_place_of_old_batches(spark, tmp_path)
     assert rows_of(log.current()) == [("a", 2), ("b", 1), ("c", 3)]
     assert rows_of(log.current(before=1)) == [("a", 1), ("b", 1)]
     assert not any("changes/0" in file for file in log.current().inputFiles())
+
+
+def test_a_change_log_keeps_two_summaries_however_long_it_runs(spark, tmp_path):
+    schema = "key long, value long"
+    log = ChangeLog(spark, str(tmp_path), ["key"], schema, summary_every=1)
+    for number in (0, 1, 2, 3, 3):
+        log.append(spark.createDataFrame([(number % 3, number)], schema), number)
+    assert len([folder for folder in tmp_path.iterdir() if folder.name != "changes"]) == 2
+    assert rows_of(log.current()) == [(0, 3), (1, 1), (2, 2)]
+    assert rows_of(log.current(before=3)) == [(0, 0), (1, 1), (2, 2)]
+    assert rows_of(log.current(before=1)) == [(0, 0)]
