@@ -42,11 +42,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
 def _sorted_links(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """The edges partitioned and sorted for the join, so an iteration only shuffles ranks to them."""
-    return (
-        salt_rows(edges, ["source"], hot)
-        .repartition(shuffle_partitions(edges.sparkSession), "source", "_salt")
-        .sortWithinPartitions("source", "_salt")
-    )
+    keys, partitions = hot.with_salt(["source"]), shuffle_partitions(edges.sparkSession)
+    return salt_rows(edges, ["source"], hot).repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def _pass_ranks(
     ranks: DataFrame, links: DataFrame, hot: HotKeys, base: float, damping: float
 ) -> DataFrame:
     senders = ranks.where("out_weight > 0").selectExpr("node AS source", "rank / out_weight AS per_weight")
-    flows = links.join(salt_lookup(senders, ["source"], hot), ["source", "_salt"])
+    flows = links.join(salt_lookup(senders, ["source"], hot), hot.with_salt(["source"]))
     return (
         flows.selectExpr("target AS node", "per_weight * weight AS inflow")
         .unionByName(ranks, allowMissingColumns=True)

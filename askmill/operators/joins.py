@@ -33,6 +33,10 @@ class HotKeys:
     def contains(self, keys: Sequence[str]) -> Column:
         return F.xxhash64(*keys).isin(list(self.hashes))
 
+    def with_salt(self, keys: Sequence[str]) -> list[str]:
+        """The columns to join on after ``salt_rows`` and ``salt_lookup``."""
+        return [*keys, "_salt"] if self.hashes else list(keys)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
     """Estimate which keys have over ``min_rows`` rows and would fill half a shuffle partition.
@@ -60,18 +64,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_
 
 
 def salt_rows(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add ``_salt``, which scatters the rows of hot keys and is 0 for the others."""
+    """If any keys are hot, add ``_salt``, which scatters their rows and is 0 for the others."""
     if not hot.hashes:
-        return rows.withColumn("_salt", F.lit(0))
+        return rows
     # The input partition scatters identical rows, and both parts are the same when a task reruns.
     scatter = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.splits))
     return rows.withColumn("_salt", F.when(hot.contains(keys), scatter.cast("int")).otherwise(0))
 
 
 def salt_lookup(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add ``_salt``, repeating the row of a hot key once for each value it can take."""
+    """If any keys are hot, add ``_salt``, repeating a hot key's row for each value it can take."""
     if not hot.hashes:
-        return lookup.withColumn("_salt", F.lit(0))
+        return lookup
     last = F.when(hot.contains(keys), hot.splits - 1).otherwise(0)
     return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
@@ -93,7 +97,5 @@ def lookup_join(
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides.")
     hot = hot or find_hot_keys(rows, keys)
-    if not hot.hashes:
-        return rows.join(lookup, list(keys), how)
     salted = salt_rows(rows, keys, hot)
-    return salted.join(salt_lookup(lookup, keys, hot), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(salt_lookup(lookup, keys, hot), hot.with_salt(keys), how).drop("_salt")

@@ -12,10 +12,13 @@ from askmill.analytics.tags import queries as tags
 from askmill.analytics.tags import trends
 from askmill.analytics.users import queries as users
 from askmill.functions.time import new_year
+from askmill.operators import graphs
+from askmill.operators.joins import HotKeys
 from askmill.plans import lookups, marts, staging
 from askmill.plans.star import Star
 from askmill.plans.tables import STAGED
 from askmill.quality import queries as quality
+from askmill.scratch import cached, materialize
 from askmill.sources.folder import read_as_raw
 from askmill.sources.schemas import ANSWERS, QUESTIONS
 
@@ -95,6 +98,17 @@ def test_a_thread_lookup_skips_the_files_of_other_questions(spark, warehouse, se
     assert scan.metrics().apply("numOutputRows").value() < size / 10
 
 
+@pytest.mark.parametrize("hot", [HotKeys(), HotKeys((5,), splits=3)])
+def test_a_pagerank_iteration_does_not_shuffle_the_edges(spark, as_if_large, hot):
+    edges = spark.range(2_000).selectExpr("id % 90 AS source", "id % 77 AS target", "1 AS weight")
+    ranks = materialize(graphs._node_weights(edges).withColumn("rank", F.lit(0.01)))
+    with cached(graphs._sorted_links(edges, hot)) as links:
+        links.count()
+        plan = plan_of(graphs._pass_ranks(ranks, links, hot, base=0.1, damping=0.85))
+    # One shuffle brings the ranks to the edges, and one sums what flows into each node.
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_a_popular_tag_is_split_when_the_dimension_is_too_large_to_broadcast(spark, as_if_large, settings):
     settings(
         {
