@@ -76,18 +76,18 @@ def add_active_rows(warehouse: Warehouse, table: Table, rows: DataFrame, since:
 def update_fact(warehouse: Warehouse, fact: Table) -> set[date]:
     """Rebuild the months of a fact that no longer agree with its staging table, and return them.
 
-    Months are compared by checksum, which reads no bodies and shuffles one row per task and month.
+    Months are compared by fingerprint, which reads no bodies and shuffles one row per task and month.
     It needs no record of what changed, so it also catches up after a stop or after a stream's merges.
     """
     name, model = MART_MODELS[fact]
     warehouse.finish_rewrite(fact)
-    wanted = _month_checksums(model(warehouse.read(STAGED[name])))
-    months = {month for month, *_ in wanted ^ _month_checksums(warehouse.read(fact))}
+    wanted = _month_fingerprints(model(warehouse.read(STAGED[name])))
+    months = {month for month, *_ in wanted ^ _month_fingerprints(warehouse.read(fact))}
     warehouse.replace_months(fact, months, model(warehouse.read_months(STAGED[name], months)))
     return months
 
 
-def _month_checksums(rows: DataFrame) -> set[tuple]:
+def _month_fingerprints(rows: DataFrame) -> set[tuple]:
     # Hashing skips nulls, so without the flags a value could move to a null neighbour unnoticed.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19)")
     by_month = rows.groupBy(month_bucket("creation_date")).agg(row_count(), F.sum(row_hash))
