@@ -36,7 +36,7 @@ def at_scope_end(cleanup: Callable[[], object]) -> None:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
-    folder = f"{_shared_folder(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
 
     def remove_own_folder() -> None:
         system, location = Files(spark).locate(folder)
@@ -68,7 +68,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single machine may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
