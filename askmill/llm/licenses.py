@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from askmill.llm.execution import row_key, whole_text
 from askmill.llm.license_templates import TEMPLATES, Template
 
-# With A-Z lower-cased, a word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. Only A-Z are lower-cased.
+WORD = "[a-zA-Z0-9\u0080-\U0010ffff]+"
 
 # The templates' runs are broadcast. This many take a few dozen megabytes.
 MAX_TEMPLATE_WORDS = 200_000
@@ -44,10 +44,11 @@ def scan_licenses(
     spans = _verified_spans(_votes(documents, templates, k), max_drift, min_coverage)
     match = F.struct("first_word", "last_word", "template", "label", "score")
     found = spans.groupBy("key", "id").agg(F.array_sort(F.collect_list(match)).alias("matches"))
-    sizes = documents.select("doc_id", row_key().alias("row"), F.size(_words(whole_text())).alias("n_words"))
+    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    sizes = documents.select("doc_id", row_key().alias("row"), n_words.alias("n_words"))
     return sizes.join(found, (F.col("row") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id",
-        F.col("n_words").cast("long").alias("n_words"),
+        "n_words",
         F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"),
     )
 
@@ -94,7 +95,7 @@ def _template_runs(spark: SparkSession, templates: Sequence[Template], k: int) -
 
 def _votes(documents: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
     """The runs that a document shares with a template, checked word for word."""
-    sizes = [len(re.findall(WORD, template.text.lower())) for template in templates]
+    sizes = [len(re.findall(WORD, template.text)) for template in templates]
     if not sizes or min(sizes) == 0 or sum(sizes) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Give templates that each have words, and at most {MAX_TEMPLATE_WORDS} in all.")
     texts = documents.select(row_key().alias("key"), F.col("doc_id").alias("id"), _words(whole_text()).alias("words"))

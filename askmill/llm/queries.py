@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.llm import decontamination, licenses, packing, secrets
+from askmill.llm import decontamination, licenses, near_duplicates, packing, secrets, substrings, toxicity
 from askmill.llm.license_templates import COMMON_NAMES
+from askmill.llm.minhash import Similarity
+from askmill.llm.training import is_held_out
 from askmill.sources.folder import read_source
 
 
@@ -73,3 +75,24 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.size(F.array_distinct("passages.item_id")).cast("long").alias("n_items"),
         F.array_join(places, ",").alias("passages"),
     )
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, how many words lie in runs of 13 that an earlier one has, and a digest of the rest."""
+    cut = substrings.remove_repeats(read_source(spark, corpus_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, and whether its label was kept from the model."""
+    documents = read_source(spark, corpus_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, read_source(spark, corpus_dir, "labels"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates by 4-word shingles, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(read_source(spark, corpus_dir, "documents"), Similarity(words=4))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

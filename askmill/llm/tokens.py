@@ -2,6 +2,7 @@
 
 import json
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,47 +11,65 @@ from tokenizers import Tokenizer
 TOKEN = np.dtype("<u4")
 
 # What a worker remembers of the words that it has encoded: about 200 MB at most.
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 1_200_000
 MAX_REMEMBERED_BYTES = 32
 
+# A call of the tokenizer costs more than a word does, so new words are encoded in strings of this many.
+WORDS_PER_CALL = 200
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges a word with the space after it. Its texts can so be cut into
     words, each distinct word encoded once, and the ids gathered by Arrow, which is many times faster.
+    Any other tokenizer is given the texts whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _keeps_words_apart(json.loads(definition))
+        self.token_bytes = _token_bytes(json.loads(definition))
         self.remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
         encoded = texts.cast(pa.binary()).to_pylist()
-        if not self.by_word:
+        if self.token_bytes is None:
             return self._ids(encoded)
         words, bounds = _cut_before_spaces(encoded)
         distinct = words.dictionary_encode()
-        ids = pa.array(self._word_ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        ids = pa.array(self._word_ids(distinct.dictionary), pa.large_binary()).take(distinct.indices)
         _, offsets, data = ids.buffers()
-        edges = np.frombuffer(offsets, np.int64)[bounds].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(edges, edges[1:])]
+        return [data[start:end].to_pybytes() for start, end in pairwise(np.frombuffer(offsets, np.int64)[bounds])]
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+    def _word_ids(self, vocabulary: pa.Array) -> np.ndarray:
         if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            self.remembered.clear()
-        ids = list(map(self.remembered.get, words))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        for index, new in zip(unknown, self._ids([words[index] for index in unknown])):
-            ids[index] = new
-            if len(words[index]) <= MAX_REMEMBERED_BYTES:
-                self.remembered[words[index]] = new
+            # The words that were met first are mostly the frequent ones.
+            self.remembered = dict(islice(self.remembered.items(), MAX_REMEMBERED_WORDS // 2))
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.remembered.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(ids, None))
+
+        data = np.frombuffer(b"".join(words[unknown]), np.uint8)
+        lengths = np.fromiter(map(len, words[unknown]), np.int64, len(unknown))
+        ends = np.cumsum(lengths)
+        joinable = (data[ends - lengths] == ord(" ")) & _follow_visible(data, ends)
+        for chosen, encode in ((unknown[joinable], self._joined_ids), (unknown[~joinable], self._ids)):
+            ids[chosen] = np.array(encode(words[chosen].tolist()), object)
+        short = unknown[lengths <= MAX_REMEMBERED_BYTES]
+        self.remembered.update(zip(words[short], ids[short]))
         return ids
 
+    def _joined_ids(self, words: list[bytes]) -> list[bytes]:
+        """Encode words in long strings, and divide the ids again by the bytes that each stands for."""
+        strings = [b"".join(words[first : first + WORDS_PER_CALL]) for first in range(0, len(words), WORDS_PER_CALL)]
+        ids = b"".join(self._ids(strings))
+        token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, TOKEN)])
+        edges = np.searchsorted(token_ends, np.cumsum([0, *map(len, words)]), "right") * TOKEN.itemsize
+        return [ids[start:end] for start, end in pairwise(edges.tolist())]
+
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
@@ -62,17 +81,28 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is one that keeps words apart."""
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    keeps_words_apart = (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
-        )
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     )
+    if not keeps_words_apart:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _follow_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which places come after printable ASCII, or a two-byte character from U+00C0 on: never white space."""
+    last, lead = data[places - 1], data[np.maximum(places - 2, 0)]
+    return ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (lead >= 0xC3) & (lead <= 0xDF))
 
 
 def _cut_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -80,12 +110,9 @@ def _cut_before_spaces(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     joined = b"".join(texts)
     data = np.frombuffer(joined, np.uint8)
     edges = np.cumsum([0, *map(len, texts)])
-    spaces = np.flatnonzero(data[1:] == 0x20) + 1
-    last, before_last = data[spaces - 1], data[np.maximum(spaces - 2, 0)]
-    # Printable ASCII, or a two-byte character from U+00C0 on: no white space is among those.
-    visible = ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (before_last >= 0xC3) & (before_last <= 0xDF))
+    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[visible]] = True
+    is_cut[spaces[_follow_visible(data, spaces)]] = True
     is_cut[edges] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])

@@ -80,3 +80,8 @@ def matches(words: pa.Array, pattern: str) -> np.ndarray:
 def match_counts(words: pa.Array, pattern: str) -> np.ndarray:
     """How many matches of the pattern each word holds."""
     return pc.count_substring_regex(words, pattern).to_numpy()
+
+
+def float_lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow array of lists."""
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float64()))
