@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.llm import decontamination, licenses, near_duplicates, packing, secrets, substrings, toxicity
+from askmill.llm import (
+    decontamination,
+    extraction,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    substrings,
+    toxicity,
+)
 from askmill.llm.license_templates import COMMON_NAMES
 from askmill.llm.minhash import Similarity
 from askmill.llm.training import is_held_out
@@ -33,6 +44,30 @@ def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others that were found nearest to it by cosine."""
+    embeddings = read_source(spark, corpus_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, how likely it is good and whether to keep it, with the evidence and priors behind that.
+
+    Documents have no URL, so their source stands for the host and their language for the path below it.
+    """
+    documents = read_source(spark, corpus_dir, "documents")
+    model = quality.fit_quality(documents, read_source(spark, corpus_dir, "labels"))
+    return quality.score_quality(documents, model, F.col("source"), F.col("lang")).select(
+        "doc_id",
+        (F.col("score") >= quality.THRESHOLD).alias("kept"),
+        "score",
+        "evidence",
+        "host_posterior",
+        "path_posterior",
+        is_held_out().alias("held_out"),
+    )
+
+
 def packed_layout(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     documents = read_source(spark, corpus_dir, "documents")
@@ -96,3 +131,9 @@ def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame
     groups = near_duplicates.near_duplicate_groups(read_source(spark, corpus_dir, "documents"), Similarity(words=4))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per web page, the text of its article, and that text's length in code points."""
+    extracted = extraction.extract_main_text(read_source(spark, corpus_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
