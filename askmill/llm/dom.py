@@ -155,6 +155,10 @@ class _Reader(HTMLParser):
             self.pieces.append(data)
             self.linked += len(data.strip()) if self.in_link else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do. The parser's own reading fails on most."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self.pieces and (text := _WHITE.sub(" ", "".join(self.pieces)).strip(" ")):
             self.blocks.append(Block(text, self.open[-1], self.linked / len(text)))
