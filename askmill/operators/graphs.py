@@ -117,7 +117,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return graph.select(F.col("source").alias("node"), F.col("target").alias("component"))
 
     members = _final_leaders(levels)
-    least = members.groupBy("leader").agg(F.min("node").alias("component"))
+    # Stored, so that Spark can split the join of a component that is large but not yet worth salting.
+    least = materialize(members.groupBy("leader").agg(F.min("node").alias("component")))
     return lookup_join(members, least, ["leader"]).select("node", "component")
 
 
