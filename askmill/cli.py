@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +14,18 @@ from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
 from askmill.plans import history, incremental, refresh
 from askmill.plans.journal import latest_years
-from askmill.plans.marts import fact_answers
+from askmill.plans.ranges import sql_in_range
 from askmill.plans.staging import stage_answers
 from askmill.plans.tables import DIM_TAGS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.plans.totals import warehouse_totals
 from askmill.quality.freshness import check_freshness
-from askmill.quality.quarantine import CLEAN, quarantine_posts
+from askmill.quality.quarantine import clean_sources, quarantine_posts
 from askmill.quality.queries import declared_schema_check, layer_reconciliation
 from askmill.reports import REPORTS, SOURCE_REPORTS
 from askmill.scratch import cached, scratch_scope
 from askmill.session import build_session
 from askmill.sources.folder import Sources, read_sources
+from askmill.sources.identity import source_identity
 from askmill.sources.schemas import ANSWERS, QUESTIONS, YEARS
 from askmill.sources.warehouse import Warehouse
 from askmill.streaming import ingest, monitors
@@ -59,20 +61,35 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the monthly refresh, or resume it: sources to star schema, marts and extracts."""
     warehouse = _warehouse(spark, options)
-    sources = _checked_sources(warehouse, options)
-    refresh.full_refresh(sources, warehouse, options.years, options.run_date, options.years_per_step)
-    if options.history:
-        for name in history.HISTORIES:
-            history.merge_snapshot(warehouse, name, warehouse.read(RAW[name]), options.run_date)
-    build_analytics_marts(warehouse, options.years)
-    publish_extracts(warehouse, options.run_date)
+
+    def merge_history(name: str) -> None:
+        history.merge_snapshot(warehouse, name, warehouse.read(RAW[name]), options.run_date)
+
+    later_stages = [
+        {f"history_{name}": partial(merge_history, name) for name in history.HISTORIES if options.history},
+        {"build_analytics": partial(build_analytics_marts, warehouse, options.years)},
+        {"publish_extracts": partial(publish_extracts, warehouse, options.run_date)},
+    ]
+    refresh.full_refresh(
+        _checked_sources(warehouse, options),
+        warehouse,
+        options.years,
+        options.run_date,
+        options.years_per_step,
+        quarantine=options.quarantine,
+        later_stages=later_stages,
+    )
     warehouse_totals(warehouse).show(truncate=False)
 
 
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only land the sources and load the raw layer."""
     warehouse = _warehouse(spark, options)
-    refresh.ingest_raw(_checked_sources(warehouse, options), warehouse, options.years, options.run_date)
+    sources = _checked_sources(warehouse, options)
+    if options.quarantine:
+        quarantine_posts(sources, warehouse)
+        sources = clean_sources(sources, warehouse)
+    refresh.ingest_raw(sources, warehouse, options.years, options.run_date)
 
 
 def run_build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,18 +113,27 @@ def run_merge_questions(spark: SparkSession, options: argparse.Namespace) -> Non
 
 
 def run_add_answers(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add newly active answers to staging and to the fact, rewriting only their months."""
+    """Add a batch of answer rows to staging and to the fact, once, rewriting only their months."""
+    warehouse = _warehouse(spark, options)
+    batch = _batch(warehouse, options)
+    incremental.add_rows(warehouse, STAGED[ANSWERS], stage_answers(batch), options.batch_id or source_identity(batch))
+    logger.info("Rewrote %d months of the fact.", len(incremental.update_fact(warehouse, FACT_ANSWERS)))
+
+
+def run_repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare every month of both facts with staging, and rebuild those that differ."""
     warehouse = _warehouse(spark, options)
-    staged = stage_answers(_batch(warehouse, options))
-    incremental.add_active_rows(warehouse, STAGED[ANSWERS], staged, options.since)
-    months = incremental.add_active_rows(warehouse, FACT_ANSWERS, fact_answers(staged), options.since)
-    logger.info("Rewrote %d months of the fact.", len(months))
+    for fact in (FACT_QUESTIONS, FACT_ANSWERS):
+        logger.info("Rewrote %d months of %s.", len(incremental.update_fact(warehouse, fact, verify=True)), fact.name)
 
 
 def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query on the warehouse's tables, or list their names."""
-    names = catalog.attach(_warehouse(spark, options))
-    if options.query:
+    warehouse = _warehouse(spark, options)
+    names = catalog.attach(warehouse)
+    if options.query and options.range:
+        _deliver(sql_in_range(warehouse, options.query, *options.range), options)
+    elif options.query:
         _deliver(spark.sql(options.query), options)
     else:
         print(*names, sep="\n")
@@ -162,7 +188,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _checked_sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
-    """The sources, once their columns are known to be right, less any rows that go to quarantine."""
+    """The sources, once their columns are known to be right."""
     schema_report = declared_schema_check(warehouse.spark, options.sources)
     faults = schema_report.where("status IN ('missing', 'type_mismatch')").collect()
     if faults:
@@ -171,10 +197,7 @@ def _checked_sources(warehouse: Warehouse, options: argparse.Namespace) -> Sourc
     sources = read_sources(warehouse.spark, options.sources)
     for stale in check_freshness(sources, options.run_date).where("NOT passed").collect():
         logger.warning("%s shows no activity in the month before the run date.", stale.table_name)
-    if not options.quarantine:
-        return sources
-    quarantine_posts(sources, warehouse)
-    return {**sources, **{name: warehouse.read(table) for name, table in CLEAN.items()}}
+    return sources
 
 
 def _batch(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -228,11 +251,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("batch", nargs="?", help="Parquet files of question rows; by default the streamed ones")
 
     sub = command("add-answers", run_add_answers, storage)
-    sub.add_argument("batch", help="Parquet files with every answer row that has been active --since")
-    sub.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC activity time")
+    sub.add_argument("batch", help="Parquet files of answer rows that the warehouse does not have yet")
+    sub.add_argument("--batch-id", help="name under which the batch is added only once; by default its files say")
+
+    command("repair", run_repair, storage)
 
     sub = command("sql", run_sql, storage, output)
     sub.add_argument("query", nargs="?", help="as in 'SELECT count(*) FROM askmill_marts.fact_answers'")
+    sub.add_argument(
+        "--range",
+        nargs=2,
+        type=datetime.fromisoformat,
+        metavar=("START", "END"),
+        help="limit the facts to these UTC creation times; the query then names tables without a database",
+    )
 
     sub = command("report", run_report, output)
     sub.add_argument("report", choices=sorted(REPORTS | SOURCE_REPORTS))

@@ -61,7 +61,6 @@ def merge_snapshot(warehouse: Warehouse, name: str, snapshot: DataFrame, snapsho
     if not warehouse.exists(table):
         warehouse.write(table, _first_versions(history, snapshot, snapshot_date))
         return
-    warehouse.finish_rewrite(table)
     _check_date_order(warehouse.read(table), snapshot_date)
 
     months = {None, snapshot_date.replace(day=1)}

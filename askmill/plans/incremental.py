@@ -3,14 +3,14 @@
 Each update can be repeated, also after a stop, and ends in the table that a rebuild would give.
 """
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count
-from askmill.functions.time import instant, month_bucket
-from askmill.plans.refresh import MART_MODELS
+from askmill.functions.time import month_bucket
+from askmill.plans.refresh import MART_MODELS, STAGED_VERSION
 from askmill.plans.staging import TIE_BREAKERS, VERSION_ORDER, stage_questions
 from askmill.plans.tables import STAGED
 from askmill.scratch import materialize
@@ -19,6 +19,7 @@ from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
 DISPLACED = "_displaced"
+_BATCHES = "batches"
 
 
 def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -33,11 +34,8 @@ def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
     if not warehouse.exists(table):
         warehouse.write(table, incoming)
         return
-    warehouse.finish_rewrite(table)
 
-    # The semi join thins out the table before any shuffle when the batch is small.
-    rivals = warehouse.read(table).join(batch.select("id").distinct(), "id", "left_semi")
-    newer = materialize(newer_rows(incoming, rivals))
+    newer = materialize(newer_rows(incoming, stored_rivals(warehouse, batch)))
     arrives_in = month_bucket("creation_date")
     leaves = F.when(F.isnotnull(DISPLACED), F.col(DISPLACED)["month"]).otherwise(arrives_in)
     months = _distinct_months(newer, F.explode(F.array(arrives_in, leaves)))
@@ -45,6 +43,17 @@ def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.replace_months(table, months, kept.unionByName(newer.drop(DISPLACED)))
 
 
+def stored_rivals(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The staged questions with an id of the batch.
+
+    Their months are found from two narrow columns, and only those months are read in full. The semi
+    joins thin out the table before any shuffle when the batch is small.
+    """
+    table, ids = STAGED[QUESTIONS], batch.select("id").distinct()
+    months = _distinct_months(warehouse.read(table).join(ids, "id", "left_semi"), month_bucket("creation_date"))
+    return warehouse.read_months(table, months).join(ids, "id", "left_semi")
+
+
 def newer_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming questions that are new or newer than stored, each with the row it has ``DISPLACED``.
 
@@ -58,32 +67,35 @@ def newer_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(rivals, "id", "left").where(is_newer)
 
 
-def add_active_rows(warehouse: Warehouse, table: Table, rows: DataFrame, since: datetime) -> set[date]:
-    """Add the rows last active at or after ``since`` to a table of answers; return the months rewritten.
+def add_rows(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str) -> set[date]:
+    """Add every row of a batch to a table without a key, such as answers; return the months rewritten.
 
-    Answers have no key, so the time span identifies the update: in the months concerned, stored
-    rows from that span are what an earlier attempt added, and they are replaced rather than doubled.
+    The batch's id is recorded together with its rows, so a batch that has been added is skipped. A
+    write of the whole table forgets the ids, as it does the rows.
     """
-    warehouse.finish_rewrite(table)
-    is_new = F.col("last_activity_date") >= instant(since)
-    new_rows = rows.where(is_new)
-    months = _distinct_months(new_rows, month_bucket("creation_date"))
-    kept = warehouse.read_months(table, months).where(~is_new.eqNullSafe(True))
-    warehouse.replace_months(table, months, kept.unionByName(new_rows))
+    added = warehouse.state(table).notes.get(_BATCHES, [])
+    if batch_id in added:
+        return set()
+    months = _distinct_months(rows, month_bucket("creation_date"))
+    grown = warehouse.read_months(table, months).unionByName(rows)
+    warehouse.replace_months(table, months, grown, {_BATCHES: [*added, batch_id]})
     return months
 
 
-def update_fact(warehouse: Warehouse, fact: Table) -> set[date]:
-    """Rebuild the months of a fact that no longer agree with its staging table, and return them.
+def update_fact(warehouse: Warehouse, fact: Table, verify: bool = False) -> set[date]:
+    """Rebuild the months of a fact that have changed in staging since it was built, and return them.
 
-    Months are compared by fingerprint, which reads no bodies and shuffles one row per task and month.
-    It needs no record of what changed, so it also catches up after a stop or after a stream's merges.
+    The tables' states say which those are, so no other month is read. With ``verify``, and after staging
+    has been replaced whole, every month is compared by fingerprint instead, which repairs any difference.
     """
     name, model = MART_MODELS[fact]
-    warehouse.finish_rewrite(fact)
-    wanted = _month_fingerprints(model(warehouse.read(STAGED[name])))
-    months = {month for month, *_ in wanted ^ _month_fingerprints(warehouse.read(fact))}
-    warehouse.replace_months(fact, months, model(warehouse.read_months(STAGED[name], months)))
+    staged, built_from = warehouse.state(STAGED[name]), warehouse.state(fact).notes.get(STAGED_VERSION, 0)
+    months = None if verify else staged.months_changed_since(built_from)
+    if months is None:
+        wanted = _month_fingerprints(model(warehouse.read(STAGED[name])))
+        months = {month for month, *_ in wanted ^ _month_fingerprints(warehouse.read(fact))}
+    rows = model(warehouse.read_months(STAGED[name], months))
+    warehouse.replace_months(fact, months, rows, {STAGED_VERSION: staged.version})
     return months
 
 

@@ -1,7 +1,7 @@
 """A durable record of the steps that a refresh has finished."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from askmill.sources.schemas import YEARS
@@ -15,13 +15,13 @@ _STEP_SUFFIX = ".done"
 class RunJournal:
     """One run's folder of marker files, ``<root>/runs/<number>/``.
 
-    Opening the journal resumes the latest run if that is unfinished and had the same parameters.
-    Otherwise a new run begins: any other run in between may have replaced the tables, and the
-    sources may have changed since a run that finished.
+    Opening the journal resumes the latest run if that is unfinished and had the same parameters and
+    ``inputs``. Otherwise a new run begins: finished steps would mix two sets of sources, or another
+    run in between may have replaced their tables.
     """
 
-    def __init__(self, warehouse: Warehouse, years: Sequence[int], run_date: date):
-        parameters = {"run_date": run_date.isoformat(), "years": list(years)}
+    def __init__(self, warehouse: Warehouse, years: Sequence[int], run_date: date, inputs: Mapping | None = None):
+        parameters = {"run_date": run_date.isoformat(), "years": list(years), "inputs": dict(inputs or {})}
         self._files = warehouse.files
         number = _latest_number(warehouse)
         self.folder = _run_folder(warehouse, number)

@@ -1,0 +1,31 @@
+"""A user's SQL over a time range of the facts, which opens only the months that the range covers."""
+
+import re
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS
+from askmill.sources.warehouse import Warehouse
+
+FACTS = (FACT_QUESTIONS, FACT_ANSWERS)
+
+
+def sql_in_range(warehouse: Warehouse, query: str, start: datetime, end: datetime) -> DataFrame:
+    """Run a query in which both facts hold only the rows created from ``start`` up to ``end``.
+
+    The query names the star schema's tables without a database, as in ``FROM fact_answers``. Those
+    names are bound for this statement alone, so the session is left as it was.
+    """
+    spark, tables = warehouse.spark, {}
+    for table in (*FACTS, DIM_USERS, DIM_TAGS):
+        if warehouse.exists(table):
+            tables[table.name] = warehouse.read_range(table, start, end) if table in FACTS else warehouse.read(table)
+    if spark.catalog.tableExists(warehouse.sql_name(BRIDGE)):
+        tables[BRIDGE.name] = spark.table(warehouse.sql_name(BRIDGE))
+    for fact in FACTS:
+        if re.search(rf"{warehouse.name}_{fact.layer}`?\s*\.\s*`?{fact.name}", query, re.IGNORECASE):
+            raise ValueError(f"Name {fact.name} without its database, or the range cannot limit it.")
+    bound = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    statement = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bound} (\n{statement}\n)", **tables)

@@ -1,7 +1,8 @@
 """The monthly refresh: sources to landing area, raw layer, staging tables and star schema.
 
 The steps of a stage are independent and run side by side. A stage starts only when every step of
-the one before has succeeded. Each step replaces its whole output, so any step can be run again.
+the one before has succeeded. Each step replaces its whole output, so any step can be run again, and
+readers keep a table's old rows until its new ones are complete.
 """
 
 import logging
@@ -16,7 +17,9 @@ from askmill.plans import marts
 from askmill.plans.journal import RunJournal
 from askmill.plans.staging import STAGING_MODELS
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
+from askmill.quality.quarantine import clean_sources, quarantine_posts
 from askmill.sources.folder import Sources
+from askmill.sources.identity import source_identity
 from askmill.sources.layout import Table
 from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS, SNAPSHOT_SOURCES, TAGS, USERS
 from askmill.sources.warehouse import Warehouse
@@ -26,6 +29,9 @@ logger = logging.getLogger(__name__)
 # The steps of one stage, by name.
 Stage = dict[str, Callable[[], object]]
 
+# The note in which a mart records the version of the staging table that it reflects.
+STAGED_VERSION = "staged_version"
+
 # Each table of the star schema, the staging table that it is built from, and its model.
 MART_MODELS = {
     FACT_QUESTIONS: (QUESTIONS, marts.fact_questions),
@@ -42,15 +48,20 @@ def full_refresh(
     run_date: date,
     years_per_step: int | None = None,
     before_step: Callable[[str], None] = lambda step: None,
+    quarantine: bool = False,
+    later_stages: Sequence[Stage] = (),
 ) -> list[str]:
     """Rebuild the whole warehouse from the sources, and return the names of the steps that ran.
 
-    After a stop, call this again with the same arguments: it skips the steps that had finished.
+    After a stop, call this again with the same arguments: it skips the steps that had finished,
+    unless the sources or ``quarantine``, which sets faulty posts aside, have changed since.
     ``years_per_step`` lands the posts in several steps, which loses less work in a stop but scans
     the source once for each. ``before_step`` is told each step's name, and may raise to stop.
+    ``later_stages`` run after the star schema, as part of the same resumable run.
     """
     years = sorted(set(years))
-    journal = RunJournal(warehouse, years, run_date)
+    inputs = {name: source_identity(rows) for name, rows in sources.items()}
+    journal = RunJournal(warehouse, years, run_date, inputs | {"quarantine": quarantine})
 
     def run(name: str, step: Callable[[], object]) -> str:
         before_step(name)
@@ -59,16 +70,23 @@ def full_refresh(
         journal.mark_done(name)
         return name
 
+    def run_stage(stage: Stage) -> list[str]:
+        pending = [partial(run, *step) for step in stage.items() if not journal.is_done(step[0])]
+        return run_together(warehouse.spark, pending)
+
     finished = []
+    if quarantine:
+        finished += run_stage({"quarantine_posts": partial(quarantine_posts, sources, warehouse)})
+        sources = clean_sources(sources, warehouse)
     for stage in (
         _landing_stage(sources, warehouse, years, run_date, years_per_step),
         _load_stage(warehouse, years, run_date),
         _staging_stage(warehouse),
         _marts_stage(warehouse),
         {f"expose_{BRIDGE.name}": partial(expose_bridge, warehouse)},
+        *later_stages,
     ):
-        pending = [partial(run, *step) for step in stage.items() if not journal.is_done(step[0])]
-        finished += run_together(warehouse.spark, pending)
+        finished += run_stage(stage)
     journal.finish()
     return finished
 
@@ -111,7 +129,8 @@ def build_staged_table(warehouse: Warehouse, name: str) -> None:
 def build_mart(warehouse: Warehouse, table: Table) -> None:
     """Rebuild one fact or dimension from its staging table."""
     name, model = MART_MODELS[table]
-    warehouse.write(table, model(warehouse.read(STAGED[name])))
+    notes = {STAGED_VERSION: warehouse.state(STAGED[name]).version}
+    warehouse.write(table, model(warehouse.read(STAGED[name])), notes)
 
 
 def expose_bridge(warehouse: Warehouse) -> DataFrame:

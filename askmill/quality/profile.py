@@ -1,6 +1,6 @@
 """Column-by-column descriptions of a table, each from a single scan."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +17,20 @@ _DIGEST_LENGTH = 64
 
 
 def compare_schemas(
-    spark: SparkSession, declared: Mapping[str, StructType], actual: Mapping[str, StructType]
+    spark: SparkSession, declared: Mapping[str, StructType], actual: Mapping[str, Sequence[StructType]]
 ) -> DataFrame:
-    """One row per table and column on either side, with its types and status. Order is ignored."""
+    """One row per table and column on either side, with its types and status. Order is ignored.
+
+    ``actual`` has the schemas of all a table's files. Where they differ, the worst is reported: a
+    column that any file has in another type, or else that any file lacks.
+    """
     report = []
     for table, schema in declared.items():
-        expected, found = _types(schema), _types(actual[table])
-        for column in expected | found:
-            types = expected.get(column), found.get(column)
-            report.append((table, column, *types, _status(*types)))
+        expected, files = _types(schema), [_types(found) for found in actual[table]]
+        for column in dict.fromkeys(name for types in (expected, *files) for name in types):
+            wanted, found = expected.get(column), {types.get(column) for types in files}
+            worst = min(found - {wanted, None}, default=None if None in found else wanted)
+            report.append((table, column, wanted, worst, _status(wanted, worst)))
     return spark.createDataFrame(report, _SCHEMA_REPORT)
 
 

@@ -40,3 +40,8 @@ def quarantine_posts(sources: Sources, warehouse: Warehouse) -> None:
             sources[name], post_faults(name)
         )
     warehouse.write_all(tables)
+
+
+def clean_sources(sources: Sources, warehouse: Warehouse) -> Sources:
+    """The sources, with the posts that ``quarantine_posts`` let pass in place of all posts."""
+    return {**sources, **{name: warehouse.read(table) for name, table in CLEAN.items()}}

@@ -10,14 +10,15 @@ from askmill.plans.tables import FACT_QUESTIONS
 from askmill.quality import audits, freshness, keys, profile
 from askmill.quality.quarantine import QUARANTINE, quarantine_posts
 from askmill.sources.folder import read_sources
+from askmill.sources.identity import file_schemas
 from askmill.sources.queries import RUN_DATE
 from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS
 from askmill.sources.warehouse import Warehouse
 
 
 def declared_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every missing, extra or retyped column of the sources' files, to be read before a load."""
-    actual = {name: rows.schema for name, rows in read_sources(spark, source_dir).items()}
+    """Every missing, extra or retyped column of any of the sources' files, to be read before a load."""
+    actual = {name: file_schemas(rows) for name, rows in read_sources(spark, source_dir).items()}
     return profile.compare_schemas(spark, SCHEMAS, actual)
 
 

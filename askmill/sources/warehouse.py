@@ -1,14 +1,17 @@
 """The warehouse: Parquet tables in layers, each layer a database in the session's catalog.
 
-A month-partitioned table is stored as ``<table>_by_month``, and ``<table>`` is a view of it without
-the partition column, so readers see exactly the columns that were written.
+Parquet has no atomic replacement, so nothing that readers use is written in place. A table has two
+folders that take turns, and within each, every month has two copies that take turns:
 
-Parquet has no atomic replacement. Instead, a table counts as complete only once its descriptor has
-been written beside its files, and an incomplete table cannot be read. The descriptor also lets a
-new session, whose catalog may be empty, pick the table up again.
+    <root>/<layer>/<table>/a/copy=0/creation_month=2020-01-01/*.parquet
+
+A write fills the spare folder or the spare copies, then saves a new ``TableState`` and points the
+table's view at it. Until then readers see the old rows, and the next write overwrites whatever a
+failed one left. The state also lets a session with an empty catalog pick the table up again.
+
+The view ``<table>`` shows exactly the columns that were written; ``<table>_by_month`` adds the month.
 """
 
-import json
 import re
 import uuid
 from collections.abc import Collection, Mapping
@@ -16,7 +19,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,17 +30,17 @@ from askmill.scratch import at_scope_end, scratch_folder
 from askmill.session import configure, size_shuffles
 from askmill.sources.landing import Landing, write_empty
 from askmill.sources.layout import Table
+from askmill.sources.table_state import NO_MONTH, TableState, load_state, month_name, save_state
 
-_DESCRIPTOR = "_schema.json"
-_OPEN_REWRITE = "_open_rewrite.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COPY = "copy"
+_VERSION_PROPERTY = "askmill.version"
 
 # First days of months; None stands for the rows that have no time.
 Months = Collection[date | None]
 
 
 class IncompleteTableError(RuntimeError):
-    """A table was never written, or its last write did not finish."""
+    """No write of a table has finished."""
 
 
 class Warehouse:
@@ -52,6 +55,7 @@ class Warehouse:
         self.name = name
         self.landing = Landing(spark, f"{self.root}/landing")
         self._layers: set[str] = set()
+        self._shown: dict[Table, int] = {}
         size_shuffles(spark, f"{self.root}/raw")
 
     @classmethod
@@ -75,32 +79,70 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether a full write of the table has finished."""
-        return bool(self.files.read_text(f"{self.location(table)}/{_DESCRIPTOR}"))
+        return load_state(self.files, self.location(table)) is not None
+
+    def state(self, table: Table) -> TableState:
+        """What the table's last finished write recorded."""
+        state = load_state(self.files, self.location(table))
+        if state is None:
+            raise IncompleteTableError(f"No complete table is at {self.location(table)}.")
+        return state
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Create the table, or replace its rows and its columns."""
-        arranged = table.arrange(rows)
+    def write(self, table: Table, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
+        """Create the table, or replace its rows, its columns and its ``notes``, all at once."""
+        arranged, before = table.arrange(rows), load_state(self.files, self.location(table))
+        state = TableState.replacing(before, arranged.schema.jsonValue(), notes or {})
         (
-            arranged.write.format("parquet")
+            arranged.withColumns({_COPY: F.lit(0)} if table.month_of else {})
+            .write.format("parquet")
             .mode("overwrite")
-            .options(path=self.location(table), partitionOverwriteMode="static")
-            .partitionBy(*table.partition_columns)
-            .saveAsTable(self._stored_name(table))
+            .options(path=self._folder(table, state), partitionOverwriteMode="static")
+            .partitionBy(*_folder_columns(table))
+            .saveAsTable(self._stored_name(table, state))
         )
-        self.files.write_text(f"{self.location(table)}/{_DESCRIPTOR}", arranged.schema.json())
-        self._hide_partition_column(table, rows.columns)
+        self._commit(table, state)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write several independent tables side by side."""
         run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
+    def replace_months(
+        self, table: Table, months: Months, rows: DataFrame, notes: Mapping[str, object] | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the given months, and add ``notes``, all at once.
+
+        Other months' files are untouched. ``rows`` may be derived from the table itself.
+        """
+        columns = self.read(table).columns
+        state = self.state(table).rewriting(months, notes or {})
+        if months:
+            [partition] = table.partition_columns
+            arranged = table.arrange(rows.select(*columns).where(_in_months(table.month(rows), months)))
+            written = Observation()
+            (
+                arranged.observe(written, F.collect_set(F.struct(partition)).alias("months"))
+                .withColumn(_COPY, F.expr(_current_copy(table, state)))
+                .sortWithinPartitions(*_folder_columns(table), *table.cluster_by)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*_folder_columns(table))
+                .parquet(self._folder(table, state))
+            )
+            # A dynamic overwrite does not touch a folder that got no rows, so its old files would stay.
+            for month in set(months) - {month for (month,) in written.get.get("months") or ()}:
+                write_empty(arranged.drop(partition), self._month_folder(table, state, month_name(month)))
+            self.spark.catalog.recoverPartitions(self._stored_name(table, state))
+        if months or notes:
+            self._commit(table, state)
+
     def read(self, table: Table) -> DataFrame:
-        """All rows of the table."""
+        """All rows of the table. The frame stays valid through one later write of it."""
         return self._stored(table).drop(*table.partition_columns)
 
     def read_months(self, table: Table, months: Months) -> DataFrame:
         """The rows of the given months, without opening the files of any other."""
-        return self._stored(table).where(_in_months(table, months)).drop(*table.partition_columns)
+        [partition] = table.partition_columns
+        return self._stored(table).where(_in_months(F.col(partition), months)).drop(partition)
 
     def read_range(self, table: Table, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to but not including ``end``, from just the months between."""
@@ -123,75 +165,47 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query.format(**names)}")
         return self.spark.table(self.sql_name(view))
 
-    def replace_months(self, table: Table, months: Months, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given months. Other months' files are untouched.
-
-        ``rows`` may be derived from the table itself. They are saved aside before the table is
-        changed, so that ``finish_rewrite`` can complete the change after a stop at any point.
-        """
-        if not months:
-            return
-        columns = self.read(table).columns
-        arranged = table.arrange(rows.select(*columns)).where(_in_months(table, months))
-        arranged.write.mode("overwrite").parquet(self._rewrite_folder(table))
-        names = sorted(month.isoformat() if month else _NULL_PARTITION for month in months)
-        self.files.write_text(f"{self.location(table)}/{_OPEN_REWRITE}", json.dumps(names))
-        self.finish_rewrite(table)
-
-    def finish_rewrite(self, table: Table) -> None:
-        """Complete a ``replace_months`` that was stopped midway. Otherwise do nothing."""
-        marker = f"{self.location(table)}/{_OPEN_REWRITE}"
-        months = self.files.read_text(marker)
-        if not months:
-            return
-        [partition] = table.partition_columns
-        saved = self.spark.read.schema(self._schema(table)).parquet(self._rewrite_folder(table))
-        (
-            saved.sortWithinPartitions(partition, *table.cluster_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(self.location(table))
-        )
-        folder_name = F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION))
-        filled = {row[0] for row in saved.select(folder_name).distinct().collect()}
-        for month in set(json.loads(months)) - filled:
-            write_empty(saved.drop(partition), f"{self.location(table)}/{partition}={month}")
-        self._register(table)
-        self.spark.catalog.recoverPartitions(self._stored_name(table))
-        self.spark.catalog.refreshTable(self._stored_name(table))
-        self.files.write_text(marker, "")
-
     def _stored(self, table: Table) -> DataFrame:
-        if not self.exists(table):
-            raise IncompleteTableError(f"No complete table is at {self.location(table)}.")
-        if self.files.read_text(f"{self.location(table)}/{_OPEN_REWRITE}"):
-            raise IncompleteTableError(f"Repeat the stopped update of {self.location(table)}.")
-        self._register(table)
-        return self.spark.table(self._stored_name(table))
-
-    def _register(self, table: Table) -> None:
-        """Tell the catalog of a table that an earlier session wrote."""
-        name = self._stored_name(table)
-        if self.spark.catalog.tableExists(name):
-            return
-        schema = self._schema(table)
-        partitioned = "".join(f"PARTITIONED BY ({column})" for column in table.partition_columns)
+        state = self.state(table)
+        if self._shown.get(table) != state.version:
+            self._register(table, state)
+        return self.spark.table(self.sql_name(table) + ("_by_month" if table.month_of else ""))
+
+    def _commit(self, table: Table, state: TableState) -> None:
+        save_state(self.files, self.location(table), state)
+        self._point_views(table, state)
+
+    def _register(self, table: Table, state: TableState) -> None:
+        """Tell the catalog of a state that another session wrote, unless it knows."""
+        view, name = self.sql_name(table), self._stored_name(table, state)
+        if self.spark.catalog.tableExists(view):
+            [shown] = self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{_VERSION_PROPERTY}')").collect()
+            if shown.value == str(state.version):
+                self._shown[table] = state.version
+                return
+        schema, folders = StructType.fromJson(state.schema), ", ".join(_folder_columns(table))
+        columns = f"{schema.toDDL()}, {_COPY} INT" if folders else schema.toDDL()
+        # The catalog does not own the files, and dropping its entry leaves them.
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {partitioned} "
-            f"LOCATION {_sql_text(self.location(table))}"
+            f"CREATE TABLE {name} ({columns}) USING parquet {folders and f'PARTITIONED BY ({folders})'} "
+            f"LOCATION {_sql_text(self._folder(table, state))}"
         )
-        if partitioned:
+        if folders:
             self.spark.catalog.recoverPartitions(name)
-        self._hide_partition_column(table, schema.names[:-1])
-
-    def _hide_partition_column(self, table: Table, columns: list[str]) -> None:
-        if table.partition_columns:
-            visible = ", ".join(f"`{column}`" for column in columns)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.sql_name(table)} "
-                f"AS SELECT {visible} FROM {self._stored_name(table)}"
-            )
+        self._point_views(table, state)
+
+    def _point_views(self, table: Table, state: TableState) -> None:
+        view, columns = self.sql_name(table), StructType.fromJson(state.schema).names
+        current = f" WHERE {_COPY} = {_current_copy(table, state)}" if table.month_of else ""
+        views = {f"{view}_by_month": columns, view: columns[:-1]} if table.month_of else {view: columns}
+        for name, shown in views.items():
+            listed = ", ".join("`" + column.replace("`", "``") + "`" for column in shown)
+            # Unlike replacing a view, altering it leaves no moment without one.
+            verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {name} AS SELECT {listed} FROM {self._stored_name(table, state)}{current}")
+        self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{state.version}')")
+        self._shown[table] = state.version
 
     def _database(self, layer: str) -> str:
         database, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
@@ -203,15 +217,15 @@ class Warehouse:
             self._layers.add(layer)
         return database
 
-    def _stored_name(self, table: Table) -> str:
-        return self.sql_name(table) + ("_by_month" if table.partition_columns else "")
+    def _stored_name(self, table: Table, state: TableState) -> str:
+        return f"{self.sql_name(table)}_stored_{state.folder}"
 
-    def _schema(self, table: Table) -> StructType:
-        descriptor = self.files.read_text(f"{self.location(table)}/{_DESCRIPTOR}")
-        return StructType.fromJson(json.loads(descriptor))
+    def _folder(self, table: Table, state: TableState) -> str:
+        return f"{self.location(table)}/{state.folder}"
 
-    def _rewrite_folder(self, table: Table) -> str:
-        return f"{self.root}/rewrites/{table.layer}/{table.name}"
+    def _month_folder(self, table: Table, state: TableState, month: str) -> str:
+        [partition] = table.partition_columns
+        return f"{self._folder(table, state)}/{_COPY}={int(month in state.second_copies)}/{partition}={month}"
 
 
 def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
@@ -221,10 +235,22 @@ def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
-def _in_months(table: Table, months: Months) -> Column:
-    [partition] = map(F.col, table.partition_columns)
-    dated = partition.isin([month for month in months if month])
-    return dated | partition.isNull() if None in months else dated
+def _folder_columns(table: Table) -> list[str]:
+    return [_COPY, *table.partition_columns] if table.month_of else []
+
+
+def _current_copy(table: Table, state: TableState) -> str:
+    """SQL for the copy of a row's month that is in use. It names only a partition column, so it prunes."""
+    if not state.second_copies:
+        return "0"
+    [partition] = table.partition_columns
+    listed = ", ".join(f"'{month}'" for month in state.second_copies)
+    return f"int(coalesce(string({partition}), '{NO_MONTH}') IN ({listed}))"
+
+
+def _in_months(month: Column, months: Months) -> Column:
+    dated = month.isin([month for month in months if month])
+    return dated | month.isNull() if None in months else dated
 
 
 def _sql_text(text: str) -> str:

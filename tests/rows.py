@@ -1,14 +1,19 @@
 """Builders of small source rows. All content in the tests is made up."""
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from askmill.sources.layout import Table
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, SNAPSHOT_ARCHIVES, TAGS, USERS
+from askmill.sources.warehouse import Warehouse
 
 
 def at(text: str | datetime | None) -> datetime | None:
@@ -84,3 +89,18 @@ def data_files(folder: str) -> dict[str, set[str]]:
         for part in root.iterdir()
         if part.is_dir() and not part.name.startswith(("_", "."))
     }
+
+
+def month_files(warehouse: Warehouse, table: Table) -> dict[str, set[Path]]:
+    """The files that a read of the table opens, by the name of their month's folder."""
+    files = {}
+    for uri in warehouse.read(table).select(F.input_file_name()).distinct().collect():
+        file = Path(unquote(urlparse(uri[0]).path))
+        files.setdefault(file.parent.name, set()).add(file)
+    return files
+
+
+def corrupt(files: Iterable[Path]) -> None:
+    """Deliberately spoil files for a test, so that any read of them fails."""
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))

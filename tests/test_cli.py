@@ -73,6 +73,12 @@ def test_sql_finds_the_tables_in_a_catalog_that_has_not_seen_them(spark, install
     assert rows_of(pq.read_table(tmp_path / "out")) == [("go", 2)]
 
 
+def test_sql_can_be_limited_to_a_time_range(installed, tmp_path):
+    query = "SELECT (SELECT count(*) FROM fact_answers), (SELECT count(*) FROM dim_tags)"
+    assert run(installed, "sql", query, "--range", "2001-01-01", "2002-01-01", "--output", tmp_path / "out") == 0
+    assert rows_of(pq.read_table(tmp_path / "out")) == [(0, 1)]
+
+
 def test_a_report_is_written_whole(installed, tmp_path):
     assert run(installed, "report", "tag_monthly_momentum", "--output", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").num_rows == 12
@@ -94,7 +100,9 @@ def test_updates_between_refreshes(installed, tmp_path):
     questions, answers = [question(3), question(4, "2001-01-01")], [answer(11, 1, active="2024-05-01")]
     batch = write_sources(tmp_path, questions, answers)
     run(installed, "merge-questions", f"{batch}/{QUESTIONS}.parquet")
-    run(installed, "add-answers", f"{batch}/{ANSWERS}.parquet", "--since", "2024-04-01")
+    for _ in range(2):
+        run(installed, "add-answers", f"{batch}/{ANSWERS}.parquet")
+    assert run(installed, "repair") == 0
     assert rows_of(installed.read(STAGED[QUESTIONS]).select("id")) == [(1,), (3,)]
     assert rows_of(installed.read(FACT_QUESTIONS).select("question_id")) == [(1,), (3,)]
     assert installed.read(STAGED[ANSWERS]).count() == installed.read(FACT_ANSWERS).count() == 3

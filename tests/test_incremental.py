@@ -1,13 +1,13 @@
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
 from askmill.plans import history, incremental, marts, refresh, staging
 from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, STAGED, USER_HISTORY
+from askmill.sources import warehouse as warehouse_module
 from askmill.sources.schemas import ANSWERS, QUESTIONS, USERS
-from askmill.sources.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.rows import answer, data_files, frame, question, user
+from tests.rows import answer, corrupt, frame, month_files, question, user
 
 BATCHES = {
     "first": [
@@ -39,14 +39,13 @@ def test_merges_in_any_order_equal_a_rebuild(spark, warehouse, order):
 
 
 def test_a_merge_rewrites_only_the_months_it_changes(spark, warehouse):
-    folder = warehouse.location(STAGED[QUESTIONS])
     merge(spark, warehouse, "first")
-    first = data_files(folder)
+    first = month_files(warehouse, STAGED[QUESTIONS])
     merge(spark, warehouse, "second")
-    second = data_files(folder)
-    assert [month for month in first if first[month] == second[month]] == ["creation_month=2020-03-01"]
+    second = month_files(warehouse, STAGED[QUESTIONS])
+    assert [month for month in first if first[month] == second.get(month)] == ["creation_month=2020-03-01"]
     merge(spark, warehouse, "second", "first")
-    assert data_files(folder) == second
+    assert month_files(warehouse, STAGED[QUESTIONS]) == second
 
 
 def test_a_question_without_an_id_cannot_be_merged(spark, warehouse):
@@ -59,12 +58,12 @@ def test_a_question_without_an_id_cannot_be_merged(spark, warehouse):
 def test_the_fact_follows_staging_in_just_the_months_that_changed(spark, warehouse):
     merge(spark, warehouse, "first")
     refresh.build_mart(warehouse, FACT_QUESTIONS)
-    march = data_files(warehouse.location(FACT_QUESTIONS))["creation_month=2020-03-01"]
+    march = month_files(warehouse, FACT_QUESTIONS)["creation_month=2020-03-01"]
     merge(spark, warehouse, "second")
     assert incremental.update_fact(warehouse, FACT_QUESTIONS) == {date(2020, month, 1) for month in (1, 2, 4)}
     rebuilt = marts.fact_questions(warehouse.read(STAGED[QUESTIONS]))
     assert rows_of(warehouse.read(FACT_QUESTIONS)) == rows_of(rebuilt)
-    assert data_files(warehouse.location(FACT_QUESTIONS))["creation_month=2020-03-01"] == march
+    assert month_files(warehouse, FACT_QUESTIONS)["creation_month=2020-03-01"] == march
     assert incremental.update_fact(warehouse, FACT_QUESTIONS) == set()
 
 
@@ -75,23 +74,48 @@ def test_the_fact_notices_a_moved_value_and_added_copies(spark, warehouse, chang
     assert incremental.update_fact(warehouse, FACT_ANSWERS) == {date(2020, 1, 1)}
 
 
-def test_new_answers_are_added_once_even_after_a_stop(spark, warehouse, monkeypatch):
-    since = datetime(2021, 1, 1)
-    old = [answer(1, created="2020-01-01"), answer(2, created="2020-02-01", active="2020-12-31 23:59:59")]
-    new = [answer(2, created="2020-02-01", active="2021-01-01")] * 2
-    new += [answer(3, created="2020-06-01", active="2022-01-01")]
-    everything = marts.fact_answers(frame(spark, ANSWERS, old + new))
-    warehouse.write(FACT_ANSWERS, marts.fact_answers(frame(spark, ANSWERS, old)))
-    january = data_files(warehouse.location(FACT_ANSWERS))["creation_month=2020-01-01"]
+def test_a_merge_reads_wide_columns_only_in_the_months_of_its_ids(spark, warehouse):
+    merge(spark, warehouse, "first")
+    rivals = incremental.stored_rivals(warehouse, frame(spark, QUESTIONS, [question(3)]))
+    files = month_files(warehouse, STAGED[QUESTIONS])
+    corrupt(files["creation_month=2020-01-01"] | files["creation_month=2020-02-01"])
+    assert [row.title for row in rivals.collect()] == ["stays"]
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "finish_rewrite", lambda self, table: None)
-        incremental.add_active_rows(warehouse, FACT_ANSWERS, everything, since)
-    for _ in range(2):
-        months = incremental.add_active_rows(warehouse, FACT_ANSWERS, everything, since)
-        assert months == {date(2020, 2, 1), date(2020, 6, 1)}
-        assert rows_of(warehouse.read(FACT_ANSWERS)) == rows_of(everything)
-    assert data_files(warehouse.location(FACT_ANSWERS))["creation_month=2020-01-01"] == january
+
+def test_the_fact_catches_up_without_reading_unchanged_months(spark, warehouse):
+    merge(spark, warehouse, "first")
+    refresh.build_mart(warehouse, FACT_QUESTIONS)
+    merge(spark, warehouse, "second")
+    for table in (STAGED[QUESTIONS], FACT_QUESTIONS):
+        corrupt(month_files(warehouse, table)["creation_month=2020-03-01"])
+    changed = incremental.update_fact(warehouse, FACT_QUESTIONS)
+    assert rows_of(warehouse.read_months(FACT_QUESTIONS, changed).select("question_id")) == [(1,), (2,), (4,)]
+
+
+def test_batches_of_answers_are_each_added_once_even_after_a_stop(spark, warehouse, monkeypatch):
+    batches = {
+        "stored": [answer(1, created="2020-01-01"), answer(2, created="2020-02-01", active="2021-06-01")],
+        "first": [answer(2, created="2020-02-01", active="2021-06-01")] * 2,
+        "same month": [answer(3, created="2020-02-09", active="2021-07-01"), answer(4, created="2020-06-01")],
+        "late": [answer(5, created="2020-02-02", active="2020-02-03")],
+        "empty": [],
+    }
+    facts = {name: marts.fact_answers(frame(spark, ANSWERS, rows)) for name, rows in batches.items()}
+    warehouse.write(FACT_ANSWERS, facts["stored"])
+    january = month_files(warehouse, FACT_ANSWERS)["creation_month=2020-01-01"]
+
+    def add(name):
+        return incremental.add_rows(warehouse, FACT_ANSWERS, facts[name], name)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse_module, "save_state", lambda *arguments: 1 / 0)
+        add("same month")
+    february, june = date(2020, 2, 1), date(2020, 6, 1)
+    rewritten = [add(name) for name in ("first", "same month", "first", "late", "empty", "same month")]
+    assert rewritten == [{february}, {february, june}, set(), {february}, set(), set()]
+    rebuilt = marts.fact_answers(frame(spark, ANSWERS, [row for rows in batches.values() for row in rows]))
+    assert rows_of(warehouse.read(FACT_ANSWERS)) == rows_of(rebuilt)
+    assert month_files(warehouse, FACT_ANSWERS)["creation_month=2020-01-01"] == january
 
 
 def test_history_of_users_who_change_vanish_and_return(spark, warehouse):

@@ -1,0 +1,33 @@
+from datetime import datetime
+
+import pytest
+
+from askmill.plans import marts
+from askmill.plans.ranges import sql_in_range
+from askmill.plans.tables import FACT_ANSWERS
+from askmill.sources.schemas import ANSWERS
+from tests.comparison import rows_of
+from tests.rows import answer, corrupt, frame, month_files
+
+START, END = datetime(2020, 2, 10), datetime(2020, 3, 1)
+
+
+@pytest.fixture
+def stored(spark, warehouse):
+    times = ["2020-01-31", "2020-02-09 23:59:59", "2020-02-10", "2020-02-29 23:59:59", "2020-03-01"]
+    rows = [answer(number, 1, time) for number, time in enumerate(times)]
+    warehouse.write(FACT_ANSWERS, marts.fact_answers(frame(spark, ANSWERS, rows)))
+    return warehouse
+
+
+def test_any_statement_opens_only_the_months_of_the_range(spark, stored):
+    files = month_files(stored, FACT_ANSWERS)
+    corrupt(files["creation_month=2020-01-01"] | files["creation_month=2020-03-01"])
+    query = "WITH own AS (SELECT answer_id, '{x}' FROM fact_answers) SELECT * FROM own ORDER BY 1 -- a comment"
+    assert rows_of(sql_in_range(stored, query, START, END)) == [(2, "{x}"), (3, "{x}")]
+    assert not spark.catalog.tableExists("fact_answers")
+
+
+def test_a_name_that_would_escape_the_range_is_refused(stored):
+    with pytest.raises(ValueError, match="without its database"):
+        sql_in_range(stored, f"SELECT * FROM {stored.sql_name(FACT_ANSWERS)}", START, END)

@@ -7,10 +7,12 @@ from askmill.plans import marts, refresh
 from askmill.plans.queries import PlannedStop, user_snapshot_diff
 from askmill.plans.star import Star
 from askmill.plans.tables import BRIDGE, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
+from askmill.sources.folder import read_sources
+from askmill.sources.landing import Landing
 from askmill.sources.schemas import ANSWERS, QUESTIONS, USERS
 from askmill.sources.warehouse import IncompleteTableError, Warehouse
 from tests.comparison import rows_of
-from tests.rows import answer, question, sources, tag, user
+from tests.rows import answer, question, sources, tag, user, write_sources
 
 YEARS = range(2019, 2022)
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
@@ -96,9 +98,13 @@ def test_a_restart_redoes_only_what_failed(spark, warehouse, april_sources, unin
     def failing(rows, column):
         return rows.where(F.assert_true(F.col(column) != 11, "executor lost").isNull())
 
-    broken = {**april_sources, ANSWERS: failing(april_sources[ANSWERS].repartition(2), "id")}
-    with pytest.raises(Exception, match="executor lost"):
-        refresh.full_refresh(broken, warehouse, YEARS, APRIL)
+    def export_failing(landing, name, rows, years):
+        export(landing, name, failing(rows.repartition(2), "id"), years)
+
+    export = Landing.export_by_year
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
+        patch.setattr(Landing, "export_by_year", export_failing)
+        refresh.full_refresh(april_sources, warehouse, YEARS, APRIL)
     assert not any(warehouse.exists(table) for table in TABLES)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
@@ -135,3 +141,23 @@ def test_landing_resumes_with_the_missing_years(warehouse, april_sources):
     assert landing_steps(APRIL) == ["land_posts_answers_2021_2021"]
     assert len(landing_steps(MARCH)) == 6
     assert len(landing_steps(APRIL)) == 6
+
+
+@pytest.mark.parametrize("change", ["nothing", "files", "quarantine"])
+def test_a_run_resumes_only_on_the_same_inputs(spark, warehouse, tmp_path, change):
+    # The second question is faulty: it is active before it was created.
+    folder = write_sources(tmp_path / "exports", [question(1), question(2, active="2001-01-01")], [answer(10, 1)])
+    with pytest.raises(PlannedStop):
+        refresh.full_refresh(read_sources(spark, folder), warehouse, YEARS, APRIL, None, stop_at("land_users"))
+    if change == "files":
+        write_sources(tmp_path / "exports", [question(3)], [answer(30, 3)])
+    ran = refresh.full_refresh(read_sources(spark, folder), warehouse, YEARS, APRIL, quarantine=change == "quarantine")
+    assert ("land_posts_questions_2019_2021" in ran) == (change != "nothing")
+    expected = {"nothing": [(1,), (2,)], "files": [(3,)], "quarantine": [(1,)]}[change]
+    assert rows_of(warehouse.read(FACT_QUESTIONS).select("question_id")) == expected
+
+
+def test_a_stop_in_a_later_stage_does_not_repeat_the_refresh(refreshed, april_sources):
+    with pytest.raises(ZeroDivisionError):
+        refresh.full_refresh(april_sources, refreshed, YEARS, APRIL, later_stages=[{"publish": lambda: 1 / 0}])
+    assert refresh.full_refresh(april_sources, refreshed, YEARS, APRIL, later_stages=[{"publish": list}]) == ["publish"]

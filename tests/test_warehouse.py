@@ -9,7 +9,7 @@ from askmill.sources import warehouse as warehouse_module
 from askmill.sources.layout import Table
 from askmill.sources.warehouse import IncompleteTableError, Warehouse
 from tests.comparison import rows_of
-from tests.rows import at, data_files
+from tests.rows import at, corrupt, month_files
 
 MONTHLY = Table("trusted", "events", "creation_date", ("owner", "id"))
 PLAIN = Table("raw", "events")
@@ -32,7 +32,7 @@ def test_readers_see_the_written_columns_and_rows(spark, warehouse, events):
     for rows in (warehouse.read(MONTHLY), spark.table(warehouse.sql_name(MONTHLY))):
         assert rows.columns == events.columns
         assert rows_of(rows) == rows_of(events)
-    months = {name.partition("=")[2] for name in data_files(warehouse.location(MONTHLY))}
+    months = {name.partition("=")[2] for name in month_files(warehouse, MONTHLY)}
     assert months == {"2020-01-01", "2020-02-01", "2020-03-01", "__HIVE_DEFAULT_PARTITION__"}
 
 
@@ -43,7 +43,7 @@ def test_a_write_replaces_rows_and_columns(warehouse, events, settings, table):
     smaller = events.where("id = 1").withColumn("note", F.lit("x"))
     warehouse.write(table, smaller)
     assert rows_of(warehouse.read(table)) == rows_of(smaller)
-    assert len(data_files(warehouse.location(table))) <= 1
+    assert len(month_files(warehouse, table)) <= 1
 
 
 def test_files_hold_sorted_and_separate_key_ranges(spark, warehouse, as_if_large):
@@ -51,24 +51,22 @@ def test_files_hold_sorted_and_separate_key_ranges(spark, warehouse, as_if_large
     owner = F.when(F.col("id") % 3 == 0, 7).otherwise(F.pmod(F.xxhash64("id"), F.lit(500)))
     rows = spark.range(20_000).select("id", owner.alias("owner"), month.alias("creation_date"))
     warehouse.write(MONTHLY, rows)
-    folder = Path(warehouse.location(MONTHLY).removeprefix("file:")) / "creation_month=2020-01-01"
+    january = month_files(warehouse, MONTHLY)["creation_month=2020-01-01"]
     files = sorted(
         list(zip(*pq.ParquetFile(file).read(["owner", "id"]).to_pydict().values()))
-        for file in folder.glob("*.parquet")
+        for file in january
     )
     keys = [key for file in files for key in file]
     assert keys == sorted(keys)
     assert max(map(len, files)) < len(keys) / 4
-    statistics = pq.read_metadata(next(folder.glob("*.parquet"))).row_group(0).column(2).statistics
+    statistics = pq.read_metadata(min(january)).row_group(0).column(2).statistics
     assert statistics.has_min_max
 
 
 def test_a_range_read_opens_only_its_months(warehouse, events):
     warehouse.write(MONTHLY, events)
-    for month in ("2020-01-01", "2020-03-01"):
-        folder = Path(warehouse.location(MONTHLY).removeprefix("file:")) / f"creation_month={month}"
-        # Deliberately corrupted for the test: reading this file would fail.
-        (folder / "unreadable.parquet").write_text("not parquet")
+    files = month_files(warehouse, MONTHLY)
+    corrupt(files[f"creation_month={JANUARY}"] | files[f"creation_month={MARCH}"])
     february = warehouse.read_range(MONTHLY, datetime(2020, 2, 1), datetime(2020, 3, 1))
     assert february.columns == events.columns
     assert ids(february) == [1, 2]
@@ -85,33 +83,58 @@ def test_another_catalog_picks_up_the_tables(spark, warehouse, events, table, si
     assert spark.table(reopened.sql_name(table)).columns == events.columns
 
 
-def test_a_failed_write_leaves_nothing_readable(warehouse, events):
-    warehouse.write(PLAIN, events)
+@pytest.mark.parametrize("table", [MONTHLY, PLAIN])
+def test_failed_writes_leave_the_old_table_and_do_not_pile_up(spark, warehouse, events, table):
+    failing = events.withColumn("note", F.assert_true(F.col("id") != 3, "disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        warehouse.write(PLAIN, events.where(F.assert_true(F.col("id") != 3, "disk full").isNull()))
+        warehouse.write(table, failing)
     with pytest.raises(IncompleteTableError):
-        warehouse.read(PLAIN)
+        warehouse.read(table)
+
+    warehouse.write(table, events)
+    for _ in range(2):
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.write(table, failing)
+        assert rows_of(warehouse.read(table)) == rows_of(spark.table(warehouse.sql_name(table))) == rows_of(events)
+    for size in (1, 2, 3):
+        warehouse.write(table, events.where(F.col("id") < size))
+    assert ids(spark.table(warehouse.sql_name(table))) == [0, 1, 2]
+    stored = Path(warehouse.location(table).removeprefix("file:")).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in stored) == 2 + 3
+
+
+def test_a_state_that_was_only_half_saved_is_ignored(warehouse, events):
+    warehouse.write(PLAIN, events)
+    warehouse.files.write_text(f"{warehouse.location(PLAIN)}/_state_0.json", '{"version": 2, "fol')
+    assert ids(warehouse.read(PLAIN)) == [0, 1, 2, 3, 4]
+
+
+def test_a_catalog_catches_up_with_what_another_wrote(spark, warehouse, events):
+    warehouse.write(MONTHLY, events)
+    other = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
+    other.replace_months(MONTHLY, {FEBRUARY}, events.where("id = 2"))
+    assert ids(warehouse.read(MONTHLY)) == ids(spark.table(warehouse.sql_name(MONTHLY))) == [0, 2, 3, 4]
 
 
 def test_replacing_months_leaves_the_others_alone(warehouse, events):
     warehouse.write(MONTHLY, events)
-    before = data_files(warehouse.location(MONTHLY))
+    before = month_files(warehouse, MONTHLY)
     months = {FEBRUARY, MARCH, None}
     warehouse.replace_months(MONTHLY, months, warehouse.read_months(MONTHLY, months).where("id = 2"))
     assert ids(warehouse.read(MONTHLY)) == [0, 2]
     january = f"creation_month={JANUARY}"
-    assert data_files(warehouse.location(MONTHLY))[january] == before[january]
+    assert month_files(warehouse, MONTHLY)[january] == before[january]
 
 
-def test_a_stopped_rewrite_is_unreadable_until_finished(warehouse, events, monkeypatch):
+def test_a_stopped_rewrite_changes_nothing_and_months_can_be_rewritten_again(warehouse, events, monkeypatch):
     warehouse.write(MONTHLY, events)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse_module, "write_empty", lambda *arguments: 1 / 0)
         warehouse.replace_months(MONTHLY, {FEBRUARY, MARCH}, warehouse.read(MONTHLY).where("id = 2"))
-    with pytest.raises(IncompleteTableError):
-        warehouse.read(MONTHLY)
-    warehouse.finish_rewrite(MONTHLY)
-    assert ids(warehouse.read(MONTHLY)) == [0, 2, 4]
+    assert ids(warehouse.read(MONTHLY)) == [0, 1, 2, 3, 4]
+    for kept, expected in (("id = 1", [0, 1, 4]), ("false", [0, 4]), ("id > 1", [0, 2, 3, 4])):
+        warehouse.replace_months(MONTHLY, {FEBRUARY, MARCH}, events.where(kept))
+        assert ids(warehouse.read(MONTHLY)) == expected
 
 
 def test_a_view_follows_its_table(spark, warehouse, events):
