@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.analytics.users import engagement, network, rhythm
+from askmill.analytics.users import engagement, network, newcomers, rhythm
 from askmill.plans.star import Origin, Star
 
 _WHO_AND_WHEN = ("owner_user_id", "creation_date")
@@ -59,3 +59,9 @@ def help_network_components(spark: SparkSession, origin: Origin) -> DataFrame:
     """The main community and the isolated circles of users who solved one another's questions."""
     star = Star(spark, origin)
     return network.help_components(star.questions("owner_user_id", "accepted_answer_id"), star.answers)
+
+
+def newcomer_return(spark: SparkSession, origin: Origin) -> DataFrame:
+    """Whether first-time askers post again within a year, by how soon someone else answered them."""
+    star = Star(spark, origin)
+    return newcomers.newcomer_return(star.questions("owner_user_id", "creation_date"), star.answers, star.years[-1])

@@ -1,6 +1,7 @@
 """Making a stored warehouse known to SQL, in a session whose catalog does not have it yet."""
 
 from askmill.analytics import marts as analytic_marts
+from askmill.plans.erasure import DELETED_USERS
 from askmill.plans.history import HISTORIES
 from askmill.plans.refresh import MART_MODELS, expose_bridge
 from askmill.plans.tables import BRIDGE, DIM_TAGS, RAW, STAGED
@@ -8,8 +9,9 @@ from askmill.quality.quarantine import CLEAN, QUARANTINE
 from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
-# Every table that a refresh can store.
+# Every table that a warehouse can hold.
 TABLES = (
+    DELETED_USERS,
     *CLEAN.values(),
     *QUARANTINE.values(),
     *RAW.values(),

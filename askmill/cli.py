@@ -12,7 +12,7 @@ from askmill import catalog
 from askmill.analytics.dashboard import publish_extracts
 from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
-from askmill.plans import history, incremental, refresh
+from askmill.plans import backfill, erasure, history, incremental, refresh
 from askmill.plans.journal import latest_years
 from askmill.plans.ranges import sql_in_range
 from askmill.plans.staging import stage_answers
@@ -127,6 +127,18 @@ def run_repair(spark: SparkSession, options: argparse.Namespace) -> None:
         logger.info("Rewrote %d months of %s.", len(incremental.update_fact(warehouse, fact, verify=True)), fact.name)
 
 
+def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the posts of years that the warehouse does not hold yet, rewriting only the months that change."""
+    added = backfill.widen_years(read_sources(spark, options.sources), _warehouse(spark, options), options.years)
+    logger.info("Added the years %s.", added)
+
+
+def run_erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase deleted accounts from the snapshots, and unlink their posts in every layer."""
+    for (layer, name), count in erasure.erase_deleted_users(_warehouse(spark, options)).items():
+        logger.info("%s.%s: %d rows removed or changed.", layer, name, count)
+
+
 def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query on the warehouse's tables, or list their names."""
     warehouse = _warehouse(spark, options)
@@ -255,6 +267,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--batch-id", help="name under which the batch is added only once; by default its files say")
 
     command("repair", run_repair, storage)
+    command("erase", run_erase, storage)
+
+    sub = command("backfill", run_backfill, storage)
+    sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
+    sub.add_argument("--years", type=_years, required=True, help="the wider span of years, as in 2007-2024")
 
     sub = command("sql", run_sql, storage, output)
     sub.add_argument("query", nargs="?", help="as in 'SELECT count(*) FROM askmill_marts.fact_answers'")

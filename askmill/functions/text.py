@@ -20,9 +20,13 @@ _WORD = r"[\p{L}\p{Nd}]+"
 _COUNT = r"\A[0-9]{1,18}\z"
 
 
-def split_literal(text: Column | str, separator: str) -> Column:
+def split_literal(column: str, separator: str) -> Column:
     """Split at a literal separator, keeping empty pieces. Spark's ``split`` takes a pattern."""
-    return F.split(text, re.escape(separator))
+    return F.expr(_split_sql(column, separator))
+
+
+def _split_sql(text: str, separator: str) -> str:
+    return f"split({text}, r'{re.escape(separator)}')"
 
 
 def trim_whitespace(text: Column | str) -> Column:
@@ -39,7 +43,7 @@ def trimmed_pieces_sql(column: str, separator: str) -> str:
     mark = re.escape(separator)
     padding = rf"(?:\A|(?<={mark})){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?={mark}|\z)"
     unpadded = f"if({column} RLIKE r'{_SPACE}', regexp_replace({column}, r'{padding}', ''), {column})"
-    return f"split({unpadded}, r'{mark}')"
+    return _split_sql(unpadded, separator)
 
 
 def ascii_lower(text: Column | str) -> Column:

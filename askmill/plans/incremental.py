@@ -38,7 +38,7 @@ def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
     newer = materialize(newer_rows(incoming, stored_rivals(warehouse, batch)))
     arrives_in = month_bucket("creation_date")
     leaves = F.when(F.isnotnull(DISPLACED), F.col(DISPLACED)["month"]).otherwise(arrives_in)
-    months = _distinct_months(newer, F.explode(F.array(arrives_in, leaves)))
+    months = distinct_months(newer, F.explode(F.array(arrives_in, leaves)))
     kept = warehouse.read_months(table, months).join(newer, "id", "left_anti")
     warehouse.replace_months(table, months, kept.unionByName(newer.drop(DISPLACED)))
 
@@ -50,7 +50,7 @@ def stored_rivals(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     joins thin out the table before any shuffle when the batch is small.
     """
     table, ids = STAGED[QUESTIONS], batch.select("id").distinct()
-    months = _distinct_months(warehouse.read(table).join(ids, "id", "left_semi"), month_bucket("creation_date"))
+    months = distinct_months(warehouse.read(table).join(ids, "id", "left_semi"))
     return warehouse.read_months(table, months).join(ids, "id", "left_semi")
 
 
@@ -76,7 +76,7 @@ def add_rows(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str)
     added = warehouse.state(table).notes.get(_BATCHES, [])
     if batch_id in added:
         return set()
-    months = _distinct_months(rows, month_bucket("creation_date"))
+    months = distinct_months(rows)
     grown = warehouse.read_months(table, months).unionByName(rows)
     warehouse.replace_months(table, months, grown, {_BATCHES: [*added, batch_id]})
     return months
@@ -106,5 +106,7 @@ def _month_fingerprints(rows: DataFrame) -> set[tuple]:
     return {tuple(row) for row in by_month.collect()}
 
 
-def _distinct_months(rows: DataFrame, month: Column) -> set[date]:
+def distinct_months(rows: DataFrame, month: Column | None = None) -> set[date]:
+    """The values that ``month`` takes, by default the months in which the rows were created."""
+    month = month_bucket("creation_date") if month is None else month
     return {row[0] for row in rows.select(month).distinct().collect()}

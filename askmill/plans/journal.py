@@ -57,6 +57,14 @@ def latest_run_date(warehouse: Warehouse) -> date | None:
     return date.fromisoformat(text) if text else None
 
 
+def finished_run(warehouse: Warehouse) -> tuple[list[int], date]:
+    """The years and the run date of the latest run, which must have finished."""
+    number = _latest_number(warehouse)
+    if not warehouse.files.exists(f"{_run_folder(warehouse, number)}/{_FINISHED}"):
+        raise ValueError(f"Finish a refresh of {warehouse.root} first.")
+    return _parameters(warehouse, number)["years"], latest_run_date(warehouse)
+
+
 def _latest_number(warehouse: Warehouse) -> int:
     names = warehouse.files.names(f"{warehouse.root}/runs")
     return max((int(name) for name in names if name.isdigit()), default=0)

@@ -88,11 +88,6 @@ def dim_tags(staged_tags: DataFrame) -> DataFrame:
     )
 
 
-def bridge_question_tags(staged_questions: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row per piece of a question's tag list and row of the tag dimension with that name."""
-    return staged_questions.sparkSession.sql(BRIDGE_QUERY, questions=staged_questions, tags=tags)
-
-
 def tag_questions(questions: DataFrame, tags: DataFrame) -> DataFrame:
     """Replace the ``tags`` list by one row for each distinct known ``tag_name`` in it.
 

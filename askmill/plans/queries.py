@@ -8,19 +8,20 @@ from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count, total
 from askmill.functions.time import extract_year, month_bucket
 from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
-from askmill.plans import history, lookups, marts, refresh, staging
+from askmill.plans import backfill, erasure, history, lookups, marts, ranges, refresh, staging
 from askmill.plans.journal import latest_run_date
 from askmill.plans.star import Origin, Star
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.plans.totals import control_totals, mart_totals, warehouse_totals
 from askmill.quality.profile import column_fill
+from askmill.scratch import materialize
 from askmill.sources.folder import (
     archived_copy,
     archived_dates,
@@ -45,6 +46,21 @@ from askmill.sources.warehouse import Warehouse
 
 LAST_RUN_DATE = date(2024, 3, 1)
 
+# Each question with its asker and a summary of its answers, as an analyst would write it.
+THREADS_REPORT = """
+    WITH threads AS (
+        SELECT question_id, count(*) AS answer_rows, sum(score) AS answer_score, max(reputation) AS reputation
+        FROM fact_answers LEFT JOIN dim_users ON user_id = owner_user_id
+        GROUP BY question_id
+    )
+    SELECT question_id, q.creation_date, asker.display_name AS asker_name,
+        coalesce(answer_rows, 0) AS answer_rows, coalesce(answer_score, 0) AS answer_score,
+        threads.reputation AS top_answerer_reputation
+    FROM fact_questions q
+    LEFT JOIN threads USING (question_id)
+    LEFT JOIN dim_users asker ON asker.user_id = q.owner_user_id
+"""
+
 
 class PlannedStop(Exception):
     """Raised to interrupt a refresh during a restart drill."""
@@ -80,6 +96,57 @@ def _stop_before(name_ending: str) -> Callable[[str], None]:
     return check
 
 
+def backfill_new_years(spark: SparkSession, source_dir: str, years: range = range(2007, 2025)) -> DataFrame:
+    """Refresh a warehouse and then widen its years; return each fact's months before and after."""
+    warehouse, sources = Warehouse.scratch(spark), read_sources(spark, source_dir)
+    refresh.full_refresh(sources, warehouse, YEARS, RUN_DATE)
+
+    def by_month(*measures: Column) -> DataFrame:
+        month = month_bucket("creation_date").alias("creation_month")
+        facts = (FACT_QUESTIONS, FACT_ANSWERS)
+        return stack(labelled(warehouse.read(fact).groupBy(month).agg(*measures), table_name=fact.name) for fact in facts)
+
+    before = materialize(by_month(row_count().alias("rows_before")))
+    backfill.widen_years(sources, warehouse, years)
+    after = by_month(row_count().alias("rows_after"), total("score").alias("score_sum"))
+    return before.join(after, ["table_name", "creation_month"], "full").fillna(0)
+
+
+def erase_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a warehouse that also has the archived users, and erase the accounts deleted since.
+
+    Returns, for each table that held any, its rows erased, and its rows and links afterwards.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.landing.export_archive(USERS, read_archive(spark, source_dir, USERS))
+    refresh.full_refresh(read_sources(spark, source_dir), warehouse, YEARS, RUN_DATE)
+
+    def summary(layer: str, name: str, erased: int) -> DataFrame:
+        stored = {(table.layer, table.name): table for table in erasure.POST_TABLES}.get((layer, name))
+        rows = warehouse.read(stored) if stored else warehouse.landing.browse(name)
+        owned, edited = (F.count(link) if link in rows.columns else F.lit(None).cast("long") for link in erasure.LINKS)
+        counts = rows.agg(row_count().alias("row_count"), owned.alias("owned_rows"), edited.alias("edited_rows"))
+        return labelled(counts.select(F.lit(erased).cast("long").alias("erased_rows"), "*"), layer=layer, table_name=name)
+
+    return stack(summary(*table, erased) for table, erased in erasure.erase_deleted_users(warehouse).items())
+
+
+def sql_time_range_report(
+    spark: SparkSession,
+    source_dir: str,
+    start: datetime = datetime(2018, 11, 15, 6),
+    end: datetime = datetime(2020, 1, 1),
+) -> DataFrame:
+    """Store the facts and the users, and run ``THREADS_REPORT`` on the posts of a time range."""
+    raw = {name: read_as_raw(spark, source_dir, name) for name in (QUESTIONS, ANSWERS, USERS)}
+    tables = {
+        FACT_QUESTIONS: marts.fact_questions(staging.stage_questions(raw[QUESTIONS])),
+        FACT_ANSWERS: marts.fact_answers(raw[ANSWERS]),
+        DIM_USERS: marts.dim_users(raw[USERS]),
+    }
+    return ranges.sql_in_range(_filled(spark, tables), THREADS_REPORT, start, end)
+
+
 def ingest_raw(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the sources and load raw; return each raw column's position, type and filled rows."""
     warehouse = Warehouse.scratch(spark)

@@ -31,6 +31,7 @@ REPORTS = {
         users.editor_activity,
         users.monthly_active_users,
         users.signup_cohort_retention,
+        users.newcomer_return,
         users.posting_sessions,
         users.posting_streaks,
         users.user_expertise_rank,

@@ -50,7 +50,7 @@ class Landing:
         years = set(years)
         if years:
             dated = rows.where(in_years(time_column, years)).withColumn(YEAR, extract_year(time_column))
-            self._export_folders(table, dated, YEAR, years)
+            self.replace_folders(table, dated, YEAR, years)
 
     def export_snapshot(self, table: str, rows: DataFrame, snapshot_date: date) -> None:
         """Replace one date's copy of a table, and leave the other dates alone."""
@@ -61,9 +61,10 @@ class Landing:
 
         The given ``dates`` are replaced even if the archive has no rows for them.
         """
-        self._export_folders(table, archive, SNAPSHOT_DATE, set(dates))
+        self.replace_folders(table, archive, SNAPSHOT_DATE, set(dates))
 
-    def _export_folders(self, table: str, rows: DataFrame, column: str, expected: set) -> None:
+    def replace_folders(self, table: str, rows: DataFrame, column: str, expected: set) -> None:
+        """Replace the folder of each value that ``column`` has in the rows, or that is ``expected``."""
         written = Observation()
         (
             rows.observe(written, F.collect_set(column).alias("values"))
@@ -90,9 +91,9 @@ class Landing:
         """The rows of exactly one date's copy. A missing copy is an error."""
         return self.spark.read.parquet(self.snapshot_folder(table, snapshot_date))
 
-    def browse(self, table: str) -> DataFrame:
+    def browse(self, table: str, merge_schemas: bool = False) -> DataFrame:
         """Everything landed for a table, with ``year`` or ``snapshot_date`` as a column."""
-        return self.spark.read.parquet(self.table_folder(table))
+        return self.spark.read.parquet(self.table_folder(table), mergeSchema=merge_schemas)
 
     def snapshot_dates(self, table: str) -> list[date]:
         """The dates on which a table was landed, oldest first."""

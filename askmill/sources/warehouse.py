@@ -135,6 +135,19 @@ class Warehouse:
         if months or notes:
             self._commit(table, state)
 
+    def empty_spare_copies(self, table: Table) -> None:
+        """Overwrite what earlier and failed writes have left, so that only the current rows are in files."""
+        state, columns = self.state(table), self.read(table)
+        spare = [self._folder(table, TableState.replacing(state, state.schema, {}))]
+        if table.month_of:
+            for copy in (0, 1):
+                parent = f"{self._folder(table, state)}/{_COPY}={copy}"
+                for name in self.files.names(parent):
+                    month = name.partition("=")[2]
+                    if month and copy != (month in state.second_copies):
+                        spare.append(f"{parent}/{name}")
+        run_together(self.spark, [partial(write_empty, columns, folder) for folder in spare if self.files.exists(folder)])
+
     def read(self, table: Table) -> DataFrame:
         """All rows of the table. The frame stays valid through one later write of it."""
         return self._stored(table).drop(*table.partition_columns)

@@ -2,7 +2,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from askmill.plans import marts, staging
+from askmill.plans import marts, refresh, staging
+from askmill.plans.tables import BRIDGE, DIM_TAGS, STAGED
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, TAGS
 from tests.comparison import rows_of
 from tests.rows import answer, at, frame, question, tag
@@ -73,12 +74,19 @@ def listed(spark):
     return frame(spark, QUESTIONS, questions), marts.dim_tags(tags)
 
 
-def test_bridge_links_every_piece_to_every_tag_of_that_name(listed):
-    bridge = marts.bridge_question_tags(*listed).select("question_id", "tag_id")
+@pytest.fixture
+def bridge(spark, warehouse, listed):
+    """The warehouse's own view, as SQL finds it."""
+    warehouse.write_all(dict(zip((STAGED[QUESTIONS], DIM_TAGS), listed)))
+    refresh.expose_bridge(warehouse)
+    return spark.table(warehouse.sql_name(BRIDGE))
+
+
+def test_bridge_links_every_piece_to_every_tag_of_that_name(bridge):
     expected = [(number, tag_id) for number, ids in enumerate(TAG_LISTS.values()) for tag_id in ids]
-    assert rows_of(bridge) == expected
+    assert rows_of(bridge.select("question_id", "tag_id")) == expected
 
 
-def test_tagged_questions_are_the_distinct_bridge_rows(listed):
-    bridge = marts.bridge_question_tags(*listed).select("question_id", "tag_name").distinct()
-    assert rows_of(marts.tag_questions(*listed).select("id", "tag_name")) == rows_of(bridge)
+def test_tagged_questions_are_the_distinct_bridge_rows(listed, bridge):
+    distinct = bridge.select("question_id", "tag_name").distinct()
+    assert rows_of(marts.tag_questions(*listed).select("id", "tag_name")) == rows_of(distinct)
