@@ -19,6 +19,7 @@ from askmill.scratch import materialize, shared_folder
 CHUNK_BYTES = 4 * 2**20
 
 CODE_ARCHIVE = "askmill-llm.zip"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -67,9 +68,10 @@ def map_chunks(
 
 
 def chunks(texts: pa.Array) -> list[slice]:
-    """Cut an array into runs of about ``CHUNK_BYTES``. A text is never divided."""
+    """Cut an array into even runs of about ``CHUNK_BYTES``. A text is never divided."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    total = int(ends[-1]) if len(ends) else 0
+    cuts = np.flatnonzero(np.diff(ends * round(total / CHUNK_BYTES) // (total + 1))) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
@@ -106,7 +108,12 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application."""
+    """Make the library importable on the executors, once per application.
+
+    Unless the session's owner has chosen a size, batches are also made no larger than a chunk.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, CHUNK_BYTES)
     context = spark.sparkContext
     if any(file.endswith(CODE_ARCHIVE) for file in context.listFiles):
         return

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 TOKEN = np.dtype("<u4")
 
-# What a worker remembers of the words that it has encoded: about 200 MB at most.
-MAX_REMEMBERED_WORDS = 1_200_000
+# What a worker remembers of the words that it has encoded: about 100 MB at most.
+MAX_REMEMBERED_WORDS = 550_000
 MAX_REMEMBERED_BYTES = 32
 
 # A call of the tokenizer costs more than a word does, so new words are encoded in strings of this many.
