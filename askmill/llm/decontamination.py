@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import map_chunks, ranges, row_key, starts_run, store, unused_name, whole_text
+from askmill.llm.execution import map_chunks, ranges, row_key, starts_run, store, whole_text
+from askmill.llm.selection import drop_listed
 
 # Benchmark characters per broadcast index, which takes about 30 bytes for each.
 BLOCK_CHARACTERS = 4_000_000
@@ -117,12 +118,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tol
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows that hold no benchmark passage, with all their columns."""
-    key, identifier = unused_name(documents, "leaked_key"), unused_name(documents, "leaked_id")
-    passages = find_passages(documents, benchmark, tolerance)
-    # Stored, so that Spark knows its size and spares the texts a shuffle when it is small.
-    leaked = store(passages.select(F.col("text_key").alias(key), F.col("doc_id").alias(identifier)).distinct())
-    same_row = (row_key() == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(identifier))
-    return documents.join(leaked, same_row, "left_anti")
+    leaked = find_passages(documents, benchmark, tolerance).select("doc_id", "text_key").distinct()
+    return drop_listed(documents, store(leaked))
 
 
 class ItemIndex:
@@ -280,4 +277,6 @@ def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
     items, starts, ends, edits = matches[:, np.lexsort((matches[1], matches[0]))]
     reach = np.maximum.accumulate((items << 32) + ends)
     firsts = np.flatnonzero(np.append(True, (items[1:] << 32) + starts[1:] > reach[:-1]))
-    return np.stack([items[firsts], starts[firsts], np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)])
+    return np.stack(
+        [items[firsts], starts[firsts], np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)]
+    )

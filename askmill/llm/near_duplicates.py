@@ -13,7 +13,7 @@ No pairs are ever listed, and no bucket is capped.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_runs, map_chunks, row_key, store, unused_name, whole_text
+from askmill.llm.execution import key_runs, map_chunks, row_key, store, whole_text
 from askmill.llm.minhash import Similarity, band_keys, link_sets, shingle_sets
+from askmill.llm.selection import drop_listed, join_listed, split_by_list
 from askmill.operators.graphs import connected_components
 
 # The size of a block, with each set counted as at least SET_OVERHEAD shingles. A task holds two blocks.
@@ -70,19 +71,18 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
 
     Rows without an id or without words stay. Of rows that agree in both id and text, one stays.
     """
-    key, identifier = unused_name(documents, "kept_key"), unused_name(documents, "kept_id")
-    groups = near_duplicate_groups(documents, similarity)
-    kept = store(
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy(F.col("text_key").alias(key), F.col("doc_id").alias(identifier))
-        .agg((F.count("*") > 1).alias("repeated"))
+    is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    surplus = store(
+        near_duplicate_groups(documents, similarity)
+        .groupBy("doc_id", "text_key")
+        .agg(F.count_if(is_kept).alias("kept"))
+        .where("kept != 1")
     )
-    same_row = (row_key() == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(identifier))
-    single, repeated = (kept.where(F.col("repeated") == flag).drop("repeated") for flag in (False, True))
-    rows = documents.join(single, same_row, "left_semi")
+    rows, repeated = drop_listed(documents, surplus), surplus.where("kept > 1")
     if repeated.isEmpty():
         return rows
-    return rows.union(documents.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"]))
+    suspects, _ = split_by_list(documents, row_key(), repeated, F.col("text_key"))
+    return rows.union(join_listed(suspects, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _profile(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
@@ -135,7 +135,10 @@ def _site_members(texts: DataFrame, sites: DataFrame, similarity: Similarity) ->
             }
         )
 
-    candidates = texts.select(F.col("doc_id").alias("node"), "text").join(sites, "node")
+    suspects, _ = split_by_list(
+        texts.select(F.col("doc_id").alias("node"), "text"), F.col("node"), sites, F.col("node")
+    )
+    candidates = suspects.join(sites, "node")
     schema = "node long, sites array<long>, size long, shingles array<long>, bands array<long>"
     sets = store(map_chunks(candidates, with_sets, schema).where("size > 0"))
     return sets.withColumn("site", F.explode("sites")).drop("sites")
@@ -150,7 +153,7 @@ def _links(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
         crowded = store(_able_to_link(members.join(large, "site", "left_semi"), percent))
         labels += _link_blocks(crowded, percent, block_shingles)
     edges = [rows.select(F.col("node").alias("source"), F.col("label").alias("target")) for rows in labels]
-    return edges[0] if len(edges) == 1 else edges[0].union(edges[1]).union(edges[2])
+    return reduce(DataFrame.union, edges)
 
 
 def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -176,7 +179,9 @@ def _link_blocks(members: DataFrame, percent: int, block_shingles: int) -> list[
     blocked = members.join(counts, "site")
     own_block, every_block = _block_of("blocks"), _each_block("blocks")
 
-    ranked = members.select("site", "node", F.row_number().over(Window.partitionBy("site").orderBy("node")).alias("rank"))
+    ranked = members.select(
+        "site", "node", F.row_number().over(Window.partitionBy("site").orderBy("node")).alias("rank")
+    )
     anchors = blocked.join(ranked.where(F.col("rank") <= ANCHORS), ["site", "node"], "left_semi")
     tiles = blocked.withColumn("block", own_block).union(anchors.withColumn("block", every_block))
     within = store(_link_tiles(tiles.withColumn("tile", F.xxhash64("site", "block")), percent))
@@ -184,7 +189,9 @@ def _link_blocks(members: DataFrame, percent: int, block_shingles: int) -> list[
     group_sizes = within.groupBy("site", "label").count()
     main = group_sizes.groupBy("site").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
     loose = store(members.join(within.join(main, ["site", "label"], "left_semi"), ["site", "node"], "left_anti"))
-    loose_counts = store(_block_counts(loose, block_shingles).withColumnRenamed("blocks", "loose_blocks").join(counts, "site"))
+    loose_counts = store(
+        _block_counts(loose, block_shingles).withColumnRenamed("blocks", "loose_blocks").join(counts, "site")
+    )
 
     def tiled(rows: DataFrame, loose_block: Column, block: Column) -> DataFrame:
         placed = rows.join(loose_counts, "site").withColumn("loose_block", loose_block).withColumn("block", block)

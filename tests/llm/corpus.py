@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own working columns.
 CLASHING = (
     "words key id row hash position node site tile shard features raw vector margins calibrated toxicity "
-    "label text_key variant positions result group kept_key kept_id leaked_key leaked_id repeated root noise"
+    "label text_key variant positions result group word bits listed_key listed_id kept root noise"
 ).split()
 
 
 def prose(seed: int, length: int) -> str:
     """Invented words, so that two seeds share no passage."""
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices(string.ascii_lowercase, k=generator.randint(3, 8))) for _ in range(length))
+    return " ".join(
+        "".join(generator.choices(string.ascii_lowercase, k=generator.randint(3, 8))) for _ in range(length)
+    )
 
 
 def edited(text: str, places: list[int], seed: int) -> str:
