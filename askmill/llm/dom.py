@@ -26,7 +26,9 @@ UNSHOWN = frozenset(
 
 # What marks an element as something other than the article: its tag, its role, or a word of its class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
@@ -175,11 +177,13 @@ class _Reader(HTMLParser):
             return
         parent = self.open[-1]
         # The ids of running text are mostly anchors, which differ from page to page.
-        label = " ".join([tag, *sorted(named.get("class", "").split()), *(named.get("id", "").split() * (tag in LAYOUT))])
+        identifier = named.get("id", "") if tag in LAYOUT else ""
+        label = " ".join([tag, *sorted(named.get("class", "").split()), *identifier.split()])
         parent.children[label] = order = parent.children.get(label, 0) + 1
         node = fingerprint(label, parent.node + (order if tag in LAYOUT or tag == "td" else 0))
         is_article = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody"
-        self.elements.append(Element(tag, label, node, parent, tag in FURNITURE_TAGS or _is_furniture(named, tag), is_article))
+        is_furniture = tag in FURNITURE_TAGS or _is_furniture(named, tag)
+        self.elements.append(Element(tag, label, node, parent, is_furniture, is_article))
         self.open.append(self.elements[-1])
 
     def _close(self, tags: set[str], barriers: set[str]) -> None:

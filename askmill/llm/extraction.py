@@ -42,7 +42,9 @@ _OBSERVATIONS = pa.schema(
 )
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE
+) -> DataFrame:
     """One row ``(page_id, url, text)`` for each row of ``pages(page_id, url, html)``.
 
     The text is the article's blocks in page order, joined by blank lines, with character references
@@ -58,7 +60,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
 
     def extract(html: pa.Array, roots: pa.Array, noise: pa.Array) -> pa.Array:
         rows = zip(html.to_pylist(), roots.to_pylist(), noise.to_pylist())
-        return pa.array([main_text(parse_page(page, root), set(nodes or ())) for page, root, nodes in rows], pa.string())
+        return pa.array(
+            [main_text(parse_page(page, root), set(nodes or ())) for page, root, nodes in rows], pa.string()
+        )
 
     # Pages without a host match no template, and are scattered so that they do not meet in one task.
     site = F.coalesce(_root(), F.xxhash64("page_id", "url"))

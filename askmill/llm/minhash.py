@@ -96,7 +96,9 @@ def link_sets(sets: list[np.ndarray], bands: np.ndarray, percent: int) -> np.nda
             continue
         own, counts = shared[starts[one] : starts[one] + shared_counts[one]], shared_counts[others]
         in_set[own] = True
-        common = np.add.reduceat(in_set[shared[ranges(starts[others], counts)]], np.cumsum(counts) - counts, dtype=np.int64)
+        common = np.add.reduceat(
+            in_set[shared[ranges(starts[others], counts)]], np.cumsum(counts) - counts, dtype=np.int64
+        )
         in_set[own] = False
         joined = np.append(groups[others[100 * common >= percent * (sizes[others] + sizes[one] - common)]], groups[one])
         groups[np.isin(groups, joined)] = joined.min()

@@ -54,7 +54,8 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors), _usable(queries)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").take(1)
     same_length = F.size("vector") == (lengths[0].length if lengths else -1)
-    points = store(vectors.withColumn("indexed", F.lit(1)).union(queries.withColumn("indexed", F.lit(0))).where(same_length).distinct())
+    both = vectors.withColumn("indexed", F.lit(1)).union(queries.withColumn("indexed", F.lit(0)))
+    points = store(both.where(same_length).distinct())
 
     placed = store(points.join(_cells(points, curves, cell_size), ["key", "indexed"]))
     indexed, asked = placed.where("indexed = 1"), placed.where("indexed = 0")
@@ -63,13 +64,18 @@ def nearest_neighbours(
     last_cell = max(indexed.count() - 1, 0) // cell_size
     # A query at a curve's end looks further the other way.
     first = F.greatest(F.least(F.col("own") - reach, F.lit(last_cell - 2 * reach)), F.lit(0))
-    window = F.when(F.col("indexed") == 1, F.array("own")).otherwise(F.sequence(first, F.least(first + 2 * reach, F.lit(last_cell))))
+    last = F.least(first + 2 * reach, F.lit(last_cell))
+    window = F.when(F.col("indexed") == 1, F.array("own")).otherwise(F.sequence(first, last))
     visits = (
         placed.select("*", F.posexplode("cells").alias("curve", "own"))
         .withColumn("cell", F.explode(window))
         .select("key", "vec_id", "vector", "indexed", (F.col("cell") * curves.count + F.col("curve")).alias("cell"))
     )
-    found = visits.repartition("cell").sortWithinPartitions("cell", F.desc("indexed")).mapInArrow(partial(_search_cells, k=k), _FOUND)
+    found = (
+        visits.repartition("cell")
+        .sortWithinPartitions("cell", F.desc("indexed"))
+        .mapInArrow(partial(_search_cells, k=k), _FOUND)
+    )
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -104,11 +110,15 @@ def _measure_reach(indexed: DataFrame, asked: DataFrame, k: int, target_recall:
     sample = indexed.sparkSession.sparkContext.broadcast(probes.select("key", "vec_id", "vector").toArrow())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = ((queries, part) for batch in batches for part in _parts(batch) for queries in sample.value.to_batches())
+        pairs = (
+            (queries, part) for batch in batches for part in _parts(batch) for queries in sample.value.to_batches()
+        )
         return _merged((_nearest(queries, part, k) for queries, part in pairs), k)
 
     truth = _best(indexed.select("key", "vec_id", "vector").mapInArrow(search, _FOUND), k)
-    truth = truth.join(F.broadcast(probes.select(F.col("key").alias("query_key"), F.col("cells").alias("own"))), "query_key")
+    truth = truth.join(
+        F.broadcast(probes.select(F.col("key").alias("query_key"), F.col("cells").alias("own"))), "query_key"
+    )
     apart = F.array_min(F.zip_with("own", "cells", lambda own, other: F.abs(own - other)))
     # There are at most k true neighbours for each probe.
     distances = indexed.join(F.broadcast(truth), F.col("key") == F.col("vec_key")).select(apart).toArrow()[0].to_numpy()

@@ -69,7 +69,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
     good, bad = label_counts(examples)
     if not good or not bad:
         return QualityModel(float(np.log((good + 1) / (bad + 1))))
-    statistics = text_function(documents.sparkSession, lambda texts: float_lists(text_statistics(texts)), "array<double>")
+    statistics = text_function(
+        documents.sparkSession, lambda texts: float_lists(text_statistics(texts)), "array<double>"
+    )
     table = in_fixed_order(examples.select("text_key", "label", array_to_vector(statistics("text")).alias("features")))
     fitted = LogisticRegression(regParam=1 / (good + bad), maxIter=50, tol=1e-4).fit(table)
     return QualityModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
@@ -91,7 +93,9 @@ def score_quality(documents: DataFrame, model: QualityModel, host: Column, path:
 def with_site_priors(scored: DataFrame) -> DataFrame:
     """Add both posteriors and the final ``score`` to rows of ``(host, path, evidence)``."""
     sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
-    singles = scored.select("host", "path", F.lit(1).alias("n"), F.col("evidence").alias("total"), F.pow("evidence", 2).alias("squares"))
+    singles = scored.select(
+        "host", "path", F.lit(1).alias("n"), F.col("evidence").alias("total"), F.pow("evidence", 2).alias("squares")
+    )
     paths = store(singles.groupBy("host", "path").agg(*sums))
     rate = paths.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.5
     hosts = store(paths.where(F.col("host").isNotNull()).groupBy("host").agg(*sums))
@@ -110,11 +114,12 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
         return F.coalesce((F.col(total) - F.col("evidence") + strength * prior) / (F.col(count) - 1 + strength), prior)
 
     of_path = posterior("total", "n", F.col("host_posterior"), path_strength)
+    log_odds = _logit(F.col("evidence")) - _logit(F.lit(rate)) + _logit(F.col("path_posterior"))
     return (
         scored.join(sites, F.struct("host", "path") == F.col("site"), "left")
         .withColumn("host_posterior", posterior("host_total", "host_n", F.lit(rate), host_strength))
         .withColumn("path_posterior", F.when(F.col("path").isNull(), F.col("host_posterior")).otherwise(of_path))
-        .withColumn("score", 1 / (1 + F.exp(_logit(F.lit(rate)) - _logit(F.col("evidence")) - _logit(F.col("path_posterior")))))
+        .withColumn("score", 1 / (1 + F.exp(-log_odds)))
         .select(*scored.columns, "host_posterior", "path_posterior", "score")
     )
 
@@ -163,7 +168,9 @@ def _prior_strength(groups: DataFrame, rate: float) -> float:
     """The variance within groups over the variance of their true rates about ``parent``, by moments."""
     n, total = F.col("n"), F.col("total")
     count, size, within, spread = groups.agg(
-        F.count("*"), F.sum(n), F.sum(F.col("squares") - total * total / n), F.sum(n * F.pow(total / n - F.col("parent"), 2))
+        F.count("*"), F.sum(n), F.sum(F.col("squares") - total * total / n), F.sum(
+            n * F.pow(total / n - F.col("parent"), 2)
+        )
     ).first()
     if not count:
         return MAX_STRENGTH

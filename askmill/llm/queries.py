@@ -123,7 +123,9 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     documents = read_source(spark, corpus_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(documents, read_source(spark, corpus_dir, "labels"))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return model.score(documents).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:

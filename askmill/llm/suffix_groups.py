@@ -60,7 +60,8 @@ class Suffixes:
         paths = np.empty((len(self.starts), self.depth + 8), np.uint8)
         for step in range(self.depth):
             paths[:, step] = symbols[step:][self.starts]
-        paths[:, self.depth :] = sequence_hashes(self.word_hashes, self.starts, self.depth).view(np.uint8).reshape(-1, 8)
+        checks = sequence_hashes(self.word_hashes, self.starts, self.depth)
+        paths[:, self.depth :] = checks.view(np.uint8).reshape(-1, 8)
         return paths
 
 

@@ -70,7 +70,9 @@ def plain_forms(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def stems(forms: pa.Array) -> list[pa.Array]:
     """The beginnings of words, marked so that no stem is taken for a word."""
     mark, nothing = pa.scalar(STEM_MARK, forms.type), pa.scalar("", forms.type)
-    return [pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, size), mark, nothing) for size in STEM_LETTERS]
+    return [
+        pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, size), mark, nothing) for size in STEM_LETTERS
+    ]
 
 
 def term_counts(texts: pa.Array, groups: np.ndarray, group_count: int) -> tuple[pa.Array, np.ndarray]:

@@ -136,6 +136,8 @@ def _fit_trees(table: DataFrame) -> GBTClassificationModel:
 def _with_tree_output(trees: GBTClassificationModel, rows: DataFrame, features: str, output: str) -> DataFrame:
     """Add the trees' probability of label 1, and no other column."""
     vector, margins = unused_name(rows, "vector"), unused_name(rows, "margins")
-    names = {trees.featuresCol: vector, trees.rawPredictionCol: margins, trees.probabilityCol: "", trees.predictionCol: ""}
+    names = {
+        trees.featuresCol: vector, trees.rawPredictionCol: margins, trees.probabilityCol: "", trees.predictionCol: ""
+    }
     scored = trees.transform(rows.withColumn(vector, array_to_vector(features)), names)
     return scored.withColumn(output, 1 / (1 + F.exp(-2 * vector_to_array(margins)[1]))).drop(vector, margins)

@@ -38,25 +38,33 @@ def test_features_see_through_disguise_and_stay_within_a_text():
     rows = [dict(zip(FEATURES, row)) for row in text_features(texts, {"blorb*": 3.0})]
     assert [row["insults"] for row in rows] == [1, 0, 1, 0, 0]
     assert [row["abuse_near_second_person"] for row in rows] == [1, 0, 0, 0, 0]
-    assert (rows[0]["obfuscation_rate"], rows[0]["shouted_word_share"], rows[0]["exclamation_density"]) == (0.25, 0.25, 0.5)
+    assert (
+        rows[0]["obfuscation_rate"], rows[0]["shouted_word_share"], rows[0]["exclamation_density"]
+    ) == (0.25, 0.25, 0.5)
     assert rows[3]["stem_max"] == 3 and not any(rows[4].values())
 
 
 def test_insults_that_no_list_has_are_learned_and_odd_rows_stay(spark):
     generator, insults = random.Random(0), ["blorb", "snarfle", "quugly"]
-    texts = [f"{prose(number, 30)} {' '.join(generator.choices(insults, k=3 * (number % 4 == 0)))}" for number in range(400)]
+    texts = [
+        f"{prose(number, 30)} {' '.join(generator.choices(insults, k=3 * (number % 4 == 0)))}" for number in range(400)
+    ]
     rows = documents(spark, [*enumerate(texts), *odd_rows()])
     model = fit_toxicity(rows, labels(spark, [(number, int(number % 4 == 0)) for number in range(300)]))
     kept = remove_toxic(rows, model)
     assert kept.columns == rows.columns
-    assert bag(kept.select("doc_id", "text").collect()) == bag([*(row for row in enumerate(texts) if row[0] % 4), *odd_rows()])
+    assert bag(kept.select("doc_id", "text").collect()) == bag(
+        [*(row for row in enumerate(texts) if row[0] % 4), *odd_rows()]
+    )
     assert remove_toxic(documents(spark, []), model).count() == 0
 
 
 def test_without_labels_the_listed_insults_decide(spark):
     rows = documents(spark, [(1, "you stupid idiot"), *odd_rows()])
     scores = fit_toxicity(rows, labels(spark, [])).score(rows).collect()
-    assert bag((row.doc_id, row.score >= 0.5) for row in scores) == bag([(1, True), *((i, False) for i, _ in odd_rows())])
+    assert bag((row.doc_id, row.score >= 0.5) for row in scores) == bag(
+        [(1, True), *((i, False) for i, _ in odd_rows())]
+    )
 
 
 def test_toxicity_on_held_out_sample_data(spark, large_sample_dir):
@@ -67,7 +75,11 @@ def test_toxicity_on_held_out_sample_data(spark, large_sample_dir):
 
 def test_sparse_sites_are_shrunk_and_large_ones_speak_for_themselves(spark):
     generator = random.Random(0)
-    rates = {(f"host{host}", path): rate for host in range(10) for path, rate in (("a", 0.95 - host / 20), ("b", 0.5 - host / 20))}
+    rates = {
+        (f"host{host}", path): rate
+        for host in range(10)
+        for path, rate in (("a", 0.95 - host / 20), ("b", 0.5 - host / 20))
+    }
     rows = [(*site, 0.9 if generator.random() < rate else 0.1) for site, rate in rates.items() for _ in range(100)]
     probes = [("host0", "a"), ("host9", "b"), ("host0", "new"), ("host0", None), ("tiny", "a"), (None, None)]
     rows += [("tiny", "a", 0.1), *((*site, 0.5) for site in probes)]
@@ -87,7 +99,9 @@ def test_every_row_gets_a_quality_score(spark, labelled):
     texts = [prose(number, 40) if number % 2 else f"buy{number} ### " * 20 for number in range(100)]
     rows = documents(spark, [*enumerate(texts), *odd_rows()])
     model = fit_quality(rows, labels(spark, [(number, 1 - number % 2) for number in range(labelled)]))
-    site = url_site(F.when(F.col("doc_id") < 9003, F.concat(F.lit("https://Example.com/"), F.col("doc_id") % 3, F.lit("/x"))))
+    site = url_site(
+        F.when(F.col("doc_id") < 9003, F.concat(F.lit("https://Example.com/"), F.col("doc_id") % 3, F.lit("/x")))
+    )
     scores = score_quality(rows, model, *site).collect()
     assert len(scores) == rows.count() and all(0 < row.score < 1 for row in scores)
     assert {(row.host, row.path) for row in scores} == {(None, None), *(("example.com", path) for path in "012")}
@@ -96,5 +110,7 @@ def test_every_row_gets_a_quality_score(spark, labelled):
 
 
 def test_quality_on_held_out_sample_data(spark, large_sample_dir):
-    good_kept, bad_kept = held_out_rates(spark, queries.quality_scores(spark, large_sample_dir), large_sample_dir, "quality", F.col("kept"))
+    good_kept, bad_kept = held_out_rates(
+        spark, queries.quality_scores(spark, large_sample_dir), large_sample_dir, "quality", F.col("kept")
+    )
     assert good_kept > 0.98 and bad_kept < 0.05

@@ -10,7 +10,22 @@ from askmill.llm.dom import parse_page
 from askmill.llm.extraction import extract_main_text, main_text
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
-FRAGMENTS = ["<p>", "</p>", "<div class=", "ad>", "</div>", "<article>", "<!--", "-->", "<script>", "<![", "&#", "x ", "<", "<li>"]
+FRAGMENTS = [
+    "<p>",
+    "</p>",
+    "<div class=",
+    "ad>",
+    "</div>",
+    "<article>",
+    "<!--",
+    "-->",
+    "<script>",
+    "<![",
+    "&#",
+    "x ",
+    "<",
+    "<li>",
+]
 
 
 def pages(spark, rows):
@@ -36,8 +51,14 @@ def article_of(number: int) -> str:
         ("<title>T</title><style>p{}</style><script>a='</p>'</script><p>One<!-- c --><p>Two", "One\n\nTwo"),
         ("<p> a\n\t<b>b</b>c&nbsp;<br>&lt;d&gt; &amp;amp; &#233;&am </p>", "a bc <d> &amp; é&am"),
         ("<header>Site</header><nav>Menu</nav><div class=top-ad>Ad</div><p>Text</p><footer>End</footer>", "Text"),
-        ("<p>Out</p><article><header><h1>Title</h1><p>By me</p></header><p>In</p><form>Go</form></article>", "Title\n\nIn"),
-        ("<main><article><p>Short</p></article><div id=comments><article><p>A longer comment</p></article></div></main>", "Short"),
+        (
+            "<p>Out</p><article><header><h1>Title</h1><p>By me</p></header><p>In</p><form>Go</form></article>",
+            "Title\n\nIn",
+        ),
+        (
+            "<main><article>Short</article><div id=comments><article>A longer comment</article></div></main>",
+            "Short",
+        ),
         ("<form><div class='has-sidebar'><article>Text</article><aside>Side</aside></div></form>", "Text"),
         ("<ul><li><a href=/>Home</a><li>One<li>Two <a href=/>x</a></ul><p hidden>No</p>", "One\n\nTwo x"),
         ("<p>Kept <span class=share>Share</span>whole<span class=ad>open</p><p>Next</p>", "Kept whole\n\nNext"),
@@ -66,16 +87,22 @@ def test_the_tree_removes_a_site_s_template_and_only_that_site_s(spark):
 def test_copies_and_odd_rows_keep_their_text(spark):
     long = prose(1, 30_000)
     rows = [(1, "http://copies.example/", "<p>The only page</p>")] * 6
-    rows += [(2, "http://a.example/", None), (None, None, ""), (4, "no url", f"<p>{long}"), (5, "http://a.example/", "plain")]
+    rows += [
+        (2, "http://a.example/", None), (None, None, ""), (4, "no url", f"<p>{long}"), (5, "http://a.example/", "plain")
+    ]
     expected = ["The only page"] * 6 + ["", "", long, "plain"]
-    assert bag(extract_main_text(pages(spark, rows)).collect()) == bag((*row[:2], text) for row, text in zip(rows, expected))
+    assert bag(extract_main_text(pages(spark, rows)).collect()) == bag(
+        (*row[:2], text) for row, text in zip(rows, expected)
+    )
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<b>|<br>", " ", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<b>|<br>", " ", block)).split()) for block in blocks))
+        )
 
     rows = spark.read.parquet(f"{sample_dir}/pages.parquet").collect()
     expected = [(row.page_id, row.url, article(row.html), len(article(row.html))) for row in rows]

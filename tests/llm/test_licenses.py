@@ -16,7 +16,9 @@ def words_of(text: str | None) -> list[str]:
 def named_places(text: str | None) -> list[tuple[int, str]]:
     words = words_of(text)
     phrases = [(name.text.split(), name.label) for name in COMMON_NAMES]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
 
 
 def test_names_are_found_at_every_place_and_in_every_row(spark):
@@ -38,7 +40,9 @@ def test_names_are_found_at_every_place_and_in_every_row(spark):
 def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
     # Two words put in and one left out: the votes fall on three diagonals, none enough alone.
     changed = [*MIT_GRANT[:14], "exact", "new", *MIT_GRANT[14:30], *MIT_GRANT[31:]]
-    rows = [(1, f"{prose(1, 10)} {' '.join(changed)} {prose(2, 10)}"), (2, " ".join(MIT_GRANT[:12])), (3, prose(3, 200))]
+    rows = [
+        (1, f"{prose(1, 10)} {' '.join(changed)} {prose(2, 10)}"), (2, " ".join(MIT_GRANT[:12])), (3, prose(3, 200))
+    ]
     found = {row.doc_id: row.matches for row in scan_licenses(documents(spark, rows)).collect()}
     [span] = found[1]
     assert (span.label, span.first_word, span.last_word) == ("mit", 10, 9 + len(words_of(" ".join(changed))))

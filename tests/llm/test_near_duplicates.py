@@ -73,10 +73,14 @@ def test_large_sites_lose_no_link(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     original = prose(1, 100)
-    rows = documents(spark, [(3, original), (2, edited(original, [99], 2)), (4, original), (4, prose(4, 9)), *odd_rows()])
+    rows = documents(
+        spark, [(3, original), (2, edited(original, [99], 2)), (4, original), (4, prose(4, 9)), *odd_rows()]
+    )
     kept = remove_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert bag(kept.select("doc_id", "text").collect()) == bag({(2, edited(original, [99], 2)), (4, prose(4, 9)), *odd_rows()})
+    assert bag(kept.select("doc_id", "text").collect()) == bag(
+        {(2, edited(original, [99], 2)), (4, prose(4, 9)), *odd_rows()}
+    )
 
 
 def test_no_rows_give_no_rows(spark):

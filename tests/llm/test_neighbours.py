@@ -18,7 +18,9 @@ def assert_recall(found: list, matrix: np.ndarray, asked: range) -> None:
     truth = {(query, other) for query in asked for other in np.argsort(-unit @ unit[query])[1:6]}
     assert sorted((row.query_id, row.rank) for row in found) == list(product(asked, range(1, 6)))
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
-    assert [row.score for row in found] == pytest.approx([unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-12
+    )
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (5, 2)])
@@ -38,7 +40,9 @@ def test_clustered_vectors_are_found_for_queries_beyond_the_probes(spark):
 
 
 def test_ties_go_to_smaller_ids_among_very_many_copies(spark):
-    vectors = embeddings(spark, [(number, [1.0, 2.0, 3.0] if number % 3 else [1.0, -1.0, number]) for number in range(600)])
+    vectors = embeddings(
+        spark, [(number, [1.0, 2.0, 3.0] if number % 3 else [1.0, -1.0, float(number)]) for number in range(600)]
+    )
     found = nearest_neighbours(vectors, vectors.where("vec_id IN (2, 599)"), cell_size=16).orderBy("query_id", "rank")
     assert [row.vec_id for row in found.collect()] == [1, 4, 5, 7, 8, 1, 2, 4, 5, 7]
 
@@ -48,7 +52,9 @@ def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     vectors = embeddings(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     found = nearest_neighbours(vectors, vectors).orderBy("query_id", "rank").collect()
-    assert list(map(tuple, found)) == [(1, 1, 2, 0), (1, 2, 3, -1), (2, 1, 1, 0), (2, 2, 3, 0), (3, 1, 2, 0), (3, 2, 1, -1)]
+    assert list(map(tuple, found)) == [
+        (1, 1, 2, 0), (1, 2, 3, -1), (2, 1, 1, 0), (2, 2, 3, 0), (3, 1, 2, 0), (3, 2, 1, -1)
+    ]
 
 
 def test_empty_tables(spark):

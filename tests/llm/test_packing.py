@@ -12,14 +12,21 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from askmill.llm import queries
-from askmill.llm.packing import TOKENIZER_FILE, OpenSequences, assemble_sequences, cut_documents, pack_documents, place_pieces
+from askmill.llm.packing import (
+    TOKENIZER_FILE,
+    OpenSequences,
+    assemble_sequences,
+    cut_documents,
+    pack_documents,
+    place_pieces,
+)
 from askmill.llm.tokens import TOKEN, Encoder
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(FOLDER / TOKENIZER_FILE))
 ENCODER = Encoder((FOLDER / TOKENIZER_FILE).read_text(encoding="utf-8"))
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", "\u0085", " ", "a", "The", "'s", "12", "é", "ß", "漢", "🙂", "!", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u0085\u2003aéß漢🙂!", "  ", "The", "'s", "12", "<|endoftext|>"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -45,7 +52,9 @@ def test_encoding_by_word_gives_the_tokenizer_s_own_ids(texts):
 def test_a_tokenizer_that_normalises_is_given_whole_texts():
     path = FOLDER / "word_bpe_49k.json"
     [ids] = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(["Two  WORDS"]))
-    assert np.frombuffer(ids, TOKEN).tolist() == Tokenizer.from_file(str(path)).encode("Two  WORDS", add_special_tokens=False).ids
+    assert np.frombuffer(ids, TOKEN).tolist() == Tokenizer.from_file(str(path)).encode(
+        "Two  WORDS", add_special_tokens=False
+    ).ids
 
 
 @pytest.mark.parametrize("capacity", [1, 7, 64])
@@ -78,7 +87,9 @@ def test_every_id_of_every_row_lies_in_exactly_one_piece(spark):
 
 
 def test_the_layout_does_not_depend_on_the_partitioning(spark):
-    pieces = cut_documents(documents(spark, [(number, prose(number, number % 9)) for number in range(200)]), sequence_length=32)
+    pieces = cut_documents(
+        documents(spark, [(number, prose(number, number % 9)) for number in range(200)]), sequence_length=32
+    )
     layouts = [bag(place_pieces(pieces.repartition(count), 5, 32).collect()) for count in (1, 7)]
     assert layouts[0] == layouts[1]
 

@@ -15,8 +15,12 @@ from askmill.llm.secrets import GENERIC_RULES, RULES, Rule, Scanner, find_secret
 from tests.llm.corpus import bag, documents, odd_rows
 
 GENERIC = Scanner(GENERIC_RULES)
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-FRAGMENTS = ["token", "PassWd", "api_key", "apikey", "=", ": ", '"', " ", "AKIA", "ABCD1234", "0123abcdef", "é", "🙂", "x"]
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
+)
+FRAGMENTS = [
+    "token", "PassWd", "api_key", "apikey", "=", ": ", '"', " ", "AKIA", "ABCD1234", "0123abcdef", "é", "🙂", "x"
+]
 
 
 def generic_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -27,7 +31,9 @@ def generic_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def scanned(scanner: Scanner, texts: list[str]) -> list[list[tuple]]:
-    return [[tuple(span.values()) for span in spans] for spans in scanner.spans(pa.array(texts, pa.string())).to_pylist()]
+    return [
+        [tuple(span.values()) for span in spans] for spans in scanner.spans(pa.array(texts, pa.string())).to_pylist()
+    ]
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -65,13 +71,17 @@ def test_rules_that_cannot_be_scanned_are_refused(pattern):
 def test_known_token_formats_are_found():
     key = "-----BEGIN RSA PRIVATE KEY-----\nTUFERSBVUA==\n-----END RSA PRIVATE KEY-----"
     texts = ["use ghp_" + "Z" * 36, "xoxb-000-MADE-UP-FOR-TEST", f"a {key} b", "ghp_short, and plain words"]
-    assert scanned(Scanner(RULES), texts) == [[("github", 4, 44)], [("slack", 0, 25)], [("private_key", 2, 2 + len(key))], []]
+    assert scanned(Scanner(RULES), texts) == [
+        [("github", 4, 44)], [("slack", 0, 25)], [("private_key", 2, 2 + len(key))], []
+    ]
 
 
 def test_every_row_gets_its_spans(spark):
     rows = [(1, "é token = '" + "ab12" * 8 + "' AKIA" + "Z" * 16), *odd_rows()]
     found = find_secrets(documents(spark, rows)).collect()
-    assert bag((row.doc_id, list(map(tuple, row.spans))) for row in found) == bag((i, generic_spans(t)) for i, t in rows)
+    assert bag((row.doc_id, list(map(tuple, row.spans))) for row in found) == bag(
+        (i, generic_spans(t)) for i, t in rows
+    )
 
 
 def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark):

@@ -47,7 +47,8 @@ def test_deep_nodes_are_the_groups_of_equal_paths():
 
 def test_a_prefix_grows_only_while_it_is_frequent():
     frequent = FrequentPrefixes(Suffixes.of(pa.array(["a b c"]), 3).all_prefixes())
-    prefixes, indivisible = Suffixes.of(pa.array(["x y z", "x b c", "a x y", "a x z", "a b x", "a b c"]), 3).shortest_rare_prefixes(frequent)
+    suffixes = Suffixes.of(pa.array(["x y z", "x b c", "a x y", "a x z", "a b x", "a b c"]), 3)
+    prefixes, indivisible = suffixes.shortest_rare_prefixes(frequent)
     assert prefixes[0] == prefixes[1] and prefixes[2] == prefixes[3] and len(set(prefixes)) == 4
     assert indivisible.tolist() == [5]
 
