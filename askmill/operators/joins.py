@@ -6,8 +6,9 @@ here. So hot keys are found beforehand and salted.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,34 +17,43 @@ from askmill.functions.measures import row_count
 from askmill.session import shuffle_partitions
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 
+# A hot key is cut into parts of about this share of a shuffle partition.
+PART_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys to salt, and the number of tasks to spread each over.
+    """For the hash of each key to salt, the number of tasks to spread that key over.
 
     They decide where rows go, never which rows match: any choice gives the same join result.
     """
 
-    hashes: tuple[int, ...] = ()
-    splits: int = 1
+    splits: Mapping[int, int] = field(default_factory=dict)
 
     def contains(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(list(self.hashes))
+        return _hash_in(keys, self.splits)
+
+    def splits_of(self, keys: Sequence[str]) -> Column:
+        """The number of tasks for a row's key, which is 1 if it is not hot."""
+        by_count = defaultdict(list)
+        for key, count in self.splits.items():
+            by_count[count].append(key)
+        return F.coalesce(*[F.when(_hash_in(keys, hashes), count) for count, hashes in by_count.items()], F.lit(1))
 
     def with_salt(self, keys: Sequence[str]) -> list[str]:
         """The columns to join on after ``salt_rows`` and ``salt_lookup``."""
-        return [*keys, "_salt"] if self.hashes else list(keys)
+        return [*keys, "_salt"] if self.splits else list(keys)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
     """Estimate which keys have over ``min_rows`` rows and would fill half a shuffle partition.
 
-    Only the key columns are read. At most ``MAX_HOT_KEYS`` are salted; any others have under a
-    thousandth of the rows each and are joined the ordinary way.
+    Only the key columns are read. There cannot be more such keys than twice the partitions, and all
+    are salted, each in proportion to its own rows. The counts are powers of two, so there are few.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     estimates = (
         rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(PROBE_FRACTION, seed=0)
@@ -51,33 +61,35 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_
         .agg((row_count() / PROBE_FRACTION).alias("rows"))
         .where(F.col("rows") > min_rows)
         .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
-        .take(1 + MAX_HOT_KEYS)
+        .take(1 + 2 * partitions)
     )
     if not estimates:
         return HotKeys()
     all_rows, *busiest = estimates
-    even_share = all_rows.rows / shuffle_partitions(rows.sparkSession)
-    hot = [key for key in busiest if key.rows > even_share / 2]
-    if not hot:
-        return HotKeys()
-    return HotKeys(tuple(key.hash for key in hot), math.ceil(8 * hot[0].rows / even_share))
+    shares = {key.hash: key.rows * partitions / all_rows.rows for key in busiest}
+    return HotKeys({key: 2 ** math.ceil(math.log2(share / PART_SHARE)) for key, share in shares.items() if share > 0.5})
 
 
 def salt_rows(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """If any keys are hot, add ``_salt``, which scatters their rows and is 0 for the others."""
-    if not hot.hashes:
+    if not hot.splits:
         return rows
     # The input partition scatters identical rows, and both parts are the same when a task reruns.
-    scatter = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.splits))
+    scatter = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), hot.splits_of(keys))
     return rows.withColumn("_salt", F.when(hot.contains(keys), scatter.cast("int")).otherwise(0))
 
 
 def salt_lookup(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """If any keys are hot, add ``_salt``, repeating a hot key's row for each value it can take."""
-    if not hot.hashes:
+    if not hot.splits:
         return lookup
-    last = F.when(hot.contains(keys), hot.splits - 1).otherwise(0)
-    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.splits_of(keys) - 1)))
+
+
+def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Written as SQL text, since each value of ``isin`` would be a call into the JVM."""
+    listed, columns = ", ".join(f"{value}L" for value in hashes), ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({listed})") if listed else F.lit(False)
 
 
 def lookup_join(

@@ -70,7 +70,7 @@ def balanced_window(
     hot = hot or find_hot_keys(rows, keys)
     in_group = Window.partitionBy(*keys).orderBy(*order)
     columns = {name: measure.of_whole_groups(in_group) for name, measure in measures.items()}
-    if not hot.hashes:
+    if not hot.splits:
         return rows.withColumns(columns)
     is_hot = hot.contains(keys)
     split = split_window(rows.where(is_hot), keys, order, measures)

@@ -35,7 +35,7 @@ def salted_hub(spark, monkeypatch):
     """Treat node 0 as a hot key, as it would be in a large graph."""
     [hub] = spark.range(1).selectExpr("xxhash64(id)").first()
     monkeypatch.setattr(graphs, "HOT_KEY_ROWS", 0)
-    monkeypatch.setattr(graphs, "find_hot_keys", lambda rows, keys: HotKeys((hub,), splits=3))
+    monkeypatch.setattr(graphs, "find_hot_keys", lambda rows, keys: HotKeys({hub: 3}))
 
 
 def test_pagerank_reaches_the_fixed_point(spark, salted_hub):

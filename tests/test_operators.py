@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.operators.joins import HotKeys, find_hot_keys, lookup_join, salt_rows
+from askmill.operators.joins import HotKeys, find_hot_keys, lookup_join, salt_lookup, salt_rows
 from askmill.operators.lists import unnest_list
 from askmill.operators.ranking import latest_per_key, row_number_by_key, top_per_group
 from askmill.operators.windows import (
@@ -45,7 +45,7 @@ def largest_share(rows) -> float:
 def salting(rows, condition: str) -> HotKeys:
     """Treat the keys that meet a condition as hot, as they would be among many more rows."""
     hashes = rows.where(condition).select(F.xxhash64("key")).distinct().collect()
-    return HotKeys(tuple(value for (value,) in hashes), splits=4)
+    return HotKeys({value: 4 for (value,) in hashes})
 
 
 @pytest.mark.parametrize("hot", ["true", "key = 'hot' OR key IS NULL", "false"])
@@ -149,3 +149,16 @@ def test_unnest_keeps_or_removes_repeats(spark):
     rows = spark.createDataFrame([(1, "a| a\t||b"), (2, None)], "id long, list string")
     assert rows_of(unnest_list(rows, "list", "|", "piece")) == [(1, ""), (1, "a"), (1, "a"), (1, "b")]
     assert unnest_list(rows, "list", "|", "piece", distinct=True).count() == 3
+
+
+def test_each_hot_key_is_copied_in_proportion_to_its_own_rows(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 2000})
+    # Key -1 has a third of the rows. Each of 1,200 others has about one partition's worth.
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") / 3 % 1200).cast("long")
+    rows = spark.range(0, 18_000_000, numPartitions=4).select(key.alias("key"))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    hot = find_hot_keys(rows, ["key"], min_rows=1000)
+    lookup = salt_lookup(spark.range(-1, 1300).toDF("key"), ["key"], hot)
+    copies = Counter(key for key, _ in lookup.collect())
+    assert copies[-1] == 8192
+    assert {copies[key] for key in range(1200)} <= {8, 16} and {copies[key] for key in range(1200, 1300)} == {1}

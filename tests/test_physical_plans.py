@@ -98,7 +98,7 @@ def test_a_thread_lookup_skips_the_files_of_other_questions(spark, warehouse, se
     assert scan.metrics().apply("numOutputRows").value() < size / 10
 
 
-@pytest.mark.parametrize("hot", [HotKeys(), HotKeys((5,), splits=3)])
+@pytest.mark.parametrize("hot", [HotKeys(), HotKeys({5: 3})])
 def test_a_pagerank_iteration_does_not_shuffle_the_edges(spark, as_if_large, hot):
     edges = spark.range(2_000).selectExpr("id % 90 AS source", "id % 77 AS target", "1 AS weight")
     ranks = materialize(graphs._node_weights(edges).withColumn("rank", F.lit(0.01)))
