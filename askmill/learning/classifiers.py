@@ -15,7 +15,7 @@ from askmill.scratch import materialize
 
 REGULARIZATION = 0.01
 
-# How many of the latest complete years give examples of who returned.
+# By default, this many of the latest complete years give examples of who returned.
 TRAINING_YEARS = 3
 
 
@@ -69,14 +69,15 @@ def predict_acceptance(questions: DataFrame, first_year: int) -> DataFrame:
     )
 
 
-def predict_return(posts: DataFrame, year: int) -> DataFrame:
+def predict_return(posts: DataFrame, year: int, training_years: int = TRAINING_YEARS) -> DataFrame:
     """For each user who posted in ``year``: the chance of a post in the next, and what happened.
 
-    The model learns from the same question asked of earlier years, whose answers are known by the
-    end of ``year``. Later posts only fill ``posted_again``.
+    The model learns from the same question asked of the ``training_years`` before, whose answers are
+    known by the end of ``year``. That bounds the labelled rows, while the features cover all earlier
+    posts. Later posts only fill ``posted_again``.
     """
     features = _habit_features()
-    as_of_years = F.sequence(F.lit(year - TRAINING_YEARS), F.lit(year))
+    as_of_years = F.sequence(F.lit(year - training_years), F.lit(year))
     habits = materialize(
         monthly_posting(posts)
         .withColumn("as_of", F.explode(as_of_years))

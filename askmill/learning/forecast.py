@@ -22,7 +22,9 @@ TREND_PADDING = 100
 SEASON_PADDING = 5_000
 
 TREND_DAMPING = 0.6
-SEASON_YEARS = 4
+
+# Every year counts toward the seasonal pattern, with this share of the weight of the year after it.
+SEASON_DECAY = 0.7
 
 
 def forecast_volume(tagged: DataFrame, year: int) -> DataFrame:
@@ -67,10 +69,8 @@ def forecast_volume(tagged: DataFrame, year: int) -> DataFrame:
 def _seasonal_factor(history: DataFrame) -> Column:
     """How busy a row's month of the year is on the whole site, where 1 is average."""
     month_of_year = F.pmod("month", F.lit(12))
-    recent = history.where(F.col("age") < 12 * SEASON_YEARS)
-    totals = recent.agg(
-        *[total(F.when(month_of_year == month, F.col("question_count"))) for month in range(12)]
-    ).first()
+    weighted = F.col("question_count") * F.pow(F.lit(SEASON_DECAY), F.floor(F.col("age") / 12))
+    totals = history.agg(*[or_zero(F.sum(F.when(month_of_year == month, weighted))) for month in range(12)]).first()
     average = sum(totals) / 12
     return F.lit([(count + SEASON_PADDING) / (average + SEASON_PADDING) for count in totals])[
         month_of_year

@@ -1,33 +1,31 @@
 """Themes in the text of questions, found without their tags.
 
 Questions are short and mostly about one thing, so each gets a single topic: spherical k-means on
-TF-IDF vectors. Only the vocabulary and the topic centres, both of fixed size, leave the executors.
+TF-IDF vectors. Every word counts, however rare or common, and is hashed to one of a fixed number of
+features. Only those features' weights and the topic centres leave the executors.
 """
 
-import math
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count
 from askmill.functions.time import extract_year
+from askmill.operators.ranking import top_per_group
 from askmill.scratch import materialize
 
-VOCABULARY_SIZE = 20_000
-LABEL_WORDS = 8
+FEATURES = 2**16
 
-# A word in more than this share of the questions is grammar, and one in fewer questions is noise.
-MAX_WORD_SHARE = 0.1
-MIN_WORD_QUESTIONS = 3
+# A label has up to this many words, each with at least this share of the first one's weight.
+LABEL_WORDS = 8
+MIN_LABEL_WEIGHT = 0.05
 
 # K-means can leave two centres in one theme. Centres with this cosine or more are one topic.
 SAME_THEME = 0.8
 
-# The topic of questions that have no word of the vocabulary.
+# The topic of questions that have no word, or only words that every question has.
 NO_TOPIC = -1
 
 
@@ -39,64 +37,48 @@ def topic_shares(assigned: DataFrame) -> DataFrame:
     return counts.withColumn("share", counts.question_count / year_total)
 
 
-def assign_topics(questions: DataFrame, topics: int = 20, seed: int = 0) -> DataFrame:
+def assign_topics(questions: DataFrame, topics: int = 20, seed: int = 0, features: int = FEATURES) -> DataFrame:
     """Replace each question's distinct ``words`` by its ``topic`` and that topic's ``top_words``."""
     questions = materialize(questions)
-    kept = [column for column in questions.columns if column != "words"]
-    no_topic = F.lit(NO_TOPIC).cast("long").alias("topic"), F.lit("").alias("top_words")
-    weights = _word_weights(questions)
-    if not weights:
-        return questions.select(*kept, *no_topic)
-
-    vectors = _unit_vectors(questions, weights)
-    has_words = F.size(F.unwrap_udt("present")["values"]) > 0
+    kept, size = [column for column in questions.columns if column != "words"], questions.count()
+    assigned = questions.withColumn("topic", F.lit(NO_TOPIC).cast("long"))
+    if size:
+        assigned = materialize(_clustered(questions, topics, seed, features))
+    # There is one label for each topic.
+    labelled = assigned.join(F.broadcast(_labels(assigned, size)), "topic", "left")
+    return labelled.select(*kept, "topic", F.coalesce("top_words", F.lit("")).alias("top_words"))
+
+
+def _clustered(questions: DataFrame, topics: int, seed: int, features: int) -> DataFrame:
+    present = HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="present").transform(questions)
+    weighted = IDF(inputCol="present", outputCol="weighted").fit(present).transform(present)
+    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+    has_weight = F.exists(F.unwrap_udt("weighted")["values"], lambda weight: weight > 0)
+    wordless = vectors.where(~has_weight).select(*questions.columns, F.lit(NO_TOPIC).cast("long").alias("topic"))
+    if vectors.where(has_weight).isEmpty():
+        return wordless
     learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, tol=0.02, seed=seed)
-    model = learner.fit(vectors.where(has_words).select("features"))
-    topic_numbers, centres = _merge_alike(model.clusterCenters())
-    labels = F.lit([_label(centre, list(weights)) for centre in centres])
-    topic = F.lit(topic_numbers)[F.col("prediction")]
-    return (
-        model.transform(vectors.where(has_words))
-        .select(*kept, topic.cast("long").alias("topic"), labels[topic].alias("top_words"))
-        .union(vectors.where(~has_words).select(*kept, *no_topic))
-    )
-
-
-def _word_weights(questions: DataFrame) -> dict[str, float]:
-    """The vocabulary, with each word's inverse document frequency."""
-    size = questions.count()
-    usual = (
-        questions.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(MIN_WORD_QUESTIONS, MAX_WORD_SHARE * size))
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    return {word: math.log(size / count) for word, count in usual}
-
-
-def _unit_vectors(questions: DataFrame, weights: dict[str, float]) -> DataFrame:
-    steps = (
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"
-        ),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    )
-    for step in steps:
-        questions = step.transform(questions)
-    return questions
-
-
-def _merge_alike(centres: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
-    """The topic number of each unit-length centre, and the summed centres of each topic."""
-    alike = np.array(centres) @ np.array(centres).T >= SAME_THEME
-    _, numbers = np.unique(alike.argmax(axis=1), return_inverse=True)
-    merged = [np.array(centres)[numbers == number].sum(axis=0) for number in range(numbers.max() + 1)]
-    return numbers.tolist(), merged
-
-
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:LABEL_WORDS]
-    return " ".join(vocabulary[place] for place in heaviest if centre[place] > 0)
+    model = learner.fit(vectors.where(has_weight).select("features"))
+    topic = F.lit(merge_alike(np.array(model.clusterCenters())))[F.col("prediction")].cast("long")
+    return model.transform(vectors.where(has_weight)).select(*questions.columns, topic.alias("topic")).union(wordless)
+
+
+def merge_alike(centres: np.ndarray) -> list[int]:
+    """The topic number of each unit-length centre. Centres that a chain of likeness joins share one."""
+    joined = centres @ centres.T >= SAME_THEME
+    for _ in range(len(centres).bit_length()):
+        joined = joined @ joined
+    return np.unique(joined.argmax(axis=1), return_inverse=True)[1].tolist()
+
+
+def _labels(assigned: DataFrame, size: int) -> DataFrame:
+    """Each topic's leading words: those in many of its questions, and in few others."""
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    # A word has at most one row for each topic here.
+    overall = F.sum("count").over(Window.partitionBy("word"))
+    weighted = counts.withColumn("weight", F.col("count") * F.col("count") / overall * F.log(size / overall))
+    candidates = weighted.where((F.col("weight") > 0) & (F.col("topic") != NO_TOPIC))
+    leading = top_per_group(candidates, ["topic"], [F.desc("weight"), "word"], LABEL_WORDS)
+    in_order = F.array_sort(F.collect_list(F.struct("list_position", "word", "weight")))
+    telling = F.filter(in_order, lambda entry: entry["weight"] >= MIN_LABEL_WEIGHT * in_order[0]["weight"])
+    return leading.groupBy("topic").agg(F.array_join(telling["word"], " ").alias("top_words"))

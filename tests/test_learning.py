@@ -1,5 +1,6 @@
 """The models: accuracy on held-out years, no use of later knowledge, and odd or missing input."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -193,6 +194,39 @@ def test_topics_separate_planted_themes(spark):
     assert not any({"how", "p"} & set(words.split()) for *_, words in found)
 
 
+def test_a_theme_in_the_rarest_of_very_many_words_is_found(spark):
+    # Each of 24,000 common words is in 30 questions. The planted theme's words are in only 24.
+    generator, rare = random.Random(0), [f"rare{word}" for word in range(10)]
+    rows = [
+        (number, [f"t{number % 4}w{(number // 4 + 7 * step) % 6000}" for step in range(30)]) for number in range(24_000)
+    ]
+    rows = [(number, [*words, *(f"theme{number % 4}of{word}" for word in range(20))]) for number, words in rows]
+    rows += [(-1 - number, generator.sample(rare, 8)) for number in range(24)]
+    found = rows_of(topics.assign_topics(spark.createDataFrame(rows, "id long, words array<string>"), topics=20))
+    planted = {topic for number, topic, _ in found if number < 0}
+    assert len(planted) == 1 and topics.NO_TOPIC not in planted
+
+
+def test_topics_agree_with_tags_better_than_chance(spark, sample_dir):
+    star = Star(spark, sample_dir)
+    assigned = topics.assign_topics(star.questions("tags", words=question_words()))
+    pairs = [(topic, tags.split("|")[0]) for _, tags, topic, _ in rows_of(assigned) if tags]
+
+    def same_tag_share(groups):
+        counts = [Counter(tags) for tags in groups]
+        return sum(n * (n - 1) for tags in counts for n in tags.values()) / sum(
+            t.total() * (t.total() - 1) for t in counts
+        )
+
+    by_topic = [[tag for topic, tag in pairs if topic == wanted] for wanted in {topic for topic, _ in pairs}]
+    assert same_tag_share(by_topic) > 2 * same_tag_share([[tag for _, tag in pairs]])
+
+
+def test_likeness_of_centres_is_followed_along_chains():
+    angles = np.radians([0, 120, 60, 30])
+    assert topics.merge_alike(np.column_stack([np.cos(angles), np.sin(angles)])) == [0, 1, 0, 0]
+
+
 def test_topic_shares_cover_every_question(spark, sample_dir):
     found = queries.discover_question_topics(spark, sample_dir)
     yearly = rows_of(found.groupBy("creation_year").agg(F.sum("question_count"), F.sum("share")))
