@@ -14,6 +14,7 @@ BATCH = "batch_id"
 # Two folders take turns, so the last summary stays readable while the next one is written.
 _SUMMARIES = ("summary_a", "summary_b")
 _LAST_BATCH = "_last_batch"
+_RANGE = "key_range"
 
 
 class ChangeLog:
@@ -21,11 +22,20 @@ class ChangeLog:
 
     A replayed batch overwrites its own folder, which makes the sink exactly-once. Every
     ``summary_every`` batches the current rows are saved whole, so a reader opens one summary and
-    the batches since, however long the stream has run.
+    the batches since. The folders of batches are used again after two summaries, which bounds storage.
+
+    With ``range_width``, the first key is a number, and rows are filed by its ranges of that width.
+    Looking up some keys then opens only the files of their ranges.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str, summary_every: int = 50
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        schema: str,
+        summary_every: int = 50,
+        range_width: int | None = None,
     ):
         self._spark = spark
         self._files = Files(spark)
@@ -33,42 +43,65 @@ class ChangeLog:
         self._keys = keys
         self._schema = f"{schema}, {BATCH} bigint"
         self._summary_every = summary_every
+        self._range = F.expr(f"`{keys[0]}` div {range_width}").alias(_RANGE) if range_width else None
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changed rows, of which there is at most one per key."""
         numbered = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        numbered.write.mode("overwrite").parquet(f"{self._folder}/changes/{batch_id}")
+        self._write(numbered, f"changes/{batch_id % (2 * self._summary_every + 1)}", batch_id)
         if (batch_id + 1) % self._summary_every == 0:
             self._summarise(batch_id)
 
     def changes(self) -> DataFrame:
-        """Every change ever recorded, with its ``batch_id``."""
+        """The changes of at least the last ``2 * summary_every`` batches, each with its ``batch_id``."""
         return self._read(self._batches(after=-1, before=math.inf))
 
     def current(self, before: float = math.inf, of: DataFrame | None = None) -> DataFrame:
-        """Each key's latest row; as it was ``before`` a batch, and only for the keys ``of`` a frame."""
+        """Each key's latest row; as it was ``before`` a recent batch, and only for the keys ``of`` a frame."""
         summarised, summary = self._last_summary(before)
-        rows = self._read(summary + self._batches(summarised, before))
-        if of is not None:
-            rows = rows.join(of, list(self._keys), "left_semi")
+        parts = summary + self._batches(summarised, before)
+        if of is None:
+            rows = self._read(parts)
+        else:
+            rows = self._read(self._ranges_of(of, parts)).join(of, list(self._keys), "left_semi")
         return latest_per_key(rows, self._keys, [BATCH]).drop(BATCH)
 
     def _summarise(self, batch_id: int) -> None:
         summarised, summary = self._last_summary(before=batch_id)
         rows = self._read(summary + self._batches(summarised, before=batch_id + 1))
         spare = next(name for name in _SUMMARIES if name not in summary)
-        latest_per_key(rows, self._keys, [BATCH]).write.mode("overwrite").parquet(f"{self._folder}/{spare}")
-        self._files.write_text(f"{self._folder}/{spare}/{_LAST_BATCH}", str(batch_id))
+        self._write(latest_per_key(rows, self._keys, [BATCH]), spare, batch_id)
+
+    def _write(self, rows: DataFrame, part: str, batch_id: int) -> None:
+        if self._range is None:
+            writer = rows.write
+        else:
+            writer = rows.select("*", self._range).hint("rebalance", _RANGE).write.partitionBy(_RANGE)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self._folder}/{part}")
+        self._files.write_text(f"{self._folder}/{part}/{_LAST_BATCH}", str(batch_id))
+
+    def _last_batches(self, parts: Sequence[str]) -> list[tuple[int, str]]:
+        """The complete ones of some folders, each with the last batch that it holds."""
+        marks = {part: self._files.read_text(f"{self._folder}/{part}/{_LAST_BATCH}") for part in parts}
+        return [(int(mark), part) for part, mark in marks.items() if mark]
 
     def _last_summary(self, before: float) -> tuple[int, list[str]]:
         """The last batch in the newest complete summary, and its folder; -1 and none if there is none."""
-        marks = {name: self._files.read_text(f"{self._folder}/{name}/{_LAST_BATCH}") for name in _SUMMARIES}
-        usable = [(int(mark), [name]) for name, mark in marks.items() if mark and int(mark) < before]
-        return max(usable, default=(-1, []))
+        return max([(last, [part]) for last, part in self._last_batches(_SUMMARIES) if last < before], default=(-1, []))
 
     def _batches(self, after: int, before: float) -> list[str]:
-        names = self._files.names(f"{self._folder}/changes")
-        return [f"changes/{name}" for name in names if name.isdigit() and after < int(name) < before]
+        parts = [f"changes/{name}" for name in self._files.names(f"{self._folder}/changes") if name.isdigit()]
+        return [part for batch_id, part in self._last_batches(parts) if after < batch_id < before]
+
+    def _ranges_of(self, rows: DataFrame, parts: list[str]) -> list[str]:
+        """The folders within ``parts`` that can hold the keys of some rows."""
+        if self._range is None or not parts:
+            return parts
+        wanted = {f"{_RANGE}={number}" for (number,) in rows.select(self._range).distinct().collect()}
+        return [
+            f"{part}/{name}" for part in parts for name in self._files.names(f"{self._folder}/{part}") if name in wanted
+        ]
 
     def _read(self, parts: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[f"{self._folder}/{part}" for part in parts])
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{self._folder}/{part}" for part in parts])

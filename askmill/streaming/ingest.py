@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askmill.functions.time import extract_year, in_years
-from askmill.plans.incremental import DISPLACED, newer_rows
-from askmill.plans.staging import stage_questions
-from askmill.scratch import cached
+from askmill.plans.staging import TIE_BREAKERS, VERSION_ORDER
 from askmill.sources.landing import YEAR
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS
 from askmill.sources.warehouse import Warehouse
@@ -66,14 +64,11 @@ def keep_latest_questions(
     """Upsert each batch of question rows into a stored table, where only newer states count.
 
     Late rows touch nearly every month, so merging each batch into staging would rewrite it whole.
-    This table stores just the rows that a batch changes; merge it into staging now and then.
+    This table stores just the questions that a batch touches; merge it into staging now and then.
+    Each question's newest row is Spark's keyed state, so a batch never reads the stored table.
     """
-    log = question_log(warehouse)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(stage_questions(batch)) as incoming:
-            stored = log.current(before=batch_id, of=incoming)
-            log.append(newer_rows(incoming, stored).drop(DISPLACED), batch_id)
-
-    writer = questions.where(in_years("creation_date", years)).writeStream.foreachBatch(upsert)
+    state = F.struct(*VERSION_ORDER, *TIE_BREAKERS)
+    newest = questions.where(in_years("creation_date", years)).groupBy("id").agg(F.max(state).alias("row"))
+    rows = newest.select("id", "row.*").select(*SCHEMAS[QUESTIONS].names)
+    writer = rows.writeStream.outputMode("update").foreachBatch(question_log(warehouse).append)
     return start(writer, warehouse, LATEST_QUESTIONS, every)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askmill.functions.measures import row_count
+from askmill.functions.measures import or_zero, row_count
 from askmill.functions.time import (
     DAY,
     HOUR,
@@ -27,6 +27,12 @@ from askmill.streaming.changelog import ChangeLog
 FAST_ANSWER = HOUR
 ANSWER_DEADLINE = DAY
 
+# The tasks that share the answers to one question in one hour. Each stores its own copy of the question.
+ANSWER_SPLITS = 4
+
+# Alerts are filed by ranges of this many question ids, which is some megabytes.
+ALERT_RANGE_WIDTH = 1_000_000
+
 _MATCHES = "fast_answers"
 
 
@@ -66,11 +72,14 @@ def match_fast_answers(
     warehouse: Warehouse,
     years: Iterable[int],
     every: str | None = None,
+    splits: int = ANSWER_SPLITS,
 ) -> StreamingQuery:
     """Report each answer given within an hour of its question, whichever of the two arrives first.
 
     The join is on the question and the hour, and a question is filed under its own hour and the
-    next. So the state of a question with very many answers is divided by time.
+    next. So the state of a question with very many answers is divided by time, and then among
+    ``splits`` tasks. Keep that number for the life of the stream. An answer is stored once per
+    arrival, since ``fast_answers`` merges repeated matches.
     """
     wanted = in_years("creation_date", years)
     asked = questions.where(wanted).select(
@@ -83,10 +92,8 @@ def match_fast_answers(
     matches = (
         first_occurrences(asked)
         .withColumn("hour", F.explode(F.array(own_hour, own_hour + 1)))
-        .join(
-            first_occurrences(given).withColumn("hour", time_slot("creation_date", FAST_ANSWER)),
-            ["question_id", "hour"],
-        )
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+        .join(keyed_answers(given, splits), ["question_id", "hour", "salt"])
         .where(elapsed_micros("creation_date", "asked_at").between(0, FAST_ANSWER))
         .select(
             "question_id", "answer_id", elapsed_seconds("creation_date", "asked_at").alias("wait_seconds")
@@ -96,6 +103,14 @@ def match_fast_answers(
     return start(writer, warehouse, _MATCHES, every)
 
 
+def keyed_answers(answers: DataFrame, splits: int) -> DataFrame:
+    """Add the ``hour`` and the ``salt`` under which each answer is stored and matched."""
+    # The input partition scatters copies of one answer. Any salt is right, as the question has them all.
+    salt = F.pmod(F.xxhash64("answer_id", F.spark_partition_id()), F.lit(splits)).cast("int")
+    # Spark refuses state whose columns may be null in one batch and not in another, so the hour never is.
+    return answers.withColumns({"hour": or_zero(time_slot("creation_date", FAST_ANSWER)), "salt": salt})
+
+
 def fast_answers(warehouse: Warehouse) -> DataFrame:
     """The matches so far. Where a post came with several creation times, the shortest wait counts."""
     reader = warehouse.spark.read.schema("question_id bigint, answer_id bigint, wait_seconds bigint")
@@ -110,6 +125,7 @@ def alert_log(warehouse: Warehouse) -> ChangeLog:
         output_folder(warehouse, "unanswered_alerts"),
         keys=["question_id"],
         schema="question_id bigint, asked_at timestamp, first_answer_at timestamp, action string",
+        range_width=ALERT_RANGE_WIDTH,
     )
 
 
@@ -123,7 +139,8 @@ def watch_unanswered(
     """Raise, update and withdraw alerts for questions that have no answer within a day.
 
     The two streams are not joined but aggregated together, so a question's state is two times
-    however many rows it has, and each task combines its rows before the shuffle.
+    however many rows it has, and each task combines its rows before the shuffle. Earlier alerts are
+    read only in the ranges of ids that a batch touches.
     """
     asked = questions.where(in_years("creation_date", years)).select(
         F.col("id").alias("question_id"), F.col("creation_date").alias("asked_at")

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, TAGS, YEARS
 from askmill.streaming import ingest, monitors
-from askmill.streaming.arrivals import read_arrivals
+from askmill.streaming.arrivals import output_folder, read_arrivals
 from askmill.streaming.changelog import ChangeLog
 from tests.comparison import rows_of
-from tests.rows import answer, arrow_table, frame, plain, question, tag
+from tests.rows import answer, arrow_table, at, corrupt, frame, plain, question, tag
 
 
 class Inbox:
@@ -80,7 +81,22 @@ def test_a_late_old_state_never_replaces_a_newer_one(warehouse, inbox):
     log = ingest.question_log(warehouse)
     assert rows_of(log.current().select("id", "title")) == [(1, "new"), (2, "new")]
     assert log.current().schema == SCHEMAS[QUESTIONS]
-    assert rows_of(log.changes().select("batch_id", "id")) == [(0, 1), (0, 2), (1, 2)]
+    assert rows_of(log.changes().select("batch_id", "id", "title")) == [
+        (0, 1, "new"),
+        (0, 2, "old"),
+        (1, 1, "new"),
+        (1, 2, "new"),
+    ]
+
+
+def test_a_batch_of_questions_does_not_read_the_stored_ones(warehouse, inbox):
+    inbox.deliver([question(1), question(2)])
+    ingest.keep_latest_questions(inbox.questions, warehouse, YEARS).awaitTermination()
+    corrupt(Path(output_folder(warehouse, ingest.LATEST_QUESTIONS).removeprefix("file:")).rglob("*.parquet"))
+    inbox.deliver([question(2, active="2021-01-01")])
+    query = ingest.keep_latest_questions(inbox.questions, warehouse, YEARS)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
 
 
 def test_daily_counts_take_each_question_once(spark, warehouse, inbox):
@@ -160,4 +176,20 @@ def test_a_change_log_keeps_two_summaries_however_long_it_runs(spark, tmp_path):
     assert len([folder for folder in tmp_path.iterdir() if folder.name != "changes"]) == 2
     assert rows_of(log.current()) == [(0, 3), (1, 1), (2, 2)]
     assert rows_of(log.current(before=3)) == [(0, 0), (1, 1), (2, 2)]
-    assert rows_of(log.current(before=1)) == [(0, 0)]
+    assert len(list((tmp_path / "changes").iterdir())) == 3
+    assert rows_of(log.changes().select("batch_id")) == [(1,), (2,), (3,)]
+
+
+def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), ["id"], "id long", summary_every=2, range_width=100)
+    for number in range(3):
+        log.append(spark.range(1000 * number, 1000 * number + 1000), number)
+    corrupt(file for file in tmp_path.rglob("*.parquet") if file.parent.name not in ("key_range=3", "key_range=25"))
+    wanted = spark.createDataFrame([(307,), (2500,), (9999,)], "id long")
+    assert rows_of(log.current(of=wanted)) == [(307,), (2500,)]
+
+
+def test_the_answers_of_one_busy_hour_are_spread(spark):
+    answers = spark.range(1000).select(F.col("id").alias("answer_id"), F.lit(at("2020-01-01")).alias("creation_date"))
+    sizes = [row["count"] for row in monitors.keyed_answers(answers, 8).groupBy("hour", "salt").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
