@@ -24,7 +24,11 @@ def newcomer_return(questions: DataFrame, answers: DataFrame, before_year: int)
     firsts = materialize(
         asked.groupBy("owner_user_id")
         .agg(F.min(F.struct("creation_date", "question_id")).alias("first"))
-        .select("owner_user_id", F.col("first.question_id").alias("first_id"), F.col("first.creation_date").alias("asked_at"))
+        .select(
+            "owner_user_id",
+            F.col("first.question_id").alias("first_id"),
+            F.col("first.creation_date").alias("asked_at"),
+        )
         .where(extract_year("asked_at") < before_year)
     )
     columns = ("owner_user_id", "question_id", "creation_date")
@@ -34,7 +38,9 @@ def newcomer_return(questions: DataFrame, answers: DataFrame, before_year: int)
     newcomers = (
         lookup_join(posts.where(F.isnotnull("owner_user_id")), firsts, ["owner_user_id"])
         .groupBy("first_id", "asked_at")
-        .agg(F.bool_or(is_return).alias("returned"), F.bool_or(F.col("is_answer") & (wait < 0)).alias("answered_before"))
+        .agg(
+            F.bool_or(is_return).alias("returned"), F.bool_or(F.col("is_answer") & (wait < 0)).alias("answered_before")
+        )
         .where(~F.col("answered_before"))
     )
     return (
@@ -46,7 +52,9 @@ def newcomer_return(questions: DataFrame, answers: DataFrame, before_year: int)
 
 
 def _shortest_waits(answers: DataFrame, firsts: DataFrame) -> DataFrame:
-    replies = answers.select(F.col("question_id").alias("first_id"), F.col("owner_user_id").alias("answerer"), "creation_date")
+    replies = answers.select(
+        F.col("question_id").alias("first_id"), F.col("owner_user_id").alias("answerer"), "creation_date"
+    )
     return (
         lookup_join(replies, firsts, ["first_id"])
         .where(~F.col("answerer").eqNullSafe(F.col("owner_user_id")))

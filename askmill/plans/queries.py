@@ -104,7 +104,9 @@ def backfill_new_years(spark: SparkSession, source_dir: str, years: range = rang
     def by_month(*measures: Column) -> DataFrame:
         month = month_bucket("creation_date").alias("creation_month")
         facts = (FACT_QUESTIONS, FACT_ANSWERS)
-        return stack(labelled(warehouse.read(fact).groupBy(month).agg(*measures), table_name=fact.name) for fact in facts)
+        return stack(
+            labelled(warehouse.read(fact).groupBy(month).agg(*measures), table_name=fact.name) for fact in facts
+        )
 
     before = materialize(by_month(row_count().alias("rows_before")))
     backfill.widen_years(sources, warehouse, years)
@@ -126,7 +128,9 @@ def erase_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = warehouse.read(stored) if stored else warehouse.landing.browse(name)
         owned, edited = (F.count(link) if link in rows.columns else F.lit(None).cast("long") for link in erasure.LINKS)
         counts = rows.agg(row_count().alias("row_count"), owned.alias("owned_rows"), edited.alias("edited_rows"))
-        return labelled(counts.select(F.lit(erased).cast("long").alias("erased_rows"), "*"), layer=layer, table_name=name)
+        return labelled(
+            counts.select(F.lit(erased).cast("long").alias("erased_rows"), "*"), layer=layer, table_name=name
+        )
 
     return stack(summary(*table, erased) for table, erased in erasure.erase_deleted_users(warehouse).items())
 

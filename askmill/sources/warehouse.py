@@ -146,7 +146,9 @@ class Warehouse:
                     month = name.partition("=")[2]
                     if month and copy != (month in state.second_copies):
                         spare.append(f"{parent}/{name}")
-        run_together(self.spark, [partial(write_empty, columns, folder) for folder in spare if self.files.exists(folder)])
+        run_together(
+            self.spark, [partial(write_empty, columns, folder) for folder in spare if self.files.exists(folder)]
+        )
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table. The frame stays valid through one later write of it."""

@@ -1,6 +1,6 @@
 """Reports on rows few enough to work out by hand, and the dashboard extracts."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from askmill.analytics import dashboard, marts
 from askmill.analytics.posts import answerers
 from askmill.analytics.posts.queries import answer_order_effect, unanswered_backlog
+from askmill.analytics.queries import publish_dashboard_extracts
 from askmill.analytics.tags.queries import tag_answer_health, tag_migration
 from askmill.analytics.users import rhythm
 from askmill.plans import refresh
@@ -18,7 +19,7 @@ from askmill.sources.folder import read_sources
 from askmill.sources.schemas import ANSWERS, YEARS
 from askmill.sources.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.rows import answer, frame, plain, write_sources
+from tests.rows import answer, at, frame, plain, question, tag, user, write_sources
 
 
 def answers_by(spark, owner_and_times):
@@ -88,6 +89,68 @@ def test_extracts_read_back_as_they_were_made(refreshed):
         assert published[name].agg(F.sum("question_count")).first()[0] == questions
 
 
+@pytest.fixture(scope="module")
+def small_site(tmp_path_factory):
+    """Waits and post counts on both sides of the bands' edges, and tags and scores in a known order."""
+    asked = datetime(2020, 1, 1)
+    waits = {1: 599, 2: 600, 3: 3599, 4: 3600, 5: 86_399, 6: 86_400, 7: 604_799, 8: 604_800, 9: -1}
+    questions = [
+        question(number, tags="go|sql" if number < 3 else "go", owner_user_id=1, score=1, answer_count=int(number < 10))
+        for number in range(1, 11)
+    ]
+    questions[0]["accepted_answer_id"] = 101
+    questions.append(question(11, "2021-02-01", tags="sql", owner_user_id=3, score=10, answer_count=0))
+    answers = [
+        answer(100 + number, number, at(str(asked + timedelta(seconds=wait))), owner_user_id=2, score=2)
+        for number, wait in waits.items()
+    ]
+    users = [user(number) for number in (1, 2, 3, 4)]
+    return write_sources(tmp_path_factory.mktemp("small"), questions, answers, users, [tag(1, "go"), tag(2, "sql")])
+
+
+def test_extracts_hold_the_rows_worked_out_by_hand(spark, warehouse, small_site, monkeypatch):
+    monkeypatch.setattr(dashboard, "CONTRIBUTORS_LISTED", 2)
+    refresh.full_refresh(read_sources(spark, small_site), warehouse, YEARS, date(2024, 4, 1))
+    marts.build_analytics_marts(warehouse, YEARS)
+    published = dashboard.publish_extracts(warehouse, date(2024, 4, 1))
+    assert rows_of(published["top_technologies"]) == [
+        (2020, 1, "go", 10, 1.0, 10),
+        (2020, 2, "sql", 2, 0.2, 2),
+        (2021, 1, "sql", 1, 1.0, -1),
+    ]
+    assert rows_of(published["monthly_quality"].drop("median_days_active")) == [
+        (date(2020, 1, 1), 10, 0.1, 0.1, 1.0),
+        (date(2021, 2, 1), 1, 0.0, 1.0, 10.0),
+    ]
+    # Users 1 and 3 tie for second place, and the smaller id is listed.
+    assert rows_of(published["top_contributors"].select("user_id", "total_score")) == [(1, 10), (2, 18)]
+    assert rows_of(published["activity_bands"]) == [
+        ("1 post", 1, 1, 0),
+        ("10 to 99 posts", 1, 10, 0),
+        ("2 to 9 posts", 1, 0, 9),
+        ("no posts", 1, 0, 0),
+    ]
+    assert rows_of(published["answer_speed"]) == [
+        ("1 to 24 hours", 2, 0),
+        ("1 to 7 days", 2, 0),
+        ("10 to 60 minutes", 2, 0),
+        ("a week or more", 1, 0),
+        ("before the question", 1, 0),
+        ("unanswered", 2, 0),
+        ("under 10 minutes", 1, 1),
+    ]
+
+
+def test_a_publication_reports_what_each_extract_holds(spark, small_site):
+    assert rows_of(publish_dashboard_extracts(spark, small_site).select("extract", "row_count", "question_count")) == [
+        ("activity_bands", 4, 11),
+        ("answer_speed", 7, 11),
+        ("monthly_quality", 2, 11),
+        ("top_contributors", 3, 11),
+        ("top_technologies", 3, 13),
+    ]
+
+
 def test_a_backfill_does_not_become_the_latest_publication(refreshed):
     for run_date in (date(2024, 4, 1), date(2024, 2, 1)):
         dashboard.publish_extracts(refreshed, run_date)

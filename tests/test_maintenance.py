@@ -42,7 +42,9 @@ def test_no_file_keeps_an_erased_account_and_a_later_refresh_is_erased_too(spark
     ]
     answers = [answer(10, 1, owner_user_id=1, last_editor_user_id=7, last_editor_display_name="gone")] * 2
     today = sources(spark, questions, answers, [user(1)])
-    refresh.full_refresh(sources(spark, questions, answers, [user(1), user(7, display_name="gone")]), warehouse, [2020], MARCH)
+    refresh.full_refresh(
+        sources(spark, questions, answers, [user(1), user(7, display_name="gone")]), warehouse, [2020], MARCH
+    )
     refresh.full_refresh(today, warehouse, [2020], APRIL)
     june = month_files(warehouse, STAGED[QUESTIONS])["creation_month=2020-06-01"]
 
