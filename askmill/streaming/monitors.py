@@ -107,8 +107,8 @@ def keyed_answers(answers: DataFrame, splits: int) -> DataFrame:
     """Add the ``hour`` and the ``salt`` under which each answer is stored and matched."""
     # The input partition scatters copies of one answer. Any salt is right, as the question has them all.
     salt = F.pmod(F.xxhash64("answer_id", F.spark_partition_id()), F.lit(splits)).cast("int")
-    # Spark refuses state whose columns may be null in one batch and not in another, so the hour never is.
-    return answers.withColumns({"hour": or_zero(time_slot("creation_date", FAST_ANSWER)), "salt": salt})
+    # Spark refuses state whose columns may be null in one batch and not in another, so these never are.
+    return answers.withColumns({"hour": or_zero(time_slot("creation_date", FAST_ANSWER)), "salt": or_zero(salt)})
 
 
 def fast_answers(warehouse: Warehouse) -> DataFrame:

@@ -74,7 +74,7 @@ def test_sql_finds_the_tables_in_a_catalog_that_has_not_seen_them(spark, install
 
 
 def test_sql_can_be_limited_to_a_time_range(installed, tmp_path):
-    query = "SELECT (SELECT count(*) FROM fact_answers), (SELECT count(*) FROM dim_tags)"
+    query = "SELECT (SELECT count(*) FROM fact_answers) AS answers, (SELECT count(*) FROM dim_tags) AS tags"
     assert run(installed, "sql", query, "--range", "2001-01-01", "2002-01-01", "--output", tmp_path / "out") == 0
     assert rows_of(pq.read_table(tmp_path / "out")) == [(0, 1)]
 
