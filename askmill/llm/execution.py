@@ -43,7 +43,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def text_function(spark: SparkSession, compute: Callable[..., pa.Array], schema: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays, the first of them texts, into a function of columns."""
-    ship_code(spark)
+    prepare_workers(spark)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[rows] for column in columns)) for rows in chunks(columns[0])]
@@ -57,7 +57,7 @@ def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text"
 ) -> DataFrame:
     """Apply ``compute`` to batches of rows that hold a few megabytes of ``text`` each."""
-    ship_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +107,7 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def ship_code(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application.
 
     Unless the session's owner has chosen a size, batches are also made no larger than a chunk.

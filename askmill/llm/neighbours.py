@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_runs, ranges, ship_code, starts_run, store
+from askmill.llm.execution import key_runs, prepare_workers, ranges, starts_run, store
 from askmill.llm.hilbert import Curves
 from askmill.operators.windows import split_window, sum_before
 
@@ -50,7 +50,7 @@ def nearest_neighbours(
     number, or differ in length from most others. Repeated rows count once; different queries that
     share an id are each ranked from 1.
     """
-    ship_code(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").take(1)
     same_length = F.size("vector") == (lengths[0].length if lengths else -1)

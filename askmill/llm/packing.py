@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from askmill.llm.execution import key_runs, map_chunks, row_key, ship_code, unused_name, whole_text
+from askmill.llm.execution import key_runs, map_chunks, prepare_workers, row_key, unused_name, whole_text
 from askmill.llm.tokens import TOKEN, worker_encoder
 
 SEQUENCE_LENGTH = 2048
@@ -88,7 +88,7 @@ def place_pieces(pieces: DataFrame, shards: int, sequence_length: int = SEQUENCE
     Pieces of one length are placed in order of ``doc_id``. Sequence ids are unique, not consecutive.
     All columns go through a shuffle, so drop ``ids`` first if only the layout is wanted.
     """
-    ship_code(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     shard = unused_name(pieces, "shard")
     placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
