@@ -60,8 +60,8 @@ def full_refresh(
     ``later_stages`` run after the star schema, as part of the same resumable run.
     """
     years = sorted(set(years))
-    inputs = {name: source_identity(rows) for name, rows in sources.items()}
-    journal = RunJournal(warehouse, years, run_date, inputs | {"quarantine": quarantine})
+    identities = run_together(warehouse.spark, [partial(source_identity, rows) for rows in sources.values()])
+    journal = RunJournal(warehouse, years, run_date, dict(zip(sources, identities), quarantine=quarantine))
 
     def run(name: str, step: Callable[[], object]) -> str:
         before_step(name)
