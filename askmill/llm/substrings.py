@@ -12,8 +12,6 @@ few waves, each of which reads the texts again and frees its disk before the nex
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_runs, map_chunks, starts_run, store, text_function, whole_text
+from askmill.llm.execution import map_chunks, starts_run, store, text_function, whole_text
 from askmill.llm.suffix_groups import FrequentPrefixes, Suffixes, repeated_leaves
 from askmill.llm.words import MULTIPLIER, flat_words
 
@@ -37,8 +35,9 @@ SAMPLES_PER_FREQUENT_PREFIX = 32
 # The broadcast bound. Beyond it, groups become less even; the result is the same.
 MAX_FREQUENT_PREFIXES = 2_000_000
 
+# Leaves travel in blocks: a row for each destination, with the leaves' columns packed as bytes.
 _LEAF_COLUMNS = {"doc_ids": np.int64, "variants": np.uint32, "positions": np.int32}
-_BLOCKS = "group long, paths binary, " + ", ".join(f"{name} binary" for name in _LEAF_COLUMNS)
+_BLOCKS = "destination int, paths binary, " + ", ".join(f"{name} binary" for name in _LEAF_COLUMNS)
 _MARKS = "doc_id long, variant long, positions array<int>"
 _RESULT = "struct<n_words: long, n_removed: long, spans: array<struct<start: int, end: int>>, text: string>"
 
@@ -59,25 +58,25 @@ def remove_repeats(
     # The variant tells apart texts that share an id.
     texts = texts.withColumn("variant", F.crc32("text"))
     marks = _repeated_windows(texts.where(F.col("doc_id").isNotNull()), window, group_suffixes, waves)
-    of_text = marks.groupBy("doc_id", "variant").agg(F.flatten(F.collect_list("positions")).alias("positions"))
     cut = text_function(documents.sparkSession, partial(_cut_windows, window=window), _RESULT)
-    marked = texts.join(store(of_text), ["doc_id", "variant"], "left")
+    marked = texts.join(marks, ["doc_id", "variant"], "left")
     return marked.select("doc_id", cut("text", "positions").alias("result")).select("doc_id", "result.*")
 
 
 def _repeated_windows(texts: DataFrame, window: int, group_suffixes: int, waves: int) -> DataFrame:
-    """``(doc_id, variant, positions)``: where windows start that an earlier document has, in no order."""
+    """``(doc_id, variant, positions)``: for each text, where windows start that an earlier document has."""
     suffix_count, hashes = _survey_prefixes(texts, window, group_suffixes)
     frequent = texts.sparkSession.sparkContext.broadcast(FrequentPrefixes(hashes))
-    groups = max(1, math.ceil(suffix_count / group_suffixes))
-    waves = min(waves, groups)
+    waves = min(waves, max(1, math.ceil(suffix_count / group_suffixes)))
+    groups = max(1, math.ceil(suffix_count / group_suffixes / waves))
 
     def build(wave: int) -> DataFrame:
         route = partial(_route, window=window, frequent=frequent, groups=groups, waves=waves, wave=wave)
-        blocks = map_chunks(texts, route, _BLOCKS).repartition(math.ceil(groups / waves), "group")
-        return store(blocks.sortWithinPartitions("group").mapInArrow(_build_trees, _MARKS))
+        blocks = map_chunks(texts, route, _BLOCKS).repartitionById(groups, "destination")
+        return store(blocks.mapInArrow(partial(_build_tree, buckets=groups), _BLOCKS))
 
-    return reduce(DataFrame.union, map(build, range(waves)))
+    repeats = reduce(DataFrame.union, map(build, range(waves)))
+    return store(repeats.repartitionById(groups, "destination").mapInArrow(_gather_by_text, _MARKS))
 
 
 def _survey_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> tuple[int, np.ndarray]:
@@ -94,7 +93,9 @@ def _survey_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> tupl
         chosen = suffixes.select((suffixes.positions() + phases[suffixes.owners]) % stride == 0)
         prefixes, counts = np.unique(chosen.all_prefixes().view(np.int64), return_counts=True)
         # The empty prefix, whose hash is 0, is that of every suffix.
-        return pa.record_batch({"prefix": np.append(prefixes, 0), "suffixes": np.append(counts * stride, len(suffixes.starts))})
+        return pa.record_batch(
+            {"prefix": np.append(prefixes, 0), "suffixes": np.append(counts * stride, len(suffixes.starts))}
+        )
 
     counted = (
         map_chunks(texts, sample, "prefix long, suffixes long")
@@ -108,8 +109,10 @@ def _survey_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> tupl
     return pc.max(counted["suffixes"]).as_py() or 0, counted["prefix"].to_numpy().view(np.uint64)
 
 
-def _route(batch: pa.RecordBatch, window: int, frequent: Broadcast, groups: int, waves: int, wave: int) -> pa.RecordBatch:
-    """A block of leaves for each of the wave's groups. A block without paths is known to be repeats.
+def _route(
+    batch: pa.RecordBatch, window: int, frequent: Broadcast, groups: int, waves: int, wave: int
+) -> pa.RecordBatch:
+    """The batch's leaves for each of the wave's ``groups``. A block without paths is known to be repeats.
 
     A window that is frequent to its last word cannot be divided by prefix. Its node is built here for
     this batch, and only the leaves of the earliest document go on to the group's tree.
@@ -117,50 +120,79 @@ def _route(batch: pa.RecordBatch, window: int, frequent: Broadcast, groups: int,
     suffixes = Suffixes.of(batch["text"], window)
     doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
     prefixes, indivisible = suffixes.shortest_rare_prefixes(frequent.value)
-    group_of = ((prefixes >> np.uint64(1)).view(np.int64)) % groups
-    in_wave = group_of % waves == wave
+    group_of = _spread(prefixes, groups * waves) - groups * wave
+    in_wave = (group_of >= 0) & (group_of < groups)
 
     indivisible = indivisible[in_wave[indivisible]]
     local = suffixes.select(indivisible)
     settled = indivisible[repeated_leaves(local.paths(), doc_ids[local.owners])]
-    # Settled leaves only pass through a task, which their document's id chooses.
-    group_of[settled] = -1 - doc_ids[suffixes.owners[settled]] % groups
-
-    chosen = np.flatnonzero(in_wave)
-    chosen = chosen[np.argsort(group_of[chosen], kind="stable")]
-    leaves, group_of = suffixes.select(chosen), group_of[chosen]
-    values = {"doc_ids": doc_ids[leaves.owners], "variants": variants[leaves.owners], "positions": leaves.positions()}
-    columns = {"paths": leaves.paths(), **{name: values[name].astype(kind) for name, kind in _LEAF_COLUMNS.items()}}
-    firsts = np.flatnonzero(starts_run(group_of))
-    spans = list(pairwise([*firsts.tolist(), len(chosen)]))
-    blocks = {name: [column[start:end].tobytes() for start, end in spans] for name, column in columns.items()}
-    blocks["paths"] = [paths if group >= 0 else None for group, paths in zip(group_of[firsts], blocks["paths"])]
-    return pa.record_batch({"group": group_of[firsts], **{name: pa.array(blocks[name], pa.binary()) for name in blocks}})
-
-
-def _build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group, runs in groupby(key_runs(batches, "group"), itemgetter(0)):
-        if group < 0:
-            yield from (_marks(*_leaves(batch)) for _, batch in runs)
-            continue
-        blocks = pa.concat_batches([batch for _, batch in runs])
-        doc_ids, variants, positions = _leaves(blocks)
-        paths = np.frombuffer(b"".join(blocks["paths"].to_pylist()), np.uint8).reshape(len(doc_ids), -1)
-        repeated = repeated_leaves(paths, doc_ids)
-        yield _marks(doc_ids[repeated], variants[repeated], positions[repeated])
-
-
-def _leaves(blocks: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _LEAF_COLUMNS.items()]
+    in_wave[settled] = False
+
+    def columns(leaves: Suffixes) -> list[np.ndarray]:
+        return [doc_ids[leaves.owners], variants[leaves.owners], leaves.positions()]
+
+    open_leaves, repeats = suffixes.select(in_wave), columns(suffixes.select(settled))
+    return pa.concat_batches(
+        [
+            _pack(group_of[in_wave], columns(open_leaves), open_leaves.paths()),
+            _pack(_bucket(repeats[0], groups), repeats),
+        ]
+    )
 
 
-def _marks(doc_ids: np.ndarray, variants: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
-    """The leaves, gathered into a row for each text."""
+def _build_tree(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The repeated leaves of a task's group, in blocks for the buckets of their documents."""
+    held = []
+    for batch in batches:
+        held.append(batch.filter(batch["paths"].is_valid()))
+        yield batch.filter(batch["paths"].is_null())
+    if sum(map(len, held)):
+        blocks = pa.Table.from_batches(held)
+        columns = _unpack(blocks)
+        paths = np.frombuffer(b"".join(blocks["paths"].to_pylist()), np.uint8).reshape(len(columns[0]), -1)
+        repeated = repeated_leaves(paths, columns[0])
+        yield _pack(_bucket(columns[0][repeated], buckets), [column[repeated] for column in columns])
+
+
+def _gather_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text of a task's bucket. A bucket has at most the suffixes of one group per wave."""
+    if not (held := list(batches)):
+        return
+    doc_ids, variants, positions = _unpack(pa.Table.from_batches(held))
     order = np.lexsort((variants, doc_ids))
     doc_ids, variants = doc_ids[order], variants[order].astype(np.int64)
     firsts = np.flatnonzero(starts_run(doc_ids) | starts_run(variants))
     lists = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(order)), pa.int32()), positions[order])
-    return pa.record_batch({"doc_id": doc_ids[firsts], "variant": variants[firsts], "positions": lists})
+    yield pa.record_batch({"doc_id": doc_ids[firsts], "variant": variants[firsts], "positions": lists})
+
+
+def _spread(hashes: np.ndarray, count: int) -> np.ndarray:
+    """A number below ``count`` for each hash, without a division."""
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+
+
+def _bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return _spread(doc_ids.view(np.uint64) * MULTIPLIER, buckets)
+
+
+def _pack(destinations: np.ndarray, columns: list[np.ndarray], paths: np.ndarray | None = None) -> pa.RecordBatch:
+    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(starts_run(destinations[order]))
+
+    def as_bytes(column: np.ndarray) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(column.take(order, axis=0), firsts)[1:]], pa.binary())
+
+    return pa.record_batch(
+        {
+            "destination": destinations[order[firsts]],
+            "paths": pa.nulls(len(firsts), pa.binary()) if paths is None else as_bytes(paths),
+            **{name: as_bytes(column.astype(kind)) for (name, kind), column in zip(_LEAF_COLUMNS.items(), columns)},
+        }
+    )
+
+
+def _unpack(blocks: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _LEAF_COLUMNS.items()]
 
 
 def _cut_windows(texts: pa.Array, positions: pa.Array, window: int) -> pa.Array:
@@ -180,7 +212,9 @@ def _cut_windows(texts: pa.Array, positions: pa.Array, window: int) -> pa.Array:
     kept = words.filter(pa.array(np.cumsum(steps[:-1], dtype=np.int8) == 0))
     removed = np.bincount(owners, ends - starts, len(texts)).astype(np.int64)
     kept_bounds = pa.array(bounds - np.append(0, np.cumsum(removed)), pa.int32())
-    spans = pa.StructArray.from_arrays([pa.array(edge - bounds[owners], pa.int32()) for edge in (starts, ends)], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [pa.array(edge - bounds[owners], pa.int32()) for edge in (starts, ends)], ["start", "end"]
+    )
     span_bounds = pa.array(np.searchsorted(owners, np.arange(len(texts) + 1)), pa.int32())
     return pa.StructArray.from_arrays(
         [
