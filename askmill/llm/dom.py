@@ -41,7 +41,6 @@ MAX_DEPTH = 200
 
 _WHITE = re.compile(f"[{WHITESPACE}]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile(r"\d+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_WORDS = frozenset(("has", "with", "no", "tag", "category"))
 
@@ -108,7 +107,7 @@ def parse_page(html: str, root: int = 0) -> Page:
 
 def fingerprint(text: str, seed: int = 0) -> int:
     """A non-negative 63-bit hash of a text, whatever numbers it holds."""
-    return xxhash.xxh3_64_intdigest(_DIGITS.sub("0", text).encode(errors="replace"), seed) >> 1
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace").translate(None, b"0123456789"), seed) >> 1
 
 
 class _Reader(HTMLParser):
@@ -162,7 +161,7 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
-        if self.pieces and (text := _WHITE.sub(" ", "".join(self.pieces)).strip(" ")):
+        if self.pieces and (text := _single_spaced("".join(self.pieces))):
             self.blocks.append(Block(text, self.open[-1], self.linked / len(text)))
             self.open[-1].characters += len(text)
         self.pieces, self.linked = [], 0
@@ -178,7 +177,7 @@ class _Reader(HTMLParser):
         parent = self.open[-1]
         # The ids of running text are mostly anchors, which differ from page to page.
         identifier = named.get("id", "") if tag in LAYOUT else ""
-        label = " ".join([tag, *sorted(named.get("class", "").split()), *identifier.split()])
+        label = " ".join([tag, *sorted(named.get("class", "").split()), *identifier.split()]) if named else tag
         parent.children[label] = order = parent.children.get(label, 0) + 1
         node = fingerprint(label, parent.node + (order if tag in LAYOUT or tag == "td" else 0))
         is_article = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody"
@@ -195,6 +194,13 @@ class _Reader(HTMLParser):
                 return
 
 
+def _single_spaced(text: str) -> str:
+    # Of all white space only the space is printable, so most texts need no pattern.
+    if "  " in text or not text.isprintable():
+        text = _WHITE.sub(" ", text)
+    return text.strip(" ")
+
+
 def _is_furniture(named: dict[str, str], tag: str = "") -> bool:
     if not named:
         return False
