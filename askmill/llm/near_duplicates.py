@@ -9,7 +9,7 @@ No pairs are ever listed, and no bucket is capped.
    little with the others, as those with only a common passage do. The rest is cut into blocks, which
    all get the site's first few sets as anchors; only sets that do not join the main group that way
    are then compared with the other blocks.
-4. The links, a forest, are closed into connected components.
+4. Groups from different tasks that share a set are closed into connected components.
 """
 
 from collections.abc import Iterable, Iterator
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     ).select(F.col("doc_id").alias("node"), "bands")
 
     members = _site_members(texts, _sites(representatives), similarity)
-    components = connected_components(_links(members, similarity.percent, block_shingles))
+    components = _components(_labels(members, similarity.percent, block_shingles))
     of_class = store(
         classes.join(components, "node", "left").select("high", "low", F.coalesce("component", "node").alias("least"))
     )
@@ -144,16 +144,24 @@ def _site_members(texts: DataFrame, sites: DataFrame, similarity: Similarity) ->
     return sets.withColumn("site", F.explode("sites")).drop("sites")
 
 
-def _links(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Edges ``(source, target)`` that connect exactly the sets which verified links connect."""
+def _labels(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """``(site, node, label)``, which as edges connect exactly the sets that verified links connect."""
     large = store(_block_counts(members, block_shingles).where("blocks > 1").select("site"))
     whole = members.join(large, "site", "left_anti").withColumn("tile", F.col("site"))
     labels = [store(_link_tiles(whole, percent))]
     if not large.isEmpty():
         crowded = store(_able_to_link(members.join(large, "site", "left_semi"), percent))
         labels += _link_blocks(crowded, percent, block_shingles)
-    edges = [rows.select(F.col("node").alias("source"), F.col("label").alias("target")) for rows in labels]
-    return reduce(DataFrame.union, edges)
+    return reduce(DataFrame.union, labels)
+
+
+def _components(labels: DataFrame) -> DataFrame:
+    """``(node, component)``. Only labels that some node has in common need closing, and those are few."""
+    of_node = store(labels.groupBy("node").agg(F.min("label").alias("least"), F.collect_set("label").alias("all")))
+    joined = connected_components(of_node.select(F.col("least").alias("source"), F.explode("all").alias("target")))
+    return of_node.join(store(joined.withColumnRenamed("node", "least")), "least", "left").select(
+        "node", F.coalesce("component", "least").alias("component")
+    )
 
 
 def _block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
