@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from askmill.llm.execution import ranges, starts_run
-from askmill.llm.words import extend_hashes, sequence_hashes, split_words
+from askmill.llm.words import extend_hashes, flat_words, hash_words, sequence_hashes
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,10 @@ class Suffixes:
 
     @classmethod
     def of(cls, texts: pa.Array, depth: int) -> "Suffixes":
-        words = split_words(texts)
-        counts = np.maximum(words.counts - depth + 1, 0)
+        words, bounds = flat_words(texts)
+        counts = np.maximum(np.diff(bounds) - depth + 1, 0)
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-        return cls(words.hashes(), ranges(words.bounds[:-1], counts), owners, words.bounds, depth)
+        return cls(hash_words(words), ranges(bounds[:-1], counts), owners, bounds, depth)
 
     def select(self, chosen: np.ndarray) -> "Suffixes":
         return Suffixes(self.word_hashes, self.starts[chosen], self.owners[chosen], self.text_starts, self.depth)

@@ -10,6 +10,14 @@ import xxhash
 # An odd constant with well-spread bits (2**64 over the golden ratio).
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# The shifts and multipliers of SplitMix64's finalizer (Steele, Lea and Flood, 2014).
+_MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_MIX_LAST_SHIFT = 31
+
+# Words of up to this many bytes are hashed together, eight bytes a step. The few longer ones go one by one.
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -56,6 +64,37 @@ def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(pa.array(is_word)), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every batch, computed straight from Arrow's buffers."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    words = words.cast(pa.large_binary())
+    _, offsets, data = words.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
+    starts, lengths = edges[:-1], np.diff(edges)
+    padded = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(8, np.uint8)])
+    # Element i is the eight bytes from byte i on.
+    lanes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+    hashes = _mix((lengths.view(np.uint64) * MULTIPLIER) ^ (lanes[starts] & _LOW_BYTES.take(lengths, mode="clip")))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = _mix(hashes[longer] ^ (lanes[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")))
+        longer = longer[left > 8]
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words.take(longer).to_pylist()), np.uint64, len(longer))
+    return hashes
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Scramble the values in place, one to one, so that every bit depends on every other."""
+    for shift, multiplier in _MIX_STEPS:
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(multiplier)
+    values ^= values >> np.uint64(_MIX_LAST_SHIFT)
+    return values
+
+
 def extend_hashes(prefixes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences, each one word longer. The empty sequence has the hash 0."""
     hashes = prefixes ^ next_words
