@@ -1,8 +1,10 @@
 """Tests of keys, and of the links between the facts and dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.measures import total
@@ -11,6 +13,36 @@ from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS, USERS
 
 KEYS = ((QUESTIONS, "id"), (ANSWERS, "id"), (USERS, "id"), (TAGS, "id"), (TAGS, "tag_name"))
 
+_OFFERED = -1
+
+
+class Key(NamedTuple):
+    """An id column of a table. With a ``scope`` column, an id counts only together with that one's value."""
+
+    table: str
+    column: str
+    scope: str | None = None
+
+
+class Link(NamedTuple):
+    """Every value of ``source`` should be a value of ``target``."""
+
+    source: Key
+    target: Key
+
+
+FACT_LINKS = {
+    "question_owner": Link(Key(QUESTIONS, "owner_user_id"), Key(USERS, "user_id")),
+    "question_editor": Link(Key(QUESTIONS, "last_editor_user_id"), Key(USERS, "user_id")),
+    "answer_owner": Link(Key(ANSWERS, "owner_user_id"), Key(USERS, "user_id")),
+    "answer_editor": Link(Key(ANSWERS, "last_editor_user_id"), Key(USERS, "user_id")),
+    "answer_question": Link(Key(ANSWERS, "question_id"), Key(QUESTIONS, "question_id")),
+    "accepted_answer": Link(Key(QUESTIONS, "accepted_answer_id"), Key(ANSWERS, "answer_id")),
+    "accepted_own_answer": Link(
+        Key(QUESTIONS, "accepted_answer_id", scope="question_id"), Key(ANSWERS, "answer_id", scope="question_id")
+    ),
+}
+
 
 def check_key(rows: DataFrame, column: str) -> DataFrame:
     """One row that counts a key column's nulls and repeats, and says whether it has neither."""
@@ -36,39 +68,54 @@ def check_raw_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def check_links(rows: DataFrame, columns: Sequence[str], targets: DataFrame) -> DataFrame:
-    """One row that counts the ``rows`` whose ``columns`` equal no row of ``targets``.
+def check_links(tables: Mapping[str, DataFrame], links: Mapping[str, Link]) -> DataFrame:
+    """A row for each named link, which counts the rows whose columns equal no row of the target.
 
-    The last column is the link; any before it narrow where the link may point. Rows with a null
-    link are not checked. Both sides are reduced to distinct values first, so neither a popular
-    target nor a repeated one affects the join.
+    Rows with a null link are not checked. Each table is scanned once, and what it points to and what
+    it offers are counted by value in one shuffle, so neither a popular nor a repeated target matters.
     """
-    link = columns[-1]
-    uses = rows.where(F.isnotnull(link)).groupBy(*columns).count()
-    known = targets.toDF(*columns).distinct().withColumn("known", F.lit(True))
-    orphan = F.isnull("known")
-    counts = uses.join(known, list(columns), "left").agg(
-        total("count").alias("checked_rows"),
-        total(F.when(orphan, F.col("count"))).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col(link))).alias("orphan_values"),
+    targets = list(dict.fromkeys(link.target for link in links.values()))
+    marks = defaultdict(list)
+    for number, target in enumerate(targets):
+        marks[target.table].append(_mark(target, number, _OFFERED))
+    for number, link in enumerate(links.values()):
+        marks[link.source.table].append(_mark(link.source, targets.index(link.target), number))
+
+    role = F.col("role")
+    uses = [
+        F.struct(F.lit(name).alias("relationship"), F.count_if(role == number).alias("rows"))
+        for number, name in enumerate(links)
+    ]
+    by_value = (
+        stack(tables[table].select(F.inline(F.array(*of_table))) for table, of_table in marks.items())
+        .where(F.isnotnull("value"))
+        .groupBy("target", "scope", "value")
+        .agg(F.bool_or(role == _OFFERED).alias("known"), F.array(*uses).alias("uses"))
+    )
+    orphan = ~F.col("known") | F.isnull("scope")
+    used = by_value.select(F.when(orphan, F.col("value")).alias("orphan"), F.inline("uses")).where("rows > 0")
+    # A link that no row uses still gets its row.
+    unused = used.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(links))).alias("relationship"))
+    counts = (
+        used.unionByName(unused, allowMissingColumns=True)
+        .groupBy("relationship")
+        .agg(
+            total("rows").alias("checked_rows"),
+            total(F.when(F.isnotnull("orphan"), F.col("rows"))).alias("orphan_rows"),
+            F.count_distinct("orphan").alias("orphan_values"),
+        )
     )
     return counts.withColumn("passed", counts.orphan_rows == 0)
 
 
 def check_relationships(questions: DataFrame, answers: DataFrame, users: DataFrame) -> DataFrame:
     """Test every link that leaves the two facts."""
-    user_ids = users.select("user_id")
-    links = {
-        "question_owner": (questions, ["owner_user_id"], user_ids),
-        "question_editor": (questions, ["last_editor_user_id"], user_ids),
-        "answer_owner": (answers, ["owner_user_id"], user_ids),
-        "answer_editor": (answers, ["last_editor_user_id"], user_ids),
-        "answer_question": (answers, ["question_id"], questions.select("question_id")),
-        "accepted_answer": (questions, ["accepted_answer_id"], answers.select("answer_id")),
-        "accepted_own_answer": (
-            questions,
-            ["question_id", "accepted_answer_id"],
-            answers.select("question_id", "answer_id"),
-        ),
-    }
-    return stack(labelled(check_links(*link), relationship=name) for name, link in links.items())
+    return check_links({QUESTIONS: questions, ANSWERS: answers, USERS: users}, FACT_LINKS)
+
+
+def _mark(key: Key, target: int, role: int) -> Column:
+    """A row's value of ``key``, as one that a target offers or as one that the link numbered ``role`` uses."""
+    scope = F.col(key.scope) if key.scope else F.lit(0)
+    return F.struct(
+        F.lit(target).alias("target"), scope.alias("scope"), F.col(key.column).alias("value"), F.lit(role).alias("role")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askmill.quality import freshness, keys, profile
 from askmill.quality.quarantine import CLEAN, QUARANTINE, quarantine_posts
-from askmill.quality.queries import declared_schema_check
+from askmill.quality.queries import declared_schema_check, relationship_tests
 from askmill.sources.folder import read_sources
 from askmill.sources.schemas import POST_SOURCES, SCHEMAS, TAGS
 from tests.comparison import rows_of
@@ -58,7 +58,26 @@ def test_keys_compare_exactly_and_an_empty_table_passes(spark):
 def test_repeated_targets_do_not_multiply_links(spark):
     links = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "link long")
     targets = spark.createDataFrame([(1,), (1,), (None,)], "id long")
-    assert rows_of(keys.check_links(links, ["link"], targets)) == [(4, 2, 1, False)]
+    link = keys.Link(keys.Key("links", "link"), keys.Key("targets", "id"))
+    assert rows_of(keys.check_links({"links": links, "targets": targets}, {"to": link})) == [("to", 4, 2, 1, False)]
+
+
+def test_a_scoped_link_needs_its_own_scope_and_an_unused_link_passes(spark):
+    posts = spark.createDataFrame(
+        [(1, 10, 10, None), (2, 20, 10, None), (3, 30, 10, None), (None, 40, 40, None)],
+        "thread long, id long, reply_to long, moved_to long",
+    )
+    links = {
+        "reply": keys.Link(keys.Key("posts", "reply_to", "thread"), keys.Key("posts", "id", "thread")),
+        "move": keys.Link(keys.Key("posts", "moved_to"), keys.Key("posts", "id")),
+    }
+    found = sorted(map(tuple, keys.check_links({"posts": posts}, links).collect()))
+    assert found == [("move", 0, 0, 0, True), ("reply", 4, 3, 2, False)]
+
+
+def test_the_relationship_tests_scan_each_table_once(spark, sample_dir):
+    plan = relationship_tests(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3 and "Join" not in plan
 
 
 def test_long_texts_that_differ_only_at_the_end_are_distinct(spark):
