@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askmill.analytics.threads import is_accepted, with_question
 from askmill.functions.measures import or_zero, ratio, row_count
 from askmill.functions.time import elapsed_seconds
-from askmill.operators.joins import find_hot_keys, lookup_join
+from askmill.operators.joins import HotKeys, find_hot_keys, lookup_join
 from askmill.operators.windows import balanced_window, sum_before
 
 
@@ -84,8 +84,13 @@ def outscored_accepted(questions: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def wide_answers(questions: DataFrame, answers: DataFrame, users: DataFrame) -> DataFrame:
-    """Every answer row with its question, its author and the asker; what is unknown stays null."""
+def wide_answers(
+    questions: DataFrame, answers: DataFrame, users: DataFrame, hot_askers: HotKeys | None = None
+) -> DataFrame:
+    """Every answer row with its question, its author and the asker; what is unknown stays null.
+
+    Pass ``hot_askers`` when ``questions`` is costly to compute and a cheaper frame has the same owners.
+    """
     people = users.select(F.col("user_id").alias("owner_user_id"), "display_name", "reputation")
     askers = people.select("owner_user_id", F.col("display_name").alias("asker_name"))
     asked = questions.select(
@@ -94,7 +99,7 @@ def wide_answers(questions: DataFrame, answers: DataFrame, users: DataFrame) ->
     rows = answers.select("answer_id", "question_id", "owner_user_id", "creation_date", "score")
     wide = with_question(
         lookup_join(rows, people, ["owner_user_id"], "left"),
-        lookup_join(asked, askers, ["owner_user_id"], "left"),
+        lookup_join(asked, askers, ["owner_user_id"], "left", hot_askers),
         "left",
         hot=find_hot_keys(rows, ["question_id"]),
     )

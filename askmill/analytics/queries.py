@@ -11,13 +11,14 @@ from askmill.analytics.tags import trends
 from askmill.analytics.users import engagement
 from askmill.functions.measures import row_count, total
 from askmill.operators.frames import labelled, stack
+from askmill.operators.joins import find_hot_keys
 from askmill.plans import refresh
 from askmill.plans.marts import days_active, tag_questions
 from askmill.plans.queries import staged_warehouse
 from askmill.plans.star import Origin, Star
 from askmill.scratch import materialize
 from askmill.sources.queries import RUN_DATE
-from askmill.sources.schemas import YEARS
+from askmill.sources.schemas import QUESTIONS, YEARS
 from askmill.sources.warehouse import Warehouse, stored_copy
 
 
@@ -55,7 +56,8 @@ def answers_wide_table(spark: SparkSession, origin: Origin) -> DataFrame:
     """One table of every answer with its question, author and asker, for reporting tools."""
     star = Star(spark, origin)
     asked = star.questions("owner_user_id", "creation_date", "title", "accepted_answer_id")
-    return stored_copy(marts.WIDE_ANSWERS, answers.wide_answers(asked, star.answers, star.users))
+    hot_askers = find_hot_keys(star.raw(QUESTIONS), ["owner_user_id"])
+    return stored_copy(marts.WIDE_ANSWERS, answers.wide_answers(asked, star.answers, star.users, hot_askers))
 
 
 def build_analytics_marts(spark: SparkSession, source_dir: str) -> DataFrame:
