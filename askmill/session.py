@@ -1,10 +1,9 @@
 """Spark session settings, and shuffles sized to the data."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
-
-from askmill.files import Files
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -65,18 +64,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_shuffles(spark: SparkSession, path: str) -> None:
-    """Raise the number of shuffle partitions to suit the Parquet files at ``path``.
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Raise the number of shuffle partitions to suit so many bytes of Parquet.
 
     Spark merges partitions that turn out small, but it never adds any, so the number has to suit
-    the largest input. A number that the session's owner has set is left alone.
+    the largest input. A number that the session's owner has set is left alone, and nothing is measured.
     """
     if configure(spark).conf.get(SIZE_SHUFFLES) == "true":
-        needed = min(math.ceil(Files(spark).size(path) / INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+        needed = min(math.ceil(input_bytes() / INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
         if needed > shuffle_partitions(spark):
             spark.conf.set(SHUFFLE_PARTITIONS, needed)
 
 
+def with_sized_shuffles(scan: DataFrame) -> DataFrame:
+    """A plain read of files, after ``size_shuffles`` for it. Spark has just listed them, and knows their size."""
+    size_shuffles(scan.sparkSession, lambda: int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())))
+    return scan
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

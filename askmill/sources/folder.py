@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.time import in_years
-from askmill.session import size_shuffles
+from askmill.session import configure, with_sized_shuffles
 from askmill.sources.schemas import POST_SOURCES, SCHEMAS, SNAPSHOT_ARCHIVES, YEARS
 
 # Source tables by name. Jobs take these, so a source may as well be a catalog table.
@@ -16,9 +16,7 @@ Sources = Mapping[str, DataFrame]
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One whole source table, with the columns and types that its files have."""
-    path = f"{source_dir}/{name}.parquet"
-    size_shuffles(spark, path)
-    return spark.read.parquet(path)
+    return with_sized_shuffles(configure(spark).read.parquet(f"{source_dir}/{name}.parquet"))
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = SCHEMAS) -> Sources:

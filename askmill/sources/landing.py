@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from askmill.files import Files
 from askmill.functions.time import extract_year, in_years
 from askmill.parallel import run_together
-from askmill.session import configure, size_shuffles
+from askmill.session import configure, with_sized_shuffles
 
 YEAR = "year"
 SNAPSHOT_DATE = "snapshot_date"
@@ -83,9 +83,8 @@ class Landing:
 
         The schema is the union of the files' columns, matched by name.
         """
-        size_shuffles(self.spark, self.table_folder(table))
         folders = [self.year_folder(table, year) for year in sorted(set(years))]
-        return self.spark.read.option("mergeSchema", "true").parquet(*folders)
+        return with_sized_shuffles(self.spark.read.option("mergeSchema", "true").parquet(*folders))
 
     def load_snapshot(self, table: str, snapshot_date: date) -> DataFrame:
         """The rows of exactly one date's copy. A missing copy is an error."""

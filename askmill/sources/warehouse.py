@@ -56,7 +56,7 @@ class Warehouse:
         self.landing = Landing(spark, f"{self.root}/landing")
         self._layers: set[str] = set()
         self._shown: dict[Table, int] = {}
-        size_shuffles(spark, f"{self.root}/raw")
+        size_shuffles(spark, partial(self.files.size, f"{self.root}/raw"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
