@@ -67,11 +67,11 @@ def map_chunks(
     return rows.mapInArrow(in_chunks, schema)
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    """Cut an array into even runs of about ``CHUNK_BYTES``. A text is never divided."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
+    """Cut an array into even runs of about ``size`` bytes. A text is never divided."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
-    cuts = np.flatnonzero(np.diff(ends * round(total / CHUNK_BYTES) // (total + 1))) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / size) // (total + 1))) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 

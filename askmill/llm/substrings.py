@@ -90,7 +90,7 @@ def _survey_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> tupl
         suffixes = Suffixes.of(batch["text"], window)
         # Each document has its own phase, so that copies are not all sampled at the same words.
         phases = (batch["doc_id"].to_numpy().view(np.uint64) * MULTIPLIER >> np.uint64(33)).view(np.int64)
-        chosen = suffixes.select((suffixes.positions() + phases[suffixes.owners]) % stride == 0)
+        chosen = suffixes.every(stride, phases % stride)
         prefixes, counts = np.unique(chosen.all_prefixes().view(np.int64), return_counts=True)
         # The empty prefix, whose hash is 0, is that of every suffix.
         return pa.record_batch(
@@ -131,10 +131,11 @@ def _route(
     def columns(leaves: Suffixes) -> list[np.ndarray]:
         return [doc_ids[leaves.owners], variants[leaves.owners], leaves.positions()]
 
-    open_leaves, repeats = suffixes.select(in_wave), columns(suffixes.select(settled))
+    unsettled = np.flatnonzero(in_wave)
+    open_leaves, repeats = suffixes.select(unsettled), columns(suffixes.select(settled))
     return pa.concat_batches(
         [
-            _pack(group_of[in_wave], columns(open_leaves), open_leaves.paths()),
+            _pack(group_of[unsettled], columns(open_leaves), open_leaves.paths()),
             _pack(_bucket(repeats[0], groups), repeats),
         ]
     )
@@ -168,7 +169,10 @@ def _gather_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _spread(hashes: np.ndarray, count: int) -> np.ndarray:
     """A number below ``count`` for each hash, without a division."""
-    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
+    scaled = hashes >> np.uint64(32)
+    scaled *= np.uint64(count)
+    scaled >>= np.uint64(32)
+    return scaled.astype(np.int32)
 
 
 def _bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
@@ -180,13 +184,15 @@ def _pack(destinations: np.ndarray, columns: list[np.ndarray], paths: np.ndarray
     firsts = np.flatnonzero(starts_run(destinations[order]))
 
     def as_bytes(column: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(column.take(order, axis=0), firsts)[1:]], pa.binary())
+        offsets = np.append(firsts, len(order)) * column[:1].nbytes
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column.take(order, axis=0).ravel())]
+        return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
 
     return pa.record_batch(
         {
             "destination": destinations[order[firsts]],
             "paths": pa.nulls(len(firsts), pa.binary()) if paths is None else as_bytes(paths),
-            **{name: as_bytes(column.astype(kind)) for (name, kind), column in zip(_LEAF_COLUMNS.items(), columns)},
+            **{name: as_bytes(np.asarray(column, kind)) for (name, kind), column in zip(_LEAF_COLUMNS.items(), columns)},
         }
     )
 

@@ -9,9 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from askmill.llm.execution import ranges, starts_run
-from askmill.llm.words import extend_hashes, flat_words, hash_words, sequence_hashes
+from askmill.llm.words import MULTIPLIER, extend_hashes, hash_words
+
+# The words of this many suffixes fit in a core's own cache.
+_PATHS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -26,44 +30,58 @@ class Suffixes:
 
     @classmethod
     def of(cls, texts: pa.Array, depth: int) -> "Suffixes":
-        words, bounds = flat_words(texts)
+        hashes, bounds = hash_words(texts)
         counts = np.maximum(np.diff(bounds) - depth + 1, 0)
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-        return cls(hash_words(words), ranges(bounds[:-1], counts), owners, bounds, depth)
+        return cls(hashes, ranges(bounds[:-1], counts), owners, bounds, depth)
 
     def select(self, chosen: np.ndarray) -> "Suffixes":
         return Suffixes(self.word_hashes, self.starts[chosen], self.owners[chosen], self.text_starts, self.depth)
 
+    def every(self, stride: int, phases: np.ndarray) -> "Suffixes":
+        """Of each text's suffixes every ``stride``-th, beginning at its phase, which is below the stride."""
+        edges = np.searchsorted(self.owners, np.arange(len(phases) + 1, dtype=self.owners.dtype))
+        counts = (np.diff(edges) - phases + stride - 1) // stride
+        return self.select(np.repeat(edges[:-1] + phases, counts) + stride * ranges(np.zeros_like(counts), counts))
+
     def positions(self) -> np.ndarray:
         """The number of words before each suffix in its text."""
         return self.starts - self.text_starts[self.owners]
 
     def all_prefixes(self) -> np.ndarray:
         """The hashes of every suffix's prefixes of 1 to ``depth`` words."""
-        hashes = [np.zeros(len(self.starts), np.uint64)]
-        for step in range(self.depth):
+        hashes = [self._first_words()]
+        for step in range(1, self.depth):
             hashes.append(extend_hashes(hashes[-1], self.word_hashes[step:][self.starts]))
-        return np.concatenate(hashes[1:])
+        return np.concatenate(hashes)
 
     def shortest_rare_prefixes(self, frequent: "FrequentPrefixes") -> tuple[np.ndarray, np.ndarray]:
         """The hash of each suffix's shortest prefix that is not frequent, and the suffixes that have none."""
-        hashes = sequence_hashes(self.word_hashes, self.starts, 1)
+        hashes = self._first_words()
         growing = np.flatnonzero(frequent.contain(hashes))
         for step in range(1, self.depth):
             longer = hashes[growing] = extend_hashes(hashes[growing], self.word_hashes[step:][self.starts[growing]])
-            growing = growing[frequent.contain(longer)]
+            growing = growing.compress(frequent.contain(longer))
         return hashes, growing
 
     def paths(self) -> np.ndarray:
         """A row of bytes for each suffix: its words' symbols, and then its check."""
-        symbols = self.word_hashes.astype(np.uint8)
         paths = np.empty((len(self.starts), self.depth + 8), np.uint8)
-        for step in range(self.depth):
-            paths[:, step] = symbols[step:][self.starts]
-        checks = sequence_hashes(self.word_hashes, self.starts, self.depth)
-        paths[:, self.depth :] = checks.view(np.uint8).reshape(-1, 8)
+        # The check is a polynomial of the words' hashes, each of which is already well mixed.
+        powers = np.cumprod(np.full(self.depth, MULTIPLIER))
+        for first in range(0, len(self.starts), _PATHS_AT_ONCE):
+            rows = slice(first, first + _PATHS_AT_ONCE)
+            words = sliding_window_view(self.word_hashes, self.depth)[self.starts[rows]]
+            paths[rows, : self.depth] = words
+            paths[rows, self.depth :] = (words @ powers).view(np.uint8).reshape(-1, 8)
         return paths
 
+    def _first_words(self) -> np.ndarray:
+        """The hashes of the one-word prefixes. They differ from the words' own, so that word order counts."""
+        hashes = self.word_hashes[self.starts]
+        hashes *= MULTIPLIER
+        return hashes
+
 
 class FrequentPrefixes:
     """A bitmap of prefix hashes. A prefix that it holds by accident is only extended without need."""
@@ -74,7 +92,7 @@ class FrequentPrefixes:
         self.bits[hashes >> self.shift] = True
 
     def contain(self, hashes: np.ndarray) -> np.ndarray:
-        return self.bits[(hashes >> self.shift).view(np.int64)]
+        return self.bits.take((hashes >> self.shift).view(np.int64))
 
 
 def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

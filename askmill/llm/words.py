@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from askmill.llm.execution import chunks
+
 # An odd constant with well-spread bits (2**64 over the golden ratio).
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -18,6 +20,9 @@ _MIX_LAST_SHIFT = 31
 _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# The arrays made from this much text fit in a core's own cache.
+_CACHED_BYTES = 2**17
+
 
 @dataclass(frozen=True)
 class Words:
@@ -64,17 +69,25 @@ def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(pa.array(is_word)), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every batch, computed straight from Arrow's buffers."""
-    if not len(words):
-        return np.zeros(0, np.uint64)
-    words = words.cast(pa.large_binary())
-    _, offsets, data = words.buffers()
-    edges = np.frombuffer(offsets, np.int64, len(words) + 1, 8 * words.offset)
-    starts, lengths = edges[:-1], np.diff(edges)
-    padded = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(8, np.uint8)])
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of ``flat_words``, the same in every batch, and the same bounds.
+
+    No word is copied, and the texts are taken a few at a time so that the arrays stay in the processor's cache.
+    """
+    parts = [_hash_in_place(texts[rows].cast(pa.binary()).to_pylist()) for rows in chunks(texts, _CACHED_BYTES)]
+    hashes, counts = map(np.concatenate, zip(*parts))
+    return hashes, np.append(0, np.cumsum(counts))
+
+
+def _hash_in_place(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words, and how many each text has."""
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[0::2] + 1, edges[1::2] - edges[0::2]
     # Element i is the eight bytes from byte i on.
-    lanes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     hashes = _mix((lengths.view(np.uint64) * MULTIPLIER) ^ (lanes[starts] & _LOW_BYTES.take(lengths, mode="clip")))
     longer = np.flatnonzero(lengths > 8)
@@ -82,8 +95,10 @@ def hash_words(words: pa.Array) -> np.ndarray:
         left = lengths[longer] - done
         hashes[longer] = _mix(hashes[longer] ^ (lanes[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")))
         longer = longer[left > 8]
-    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words.take(longer).to_pylist()), np.uint64, len(longer))
-    return hashes
+    places = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = [xxhash.xxh3_64_intdigest(joined[start : start + length]) for start, length in places]
+    text_ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

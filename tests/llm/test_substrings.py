@@ -53,6 +53,18 @@ def test_a_prefix_grows_only_while_it_is_frequent():
     assert indivisible.tolist() == [5]
 
 
+def test_a_sample_takes_each_text_from_its_own_phase():
+    suffixes = Suffixes.of(pa.array(["a b c d e f g h", "a", "a b c", "a b c d e"]), 2)
+    sample = suffixes.every(3, np.array([0, 0, 2, 1]))
+    assert list(zip(sample.owners.tolist(), sample.positions().tolist())) == [(0, 0), (0, 3), (0, 6), (3, 1)]
+
+
+def test_a_path_has_every_word_in_its_order():
+    paths = Suffixes.of(pa.array(["a b c", "a c b", "c b a", "a a a", "b b b", "a b c"]), 3).paths()
+    checks = [path[3:].tobytes() for path in paths]
+    assert checks[0] == checks[5] and len(set(checks)) == 5
+
+
 def test_passages_are_judged_on_the_input_and_odd_rows_are_defined(spark):
     passage, other = prose(1, 20), prose(2, 13)
     rows = [

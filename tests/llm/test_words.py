@@ -1,5 +1,6 @@
 """Words have equal hashes exactly when they are equal, wherever they stand."""
 
+import re
 from itertools import product
 
 import pyarrow as pa
@@ -8,17 +9,19 @@ from hypothesis import strategies as st
 
 from askmill.llm.words import flat_words, hash_words
 
+SPACES = " \t\n\v\f\r"
+
 
 def hashes(words: list[str]) -> list[int]:
-    return hash_words(pa.array(words, pa.string())).tolist()
+    return hash_words(pa.array(words, pa.string()))[0].tolist()
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(min_size=1, max_size=50), min_size=1))
+@given(st.lists(st.text(st.characters(codec="utf-8", exclude_characters=SPACES), min_size=1, max_size=50), min_size=1))
 def test_a_hash_depends_on_the_word_alone(words):
     together = hashes(words)
     assert together == [hashes([word])[0] for word in words]
-    assert hash_words(pa.array(words)[1:]).tolist() == together[1:]
+    assert hash_words(pa.array(words)[1:])[0].tolist() == together[1:]
     assert len(set(together)) == len(set(words))
 
 
@@ -34,5 +37,15 @@ def test_changes_in_two_steps_of_a_word_do_not_cancel():
 
 
 def test_texts_without_words_give_no_hashes():
-    words, _ = flat_words(pa.array(["", " \n\t"]))
-    assert hash_words(words).tolist() == []
+    assert [part.tolist() for part in hash_words(pa.array(["", " \n\t"]))] == [[], [0, 0, 0]]
+    assert [part.tolist() for part in hash_words(pa.array([], pa.string()))] == [[], [0]]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(SPACES + "ab\0\x08\x0e\x1f\x85\xa0", max_size=60), min_size=1), st.sampled_from([1, 1500]))
+def test_texts_are_split_at_ascii_white_space_only(texts, copies):
+    words = [re.findall(f"[^{SPACES}]+", text) for text in texts]
+    column = pa.array(texts * copies, pa.string())
+    found, bounds = hash_words(column)
+    assert found.tolist() == hashes([word for of_text in words for word in of_text]) * copies
+    assert bounds.tolist() == flat_words(column)[1].tolist()
