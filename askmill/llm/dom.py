@@ -2,7 +2,9 @@
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import xxhash
 
@@ -44,6 +46,12 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _STATE_WORDS = frozenset(("has", "with", "no", "tag", "category"))
 
+# Most tags are in this plain form, and need none of the general parser's care. None of these holds raw text.
+_ORDINARY = FLOW | LAYOUT | VOID | frozenset("a b body code em head html i span strong".split())
+_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z-]+="[^"<>&]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+_PLAIN_END = re.compile("</([a-z][a-z0-9]*)>")
+
 # An opening tag ends an open element of these kinds, unless one of the second kinds lies between them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -55,7 +63,7 @@ _IMPLIED_ENDS = {
 }
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """``node`` names the element's place in its site's tree: its host, and the labels from the root down."""
 
@@ -76,8 +84,7 @@ class Element:
         return elements
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """A run of text between the edges of block elements, with its white space made single spaces."""
 
     text: str
@@ -126,7 +133,7 @@ class _Reader(HTMLParser):
         if self.skipped and not (is_block and self.skipped_inline):
             self.skipped_depth += tag == self.skipped
             return
-        named = {name: value or "" for name, value in attributes}
+        named = {name: value or "" for name, value in attributes} if attributes else {}
         if is_block:
             self.skipped = ""
             self._open_element(tag, named)
@@ -156,12 +163,32 @@ class _Reader(HTMLParser):
             self.pieces.append(data)
             self.linked += len(data.strip()) if self.in_link else 0
 
+    def parse_starttag(self, start: int) -> int:
+        plain = _PLAIN_START.match(self.rawdata, start)
+        if not plain or plain[1] not in _ORDINARY:
+            return super().parse_starttag(start)
+        self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]) if plain[2] else [])
+        return plain.end()
+
+    def parse_endtag(self, start: int) -> int:
+        plain = _PLAIN_END.match(self.rawdata, start)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(start)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Count no lines, since nothing reports a position."""
+        return end
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do. The parser's own reading fails on most."""
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
-        if self.pieces and (text := _single_spaced("".join(self.pieces))):
+        if not self.pieces:
+            return
+        if text := _single_spaced("".join(self.pieces)):
             self.blocks.append(Block(text, self.open[-1], self.linked / len(text)))
             self.open[-1].characters += len(text)
         self.pieces, self.linked = [], 0
@@ -204,9 +231,16 @@ def _single_spaced(text: str) -> str:
 def _is_furniture(named: dict[str, str], tag: str = "") -> bool:
     if not named:
         return False
-    if "hidden" in named or named.get("role") in FURNITURE_ROLES or _HIDDEN.search(named.get("style", "")):
+    if "hidden" in named or named.get("role") in FURNITURE_ROLES:
+        return True
+    if "style" in named and _HIDDEN.search(named["style"]):
         return True
-    for name in f"{named.get('class', '')} {'' if tag in HEADINGS else named.get('id', '')}".split():
+    return _names_furniture(f"{named.get('class', '')} {'' if tag in HEADINGS else named.get('id', '')}")
+
+
+@lru_cache(maxsize=4096)
+def _names_furniture(names: str) -> bool:
+    for name in names.split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         # A class such as "has-sidebar" describes its element, and does not name it.
         if words & FURNITURE_WORDS and not words & _STATE_WORDS:

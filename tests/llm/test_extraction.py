@@ -1,11 +1,12 @@
 import html
 import re
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from askmill.llm import queries
+from askmill.llm import dom, queries
 from askmill.llm.dom import parse_page
 from askmill.llm.extraction import extract_main_text, main_text
 from tests.llm.corpus import bag, prose, with_clashing_columns
@@ -107,3 +108,24 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/pages.parquet").collect()
     expected = [(row.page_id, row.url, article(row.html), len(article(row.html))) for row in rows]
     assert bag(queries.page_texts(spark, sample_dir).collect()) == bag(expected)
+
+
+MARKUP = [
+    *"<p> </p> <P> <li> <br> <br/> <article> </article> </div> </a> <script> </script> <title> </title>".split(),
+    *("<!--", "-->", "<", ">", '"', "text ", "&amp;", "\n", "</p >", '<a href="/x">', '<a href="">', "<a href>"),
+    *('<div class="ad">', "<div class=ad>", '<div id="a" id="b c">', '<div class="&#97;d">', '<span hidden="">'),
+]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(MARKUP), max_size=25).map("".join))
+def test_plain_tags_read_as_the_general_parser_reads_them(html):
+    def outline() -> tuple[list, list]:
+        page = parse_page(html)
+        elements = [(element.node, element.label, element.is_furniture) for element in page.elements]
+        return elements, [(block.text, block.element.node, block.link_share) for block in page.blocks]
+
+    never = re.compile("(?!)")
+    with patch.multiple(dom, _PLAIN_START=never, _PLAIN_END=never):
+        general = outline()
+    assert outline() == general
