@@ -188,11 +188,12 @@ def _pack(destinations: np.ndarray, columns: list[np.ndarray], paths: np.ndarray
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column.take(order, axis=0).ravel())]
         return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
 
+    typed = map(np.asarray, columns, _LEAF_COLUMNS.values())
     return pa.record_batch(
         {
             "destination": destinations[order[firsts]],
             "paths": pa.nulls(len(firsts), pa.binary()) if paths is None else as_bytes(paths),
-            **{name: as_bytes(np.asarray(column, kind)) for (name, kind), column in zip(_LEAF_COLUMNS.items(), columns)},
+            **dict(zip(_LEAF_COLUMNS, map(as_bytes, typed))),
         }
     )
 
