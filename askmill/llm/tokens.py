@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from askmill.llm.execution import chunks
+
 TOKEN = np.dtype("<u4")
 
 # What a worker remembers of the words that it has encoded: about 100 MB at most.
@@ -17,6 +19,9 @@ MAX_REMEMBERED_BYTES = 32
 # A call of the tokenizer costs more than a word does, so new words are encoded in strings of this many.
 WORDS_PER_CALL = 200
 
+# Text that is encoded at once. More is no faster, and the tokenizer's results take much memory.
+BYTES_AT_ONCE = 2**20
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -35,6 +40,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
+        return [ids for rows in chunks(texts, BYTES_AT_ONCE) for ids in self._encode_together(texts[rows])]
+
+    def _encode_together(self, texts: pa.Array) -> list[bytes]:
         encoded = texts.cast(pa.binary()).to_pylist()
         if self.token_bytes is None:
             return self._ids(encoded)

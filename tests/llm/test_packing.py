@@ -20,7 +20,7 @@ from askmill.llm.packing import (
     pack_documents,
     place_pieces,
 )
-from askmill.llm.tokens import TOKEN, Encoder
+from askmill.llm.tokens import BYTES_AT_ONCE, TOKEN, Encoder
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
@@ -49,6 +49,13 @@ def test_encoding_by_word_gives_the_tokenizer_s_own_ids(texts):
     assert [np.frombuffer(ids, TOKEN).tolist() for ids in encoded] == [ids_of(text)[:-1] for text in texts]
 
 
+def test_a_batch_of_several_megabytes_keeps_its_texts_apart_and_in_order():
+    texts = [prose(1, 300), "", prose(2, 5), " \n", prose(3, 900)]
+    copies = 3 * BYTES_AT_ONCE // sum(map(len, texts))
+    encoded = ENCODER.encode(pa.array(texts * copies))
+    assert encoded == [np.array(ids_of(text)[:-1], TOKEN).tobytes() for text in texts] * copies
+
+
 def test_a_tokenizer_that_normalises_is_given_whole_texts():
     path = FOLDER / "word_bpe_49k.json"
     [ids] = Encoder(path.read_text(encoding="utf-8")).encode(pa.array(["Two  WORDS"]))
