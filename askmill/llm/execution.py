@@ -1,6 +1,8 @@
 """What the operators share in running on Spark: Arrow batches of text, and stored steps."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -47,6 +49,7 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], schema:
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[rows] for column in columns)) for rows in chunks(columns[0])]
+        release_memory()
         return pa.concat_arrays(parts)
 
     # The function is deterministic. Without the mark, Spark runs it again for each filter on its result.
@@ -63,10 +66,18 @@ def map_chunks(
         for batch in batches:
             for part in chunks(batch[text]):
                 yield compute(batch[part])
+        release_memory()
 
     return rows.mapInArrow(in_chunks, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     """Cut an array into even runs of about ``size`` bytes. A text is never divided."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

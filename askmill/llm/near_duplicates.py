@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_runs, map_chunks, row_key, store, whole_text
+from askmill.llm.execution import key_runs, map_chunks, release_memory, row_key, store, whole_text
 from askmill.llm.minhash import Similarity, band_keys, link_sets, shingle_sets
 from askmill.llm.selection import drop_listed, join_listed, split_by_list
 from askmill.operators.graphs import connected_components
@@ -233,3 +233,4 @@ def _label_tiles(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa
         sets, bands = (list(tile[name].to_numpy(zero_copy_only=False)) for name in ("shingles", "bands"))
         labels = tile["node"].take(link_sets(sets, np.array(bands), percent))
         yield pa.record_batch({"site": tile["site"], "node": tile["node"], "label": labels})
+    release_memory()
