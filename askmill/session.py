@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,10 +79,15 @@ def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
 
 def with_sized_shuffles(scan: DataFrame) -> DataFrame:
     """A plain read of files, after ``size_shuffles`` for it. Spark has just listed them, and knows their size."""
-    size_shuffles(scan.sparkSession, lambda: int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())))
+    size_shuffles(scan.sparkSession, partial(estimated_bytes, scan))
     return scan
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a frame's size: exact for a plain read of files, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
