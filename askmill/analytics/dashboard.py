@@ -97,16 +97,11 @@ EXTRACTS: dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
 
 def publish_extracts(warehouse: Warehouse, run_date: date) -> dict[str, DataFrame]:
     """Write a run's extracts from the stored marts, and return them as read from their files."""
-    root = f"{warehouse.root}/extracts"
+    root = _root(warehouse)
 
     def publish(name: str) -> DataFrame:
         mart, extract = EXTRACTS[name]
-        rows, folder = extract(warehouse.read(mart)), f"{root}/run_date={run_date}/{name}"
-        one_file = rows.repartition(1).sortWithinPartitions(*rows.columns[:2])
-        one_file.write.mode("overwrite").options(**_CSV).csv(folder)
-        # With a null marker of its own, the reader tells a quoted empty text from an empty field.
-        reader = warehouse.spark.read.options(**_CSV, multiLine="true", nullValue="\0")
-        return reader.csv(folder, rows.schema)
+        return _write(extract(warehouse.read(mart)), f"{root}/run_date={run_date}/{name}")
 
     published = run_together(warehouse.spark, [partial(publish, name) for name in EXTRACTS])
     if run_date.isoformat() >= warehouse.files.read_text(f"{root}/latest"):
@@ -114,6 +109,50 @@ def publish_extracts(warehouse: Warehouse, run_date: date) -> dict[str, DataFram
     return dict(zip(EXTRACTS, published))
 
 
+def drop_from_extract(warehouse: Warehouse, name: str, keep: Callable[[DataFrame], DataFrame]) -> int:
+    """Reduce every run date's copy of an extract to the rows that ``keep`` gives; return how many went.
+
+    A past extract cannot be made again, so the kept rows wait in a spare folder while its file is
+    replaced. After a stop, the same call restores it from there.
+    """
+    files, root, dropped = warehouse.files, _root(warehouse), 0
+    mart, extract = EXTRACTS[name]
+
+    def has_file(folder: str) -> bool:
+        return any(file.endswith(".csv") for file in files.names(folder))
+
+    for run in files.names(root):
+        folder, spare = f"{root}/{run}/{name}", f"{root}/{run}/_{name}"
+        if not (source := next(filter(has_file, (folder, spare)), None)):
+            continue
+        rows = _read(source, like=extract(warehouse.read(mart)))
+        kept = keep(rows)
+        count = rows.count() - kept.count()
+        if source == spare:
+            _write(kept, folder)
+        elif count:
+            _write(_write(kept, spare), folder)
+        if files.exists(spare):
+            _write(_read(folder, like=rows).limit(0), spare)
+        dropped += count
+    return dropped
+
+
+def _root(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/extracts"
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    one_file = rows.repartition(1).sortWithinPartitions(*rows.columns[:2])
+    one_file.write.mode("overwrite").options(**_CSV).csv(folder)
+    return _read(folder, like=rows)
+
+
+def _read(folder: str, like: DataFrame) -> DataFrame:
+    # With a null marker of its own, the reader tells a quoted empty text from an empty field.
+    return like.sparkSession.read.options(**_CSV, multiLine="true", nullValue="\0").csv(folder, like.schema)
+
+
 def _band(value: Column, bands: dict[int, str]) -> Column:
     highest_first = sorted(bands.items(), reverse=True)
     return F.coalesce(*[F.when(value >= bound, label) for bound, label in highest_first]).alias("band")

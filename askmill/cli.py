@@ -7,6 +7,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askmill import catalog
 from askmill.analytics.dashboard import publish_extracts
@@ -14,14 +15,15 @@ from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
 from askmill.plans import backfill, erasure, history, incremental, refresh
 from askmill.plans.journal import latest_years
-from askmill.plans.ranges import sql_in_range
 from askmill.plans.staging import stage_answers
+from askmill.plans.statements import run_sql, scan_costs
 from askmill.plans.tables import DIM_TAGS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.plans.totals import warehouse_totals
+from askmill.quality.completeness import ALLOWED_LOSS, ExportHeld
 from askmill.quality.freshness import check_freshness
 from askmill.quality.quarantine import clean_sources, quarantine_posts
-from askmill.quality.queries import declared_schema_check, layer_reconciliation
-from askmill.reports import REPORTS, SOURCE_REPORTS
+from askmill.quality.queries import drifted_source_files, layer_reconciliation
+from askmill.reports import REPORTS, SOURCE_REPORTS, WAREHOUSE_REPORTS
 from askmill.scratch import cached, scratch_scope
 from askmill.session import build_session
 from askmill.sources.folder import Sources, read_sources
@@ -35,6 +37,8 @@ logger = logging.getLogger(__name__)
 
 STREAM_JOBS = ("land-answers", "latest-questions", "daily-tags", "fast-answers", "alerts")
 
+_ALL_REPORTS = REPORTS | SOURCE_REPORTS | WAREHOUSE_REPORTS
+
 _STORAGE_HELP = "root folder of the warehouse"
 _SOURCES_HELP = "folder that holds each source as <table>.parquet"
 
@@ -52,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             options.command(spark, options)
-    except CheckFailed as failure:
+    except (CheckFailed, ExportHeld) as failure:
         logger.error("%s", failure)
         return 1
     return 0
@@ -78,6 +82,7 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         options.years_per_step,
         quarantine=options.quarantine,
         later_stages=later_stages,
+        allowed_loss=options.allowed_loss,
     )
     warehouse_totals(warehouse).show(truncate=False)
 
@@ -89,7 +94,7 @@ def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.quarantine:
         quarantine_posts(sources, warehouse)
         sources = clean_sources(sources, warehouse)
-    refresh.ingest_raw(sources, warehouse, options.years, options.run_date)
+    refresh.ingest_raw(sources, warehouse, options.years, options.run_date, options.allowed_loss)
 
 
 def run_build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,29 +138,34 @@ def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     logger.info("Added the years %s.", added)
 
 
+def run_reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export some years of posts again, and replace just those in raw, staging and the facts."""
+    sources = read_sources(spark, options.sources)
+    backfill.reload_years(sources, _warehouse(spark, options), options.years, options.allowed_loss)
+
+
 def run_erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Erase deleted accounts from the snapshots, and unlink their posts in every layer."""
+    """Erase deleted accounts from the snapshots, marts and extracts, and unlink their posts in every layer."""
     for (layer, name), count in erasure.erase_deleted_users(_warehouse(spark, options)).items():
         logger.info("%s.%s: %d rows removed or changed.", layer, name, count)
 
 
-def run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a SQL query on the warehouse's tables, or list their names."""
+def run_statement(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query, opening only the months that its conditions allow; or list the tables' names."""
     warehouse = _warehouse(spark, options)
-    names = catalog.attach(warehouse)
-    if options.query and options.range:
-        _deliver(sql_in_range(warehouse, options.query, *options.range), options)
-    elif options.query:
-        _deliver(spark.sql(options.query), options)
+    if options.query:
+        _deliver((scan_costs if options.dry_run else run_sql)(warehouse, options.query, options.range), options)
     else:
-        print(*names, sep="\n")
+        print(*catalog.attach(warehouse), sep="\n")
 
 
 def run_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one report on a warehouse or a source folder. A failed data test gives exit status 1."""
     if options.report in SOURCE_REPORTS and not options.sources:
         raise SystemExit(f"{options.report} reads the sources; give --sources.")
-    result = (REPORTS | SOURCE_REPORTS)[options.report](spark, options.sources or _warehouse(spark, options))
+    if options.report in WAREHOUSE_REPORTS and not options.storage:
+        raise SystemExit(f"{options.report} reads a warehouse; give --storage.")
+    result = _ALL_REPORTS[options.report](spark, options.sources or _warehouse(spark, options))
     if "passed" not in result.columns:
         _deliver(result, options)
         return
@@ -201,10 +211,9 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 def _checked_sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
     """The sources, once their columns are known to be right."""
-    schema_report = declared_schema_check(warehouse.spark, options.sources)
-    faults = schema_report.where("status IN ('missing', 'type_mismatch')").collect()
-    if faults:
-        listed = ", ".join(f"{fault.table_name}.{fault.column_name} ({fault.status})" for fault in faults)
+    drifted = drifted_source_files(warehouse.spark, options.sources).where("status != 'extra'")
+    if faults := drifted.groupBy("table_name", "column_name", "status").agg(F.min("path")).collect():
+        listed = ", ".join(f"{table}.{column} ({status}, as in {path})" for table, column, status, path in faults)
         raise CheckFailed(f"The sources do not have the declared columns: {listed}.")
     sources = read_sources(warehouse.spark, options.sources)
     for stale in check_freshness(sources, options.run_date).where("NOT passed").collect():
@@ -230,7 +239,7 @@ def _years(text: str) -> range:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, storage, loading, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session, storage, loading, gate, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--master", help="Spark master; leave out under spark-submit")
     session.add_argument("--name", default="askmill", help="prefix of the catalog databases")
     storage.add_argument("--storage", required=True, help=_STORAGE_HELP)
@@ -238,6 +247,13 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--run-date", type=date.fromisoformat, required=True, help="date of the snapshots")
     loading.add_argument("--years", type=_years, default=YEARS, help="years of posts, as in 2008-2022")
     loading.add_argument("--quarantine", action="store_true", help="set faulty posts aside first")
+    gate.add_argument(
+        "--allowed-loss",
+        type=int,
+        default=ALLOWED_LOSS,
+        metavar="PERCENT",
+        help="hold an export in which a year or snapshot has lost more of its rows; 100 lets any pass",
+    )
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--rows", type=int, default=50, help="rows to print when there is no --output")
 
@@ -250,11 +266,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=function)
         return sub
 
-    sub = command("refresh", run_refresh, storage, loading)
+    sub = command("refresh", run_refresh, storage, loading, gate)
     sub.add_argument("--years-per-step", type=int, help="land posts in restartable groups of years")
     sub.add_argument("--history", action="store_true", help="also update the user and tag histories")
 
-    command("ingest", run_ingest, storage, loading)
+    command("ingest", run_ingest, storage, loading, gate)
 
     sub = command("build", run_build, storage)
     sub.add_argument("layer", choices=("staging", "marts", "analytics"))
@@ -273,18 +289,23 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
     sub.add_argument("--years", type=_years, required=True, help="the wider span of years, as in 2007-2024")
 
-    sub = command("sql", run_sql, storage, output)
+    sub = command("reload", run_reload, storage, gate)
+    sub.add_argument("--sources", required=True, help=_SOURCES_HELP)
+    sub.add_argument("--years", type=_years, required=True, help="the years to replace, as in 2015 or 2015-2016")
+
+    sub = command("sql", run_statement, storage, output)
     sub.add_argument("query", nargs="?", help="as in 'SELECT count(*) FROM askmill_marts.fact_answers'")
     sub.add_argument(
         "--range",
         nargs=2,
         type=datetime.fromisoformat,
         metavar=("START", "END"),
-        help="limit the facts to these UTC creation times; the query then names tables without a database",
+        help="limit the facts to these UTC creation times",
     )
+    sub.add_argument("--dry-run", action="store_true", help="only show the folders, files and bytes it would open")
 
     sub = command("report", run_report, output)
-    sub.add_argument("report", choices=sorted(REPORTS | SOURCE_REPORTS))
+    sub.add_argument("report", choices=sorted(_ALL_REPORTS))
     origin = sub.add_mutually_exclusive_group(required=True)
     origin.add_argument("--storage", help=_STORAGE_HELP)
     origin.add_argument("--sources", help=_SOURCES_HELP)

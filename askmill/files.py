@@ -1,5 +1,7 @@
 """Small marker files and folder listings, on any file system that Spark can reach."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,13 @@ class Files:
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> dict:
+        """A small file's JSON object; empty if the file does not exist, or its write was cut short."""
+        try:
+            return json.loads(self.read_text(path))
+        except json.JSONDecodeError:
+            return {}
+
     def write_text(self, path: str, text: str = "") -> None:
         self.write_bytes(path, text.encode())
 

@@ -87,6 +87,11 @@ def new_year(year: int) -> Column:
     return instant(datetime(year, 1, 1))
 
 
+def in_range(column: str, start: datetime, end: datetime) -> Column:
+    """Whether a timestamp column lies from ``start`` up to but not including ``end``; null for a null time."""
+    return (F.col(column) >= instant(start)) & (F.col(column) < instant(end))
+
+
 def in_years(column: str, years: Iterable[int]) -> Column:
     """Whether a timestamp column lies in one of the UTC years; null for a null time.
 

@@ -1,47 +1,86 @@
-"""Widening the years that a warehouse holds, without a full refresh."""
+"""Adding or replacing single years of posts, without a full refresh.
 
-from collections.abc import Iterable
+Other years' landed and raw files are untouched, and staging and the facts are rewritten only in the
+months concerned. Every table ends as a full refresh would leave it, and after a stop the same call
+does the rest, and doubles nothing.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import partial
 
 from askmill.parallel import run_together
 from askmill.plans import incremental, refresh
 from askmill.plans.journal import RunJournal, finished_run
 from askmill.plans.staging import stage_answers
-from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, STAGED
+from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
+from askmill.quality.completeness import check_exports
 from askmill.sources.folder import Sources
-from askmill.sources.schemas import ANSWERS, QUESTIONS
+from askmill.sources.layout import Table
+from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
 
 def widen_years(sources: Sources, warehouse: Warehouse, years: Iterable[int]) -> list[int]:
     """Land those of ``years`` that the warehouse lacks, carry them through to the facts, and return them.
 
-    Staging and the facts are rewritten only in the months that change; a newly landed state of a
-    question can take it out of an old month. The years are recorded last, so after a stop the same
-    call does the rest, and doubles nothing.
+    A newly landed state of a question can take it out of an old month. The years are recorded last.
     """
     loaded, run_date = finished_run(warehouse)
-    missing = sorted(set(years) - set(loaded))
-    if not missing:
-        return []
-    widened = sorted(loaded + missing)
-
-    def land(name: str) -> DataFrame:
-        warehouse.landing.export_by_year(name, sources[name], missing)
-        refresh.load_raw_posts(warehouse, name, widened)
-        return warehouse.landing.load_years(name, missing)
-
-    def add_questions() -> None:
-        incremental.merge_questions(warehouse, land(QUESTIONS))
-        incremental.update_fact(warehouse, FACT_QUESTIONS)
-
-    def add_answers() -> None:
-        # The new years' months hold no other answers, so they are replaced rather than added to.
-        rows = stage_answers(land(ANSWERS))
-        warehouse.replace_months(STAGED[ANSWERS], incremental.distinct_months(rows), rows)
-        incremental.update_fact(warehouse, FACT_ANSWERS)
-
-    run_together(warehouse.spark, [add_questions, add_answers])
-    RunJournal(warehouse, widened, run_date).finish()
+    if missing := sorted(set(years) - set(loaded)):
+        _land(sources, warehouse, missing)
+        _load(warehouse, missing)
+        RunJournal.record(warehouse, sorted(loaded + missing), run_date)
     return missing
+
+
+def reload_years(sources: Sources, warehouse: Warehouse, years: Iterable[int], allowed_loss: int | None = None) -> None:
+    """Replace some of the warehouse's years by what the sources have now, as after a correction there.
+
+    A question whose newest row has gone falls back to an older one, even of another year. With an
+    ``allowed_loss`` in percent, an export that has lost more of a year raises ``ExportHeld`` and loads nothing.
+    """
+    years, (loaded, _) = sorted(set(years)), finished_run(warehouse)
+    if unknown := [year for year in years if year not in loaded]:
+        raise ValueError(f"The warehouse does not hold {unknown}; add them with a backfill.")
+    if years:
+        _land(sources, warehouse, years)
+        if allowed_loss is not None:
+            check_exports(warehouse, years, None, allowed_loss)
+        _load(warehouse, years)
+
+
+def _land(sources: Sources, warehouse: Warehouse, years: Sequence[int]) -> None:
+    exports = [partial(warehouse.landing.export_by_year, name, sources[name], years) for name in POST_SOURCES]
+    run_together(warehouse.spark, exports)
+
+
+def _load(warehouse: Warehouse, years: Sequence[int]) -> None:
+    run_together(warehouse.spark, [partial(load, warehouse, years) for load in (_load_questions, _load_answers)])
+
+
+def _load_questions(warehouse: Warehouse, years: Sequence[int]) -> None:
+    raw, staged = RAW[QUESTIONS], STAGED[QUESTIONS]
+    rows = refresh.load_raw_years(warehouse, QUESTIONS, years)
+    if outdated := _stored_months(warehouse, staged, years):
+        # The questions staged there lose their rows, so those of other years compete again. Which years
+        # have any is found from two narrow columns, and only those are read in full.
+        ids = warehouse.read_periods(staged, outdated).select("id")
+        rivals = warehouse.read(raw).join(ids, "id", "left_semi")
+        others = {year for year in incremental.distinct_months(rivals, raw.period_of(rivals)) if year.year not in years}
+        rows = rows.unionByName(warehouse.read_periods(raw, others).join(ids, "id", "left_semi"))
+    incremental.merge_questions(warehouse, rows, replacing=outdated)
+    incremental.update_fact(warehouse, FACT_QUESTIONS)
+
+
+def _load_answers(warehouse: Warehouse, years: Sequence[int]) -> None:
+    rows = stage_answers(refresh.load_raw_years(warehouse, ANSWERS, years))
+    months = _stored_months(warehouse, STAGED[ANSWERS], years) | incremental.distinct_months(rows)
+    warehouse.replace_periods(STAGED[ANSWERS], months, rows)
+    incremental.update_fact(warehouse, FACT_ANSWERS)
+
+
+def _stored_months(warehouse: Warehouse, table: Table, years: Sequence[int]) -> set[date]:
+    """The months of those years in which the table has rows."""
+    calendar = [date(year, month, 1) for year in years for month in range(1, 13)]
+    return incremental.distinct_months(warehouse.read_periods(table, calendar))

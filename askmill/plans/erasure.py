@@ -1,8 +1,8 @@
-"""Erasing deleted accounts: their rows go from the snapshots, and their posts lose the link to them.
+"""Erasing deleted accounts: their own rows go from every layer, and their posts lose the link to them.
 
 The ids are recorded before anything is erased, so a run after a stop, or after a refresh has brought
-the values back, misses none. Only folders and months with an affected row are rewritten, and the
-earlier copies that tables keep for their readers are emptied. Rebuild the analytic marts afterwards.
+the values back, misses none. Only folders, years and months with an affected row are rewritten, never
+in place, and the earlier copies that are kept for readers are emptied. The results of streams are not covered.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmill.analytics.dashboard import drop_from_extract
+from askmill.analytics.marts import USER_ENGAGEMENT
 from askmill.parallel import run_together
 from askmill.plans.tables import DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED, USER_HISTORY
 from askmill.quality.quarantine import CLEAN, QUARANTINE
@@ -22,7 +24,7 @@ from askmill.sources.schemas import POST_SOURCES, USERS
 from askmill.sources.warehouse import Warehouse
 
 DELETED_USERS = Table("erasure", "deleted_users", cluster_by=("id",))
-LANDING = "landing"
+LANDING, EXTRACTS = "landing", "extracts"
 
 POST_TABLES = (
     *(layer[name] for layer in (RAW, STAGED, CLEAN, QUARANTINE) for name in POST_SOURCES),
@@ -30,6 +32,16 @@ POST_TABLES = (
     FACT_ANSWERS,
 )
 
+# The tables and extracts whose rows are accounts, and their names for the id.
+ACCOUNT_TABLES = {
+    RAW[USERS]: "id",
+    STAGED[USERS]: "id",
+    DIM_USERS: "user_id",
+    USER_HISTORY: "user_id",
+    USER_ENGAGEMENT: "user_id",
+}
+ACCOUNT_EXTRACTS = {"top_contributors": "user_id"}
+
 # Each link to an account, and the name that goes with it.
 LINKS = {"owner_user_id": "owner_display_name", "last_editor_user_id": "last_editor_display_name"}
 
@@ -40,7 +52,7 @@ Erase = Callable[[DataFrame], DataFrame]
 
 
 def erase_deleted_users(warehouse: Warehouse) -> dict[tuple[str, str], int]:
-    """Erase the accounts that a landed snapshot has and the raw users lack, from every layer.
+    """Erase the accounts that an earlier snapshot has and the raw users lack, from every layer.
 
     Returns the number of rows removed or changed, by layer and table.
     """
@@ -50,23 +62,24 @@ def erase_deleted_users(warehouse: Warehouse) -> dict[tuple[str, str], int]:
         (LANDING, USERS): partial(_erase_landed, warehouse, USERS, SNAPSHOT_DATE, partial(_remove, "id", deleted)),
         **{(LANDING, name): partial(_erase_landed, warehouse, name, YEAR, unlink) for name in POST_SOURCES},
     }
-    stored = dict.fromkeys(POST_TABLES, unlink) | {USER_HISTORY: partial(_remove, "user_id", deleted)}
-    for table, erase in stored.items():
+    accounts = {table: partial(_remove, column, deleted) for table, column in ACCOUNT_TABLES.items()}
+    for table, erase in (dict.fromkeys(POST_TABLES, unlink) | accounts).items():
         if warehouse.exists(table):
             steps[table.layer, table.name] = partial(_erase_stored, warehouse, table, erase)
-    counts = dict(zip(steps, run_together(warehouse.spark, steps.values())))
-    # Their current rows have no deleted account, but those from before the last refresh may.
-    for table in filter(warehouse.exists, (RAW[USERS], STAGED[USERS], DIM_USERS)):
-        warehouse.empty_spare_copies(table)
-    return counts
+    for name, column in ACCOUNT_EXTRACTS.items():
+        steps[EXTRACTS, name] = partial(_erase_published, warehouse, name, partial(_remove, column, deleted))
+    return dict(zip(steps, run_together(warehouse.spark, steps.values())))
 
 
 def _record_deleted(warehouse: Warehouse) -> DataFrame:
-    known = warehouse.landing.browse(USERS).select("id")
-    deleted = known.join(warehouse.read(RAW[USERS]).select("id"), "id", "left_anti")
+    known = warehouse.landing.browse(USERS)
+    if loaded := warehouse.state(RAW[USERS]).notes.get(SNAPSHOT_DATE):
+        # The raw users also lack the new accounts of a snapshot that has been landed but not loaded.
+        known = known.where(F.col(SNAPSHOT_DATE) < date.fromisoformat(loaded))
+    deleted = known.select("id").join(warehouse.read(RAW[USERS]).select("id"), "id", "left_anti")
     if warehouse.exists(DELETED_USERS):
         deleted = deleted.union(warehouse.read(DELETED_USERS))
-    warehouse.write(DELETED_USERS, deleted.dropna().distinct())
+    warehouse.write(DELETED_USERS, materialize(deleted.dropna().distinct()))
     return warehouse.read(DELETED_USERS)
 
 
@@ -103,17 +116,22 @@ def _erase_landed(warehouse: Warehouse, name: str, folder_column: str, erase: Er
     landed = warehouse.landing.browse(name, merge_schemas=True)
     counts = _affected_rows(erase(landed), F.col(folder_column))
     if counts:
-        rows = materialize(_kept(erase(landed.where(F.col(folder_column).isin(list(counts))))))
+        rows = _kept(erase(landed.where(F.col(folder_column).isin(list(counts)))))
         warehouse.landing.replace_folders(name, rows, folder_column, set(counts))
+    warehouse.landing.empty_spare_copies(name)
     return sum(counts.values())
 
 
 def _erase_stored(warehouse: Warehouse, table: Table, erase: Erase) -> int:
     rows = warehouse.read(table)
-    counts = _affected_rows(erase(rows), table.month(rows) if table.month_of else F.lit(None))
-    if counts and table.month_of:
-        warehouse.replace_months(table, counts, _kept(erase(warehouse.read_months(table, counts))))
+    counts = _affected_rows(erase(rows), table.period_of(rows) if table.time_column else F.lit(None))
+    if counts and table.time_column:
+        warehouse.replace_periods(table, counts, _kept(erase(warehouse.read_periods(table, counts))), like=rows)
     elif counts:
-        warehouse.write(table, _kept(erase(rows)))
+        warehouse.write(table, _kept(erase(rows)), warehouse.state(table).notes, like=rows)
     warehouse.empty_spare_copies(table)
     return sum(counts.values())
+
+
+def _erase_published(warehouse: Warehouse, name: str, erase: Erase) -> int:
+    return drop_from_extract(warehouse, name, lambda rows: _kept(erase(rows)))

@@ -64,11 +64,11 @@ def merge_snapshot(warehouse: Warehouse, name: str, snapshot: DataFrame, snapsho
     _check_date_order(warehouse.read(table), snapshot_date)
 
     months = {None, snapshot_date.replace(day=1)}
-    recent = warehouse.read_months(table, months)
+    recent = warehouse.read_periods(table, months)
     ended_earlier = (F.col("valid_to") < snapshot_date).eqNullSafe(True)
     open_before = recent.where(~ended_earlier & (F.col("valid_from") < snapshot_date))
     versions = _advance_versions(history, open_before, snapshot, snapshot_date)
-    warehouse.replace_months(table, months, versions.union(recent.where(ended_earlier)))
+    warehouse.replace_periods(table, months, versions.union(recent.where(ended_earlier)))
 
 
 def _check_date_order(versions: DataFrame, snapshot_date: date) -> None:

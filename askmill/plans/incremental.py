@@ -3,6 +3,7 @@
 Each update can be repeated, also after a stop, and ends in the table that a rebuild would give.
 """
 
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,36 +23,38 @@ DISPLACED = "_displaced"
 _BATCHES = "batches"
 
 
-def merge_questions(warehouse: Warehouse, batch: DataFrame) -> None:
+def merge_questions(warehouse: Warehouse, batch: DataFrame, replacing: Set[date] = frozenset()) -> None:
     """Upsert exported question rows into the staging table, which is created if need be.
 
     A row takes the stored one's place only if it is newer, so batches may come in any order and
     any number of times. A question whose creation month changes leaves no copy in the old month.
+    The rows stored in the months of ``replacing`` do not count, and go in the same write.
     """
     table = STAGED[QUESTIONS]
     batch = batch.withColumn("id", F.coalesce("id", F.raise_error("A question to merge has no id.")))
     incoming = stage_questions(batch)
     if not warehouse.exists(table):
-        warehouse.write(table, incoming)
+        warehouse.write(table, incoming, like=batch)
         return
 
-    newer = materialize(newer_rows(incoming, stored_rivals(warehouse, batch)))
+    newer = materialize(newer_rows(incoming, stored_rivals(warehouse, batch, replacing)))
     arrives_in = month_bucket("creation_date")
     leaves = F.when(F.isnotnull(DISPLACED), F.col(DISPLACED)["month"]).otherwise(arrives_in)
     months = distinct_months(newer, F.explode(F.array(arrives_in, leaves)))
-    kept = warehouse.read_months(table, months).join(newer, "id", "left_anti")
-    warehouse.replace_months(table, months, kept.unionByName(newer.drop(DISPLACED)))
+    stored, arriving = warehouse.read_periods(table, months - replacing), newer.drop(DISPLACED)
+    rows = stored.join(newer, "id", "left_anti").unionByName(arriving)
+    warehouse.replace_periods(table, months | replacing, rows, like=stored.unionByName(arriving))
 
 
-def stored_rivals(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """The staged questions with an id of the batch.
+def stored_rivals(warehouse: Warehouse, batch: DataFrame, ignoring: Set[date] = frozenset()) -> DataFrame:
+    """The staged questions with an id of the batch, but for those of some months.
 
     Their months are found from two narrow columns, and only those months are read in full. The semi
     joins thin out the table before any shuffle when the batch is small.
     """
     table, ids = STAGED[QUESTIONS], batch.select("id").distinct()
     months = distinct_months(warehouse.read(table).join(ids, "id", "left_semi"))
-    return warehouse.read_months(table, months).join(ids, "id", "left_semi")
+    return warehouse.read_periods(table, months - ignoring).join(ids, "id", "left_semi")
 
 
 def newer_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -77,8 +80,8 @@ def add_rows(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str)
     if batch_id in added:
         return set()
     months = distinct_months(rows)
-    grown = warehouse.read_months(table, months).unionByName(rows)
-    warehouse.replace_months(table, months, grown, {_BATCHES: [*added, batch_id]})
+    grown = warehouse.read_periods(table, months).unionByName(rows)
+    warehouse.replace_periods(table, months, grown, {_BATCHES: [*added, batch_id]})
     return months
 
 
@@ -90,12 +93,12 @@ def update_fact(warehouse: Warehouse, fact: Table, verify: bool = False) -> set[
     """
     name, model = MART_MODELS[fact]
     staged, built_from = warehouse.state(STAGED[name]), warehouse.state(fact).notes.get(STAGED_VERSION, 0)
-    months = None if verify else staged.months_changed_since(built_from)
+    months = None if verify else staged.periods_changed_since(built_from)
     if months is None:
         wanted = _month_fingerprints(model(warehouse.read(STAGED[name])))
         months = {month for month, *_ in wanted ^ _month_fingerprints(warehouse.read(fact))}
-    rows = model(warehouse.read_months(STAGED[name], months))
-    warehouse.replace_months(fact, months, rows, {STAGED_VERSION: staged.version})
+    rows = model(warehouse.read_periods(STAGED[name], months))
+    warehouse.replace_periods(fact, months, rows, {STAGED_VERSION: staged.version})
     return months
 
 

@@ -1,33 +1,61 @@
 """A durable record of the steps that a refresh has finished."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from askmill.sources.schemas import YEARS
 from askmill.sources.warehouse import Warehouse
 
 _PARAMETERS = "parameters.json"
-_FINISHED = "finished"
+_FINISHED, _HELD = "finished", "held"
 _STEP_SUFFIX = ".done"
 
 
 class RunJournal:
-    """One run's folder of marker files, ``<root>/runs/<number>/``.
+    """One run's folder of marker files, ``<root>/runs/<number>/``."""
 
-    Opening the journal resumes the latest run if that is unfinished and had the same parameters and
-    ``inputs``. Otherwise a new run begins: finished steps would mix two sets of sources, or another
-    run in between may have replaced their tables.
-    """
-
-    def __init__(self, warehouse: Warehouse, years: Sequence[int], run_date: date, inputs: Mapping | None = None):
-        parameters = {"run_date": run_date.isoformat(), "years": list(years), "inputs": dict(inputs or {})}
+    def __init__(self, warehouse: Warehouse, number: int):
         self._files = warehouse.files
-        number = _latest_number(warehouse)
-        self.folder = _run_folder(warehouse, number)
-        if self._has(_FINISHED) or _parameters(warehouse, number) != parameters:
-            self.folder = _run_folder(warehouse, number + 1)
-            self._files.write_text(self._path(_PARAMETERS), json.dumps(parameters))
+        self.folder = f"{warehouse.root}/runs/{number:06d}"
+        self.parameters = self._files.read_json(self._path(_PARAMETERS))
+
+    @classmethod
+    def open(cls, warehouse: Warehouse, years: Sequence[int], run_date: date, inputs: Mapping) -> "RunJournal":
+        """Resume the latest run if that was stopped, and had the same years, date and ``inputs``.
+
+        Otherwise a new run begins: finished steps would mix two sets of sources, or another run in
+        between may have replaced their tables. A held run is never resumed, so its sources are exported again.
+        """
+        parameters = {"run_date": run_date.isoformat(), "years": list(years), "inputs": dict(inputs)}
+        latest = cls(warehouse, _latest_number(warehouse))
+        if latest.parameters == parameters and not latest.is_finished and not latest.is_held:
+            return latest
+        return cls._begin(warehouse, parameters)
+
+    @classmethod
+    def record(cls, warehouse: Warehouse, years: Sequence[int], run_date: date) -> "RunJournal":
+        """Note the years and date of a run that has no steps to resume. It is finished by its one write."""
+        return cls._begin(warehouse, {"run_date": run_date.isoformat(), "years": list(years), _FINISHED: True})
+
+    @classmethod
+    def _begin(cls, warehouse: Warehouse, parameters: dict) -> "RunJournal":
+        run = cls(warehouse, _latest_number(warehouse) + 1)
+        run._files.write_text(run._path(_PARAMETERS), json.dumps(parameters))
+        run.parameters = parameters
+        return run
+
+    @property
+    def run_date(self) -> date:
+        return date.fromisoformat(self.parameters["run_date"])
+
+    @property
+    def is_finished(self) -> bool:
+        return _FINISHED in self.parameters or self._has(_FINISHED)
+
+    @property
+    def is_held(self) -> bool:
+        return self._has(_HELD)
 
     def is_done(self, step: str) -> bool:
         return self._has(step + _STEP_SUFFIX)
@@ -38,6 +66,10 @@ class RunJournal:
     def finish(self) -> None:
         self._files.write_text(self._path(_FINISHED))
 
+    def hold(self) -> None:
+        """End a run that has loaded nothing. The warehouse is again that of the run before."""
+        self._files.write_text(self._path(_HELD))
+
     def _has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -47,33 +79,40 @@ class RunJournal:
 
 def latest_years(warehouse: Warehouse) -> range:
     """The span of years that the latest run loaded, or the default one if there has been no run."""
-    years = _parameters(warehouse, _latest_number(warehouse)).get("years") or YEARS
+    years = next((run.parameters["years"] for run in _loading_runs(warehouse)), YEARS)
     return range(years[0], years[-1] + 1)
 
 
 def latest_run_date(warehouse: Warehouse) -> date | None:
     """The run date of the latest run, if there has been one."""
-    text = _parameters(warehouse, _latest_number(warehouse)).get("run_date")
-    return date.fromisoformat(text) if text else None
+    return next((run.run_date for run in _loading_runs(warehouse)), None)
 
 
 def finished_run(warehouse: Warehouse) -> tuple[list[int], date]:
     """The years and the run date of the latest run, which must have finished."""
-    number = _latest_number(warehouse)
-    if not warehouse.files.exists(f"{_run_folder(warehouse, number)}/{_FINISHED}"):
+    run = next(_loading_runs(warehouse), None)
+    if run is None or not run.is_finished:
         raise ValueError(f"Finish a refresh of {warehouse.root} first.")
-    return _parameters(warehouse, number)["years"], latest_run_date(warehouse)
+    return run.parameters["years"], run.run_date
 
 
-def _latest_number(warehouse: Warehouse) -> int:
-    names = warehouse.files.names(f"{warehouse.root}/runs")
-    return max((int(name) for name in names if name.isdigit()), default=0)
+def held_dates(warehouse: Warehouse) -> set[date]:
+    """The run dates whose latest attempt was held, so that what is landed under them cannot be trusted."""
+    latest_attempts = {run.run_date: run for run in reversed(list(_runs(warehouse)))}
+    return {day for day, run in latest_attempts.items() if run.is_held}
 
 
-def _run_folder(warehouse: Warehouse, number: int) -> str:
-    return f"{warehouse.root}/runs/{number:06d}"
+def _runs(warehouse: Warehouse) -> Iterator[RunJournal]:
+    """Newest first, without any that was stopped in its very first write."""
+    runs = (RunJournal(warehouse, number) for number in range(_latest_number(warehouse), 0, -1))
+    return (run for run in runs if run.parameters)
 
 
-def _parameters(warehouse: Warehouse, number: int) -> dict:
-    text = warehouse.files.read_text(f"{_run_folder(warehouse, number)}/{_PARAMETERS}")
-    return json.loads(text or "{}")
+def _loading_runs(warehouse: Warehouse) -> Iterator[RunJournal]:
+    """The runs that have, or may have, loaded tables."""
+    return (run for run in _runs(warehouse) if not run.is_held)
+
+
+def _latest_number(warehouse: Warehouse) -> int:
+    names = warehouse.files.names(f"{warehouse.root}/runs")
+    return max((int(name) for name in names if name.isdigit()), default=0)

@@ -15,8 +15,8 @@ from askmill.functions.measures import row_count, total
 from askmill.functions.time import extract_year, month_bucket
 from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
-from askmill.plans import backfill, erasure, history, lookups, marts, ranges, refresh, staging
-from askmill.plans.journal import latest_run_date
+from askmill.plans import backfill, erasure, history, lookups, marts, refresh, staging, statements
+from askmill.plans.journal import held_dates, latest_run_date
 from askmill.plans.star import Origin, Star
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.plans.totals import control_totals, mart_totals, warehouse_totals
@@ -50,17 +50,46 @@ LAST_RUN_DATE = date(2024, 3, 1)
 THREADS_REPORT = """
     WITH threads AS (
         SELECT question_id, count(*) AS answer_rows, sum(score) AS answer_score, max(reputation) AS reputation
-        FROM fact_answers LEFT JOIN dim_users ON user_id = owner_user_id
+        FROM {marts}.fact_answers LEFT JOIN {marts}.dim_users ON user_id = owner_user_id
         GROUP BY question_id
     )
     SELECT question_id, q.creation_date, asker.display_name AS asker_name,
         coalesce(answer_rows, 0) AS answer_rows, coalesce(answer_score, 0) AS answer_score,
         threads.reputation AS top_answerer_reputation
-    FROM fact_questions q
+    FROM {marts}.fact_questions q
     LEFT JOIN threads USING (question_id)
-    LEFT JOIN dim_users asker ON asker.user_id = q.owner_user_id
+    LEFT JOIN {marts}.dim_users asker ON asker.user_id = q.owner_user_id
 """
 
+# Statements that carry their own conditions on time. Each selects a creation time and a measure.
+TIMED_STATEMENTS = {
+    "range": """
+        SELECT creation_date, score FROM {marts}.fact_answers
+        WHERE creation_date >= TIMESTAMP '2016-03-15 12:00:00Z' AND creation_date < TIMESTAMP '2016-07-01 00:00:00Z'
+    """,
+    "since": """
+        SELECT creation_date, reputation FROM {trusted}.users WHERE creation_date >= TIMESTAMP '2022-06-01 00:00:00Z'
+    """,
+    "either": """
+        SELECT creation_date, score FROM {trusted}.posts_questions
+        WHERE creation_date < TIMESTAMP '2009-01-01 00:00:00Z'
+            OR creation_date >= TIMESTAMP '2020-12-01 00:00:00Z' AND creation_date < TIMESTAMP '2021-01-01 00:00:00Z'
+    """,
+    "joined": """
+        SELECT q.creation_date, a.score
+        FROM {marts}.fact_questions q
+        LEFT JOIN {trusted}.posts_answers a ON a.parent_id = q.question_id
+            AND a.creation_date >= TIMESTAMP '2019-04-01 00:00:00Z'
+            AND a.creation_date < TIMESTAMP '2020-07-01 00:00:00Z'
+        WHERE q.creation_date >= TIMESTAMP '2019-01-01 00:00:00Z' AND q.creation_date < TIMESTAMP '2020-01-01 00:00:00Z'
+    """,
+    "mixed": """
+        SELECT creation_date, score FROM {marts}.fact_answers
+        WHERE creation_date >= TIMESTAMP '2015-01-01 00:00:00Z' AND creation_date < TIMESTAMP '2016-01-01 00:00:00Z'
+            OR score < 0
+    """,
+}
+
 
 class PlannedStop(Exception):
     """Raised to interrupt a refresh during a restart drill."""
@@ -117,22 +146,26 @@ def backfill_new_years(spark: SparkSession, source_dir: str, years: range = rang
 def erase_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a warehouse that also has the archived users, and erase the accounts deleted since.
 
-    Returns, for each table that held any, its rows erased, and its rows and links afterwards.
+    Returns, for each landed source and each table of posts, its rows erased, and its rows and links afterwards.
     """
     warehouse = Warehouse.scratch(spark)
     warehouse.landing.export_archive(USERS, read_archive(spark, source_dir, USERS))
     refresh.full_refresh(read_sources(spark, source_dir), warehouse, YEARS, RUN_DATE)
+    posts = {(table.layer, table.name): table for table in erasure.POST_TABLES}
 
     def summary(layer: str, name: str, erased: int) -> DataFrame:
-        stored = {(table.layer, table.name): table for table in erasure.POST_TABLES}.get((layer, name))
-        rows = warehouse.read(stored) if stored else warehouse.landing.browse(name)
+        rows = warehouse.landing.browse(name) if layer == erasure.LANDING else warehouse.read(posts[layer, name])
         owned, edited = (F.count(link) if link in rows.columns else F.lit(None).cast("long") for link in erasure.LINKS)
         counts = rows.agg(row_count().alias("row_count"), owned.alias("owned_rows"), edited.alias("edited_rows"))
         return labelled(
             counts.select(F.lit(erased).cast("long").alias("erased_rows"), "*"), layer=layer, table_name=name
         )
 
-    return stack(summary(*table, erased) for table, erased in erasure.erase_deleted_users(warehouse).items())
+    return stack(
+        summary(layer, name, erased)
+        for (layer, name), erased in erasure.erase_deleted_users(warehouse).items()
+        if layer == erasure.LANDING or (layer, name) in posts
+    )
 
 
 def sql_time_range_report(
@@ -142,13 +175,39 @@ def sql_time_range_report(
     end: datetime = datetime(2020, 1, 1),
 ) -> DataFrame:
     """Store the facts and the users, and run ``THREADS_REPORT`` on the posts of a time range."""
-    raw = {name: read_as_raw(spark, source_dir, name) for name in (QUESTIONS, ANSWERS, USERS)}
-    tables = {
-        FACT_QUESTIONS: marts.fact_questions(staging.stage_questions(raw[QUESTIONS])),
-        FACT_ANSWERS: marts.fact_answers(raw[ANSWERS]),
-        DIM_USERS: marts.dim_users(raw[USERS]),
-    }
-    return ranges.sql_in_range(_filled(spark, tables), THREADS_REPORT, start, end)
+    warehouse = _with_tables(spark, source_dir, FACT_QUESTIONS, FACT_ANSWERS, DIM_USERS)
+    return statements.run_sql(warehouse, _on_databases(warehouse, THREADS_REPORT), (start, end))
+
+
+def plain_sql_month_pruning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the five monthly tables, run the ``TIMED_STATEMENTS``, and total each one's result by month."""
+    warehouse = _with_monthly_tables(spark, source_dir)
+
+    def by_month(statement: str) -> DataFrame:
+        rows = statements.run_sql(warehouse, _on_databases(warehouse, statement)).toDF("created", "measure")
+        months = rows.groupBy(month_bucket("created").alias("creation_month"))
+        return months.agg(row_count().alias("row_count"), total("measure").alias("measure_sum"))
+
+    return stack(labelled(by_month(statement), statement_name=name) for name, statement in TIMED_STATEMENTS.items())
+
+
+def sql_months_opened(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A dry run of the ``TIMED_STATEMENTS``: how many month folders each would open of each table."""
+    warehouse = _with_monthly_tables(spark, source_dir)
+    costs = stack(
+        labelled(statements.scan_costs(warehouse, _on_databases(warehouse, statement)), statement_name=name)
+        for name, statement in TIMED_STATEMENTS.items()
+    )
+    return costs.select("statement_name", "layer", "table_name", F.col("folders").alias("months_opened"))
+
+
+def _with_monthly_tables(spark: SparkSession, source_dir: str) -> Warehouse:
+    staged = (STAGED[name] for name in (QUESTIONS, ANSWERS, USERS))
+    return _with_tables(spark, source_dir, *staged, FACT_QUESTIONS, FACT_ANSWERS)
+
+
+def _on_databases(warehouse: Warehouse, statement: str) -> str:
+    return statement.format(trusted=warehouse.database("trusted"), marts=warehouse.database("marts"))
 
 
 def ingest_raw(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -198,11 +257,12 @@ def load_raw_snapshots(
 
 def build_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the four staging tables from stored raw tables; return control totals by month."""
-    warehouse = _filled(spark, {RAW[name]: read_as_raw(spark, source_dir, name) for name in RAW})
+    warehouse = Warehouse.scratch(spark)
+    warehouse.write_all({RAW[name]: read_as_raw(spark, source_dir, name) for name in RAW})
     refresh.build_staging(warehouse)
 
     def by_month(table: Table) -> DataFrame:
-        month = month_bucket(table.month_of) if table.month_of else F.lit(None)
+        month = month_bucket(table.time_column) if table.time_column else F.lit(None)
         label = F.coalesce(F.left(month.cast("string"), F.lit(7)), F.lit("none"))
         return control_totals(warehouse.read(table), table.name, label.alias("partition_month"))
 
@@ -234,7 +294,7 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_warehouse(spark: SparkSession, source_dir: str, names: Iterable[str] = SCHEMAS) -> Warehouse:
     """A scratch warehouse whose staging tables are built straight from the sources."""
-    return _filled(spark, {STAGED[name]: _staged(spark, source_dir, name) for name in names})
+    return _with_tables(spark, source_dir, *(STAGED[name] for name in names))
 
 
 def stage_questions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,31 +319,27 @@ def stage_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored user dimension."""
-    return _with_mart(spark, source_dir, DIM_USERS).read(DIM_USERS)
+    return _with_tables(spark, source_dir, DIM_USERS).read(DIM_USERS)
 
 
 def dim_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored tag dimension."""
-    return _with_mart(spark, source_dir, DIM_TAGS).read(DIM_TAGS)
+    return _with_tables(spark, source_dir, DIM_TAGS).read(DIM_TAGS)
 
 
 def fact_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored question fact, with its acceptance flag and days active."""
-    return _with_mart(spark, source_dir, FACT_QUESTIONS).read(FACT_QUESTIONS)
+    return _with_tables(spark, source_dir, FACT_QUESTIONS).read(FACT_QUESTIONS)
 
 
 def fact_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored answer fact, with its flag for community-owned answers."""
-    return _with_mart(spark, source_dir, FACT_ANSWERS).read(FACT_ANSWERS)
+    return _with_tables(spark, source_dir, FACT_ANSWERS).read(FACT_ANSWERS)
 
 
 def bridge_question_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view that links the current state of each question to the tag dimension."""
-    inputs = {
-        STAGED[QUESTIONS]: _staged(spark, source_dir, QUESTIONS),
-        DIM_TAGS: marts.dim_tags(_staged(spark, source_dir, TAGS)),
-    }
-    return refresh.expose_bridge(_filled(spark, inputs))
+    return refresh.expose_bridge(_with_tables(spark, source_dir, STAGED[QUESTIONS], DIM_TAGS))
 
 
 def question_version_ranks(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -298,7 +354,7 @@ def read_month_range(
     end: datetime = datetime(2016, 2, 10),
 ) -> DataFrame:
     """Store the question fact and read a span of UTC time from it, opening only its months."""
-    asked = _with_mart(spark, source_dir, FACT_QUESTIONS).read_range(FACT_QUESTIONS, start, end)
+    asked = _with_tables(spark, source_dir, FACT_QUESTIONS).read_range(FACT_QUESTIONS, start, end)
     return asked.select("question_id", "owner_user_id", "title", "score", "creation_date")
 
 
@@ -351,29 +407,28 @@ def _changes_since(
 
 def _previous_run_date(warehouse: Warehouse, name: str) -> date:
     loaded = latest_run_date(warehouse) or date.min
-    earlier = [day for day in warehouse.landing.snapshot_dates(name) if day < loaded]
+    earlier = sorted(day for day in set(warehouse.landing.snapshot_dates(name)) - held_dates(warehouse) if day < loaded)
     if not earlier:
         raise ValueError(f"No snapshot of {name} was landed before the latest refresh.")
     return earlier[-1]
 
 
-def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return staging.STAGING_MODELS[name](read_as_raw(spark, source_dir, name))
-
-
-def _with_mart(spark: SparkSession, source_dir: str, table: Table) -> Warehouse:
-    """A scratch warehouse with one fact or dimension, whose staging model is not stored."""
-    name, model = refresh.MART_MODELS[table]
-    if name == QUESTIONS:
-        # The fact has no bodies, so they need not pass through the deduplication.
-        columns = [column for column in SCHEMAS[name].names if column != "body"]
-        staged = staging.latest_questions(read_as_raw(spark, source_dir, name), columns)
-    else:
-        staged = _staged(spark, source_dir, name)
-    return _filled(spark, {table: model(staged)})
-
-
-def _filled(spark: SparkSession, tables: dict[Table, DataFrame]) -> Warehouse:
+def _with_tables(spark: SparkSession, source_dir: str, *tables: Table) -> Warehouse:
+    """A scratch warehouse with just these staging tables, facts and dimensions, each built from its source."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.write_all(tables)
+
+    def build(table: Table) -> None:
+        if table not in refresh.MART_MODELS:
+            refresh.write_staged(warehouse, table.name, read_as_raw(spark, source_dir, table.name))
+            return
+        name, model = refresh.MART_MODELS[table]
+        raw = read_as_raw(spark, source_dir, name)
+        if name == QUESTIONS:
+            # The fact has no bodies, so they need not pass through the deduplication.
+            staged = staging.latest_questions(raw, [column for column in SCHEMAS[name].names if column != "body"])
+        else:
+            staged = staging.STAGING_MODELS[name](raw)
+        warehouse.write(table, model(staged), like=model(raw))
+
+    run_together(spark, [partial(build, table) for table in tables])
     return warehouse

@@ -17,9 +17,11 @@ from askmill.plans import marts
 from askmill.plans.journal import RunJournal
 from askmill.plans.staging import STAGING_MODELS
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
+from askmill.quality.completeness import ExportHeld, check_exports
 from askmill.quality.quarantine import clean_sources, quarantine_posts
 from askmill.sources.folder import Sources
 from askmill.sources.identity import source_identity
+from askmill.sources.landing import SNAPSHOT_DATE
 from askmill.sources.layout import Table
 from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS, SNAPSHOT_SOURCES, TAGS, USERS
 from askmill.sources.warehouse import Warehouse
@@ -50,6 +52,7 @@ def full_refresh(
     before_step: Callable[[str], None] = lambda step: None,
     quarantine: bool = False,
     later_stages: Sequence[Stage] = (),
+    allowed_loss: int | None = None,
 ) -> list[str]:
     """Rebuild the whole warehouse from the sources, and return the names of the steps that ran.
 
@@ -58,10 +61,13 @@ def full_refresh(
     ``years_per_step`` lands the posts in several steps, which loses less work in a stop but scans
     the source once for each. ``before_step`` is told each step's name, and may raise to stop.
     ``later_stages`` run after the star schema, as part of the same resumable run.
+
+    With an ``allowed_loss`` in percent, the landed rows are first counted against the raw tables. If
+    any year or snapshot has lost more, ``ExportHeld`` is raised and no table is replaced.
     """
     years = sorted(set(years))
     identities = run_together(warehouse.spark, [partial(source_identity, rows) for rows in sources.values()])
-    journal = RunJournal(warehouse, years, run_date, dict(zip(sources, identities), quarantine=quarantine))
+    journal = RunJournal.open(warehouse, years, run_date, dict(zip(sources, identities), quarantine=quarantine))
 
     def run(name: str, step: Callable[[], object]) -> str:
         before_step(name)
@@ -80,6 +86,7 @@ def full_refresh(
         sources = clean_sources(sources, warehouse)
     for stage in (
         _landing_stage(sources, warehouse, years, run_date, years_per_step),
+        _check_stage(warehouse, journal, years, run_date, allowed_loss),
         _load_stage(warehouse, years, run_date),
         _staging_stage(warehouse),
         _marts_stage(warehouse),
@@ -91,13 +98,19 @@ def full_refresh(
     return finished
 
 
-def ingest_raw(sources: Sources, warehouse: Warehouse, years: Iterable[int], run_date: date) -> None:
-    """Land the four sources, then load the raw layer from the landed files."""
+def ingest_raw(
+    sources: Sources, warehouse: Warehouse, years: Iterable[int], run_date: date, allowed_loss: int | None = None
+) -> None:
+    """Land the four sources, check them as ``full_refresh`` does, and load the raw layer from the landed files."""
     years = sorted(set(years))
     # This run is never resumed, and it leaves no stopped refresh in a state to be resumed either.
-    RunJournal(warehouse, years, run_date).finish()
-    run_together(warehouse.spark, _landing_stage(sources, warehouse, years, run_date).values())
-    run_together(warehouse.spark, _load_stage(warehouse, years, run_date).values())
+    journal = RunJournal.record(warehouse, years, run_date)
+    for stage in (
+        _landing_stage(sources, warehouse, years, run_date),
+        _check_stage(warehouse, journal, years, run_date, allowed_loss),
+        _load_stage(warehouse, years, run_date),
+    ):
+        run_together(warehouse.spark, stage.values())
 
 
 def build_staging(warehouse: Warehouse, names: Iterable[str] = SCHEMAS) -> None:
@@ -116,14 +129,29 @@ def load_raw_posts(warehouse: Warehouse, name: str, years: Iterable[int]) -> Non
     warehouse.write(RAW[name], warehouse.landing.load_years(name, years))
 
 
+def load_raw_years(warehouse: Warehouse, name: str, years: Sequence[int]) -> DataFrame:
+    """Add or replace some years of a raw post table from their slices, and return their rows.
+
+    The files of other years are untouched. A column that only the slices have is added to the table.
+    """
+    periods, slices = [date(year, 1, 1) for year in years], warehouse.landing.load_years(name, years)
+    warehouse.replace_periods(RAW[name], periods, slices, merge_columns=True)
+    return warehouse.read_periods(RAW[name], periods)
+
+
 def load_raw_snapshot(warehouse: Warehouse, name: str, run_date: date) -> None:
     """Replace the raw users or tags by the snapshot of one run date, even if later ones exist."""
-    warehouse.write(RAW[name], warehouse.landing.load_snapshot(name, run_date))
+    warehouse.write(RAW[name], warehouse.landing.load_snapshot(name, run_date), {SNAPSHOT_DATE: run_date.isoformat()})
 
 
 def build_staged_table(warehouse: Warehouse, name: str) -> None:
     """Rebuild one staging table from its raw table."""
-    warehouse.write(STAGED[name], STAGING_MODELS[name](warehouse.read(RAW[name])))
+    write_staged(warehouse, name, warehouse.read(RAW[name]))
+
+
+def write_staged(warehouse: Warehouse, name: str, raw: DataFrame) -> None:
+    """Store the staging model of some raw rows. Their keys choose the files' ranges, so the model runs once."""
+    warehouse.write(STAGED[name], STAGING_MODELS[name](raw), like=raw)
 
 
 def build_mart(warehouse: Warehouse, table: Table) -> None:
@@ -164,6 +192,19 @@ def _landing_stage(
     }
 
 
+def _check_stage(
+    warehouse: Warehouse, journal: RunJournal, years: Sequence[int], run_date: date, allowed_loss: int | None
+) -> Stage:
+    def check() -> None:
+        try:
+            check_exports(warehouse, years, run_date, allowed_loss)
+        except ExportHeld:
+            journal.hold()
+            raise
+
+    return {} if allowed_loss is None else {"check_exports": check}
+
+
 def _load_stage(warehouse: Warehouse, years: Sequence[int], run_date: date) -> Stage:
     posts = {f"load_{name}": partial(load_raw_posts, warehouse, name, years) for name in POST_SOURCES}
     return posts | {

@@ -1,9 +1,15 @@
 """Every table of the warehouse, with its layout."""
 
 from askmill.sources.layout import Table
-from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, TAGS, USERS
+from askmill.sources.schemas import ANSWERS, QUESTIONS, TAGS, USERS
 
-RAW = {name: Table("raw", name) for name in SCHEMAS}
+# Posts are filed as they are landed, so that single years can be added or replaced.
+RAW = {
+    QUESTIONS: Table("raw", QUESTIONS, "creation_date", period="year"),
+    ANSWERS: Table("raw", ANSWERS, "creation_date", period="year"),
+    USERS: Table("raw", USERS),
+    TAGS: Table("raw", TAGS),
+}
 
 STAGED = {
     QUESTIONS: Table("trusted", QUESTIONS, "creation_date", ("owner_user_id", "id")),

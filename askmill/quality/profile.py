@@ -1,51 +1,15 @@
 """Column-by-column descriptions of a table, each from a single scan."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegralType, StructField, TimestampType
 
 from askmill.functions.measures import or_zero, row_count, total
 
-_SCHEMA_REPORT = (
-    "table_name string, column_name string, declared_type string, actual_type string, status string"
-)
-
 # A SHA-256 digest has this many hexadecimal digits, so only longer texts gain from one.
 _DIGEST_LENGTH = 64
 
 
-def compare_schemas(
-    spark: SparkSession, declared: Mapping[str, StructType], actual: Mapping[str, Sequence[StructType]]
-) -> DataFrame:
-    """One row per table and column on either side, with its types and status. Order is ignored.
-
-    ``actual`` has the schemas of all a table's files. Where they differ, the worst is reported: a
-    column that any file has in another type, or else that any file lacks.
-    """
-    report = []
-    for table, schema in declared.items():
-        expected, files = _types(schema), [_types(found) for found in actual[table]]
-        for column in dict.fromkeys(name for types in (expected, *files) for name in types):
-            wanted, found = expected.get(column), {types.get(column) for types in files}
-            worst = min(found - {wanted, None}, default=None if None in found else wanted)
-            report.append((table, column, wanted, worst, _status(wanted, worst)))
-    return spark.createDataFrame(report, _SCHEMA_REPORT)
-
-
-def _types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _status(declared_type: str | None, actual_type: str | None) -> str:
-    if actual_type is None:
-        return "missing"
-    if declared_type is None:
-        return "extra"
-    return "ok" if declared_type == actual_type else "type_mismatch"
-
-
 def column_fill(rows: DataFrame) -> DataFrame:
     """Each column's name, position and type, the table's rows, and the column's non-null values."""
     counts = rows.agg(row_count().alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled"))

@@ -3,14 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from askmill.functions.measures import or_zero, row_count
 from askmill.operators.frames import labelled, stack
+from askmill.plans.queries import staged_warehouse
 from askmill.plans.star import Origin, Star
-from askmill.plans.tables import FACT_QUESTIONS
-from askmill.quality import audits, freshness, keys, profile
+from askmill.plans.tables import FACT_QUESTIONS, STAGED
+from askmill.quality import audits, clustering, freshness, keys, profile, schemas
 from askmill.quality.quarantine import QUARANTINE, quarantine_posts
 from askmill.sources.folder import read_sources
-from askmill.sources.identity import file_schemas
+from askmill.sources.landing import SNAPSHOT_DATE, YEAR
 from askmill.sources.queries import RUN_DATE
 from askmill.sources.schemas import ANSWERS, POST_SOURCES, QUESTIONS, SCHEMAS
 from askmill.sources.warehouse import Warehouse
@@ -18,8 +21,36 @@ from askmill.sources.warehouse import Warehouse
 
 def declared_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every missing, extra or retyped column of any of the sources' files, to be read before a load."""
-    actual = {name: file_schemas(rows) for name, rows in read_sources(spark, source_dir).items()}
-    return profile.compare_schemas(spark, SCHEMAS, actual)
+    return schemas.check_schemas(read_sources(spark, source_dir), SCHEMAS)
+
+
+def drifted_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which of the sources' files have a missing, extra or retyped column, and which column."""
+    return schemas.drifted_files(read_sources(spark, source_dir), SCHEMAS)
+
+
+def drifted_landed_folders(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Each landed year or snapshot with a column that is not as declared, and the rows that it holds.
+
+    This shows when a source changed, and so which years to export again.
+    """
+    landed = {name: warehouse.landing.browse(name) for name in SCHEMAS}
+    folder = F.regexp_extract("path", rf".*/((?:{YEAR}|{SNAPSHOT_DATE})=[^/]+)/", 1).alias("folder")
+    findings = schemas.drifted_files(landed, SCHEMAS).select(folder, "*").drop("path").distinct()
+    paths = stack(
+        labelled(rows.select(F.input_file_name().alias("path")), table_name=name) for name, rows in landed.items()
+    )
+    sizes = paths.groupBy("table_name", "path").agg(row_count().alias("rows")).groupBy("table_name", folder).sum("rows")
+    counted = findings.join(sizes.toDF("table_name", "folder", "row_count"), ["table_name", "folder"], "left")
+    return counted.withColumn("row_count", or_zero("row_count"))
+
+
+def answer_clustering(spark: SparkSession, origin: Origin) -> DataFrame:
+    """For each month of the staged answers, its rows and the files whose key ranges overlap; none should."""
+    stored = origin if isinstance(origin, Warehouse) else staged_warehouse(spark, origin, [ANSWERS])
+    months = clustering.audit_clustering(stored, STAGED[ANSWERS])
+    passed = F.col("overlapping_files") == 0
+    return months.select("creation_month", "row_count", "overlapping_files", passed.alias("passed"))
 
 
 def source_freshness(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:

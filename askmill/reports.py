@@ -54,6 +54,7 @@ REPORTS = {
         quality.answer_count_drift,
         quality.tag_count_drift,
         quality.unmatched_tag_tokens,
+        quality.answer_clustering,
         sketches.approx_tag_contributors,
         sketches.approx_tag_audience_overlap,
         sketches.approx_answer_time_quantiles,
@@ -73,7 +74,11 @@ SOURCE_REPORTS = {
     report.__name__: report
     for report in (
         quality.declared_schema_check,
+        quality.drifted_source_files,
         quality.column_profile,
         quality.layer_reconciliation,
     )
 }
+
+# These look at what only a warehouse has.
+WAREHOUSE_REPORTS = {report.__name__: report for report in (quality.drifted_landed_folders,)}

@@ -1,16 +1,11 @@
-"""What a source's files are: their identity, and the schemas that they have between them."""
+"""The files behind a source, and an identity that changes with them."""
 
 import hashlib
 import re
-from collections.abc import Iterator
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from askmill.functions.measures import row_count
 
@@ -21,39 +16,17 @@ def source_identity(rows: DataFrame) -> str:
     It covers paths, sizes and modification times, and reads no data. Rows that come from no file are
     digested themselves. Two different filters over the same files have the same identity.
     """
-    if files := rows.inputFiles():
-        listing = rows.sparkSession.read.format("binaryFile").load(list(map(_path, files)))
-        rows = listing.select("path", "length", "modificationTime")
+    if rows.inputFiles():
+        rows = list_files(rows)
     # Hashing skips nulls, so without the flags a value could move to a null neighbour unnoticed.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19)")
     return hashlib.sha256(repr(tuple(rows.agg(row_count(), F.sum(row_hash)).first())).encode()).hexdigest()
 
 
-def file_schemas(rows: DataFrame) -> list[StructType]:
-    """The distinct schemas of all Parquet files behind a frame. Spark itself looks at only one file.
-
-    The executors read every footer and group the files by it; Spark is then asked about one of each group.
-    """
-
-    def with_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def footer(uri: str) -> str:
-            try:
-                system, path = pyarrow.fs.FileSystem.from_uri(uri)
-                with system.open_input_file(path) as file:
-                    # The first line is the object's address.
-                    return str(pq.ParquetFile(file).schema).partition("\n")[2]
-            except (OSError, pa.ArrowException):
-                # A file that only Spark can reach is a group of its own.
-                return uri
-
-        for batch in batches:
-            yield batch.append_column("footer", pa.array(map(footer, batch["uri"].to_pylist()), pa.string()))
-
-    spark = rows.sparkSession
-    files = spark.createDataFrame(pa.table({"uri": pa.array(rows.inputFiles(), pa.string())}))
-    examples = files.mapInArrow(with_footers, "uri string, footer string").groupBy("footer").agg(F.min("uri"))
-    schemas = [spark.read.parquet(_path(uri)).schema for _, uri in sorted(examples.collect())]
-    return [schema for place, schema in enumerate(schemas) if schema not in schemas[:place]]
+def list_files(rows: DataFrame) -> DataFrame:
+    """A row ``(path, length, modificationTime)`` for each file that a frame reads. None of them is opened."""
+    listing = rows.sparkSession.read.format("binaryFile").load(list(map(_path, rows.inputFiles())))
+    return listing.select("path", "length", "modificationTime")
 
 
 def _path(uri: str) -> str:

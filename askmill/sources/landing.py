@@ -1,48 +1,53 @@
 """The landing area: posts in yearly slices, users and tags in dated snapshots.
 
-    <root>/posts_questions/year=2015/*.parquet
-    <root>/users/snapshot_date=2024-04-01/*.parquet
+    <root>/posts_questions/year=2015/copy=0/*.parquet
+    <root>/users/snapshot_date=2024-04-01/copy=1/*.parquet
+
+Past snapshots exist nowhere else, so no folder is overwritten in place. An export fills the copies that
+are not in use, then names them as current in one small write, and only then empties the ones before.
+Wherever it stops, readers find either all of its folders as they were, or all of them replaced.
 
 The year and the date are in the folder names only. They are neither in the files nor in what the
-read methods return.
+load methods return.
 """
 
+import threading
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.files import Files
 from askmill.functions.time import extract_year, in_years
-from askmill.parallel import run_together
 from askmill.session import configure, with_sized_shuffles
+from askmill.sources.copies import COPY, load_record, may_hold_rows, save_record, unfinished_writes, write_empty
 
 YEAR = "year"
 SNAPSHOT_DATE = "snapshot_date"
 
 
+class MissingExportError(RuntimeError):
+    """No export to a folder has finished."""
+
+
 class Landing:
     """Parquet copies of the sources, from which the raw layer is loaded."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._files = Files(spark)
+        # Exports of different years of one table may finish at the same moment.
+        self._switching = threading.Lock()
 
     def table_folder(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def year_folder(self, table: str, year: int) -> str:
-        return f"{self.table_folder(table)}/{YEAR}={year}"
-
-    def snapshot_folder(self, table: str, snapshot_date: date) -> str:
-        return f"{self.table_folder(table)}/{SNAPSHOT_DATE}={snapshot_date.isoformat()}"
-
     def export_by_year(
         self, table: str, rows: DataFrame, years: Iterable[int], time_column: str = "creation_date"
     ) -> None:
-        """Replace the slices of the given UTC years, and leave all other slices alone.
+        """Replace the slices of the given UTC years, all at once, and leave all other slices alone.
 
         All years come from one scan and there is no shuffle, so a large year is written by as many
         tasks as hold its rows. Rows of other years, or without a time, are not written.
@@ -54,53 +59,97 @@ class Landing:
 
     def export_snapshot(self, table: str, rows: DataFrame, snapshot_date: date) -> None:
         """Replace one date's copy of a table, and leave the other dates alone."""
-        rows.write.mode("overwrite").parquet(self.snapshot_folder(table, snapshot_date))
+        name = f"{SNAPSHOT_DATE}={snapshot_date}"
+        spare = _spare_copy(self._current_copies(table), name)
+        rows.write.mode("overwrite").parquet(self._copy_folder(table, name, spare))
+        self._switch(table, {name: spare}, rows)
 
     def export_archive(self, table: str, archive: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the copy of every ``snapshot_date`` in an archive, all from one scan.
 
         The given ``dates`` are replaced even if the archive has no rows for them.
         """
-        self.replace_folders(table, archive, SNAPSHOT_DATE, set(dates))
+        self.replace_folders(table, archive.where(F.isnotnull(SNAPSHOT_DATE)), SNAPSHOT_DATE, set(dates))
 
     def replace_folders(self, table: str, rows: DataFrame, column: str, expected: set) -> None:
-        """Replace the folder of each value that ``column`` has in the rows, or that is ``expected``."""
-        written = Observation()
+        """Replace, all at once, the folder of each value that ``column`` has in the rows, or that is ``expected``.
+
+        ``rows`` may be derived from those very folders.
+        """
+        current, written = self._current_copies(table), Observation()
+        in_second = [name.partition("=")[2] for name in current if _spare_copy(current, name)]
         (
             rows.observe(written, F.collect_set(column).alias("values"))
+            .withColumn(COPY, F.col(column).cast("string").isin(in_second).cast("int"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
+            .partitionBy(column, COPY)
             .parquet(self.table_folder(table))
         )
+        filled = {f"{column}={value}" for value in written.get.get("values") or ()}
+        spare = {name: _spare_copy(current, name) for name in filled | {f"{column}={value}" for value in expected}}
         # A dynamic overwrite does not touch a folder that got no rows, so its old files would stay.
-        unfilled = expected - set(written.get.get("values") or ())
-        folders = [f"{self.table_folder(table)}/{column}={value}" for value in unfilled]
-        run_together(self.spark, [partial(write_empty, rows.drop(column), folder) for folder in folders])
+        write_empty(rows.drop(column), [self._copy_folder(table, name, spare[name]) for name in spare.keys() - filled])
+        self._switch(table, spare, rows.drop(column))
+
+    def empty_spare_copies(self, table: str) -> None:
+        """Overwrite what stopped exports have left, so that only the current rows are in files."""
+        current, folder = self._current_copies(table), self.table_folder(table)
+        names = [name for name in self._files.names(folder) if "=" in name]
+        spare = [self._copy_folder(table, name, copy) for name in names for copy in (0, 1) if copy != current.get(name)]
+        spare += unfinished_writes(self._files, folder)
+        if filled := [folder for folder in spare if may_hold_rows(self._files, folder)]:
+            write_empty(self.browse(table).drop(YEAR, SNAPSHOT_DATE), filled)
 
     def load_years(self, table: str, years: Iterable[int]) -> DataFrame:
         """The rows of exactly the given slices. A missing slice is an error.
 
         The schema is the union of the files' columns, matched by name.
         """
-        folders = [self.year_folder(table, year) for year in sorted(set(years))]
-        return with_sized_shuffles(self.spark.read.option("mergeSchema", "true").parquet(*folders))
+        folders = self._current_folders(table, [f"{YEAR}={year}" for year in sorted(set(years))])
+        return with_sized_shuffles(self.spark.read.parquet(*folders, mergeSchema=True))
 
     def load_snapshot(self, table: str, snapshot_date: date) -> DataFrame:
         """The rows of exactly one date's copy. A missing copy is an error."""
-        return self.spark.read.parquet(self.snapshot_folder(table, snapshot_date))
+        return self.spark.read.parquet(*self._current_folders(table, [f"{SNAPSHOT_DATE}={snapshot_date}"]))
 
     def browse(self, table: str, merge_schemas: bool = False) -> DataFrame:
         """Everything landed for a table, with ``year`` or ``snapshot_date`` as a column."""
-        return self.spark.read.parquet(self.table_folder(table), mergeSchema=merge_schemas)
+        if not (names := sorted(self._current_copies(table))):
+            raise MissingExportError(f"No complete export is at {self.table_folder(table)}.")
+        reader = self.spark.read.option("basePath", self.table_folder(table))
+        return reader.parquet(*self._current_folders(table, names), mergeSchema=merge_schemas).drop(COPY)
 
     def snapshot_dates(self, table: str) -> list[date]:
         """The dates on which a table was landed, oldest first."""
-        prefix = f"{SNAPSHOT_DATE}="
-        names = Files(self.spark).names(self.table_folder(table))
-        return [date.fromisoformat(name[len(prefix) :]) for name in names if name.startswith(prefix)]
+        folders = (name.split("=") for name in self._current_copies(table))
+        return sorted(date.fromisoformat(value) for column, value in folders if column == SNAPSHOT_DATE)
+
+    def _switch(self, table: str, copies: dict[str, int], like: DataFrame) -> None:
+        """Make the given copies the current ones, and then empty those that were."""
+        with self._switching:
+            before = self._record(table)
+            record = {"version": before["version"] + 1, "copies": before["copies"] | copies}
+            save_record(self._files, self.table_folder(table), record)
+        replaced = copies.keys() & before["copies"].keys()
+        write_empty(like, [self._copy_folder(table, name, before["copies"][name]) for name in replaced])
+
+    def _record(self, table: str) -> dict:
+        return load_record(self._files, self.table_folder(table)) or {"version": 0, "copies": {}}
+
+    def _current_copies(self, table: str) -> dict[str, int]:
+        """For each folder that has been landed, such as ``year=2015``, the copy that holds its rows."""
+        return self._record(table)["copies"]
+
+    def _current_folders(self, table: str, names: list[str]) -> list[str]:
+        current = self._current_copies(table)
+        if missing := [name for name in names if name not in current]:
+            raise MissingExportError(f"{self.table_folder(table)} has no complete export of {', '.join(missing)}.")
+        return [self._copy_folder(table, name, current[name]) for name in names]
+
+    def _copy_folder(self, table: str, name: str, copy: int) -> str:
+        return f"{self.table_folder(table)}/{name}/{COPY}={copy}"
 
 
-def write_empty(like: DataFrame, folder: str) -> None:
-    """Replace a folder's files by one that has the columns of ``like`` and no rows."""
-    like.limit(0).write.mode("overwrite").parquet(folder)
+def _spare_copy(current: dict[str, int], name: str) -> int:
+    return 1 - current.get(name, 1)

@@ -1,47 +1,54 @@
-"""How a table's rows are laid out in files: month folders, and key order inside them."""
+"""How a table's rows are laid out in files: a folder for each month or year, and key order inside it."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from askmill.functions.time import month_bucket
-from askmill.operators.windows import spread_by_range
+from askmill.functions.time import utc_date
+from askmill.operators.key_ranges import partition_by_key_ranges
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's place in the warehouse and its layout.
 
-    ``month_of`` names a timestamp or date column whose UTC month picks the folder. ``cluster_by``
+    ``time_column`` names a timestamp or date column whose UTC ``period`` picks the folder. ``cluster_by``
     names the columns by which rows are ordered, within and across the files of a folder.
     """
 
     layer: str
     name: str
-    month_of: str | None = None
+    time_column: str | None = None
     cluster_by: tuple[str, ...] = ()
+    period: Literal["month", "year"] = "month"
 
     @property
     def partition_columns(self) -> list[str]:
-        """The derived column that names the month folders, such as ``creation_month``; or none."""
-        return [f"{self.month_of.removesuffix('_date')}_month"] if self.month_of else []
+        """The derived column that names the folders, such as ``creation_month``; or none."""
+        return [f"{self.time_column.removesuffix('_date')}_{self.period}"] if self.time_column else []
 
-    def month(self, rows: DataFrame) -> Column:
-        """The month that each of ``rows`` is filed under."""
-        if isinstance(rows.schema[self.month_of].dataType, DateType):
-            return F.trunc(self.month_of, "month")
-        return month_bucket(self.month_of)
+    def period_of(self, rows: DataFrame) -> Column:
+        """The first day of the period that each of ``rows`` is filed under."""
+        is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
+        return F.trunc(self.time_column if is_date else utc_date(self.time_column), self.period)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add the partition column, and distribute and sort the rows as their files should be.
 
         Ranges over month and keys together give each task a few neighbouring months, or one part
         of a large month. So no task writes a whole busy month, no month gets a file from every
-        task, and Parquet's min/max statistics let a lookup by key skip most files.
+        task, and Parquet's min/max statistics let a lookup by key skip most files. The ranges are
+        chosen from the keys of ``like``, if given. Years are few, and need no shuffle unless there are keys.
         """
-        for partition in self.partition_columns:
-            rows = rows.withColumn(partition, self.month(rows))
+        rows = self._with_partition(rows)
+        if not self.cluster_by and (not self.time_column or self.period == "year"):
+            return rows
         order = [*self.partition_columns, *self.cluster_by]
-        return spread_by_range(rows, order).sortWithinPartitions(*order) if order else rows
+        like = None if like is None else self._with_partition(like)
+        return partition_by_key_ranges(rows, order, like).sortWithinPartitions(*order)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({partition: self.period_of(rows) for partition in self.partition_columns})

@@ -149,7 +149,7 @@ def edited_answers_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def answers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every answer row by creation month, including rows that have no creation time."""
     answers = read_source(spark, source_dir, ANSWERS).select(*_POST_KEYS)
-    return stored_copy(Table("trusted", "answer_scores", month_of="creation_date"), answers)
+    return stored_copy(Table("trusted", "answer_scores", time_column="creation_date"), answers)
 
 
 def answers_by_question(spark: SparkSession, source_dir: str) -> DataFrame:

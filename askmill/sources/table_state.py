@@ -1,14 +1,14 @@
 """The small record that says which of a table's files are current, and what has changed when."""
 
-import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
-from askmill.files import Files
+# Spark's name for the folder of rows whose period is null.
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-# Spark's name for the folder of rows whose month is null.
-NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# First days of months or years; None stands for the rows that have no time.
+Periods = Collection[date | None]
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,9 @@ class TableState:
         version = before.version + 1 if before else 1
         return cls(version, "b" if before and before.folder == "a" else "a", schema, version, dict(notes))
 
-    def rewriting(self, months: Collection[date | None], notes: Mapping[str, object]) -> "TableState":
-        """The state after a write of some months, each to its copy that is not in use."""
-        names, version = set(map(month_name, months)), self.version + 1
+    def rewriting(self, periods: Periods, notes: Mapping[str, object]) -> "TableState":
+        """The state after a write of some periods, each to its copy that is not in use."""
+        names, version = set(map(period_name, periods)), self.version + 1
         return replace(
             self,
             version=version,
@@ -40,29 +40,13 @@ class TableState:
             second_copies=sorted(names ^ set(self.second_copies)),
         )
 
-    def months_changed_since(self, version: int) -> set[date | None] | None:
-        """The months rewritten after a version, or None if the whole table has been."""
+    def periods_changed_since(self, version: int) -> set[date | None] | None:
+        """The periods rewritten after a version, or None if the whole table has been."""
         if version < self.written_in:
             return None
         changed = (name for name, rewritten in self.rewritten_in.items() if rewritten > version)
-        return {None if name == NO_MONTH else date.fromisoformat(name) for name in changed}
+        return {None if name == NO_PERIOD else date.fromisoformat(name) for name in changed}
 
 
-def month_name(month: date | None) -> str:
-    return month.isoformat() if month else NO_MONTH
-
-
-def save_state(files: Files, table_folder: str, state: TableState) -> None:
-    """Two files take turns, so a stop halfway through one leaves the state before it."""
-    files.write_text(f"{table_folder}/_state_{state.version % 2}.json", json.dumps(asdict(state)))
-
-
-def load_state(files: Files, table_folder: str) -> TableState | None:
-    """The latest state that was saved whole, if any."""
-    states = []
-    for turn in (0, 1):
-        try:
-            states.append(TableState(**json.loads(files.read_text(f"{table_folder}/_state_{turn}.json"))))
-        except json.JSONDecodeError:
-            continue
-    return max(states, key=lambda state: state.version, default=None)
+def period_name(period: date | None) -> str:
+    return period.isoformat() if period else NO_PERIOD

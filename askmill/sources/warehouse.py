@@ -1,7 +1,7 @@
 """The warehouse: Parquet tables in layers, each layer a database in the session's catalog.
 
 Parquet has no atomic replacement, so nothing that readers use is written in place. A table has two
-folders that take turns, and within each, every month has two copies that take turns:
+folders that take turns, and within each, every month or year has two copies that take turns:
 
     <root>/<layer>/<table>/a/copy=0/creation_month=2020-01-01/*.parquet
 
@@ -9,13 +9,14 @@ A write fills the spare folder or the spare copies, then saves a new ``TableStat
 table's view at it. Until then readers see the old rows, and the next write overwrites whatever a
 failed one left. The state also lets a session with an empty catalog pick the table up again.
 
-The view ``<table>`` shows exactly the columns that were written; ``<table>_by_month`` adds the month.
+The view ``<table>`` shows exactly the columns that were written, and none that names a folder.
 """
 
 import re
 import uuid
-from collections.abc import Collection, Mapping
-from datetime import date, datetime, timedelta
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
@@ -24,20 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askmill.files import Files
-from askmill.functions.time import as_utc, instant
+from askmill.functions.time import in_range
 from askmill.parallel import run_together
 from askmill.scratch import at_scope_end, scratch_folder
 from askmill.session import configure, size_shuffles
-from askmill.sources.landing import Landing, write_empty
+from askmill.sources.copies import COPY, load_record, may_hold_rows, save_record, unfinished_writes, write_empty
+from askmill.sources.landing import Landing
 from askmill.sources.layout import Table
-from askmill.sources.table_state import NO_MONTH, TableState, load_state, month_name, save_state
+from askmill.sources.pruning import needed_periods
+from askmill.sources.scans import restrict_tables
+from askmill.sources.table_state import NO_PERIOD, Periods, TableState, period_name
 
-_COPY = "copy"
 _VERSION_PROPERTY = "askmill.version"
 
-# First days of months; None stands for the rows that have no time.
-Months = Collection[date | None]
-
 
 class IncompleteTableError(RuntimeError):
     """No write of a table has finished."""
@@ -55,7 +55,7 @@ class Warehouse:
         self.name = name
         self.landing = Landing(spark, f"{self.root}/landing")
         self._layers: set[str] = set()
-        self._shown: dict[Table, int] = {}
+        self._shown: dict[Table, TableState] = {}
         size_shuffles(spark, partial(self.files.size, f"{self.root}/raw"))
 
     @classmethod
@@ -65,7 +65,7 @@ class Warehouse:
 
         def drop_own_databases() -> None:
             for layer in warehouse._layers:
-                spark.sql(f"DROP DATABASE {warehouse._database(layer)} CASCADE")
+                spark.sql(f"DROP DATABASE {warehouse.database(layer)} CASCADE")
 
         at_scope_end(drop_own_databases)
         return warehouse
@@ -73,55 +73,84 @@ class Warehouse:
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def database(self, layer: str) -> str:
+        """The name of a layer's database, which is created if need be."""
+        database, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
+        if layer not in self._layers:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
+            taken_by = self.files.absolute(unquote(self.spark.catalog.getDatabase(database).locationUri))
+            if taken_by != folder:
+                raise ValueError(f"The database {database} belongs to {taken_by}; use another name.")
+            self._layers.add(layer)
+        return database
+
     def sql_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return f"{self._database(table.layer)}.{table.name}"
+        return f"{self.database(table.layer)}.{table.name}"
 
     def exists(self, table: Table) -> bool:
         """Whether a full write of the table has finished."""
-        return load_state(self.files, self.location(table)) is not None
+        return self._saved_state(table) is not None
 
     def state(self, table: Table) -> TableState:
         """What the table's last finished write recorded."""
-        state = load_state(self.files, self.location(table))
+        state = self._saved_state(table)
         if state is None:
             raise IncompleteTableError(f"No complete table is at {self.location(table)}.")
         return state
 
-    def write(self, table: Table, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Create the table, or replace its rows, its columns and its ``notes``, all at once."""
-        arranged, before = table.arrange(rows), load_state(self.files, self.location(table))
-        state = TableState.replacing(before, arranged.schema.jsonValue(), notes or {})
+    def write(
+        self, table: Table, rows: DataFrame, notes: Mapping[str, object] | None = None, like: DataFrame | None = None
+    ) -> None:
+        """Create the table, or replace its rows, its columns and its ``notes``, all at once.
+
+        If ``rows`` is costly to compute, ``like`` may give a cheaper frame with about the same keys.
+        """
+        arranged = table.arrange(rows, like)
+        state = TableState.replacing(self._saved_state(table), arranged.schema.jsonValue(), notes or {})
         (
-            arranged.withColumns({_COPY: F.lit(0)} if table.month_of else {})
+            arranged.withColumns({COPY: F.lit(0)} if table.time_column else {})
             .write.format("parquet")
             .mode("overwrite")
             .options(path=self._folder(table, state), partitionOverwriteMode="static")
             .partitionBy(*_folder_columns(table))
             .saveAsTable(self._stored_name(table, state))
         )
-        self._commit(table, state)
+        save_record(self.files, self.location(table), asdict(state))
+        self._point_view(table, state)
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write several independent tables side by side."""
         run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
-    def replace_months(
-        self, table: Table, months: Months, rows: DataFrame, notes: Mapping[str, object] | None = None
+    def replace_periods(
+        self,
+        table: Table,
+        periods: Periods,
+        rows: DataFrame,
+        notes: Mapping[str, object] | None = None,
+        like: DataFrame | None = None,
+        merge_columns: bool = False,
     ) -> None:
-        """Make ``rows`` the whole content of the given months, and add ``notes``, all at once.
+        """Make ``rows`` the whole content of the given months or years, and add ``notes``, all at once.
 
-        Other months' files are untouched. ``rows`` may be derived from the table itself.
+        Other periods' files are untouched. ``rows`` may be derived from the table itself, and ``like``
+        is as for ``write``. With ``merge_columns``, a column that only the table or only the rows have
+        is null on the other side.
         """
-        columns = self.read(table).columns
-        state = self.state(table).rewriting(months, notes or {})
-        if months:
-            [partition] = table.partition_columns
-            arranged = table.arrange(rows.select(*columns).where(_in_months(table.month(rows), months)))
+        stored, before = self.read(table), self.state(table)
+        rows = _with_columns_of(stored, rows) if merge_columns else rows.select(*stored.columns)
+        [partition], state = table.partition_columns, before.rewriting(periods, notes or {})
+        if periods:
+
+            def in_periods(frame: DataFrame) -> DataFrame:
+                return frame.where(_in_periods(table.period_of(frame), periods))
+
+            arranged = table.arrange(in_periods(rows), None if like is None else in_periods(like))
             written = Observation()
             (
-                arranged.observe(written, F.collect_set(F.struct(partition)).alias("months"))
-                .withColumn(_COPY, F.expr(_current_copy(table, state)))
+                arranged.observe(written, F.collect_set(F.struct(partition)).alias("periods"))
+                .withColumn(COPY, F.expr(_current_copy(table, state)))
                 .sortWithinPartitions(*_folder_columns(table), *table.cluster_by)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -129,66 +158,77 @@ class Warehouse:
                 .parquet(self._folder(table, state))
             )
             # A dynamic overwrite does not touch a folder that got no rows, so its old files would stay.
-            for month in set(months) - {month for (month,) in written.get.get("months") or ()}:
-                write_empty(arranged.drop(partition), self._month_folder(table, state, month_name(month)))
+            unfilled = set(periods) - {period for (period,) in written.get.get("periods") or ()}
+            write_empty(rows, [self._period_folder(table, state, period_name(period)) for period in unfilled])
             self.spark.catalog.recoverPartitions(self._stored_name(table, state))
-        if months or notes:
-            self._commit(table, state)
+        if added := rows.schema[len(stored.columns) :].toNullable():
+            *fields, last = before.schema["fields"]
+            state = replace(state, schema=before.schema | {"fields": [*fields, *added.jsonValue()["fields"], last]})
+        if periods or notes or added:
+            save_record(self.files, self.location(table), asdict(state))
+            if added:
+                self.spark.sql(f"ALTER TABLE {self._stored_name(table, state)} ADD COLUMNS ({added.toDDL()})")
+            self._point_view(table, state)
 
     def empty_spare_copies(self, table: Table) -> None:
         """Overwrite what earlier and failed writes have left, so that only the current rows are in files."""
-        state, columns = self.state(table), self.read(table)
+        state = self.state(table)
         spare = [self._folder(table, TableState.replacing(state, state.schema, {}))]
-        if table.month_of:
+        if table.time_column:
+            spare += unfinished_writes(self.files, self._folder(table, state))
             for copy in (0, 1):
-                parent = f"{self._folder(table, state)}/{_COPY}={copy}"
+                parent = f"{self._folder(table, state)}/{COPY}={copy}"
                 for name in self.files.names(parent):
-                    month = name.partition("=")[2]
-                    if month and copy != (month in state.second_copies):
+                    period = name.partition("=")[2]
+                    if period and copy != (period in state.second_copies):
                         spare.append(f"{parent}/{name}")
-        run_together(
-            self.spark, [partial(write_empty, columns, folder) for folder in spare if self.files.exists(folder)]
-        )
+        write_empty(self.read(table), [folder for folder in spare if may_hold_rows(self.files, folder)])
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table. The frame stays valid through one later write of it."""
-        return self._stored(table).drop(*table.partition_columns)
+        return self.browse(table).drop(*table.partition_columns)
+
+    def browse(self, table: Table) -> DataFrame:
+        """All rows of the table, with its partition column if it has one."""
+        state = self.state(table)
+        if table not in self._shown or self._shown[table].version != state.version:
+            self._register(table, state)
+        return self.spark.sql(self._current_rows(table, state, StructType.fromJson(state.schema).names))
 
-    def read_months(self, table: Table, months: Months) -> DataFrame:
-        """The rows of the given months, without opening the files of any other."""
+    def read_periods(self, table: Table, periods: Periods) -> DataFrame:
+        """The rows of the given months or years, without opening the files of any other."""
         [partition] = table.partition_columns
-        return self._stored(table).where(_in_months(F.col(partition), months)).drop(partition)
+        return self.browse(table).where(_in_periods(F.col(partition), periods)).drop(partition)
 
     def read_range(self, table: Table, start: datetime, end: datetime) -> DataFrame:
-        """The rows from ``start`` up to but not including ``end``, from just the months between."""
-        first = as_utc(start).date().replace(day=1)
-        last = (as_utc(end) - timedelta(microseconds=1)).date()
-        [partition] = table.partition_columns
-        time = F.col(table.month_of)
-        return (
-            self._stored(table)
-            .where(F.col(partition).between(first, last))
-            .where((time >= instant(start)) & (time < instant(end)))
-            .drop(partition)
-        )
+        """The rows from ``start`` up to but not including ``end``, from just the folders between."""
+        return self.prune(self.read(table).where(in_range(table.time_column, start, end)))
+
+    def needed_periods(self, rows: DataFrame) -> dict[Table, Column]:
+        """For each table that a frame reads, the condition on its partition column that the frame's filters imply."""
+        tables = self._tables_by_stored_name()
+        return {tables[name]: condition for name, condition in needed_periods(rows, tables).items()}
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """The same rows, read from only the folders that the frame's own conditions on time allow."""
+        return self.restrict(rows, self.needed_periods(rows))
+
+    def restrict(self, rows: DataFrame, conditions: Mapping[Table, Column]) -> DataFrame:
+        """What a frame would give if each of the tables held only the rows that meet its condition."""
+        tables = self._tables_by_stored_name()
+        return restrict_tables(rows, {name: conditions[table] for name, table in tables.items() if table in conditions})
 
     def create_view(self, view: Table, query: str, **inputs: Table) -> DataFrame:
         """Create or replace a view, and return it. ``query`` names its inputs as ``{name}``."""
         for table in inputs.values():
-            self._stored(table)
+            self.browse(table)
         names = {placeholder: self.sql_name(table) for placeholder, table in inputs.items()}
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query.format(**names)}")
+        self._define_view(self.sql_name(view), query.format(**names))
         return self.spark.table(self.sql_name(view))
 
-    def _stored(self, table: Table) -> DataFrame:
-        state = self.state(table)
-        if self._shown.get(table) != state.version:
-            self._register(table, state)
-        return self.spark.table(self.sql_name(table) + ("_by_month" if table.month_of else ""))
-
-    def _commit(self, table: Table, state: TableState) -> None:
-        save_state(self.files, self.location(table), state)
-        self._point_views(table, state)
+    def _saved_state(self, table: Table) -> TableState | None:
+        record = load_record(self.files, self.location(table))
+        return record and TableState(**record)
 
     def _register(self, table: Table, state: TableState) -> None:
         """Tell the catalog of a state that another session wrote, unless it knows."""
@@ -196,10 +236,10 @@ class Warehouse:
         if self.spark.catalog.tableExists(view):
             [shown] = self.spark.sql(f"SHOW TBLPROPERTIES {view} ('{_VERSION_PROPERTY}')").collect()
             if shown.value == str(state.version):
-                self._shown[table] = state.version
+                self._shown[table] = state
                 return
         schema, folders = StructType.fromJson(state.schema), ", ".join(_folder_columns(table))
-        columns = f"{schema.toDDL()}, {_COPY} INT" if folders else schema.toDDL()
+        columns = f"{schema.toDDL()}, {COPY} INT" if folders else schema.toDDL()
         # The catalog does not own the files, and dropping its entry leaves them.
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
@@ -208,29 +248,26 @@ class Warehouse:
         )
         if folders:
             self.spark.catalog.recoverPartitions(name)
-        self._point_views(table, state)
+        self._point_view(table, state)
 
-    def _point_views(self, table: Table, state: TableState) -> None:
+    def _point_view(self, table: Table, state: TableState) -> None:
         view, columns = self.sql_name(table), StructType.fromJson(state.schema).names
-        current = f" WHERE {_COPY} = {_current_copy(table, state)}" if table.month_of else ""
-        views = {f"{view}_by_month": columns, view: columns[:-1]} if table.month_of else {view: columns}
-        for name, shown in views.items():
-            listed = ", ".join("`" + column.replace("`", "``") + "`" for column in shown)
-            # Unlike replacing a view, altering it leaves no moment without one.
-            verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
-            self.spark.sql(f"{verb} VIEW {name} AS SELECT {listed} FROM {self._stored_name(table, state)}{current}")
+        shown = [column for column in columns if column not in table.partition_columns]
+        self._define_view(view, self._current_rows(table, state, shown))
         self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{state.version}')")
-        self._shown[table] = state.version
+        self._shown[table] = state
 
-    def _database(self, layer: str) -> str:
-        database, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
-        if layer not in self._layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
-            taken_by = self.files.absolute(unquote(self.spark.catalog.getDatabase(database).locationUri))
-            if taken_by != folder:
-                raise ValueError(f"The database {database} belongs to {taken_by}; use another name.")
-            self._layers.add(layer)
-        return database
+    def _define_view(self, name: str, query: str) -> None:
+        # Unlike replacing a view, altering it leaves no moment without one.
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+    def _current_rows(self, table: Table, state: TableState, columns: list[str]) -> str:
+        listed = ", ".join("`" + column.replace("`", "``") + "`" for column in columns)
+        current = f" WHERE {COPY} = {_current_copy(table, state)}" if table.time_column else ""
+        return f"SELECT {listed} FROM {self._stored_name(table, state)}{current}"
+
+    def _tables_by_stored_name(self) -> dict[str, Table]:
+        return {self._stored_name(table, state).lower(): table for table, state in self._shown.copy().items()}
 
     def _stored_name(self, table: Table, state: TableState) -> str:
         return f"{self.sql_name(table)}_stored_{state.folder}"
@@ -238,9 +275,9 @@ class Warehouse:
     def _folder(self, table: Table, state: TableState) -> str:
         return f"{self.location(table)}/{state.folder}"
 
-    def _month_folder(self, table: Table, state: TableState, month: str) -> str:
+    def _period_folder(self, table: Table, state: TableState, period: str) -> str:
         [partition] = table.partition_columns
-        return f"{self._folder(table, state)}/{_COPY}={int(month in state.second_copies)}/{partition}={month}"
+        return f"{self._folder(table, state)}/{COPY}={int(period in state.second_copies)}/{partition}={period}"
 
 
 def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
@@ -251,21 +288,29 @@ def stored_copy(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _folder_columns(table: Table) -> list[str]:
-    return [_COPY, *table.partition_columns] if table.month_of else []
+    return [COPY, *table.partition_columns] if table.time_column else []
 
 
 def _current_copy(table: Table, state: TableState) -> str:
-    """SQL for the copy of a row's month that is in use. It names only a partition column, so it prunes."""
+    """SQL for the copy of a row's period that is in use. It names only a partition column, so it prunes."""
     if not state.second_copies:
         return "0"
     [partition] = table.partition_columns
-    listed = ", ".join(f"'{month}'" for month in state.second_copies)
-    return f"int(coalesce(string({partition}), '{NO_MONTH}') IN ({listed}))"
+    listed = ", ".join(f"'{period}'" for period in state.second_copies)
+    return f"int(coalesce(string({partition}), '{NO_PERIOD}') IN ({listed}))"
+
+
+def _in_periods(period: Column, periods: Periods) -> Column:
+    dated = period.isin([day for day in periods if day])
+    return dated | period.isNull() if None in periods else dated
 
 
-def _in_months(month: Column, months: Months) -> Column:
-    dated = month.isin([month for month in months if month])
-    return dated | month.isNull() if None in months else dated
+def _with_columns_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with the stored columns first, and then their own. One table's files cannot differ in a type."""
+    types = dict(stored.dtypes)
+    if retyped := [name for name, found in rows.dtypes if types.get(name, found) != found]:
+        raise TypeError(f"The columns {retyped} have other types than in the stored table.")
+    return stored.limit(0).unionByName(rows, allowMissingColumns=True)
 
 
 def _sql_text(text: str) -> str:

@@ -1,14 +1,17 @@
 """Comparing a query's result with its cross-check SQL."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from askmill.crosscheck import with_relations
+from askmill.crosscheck import crosscheck_sql, with_relations
 from askmill.sources.schemas import SCHEMAS, SNAPSHOT_ARCHIVES
 
 
@@ -49,6 +52,24 @@ def assert_matches_sql(result: DataFrame, source_dir: str, sql: str) -> None:
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
 
 
+def started_comparisons(
+    spark: SparkSession, request: pytest.FixtureRequest, queries: Mapping[str, Callable]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """A module's selected ``(name, data)`` comparisons, run several at a time: each alone leaves most cores idle."""
+
+    def compare(name: str, source_dir: str) -> None:
+        assert_matches_sql(queries[name](spark, source_dir), source_dir, crosscheck_sql(queries[name]))
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in tests if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in ((case["name"], case["data"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

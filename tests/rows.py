@@ -82,10 +82,10 @@ def write_sources(
 
 
 def data_files(folder: str) -> dict[str, set[str]]:
-    """The names of the Parquet files in each subfolder. Spark never gives two files the same name."""
+    """The names of the Parquet files below each subfolder. Spark never gives two files the same name."""
     root = Path(folder.removeprefix("file:"))
     return {
-        part.name: {file.name for file in part.glob("*.parquet")}
+        part.name: {file.name for file in part.rglob("*.parquet")}
         for part in root.iterdir()
         if part.is_dir() and not part.name.startswith(("_", "."))
     }

@@ -79,6 +79,20 @@ def test_sql_can_be_limited_to_a_time_range(installed, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "out")) == [(0, 1)]
 
 
+def test_a_dry_run_counts_the_folders_of_a_range(installed, tmp_path):
+    query, january = f"SELECT count(*) FROM {installed.sql_name(FACT_ANSWERS)}", ("2020-01-01", "2020-02-01")
+    assert run(installed, "sql", query, "--range", *january, "--dry-run", "--output", tmp_path / "out") == 0
+    assert [row[:4] for row in rows_of(pq.read_table(tmp_path / "out"))] == [("marts", "fact_answers", 1, 1)]
+
+
+def test_an_export_that_has_lost_rows_is_held(installed, tmp_path):
+    emptied = write_sources(tmp_path / "emptied")
+    assert run(installed, "refresh", "--sources", emptied, "--run-date", "2024-05-01", "--years", "2020") == 1
+    assert run(installed, "reload", "--sources", emptied, "--years", "2020") == 1
+    assert installed.read(FACT_ANSWERS).count() == 2 and latest_years(installed) == range(2019, 2021)
+    assert run(installed, "report", "drifted_landed_folders") == 0
+
+
 def test_a_report_is_written_whole(installed, tmp_path):
     assert run(installed, "report", "tag_monthly_momentum", "--output", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").num_rows == 12

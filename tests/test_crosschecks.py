@@ -2,14 +2,13 @@
 
 import importlib
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import askmill
 from askmill.crosscheck import crosscheck_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import started_comparisons
 
 LIBRARY = Path(askmill.__file__).parent
 
@@ -29,19 +28,7 @@ QUERIES = _queries()
 
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
-    """The selected comparisons, started several at a time: each alone leaves most cores idle."""
-
-    def compare(name: str, source_dir: str) -> None:
-        query = QUERIES[name]
-        assert_matches_sql(query(spark, source_dir), source_dir, crosscheck_sql(query))
-
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
-        for name, data in ((case["name"], case["data"]) for case in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from started_comparisons(spark, request, QUERIES)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])

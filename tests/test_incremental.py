@@ -89,7 +89,7 @@ def test_the_fact_catches_up_without_reading_unchanged_months(spark, warehouse):
     for table in (STAGED[QUESTIONS], FACT_QUESTIONS):
         corrupt(month_files(warehouse, table)["creation_month=2020-03-01"])
     changed = incremental.update_fact(warehouse, FACT_QUESTIONS)
-    assert rows_of(warehouse.read_months(FACT_QUESTIONS, changed).select("question_id")) == [(1,), (2,), (4,)]
+    assert rows_of(warehouse.read_periods(FACT_QUESTIONS, changed).select("question_id")) == [(1,), (2,), (4,)]
 
 
 def test_batches_of_answers_are_each_added_once_even_after_a_stop(spark, warehouse, monkeypatch):

@@ -1,14 +1,18 @@
 from datetime import date
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from askmill.parallel import run_together
+from askmill.sources.landing import Landing, MissingExportError
 from askmill.sources.schemas import ANSWERS, SCHEMAS, SNAPSHOT_ARCHIVES, USERS
 from tests.comparison import rows_of
 from tests.rows import answer, data_files, frame, user
+from tests.stops import crashes_at_write
 
 
 @pytest.fixture
@@ -48,7 +52,7 @@ def test_an_export_replaces_its_years_and_no_others(spark, landing):
     landing.export_by_year(ANSWERS, rows.where("id = 3"), [2009, 2010])
     assert ids(landing.load_years(ANSWERS, range(2008, 2011))) == [0, 3]
     assert landing.load_years(ANSWERS, [2009]).count() == 0
-    assert data_files(landing.table_folder(ANSWERS))["year=2008"] == before["year=2008"]
+    assert data_files(landing.table_folder(ANSWERS))["year=2008"] == before["year=2008"] != set()
 
 
 @pytest.mark.parametrize(
@@ -64,7 +68,7 @@ def test_an_empty_source_empties_the_slices(spark, landing, emptied):
 def test_stray_years_are_ignored_and_missing_ones_fail(spark, landing):
     landing.export_by_year(ANSWERS, answers_of(spark, "2008-05-05", "2030-05-05"), [2008, 2030])
     assert ids(landing.load_years(ANSWERS, [2008])) == [0]
-    with pytest.raises(AnalysisException, match="year=2009"):
+    with pytest.raises(MissingExportError, match="year=2009"):
         landing.load_years(ANSWERS, [2008, 2009])
 
 
@@ -83,7 +87,7 @@ def test_each_date_keeps_its_own_snapshot(spark, landing):
     assert landing.snapshot_dates(USERS) == [january, february]
     assert ids(landing.load_snapshot(USERS, january)) == [1]
     assert landing.load_snapshot(USERS, february).schema == SCHEMAS[USERS]
-    with pytest.raises(AnalysisException, match="2024-03-01"):
+    with pytest.raises(MissingExportError, match="2024-03-01"):
         landing.load_snapshot(USERS, date(2024, 3, 1))
 
 
@@ -96,3 +100,59 @@ def test_an_archive_lands_under_its_own_dates(spark, landing):
     assert [ids(landing.load_snapshot(USERS, day)) for day in (january, february, march)] == [[1], [], [9]]
     assert landing.load_snapshot(USERS, january).schema == SCHEMAS[USERS]
     assert landing.load_snapshot(USERS, february).schema == SCHEMAS[USERS]
+
+
+def ids_in_files(landing):
+    files = Path(landing.root.removeprefix("file:")).rglob("*.parquet")
+    return sorted(number for file in files for number in pq.ParquetFile(file).read(["id"])["id"].to_pylist())
+
+
+EXPORTS = {
+    "years": (partial(Landing.export_by_year, years=[2008, 2009]), partial(Landing.load_years, years=[2008, 2009])),
+    "snapshot": (
+        partial(Landing.export_snapshot, snapshot_date=date(2024, 1, 1)),
+        partial(Landing.load_snapshot, snapshot_date=date(2024, 1, 1)),
+    ),
+}
+
+
+@pytest.mark.parametrize("kind", EXPORTS)
+def test_a_stop_at_any_write_leaves_all_the_old_rows_or_all_the_new(spark, tmp_path, kind):
+    export, load = EXPORTS[kind]
+    rows = answers_of(spark, "2008-05-05", "2009-05-05", "2008-06-06")
+    old, new, seen = rows.where("id < 2"), rows.where("id = 2"), []
+    for write in count():
+        landing = Landing(spark, str(tmp_path / str(write)))
+        export(landing, ANSWERS, old)
+        if not crashes_at_write(write, partial(export, landing, ANSWERS, new)):
+            break
+        seen.append(ids(load(landing, ANSWERS)))
+        assert ids(landing.browse(ANSWERS)) == seen[-1]
+        landing.empty_spare_copies(ANSWERS)
+        assert ids_in_files(landing) == seen[-1]
+        export(landing, ANSWERS, new)
+        assert ids(load(landing, ANSWERS)) == ids_in_files(landing) == [2]
+    assert seen == sorted(seen) and {tuple(state) for state in seen} == {(0, 1), (2,)}
+
+
+@pytest.mark.parametrize("kind", EXPORTS)
+def test_an_export_that_fails_in_a_task_is_never_read(spark, landing, kind):
+    export, load = EXPORTS[kind]
+    rows = answers_of(spark, "2008-05-05", "2009-05-05").repartition(2, "id")
+    failing = rows.withColumn("title", F.assert_true(F.col("id") == 0, "disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        export(landing, ANSWERS, failing)
+    with pytest.raises(MissingExportError):
+        load(landing, ANSWERS)
+    export(landing, ANSWERS, rows)
+    with pytest.raises(Exception, match="disk full"):
+        export(landing, ANSWERS, failing)
+    assert ids(load(landing, ANSWERS)) == [0, 1]
+
+
+def test_years_of_one_table_can_be_exported_side_by_side(spark, landing):
+    years = range(2008, 2016)
+    rows = answers_of(spark, *(f"{year}-05-05" for year in years))
+    run_together(spark, [partial(landing.export_by_year, ANSWERS, rows, [year]) for year in years])
+    landing.export_by_year(ANSWERS, landing.load_years(ANSWERS, years).where("id > 0"), years)
+    assert ids(landing.load_years(ANSWERS, years)) == ids_in_files(landing) == list(range(1, 8))

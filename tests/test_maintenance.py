@@ -1,17 +1,23 @@
-"""Widening a warehouse's years, and erasing deleted accounts from it."""
+"""Adding and replacing a warehouse's years, and erasing deleted accounts from it."""
 
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from askmill.analytics import dashboard
+from askmill.analytics.marts import USER_ENGAGEMENT
+from askmill.cli import main
 from askmill.plans import backfill, erasure, incremental, refresh
-from askmill.plans.tables import FACT_QUESTIONS, STAGED
-from askmill.sources.schemas import QUESTIONS
+from askmill.plans.tables import FACT_QUESTIONS, RAW, STAGED
+from askmill.quality.completeness import ExportHeld
+from askmill.sources.schemas import ANSWERS, QUESTIONS, USERS
 from askmill.sources.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.rows import answer, month_files, question, sources, tag, user
+from tests.rows import answer, data_files, frame, month_files, question, sources, tag, user, write_sources
+from tests.stops import Crash, crash_at
 from tests.test_refresh import contents
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
@@ -23,16 +29,53 @@ def test_a_backfill_equals_a_wider_refresh_even_after_a_stop(spark, warehouse, m
     site = sources(spark, [*moves, question(2, "2020-06-01")], answers, [user(1)], [tag(1, "go")])
     refresh.full_refresh(site, warehouse, [2020], APRIL)
     june = month_files(warehouse, FACT_QUESTIONS)["creation_month=2020-06-01"]
+    raw_files = [month_files(warehouse, RAW[name]) for name in (QUESTIONS, ANSWERS)]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(incremental, "update_fact", lambda *arguments: 1 / 0)
         backfill.widen_years(site, warehouse, range(2019, 2022))
+    for record in ("landing/posts_questions/_state", "raw/posts_answers/_state", "parameters.json"):
+        with crash_at(lambda path: record in path), pytest.raises(Crash):
+            backfill.widen_years(site, warehouse, range(2019, 2022))
     assert [backfill.widen_years(site, warehouse, range(2019, 2022)) for _ in range(2)] == [[2019, 2021], []]
 
     rebuilt = Warehouse.scratch(spark)
     refresh.full_refresh(site, rebuilt, range(2019, 2022), APRIL)
     assert contents(warehouse) == contents(rebuilt)
     assert month_files(warehouse, FACT_QUESTIONS)["creation_month=2020-06-01"] == june
+    for name, files in zip((QUESTIONS, ANSWERS), raw_files):
+        assert files and files.items() <= month_files(warehouse, RAW[name]).items()
+
+
+def test_a_reload_equals_a_refresh_and_brings_back_older_states(spark, warehouse):
+    kept = [
+        question(1, "2019-01-05", "2019-01-06", tags="go"),
+        question(2, "2021-02-05", "2021-02-06"),
+        question(3, "2021-03-05", "2023-01-01"),
+    ]
+    withdrawn = [question(1, "2020-03-05", "2020-03-06"), question(4, "2020-04-04")]
+    corrected = [question(2, "2020-05-05", "2022-01-01"), question(3, "2020-06-06", "2020-06-07")]
+    answers = [answer(10, 1, "2019-02-01"), answer(11, 1, "2020-07-01")]
+    first = sources(spark, kept + withdrawn, [*answers, answer(12, 1, "2020-08-01")], [], [tag(1, "go")])
+    second = sources(spark, kept + corrected, answers, [], [tag(1, "go")])
+    refresh.full_refresh(first, warehouse, range(2019, 2022), APRIL)
+    raw_files, march = month_files(warehouse, RAW[QUESTIONS]), month_files(warehouse, FACT_QUESTIONS)
+
+    with pytest.raises(ValueError, match="backfill"):
+        backfill.reload_years(second, warehouse, [2020, 2030])
+    with pytest.raises(ExportHeld):
+        backfill.reload_years(second, warehouse, [2020], allowed_loss=10)
+    assert month_files(warehouse, RAW[QUESTIONS]) == raw_files
+    with crash_at(lambda path: "trusted/posts_questions/_state" in path), pytest.raises(Crash):
+        backfill.reload_years(second, warehouse, [2020])
+    backfill.reload_years(second, warehouse, [2020])
+
+    rebuilt = Warehouse.scratch(spark)
+    refresh.full_refresh(second, rebuilt, range(2019, 2022), APRIL)
+    assert contents(warehouse) == contents(rebuilt)
+    rewritten = {year for year, files in month_files(warehouse, RAW[QUESTIONS]).items() if files != raw_files[year]}
+    assert rewritten == {"creation_year=2020-01-01"}
+    assert month_files(warehouse, FACT_QUESTIONS)["creation_month=2021-03-01"] == march["creation_month=2021-03-01"]
 
 
 def test_no_file_keeps_an_erased_account_and_a_later_refresh_is_erased_too(spark, warehouse):
@@ -60,3 +103,53 @@ def test_no_file_keeps_an_erased_account_and_a_later_refresh_is_erased_too(spark
 
     refresh.full_refresh(today, warehouse, [2020], APRIL)
     assert erasure.erase_deleted_users(warehouse) == counts | {("landing", "users"): 0}
+
+
+def test_an_erased_name_is_in_no_file_of_the_refresh_command_even_after_a_stop(spark, warehouse, tmp_path):
+    questions = [question(1, "2020-01-05", owner_user_id=7, score=5), question(2, "2021-01-05", owner_user_id=1)]
+    staying = user(1, display_name='stays, "whole" ')
+    for run_date, users in ((MARCH, [staying, user(7, display_name="vanished")]), (APRIL, [staying])):
+        folder = write_sources(tmp_path / str(run_date), questions, users=users)
+        options = f"--run-date {run_date} --years 2020-2021 --allowed-loss 100 --history --name {warehouse.name}"
+        assert main(["refresh", "--sources", folder, "--storage", warehouse.root, *options.split()]) == 0
+    raw_files = month_files(warehouse, RAW[QUESTIONS])["creation_year=2021-01-01"]
+    landed_files = data_files(warehouse.landing.table_folder(QUESTIONS))["year=2021"]
+
+    with crash_at(lambda path: "landing/users/_state" in path), pytest.raises(Crash):
+        erasure.erase_deleted_users(warehouse)
+    erasure.erase_deleted_users(warehouse)
+
+    root = Path(warehouse.root.removeprefix("file:"))
+    assert not [file for file in root.rglob("*.parquet") if "vanished" in str(pq.ParquetFile(file).read().to_pylist())]
+    assert not [file for file in root.rglob("*.csv") if "vanished" in file.read_text()]
+    in_march, in_april = sorted(root.glob("extracts/*/top_contributors/*.csv"))
+    assert in_march.read_text() == in_april.read_text() and "stays" in in_march.read_text()
+    assert rows_of(warehouse.landing.browse(USERS).select("id", "snapshot_date")) == [(1, MARCH), (1, APRIL)]
+    assert month_files(warehouse, RAW[QUESTIONS])["creation_year=2021-01-01"] == raw_files
+    assert data_files(warehouse.landing.table_folder(QUESTIONS))["year=2021"] == landed_files
+
+
+def test_a_past_extract_survives_a_failure_while_it_is_replaced(spark, warehouse, monkeypatch):
+    users = spark.createDataFrame([(1, 5), (7, 9)], "user_id long, total_score long")
+    warehouse.write(USER_ENGAGEMENT, users.withColumn("first_post_at", F.timestamp_seconds("user_id")))
+    monkeypatch.setattr(dashboard, "EXTRACTS", {"top_contributors": dashboard.EXTRACTS["top_contributors"]})
+    dashboard.publish_extracts(warehouse, MARCH)
+
+    def failing(rows, folder, write=dashboard._write):
+        return write(rows.where("raise_error('disk full') IS NULL") if "/top_" in folder else rows, folder)
+
+    def drop() -> int:
+        return dashboard.drop_from_extract(warehouse, "top_contributors", lambda rows: rows.where("user_id != 7"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(dashboard, "_write", failing)
+        drop()
+    drop()
+    files = sorted(Path(warehouse.root.removeprefix("file:")).rglob("*.csv"))
+    assert [file.read_text().splitlines()[1:] for file in files] == [[], ["1,5,1970-01-01T00:00:01.000000Z"]]
+
+
+def test_the_new_accounts_of_a_snapshot_that_was_not_loaded_are_not_erased(spark, warehouse):
+    refresh.ingest_raw(sources(spark, [question(1, owner_user_id=8)], users=[user(1)]), warehouse, [2020], MARCH)
+    warehouse.landing.export_snapshot(USERS, frame(spark, USERS, [user(8)]), APRIL)
+    assert not any(erasure.erase_deleted_users(warehouse).values())

@@ -1,31 +1,12 @@
 from datetime import date
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from askmill.quality import freshness, keys, profile
 from askmill.quality.quarantine import CLEAN, QUARANTINE, quarantine_posts
-from askmill.quality.queries import declared_schema_check, relationship_tests
+from askmill.quality.queries import relationship_tests
 from askmill.sources.folder import read_sources
-from askmill.sources.schemas import POST_SOURCES, SCHEMAS, TAGS
+from askmill.sources.schemas import POST_SOURCES
 from tests.comparison import rows_of
-from tests.rows import answer, arrow_table, frame, plain, question, sources, write_sources
-
-
-def test_schema_check_reports_every_difference(spark):
-    columns = "tag_name", F.col("id").cast("string"), "count", F.lit("").alias("note")
-    files = frame(spark, TAGS, []).select(*columns)
-    report = profile.compare_schemas(spark, {TAGS: SCHEMAS[TAGS]}, {TAGS: [files.schema]})
-    assert rows_of(report.drop("table_name")) == [
-        ("count", "bigint", "bigint", "ok"),
-        ("excerpt_post_id", "bigint", None, "missing"),
-        ("id", "bigint", "string", "type_mismatch"),
-        ("note", None, "string", "extra"),
-        ("tag_name", "string", "string", "ok"),
-        ("wiki_post_id", "bigint", None, "missing"),
-    ]
+from tests.rows import answer, plain, question, sources
 
 
 def test_clean_and_quarantined_rows_are_exactly_the_source(spark, warehouse, awkward_dir):
@@ -84,23 +65,3 @@ def test_long_texts_that_differ_only_at_the_end_are_distinct(spark):
     texts = [("x" * 5000 + end,) for end in "aab"] + [("é",), ("e\N{COMBINING ACUTE ACCENT}",), (None,)]
     [found] = profile.profile_columns(spark.createDataFrame(texts, "body string")).collect()
     assert (found.null_count, found.distinct_count, found.min_value, found.max_value) == (1, 4, 1, 5001)
-
-
-def test_a_fault_in_any_one_file_is_reported(spark, tmp_path):
-    folder = write_sources(tmp_path / "the team's exports")
-    users, tags = arrow_table("users", [{"id": 1}]), arrow_table("tags", [{"id": 1}])
-    odd_files = {
-        "users": (users, users.drop_columns(["reputation"]).append_column("note", pa.array(["x"]))),
-        "tags": (tags, tags.set_column(2, "count", pa.array(["many"]))),
-    }
-    for name, (usual, odd) in odd_files.items():
-        path = Path(folder) / f"{name}.parquet"
-        path.unlink()
-        path.mkdir()
-        for number, table in enumerate([usual, odd, usual]):
-            pq.write_table(table, path / f"{number}.parquet")
-    assert rows_of(declared_schema_check(spark, folder).where("status != 'ok'")) == [
-        ("tags", "count", "bigint", "string", "type_mismatch"),
-        ("users", "note", None, "string", "extra"),
-        ("users", "reputation", "bigint", None, "missing"),
-    ]

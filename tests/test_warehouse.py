@@ -13,6 +13,7 @@ from tests.rows import at, corrupt, month_files
 
 MONTHLY = Table("trusted", "events", "creation_date", ("owner", "id"))
 PLAIN = Table("raw", "events")
+YEARLY = Table("raw", "events", "creation_date", period="year")
 JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
 
 
@@ -112,7 +113,7 @@ def test_a_state_that_was_only_half_saved_is_ignored(warehouse, events):
 def test_a_catalog_catches_up_with_what_another_wrote(spark, warehouse, events):
     warehouse.write(MONTHLY, events)
     other = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
-    other.replace_months(MONTHLY, {FEBRUARY}, events.where("id = 2"))
+    other.replace_periods(MONTHLY, {FEBRUARY}, events.where("id = 2"))
     assert ids(warehouse.read(MONTHLY)) == ids(spark.table(warehouse.sql_name(MONTHLY))) == [0, 2, 3, 4]
 
 
@@ -120,7 +121,7 @@ def test_replacing_months_leaves_the_others_alone(warehouse, events):
     warehouse.write(MONTHLY, events)
     before = month_files(warehouse, MONTHLY)
     months = {FEBRUARY, MARCH, None}
-    warehouse.replace_months(MONTHLY, months, warehouse.read_months(MONTHLY, months).where("id = 2"))
+    warehouse.replace_periods(MONTHLY, months, warehouse.read_periods(MONTHLY, months).where("id = 2"))
     assert ids(warehouse.read(MONTHLY)) == [0, 2]
     january = f"creation_month={JANUARY}"
     assert month_files(warehouse, MONTHLY)[january] == before[january]
@@ -130,10 +131,10 @@ def test_a_stopped_rewrite_changes_nothing_and_months_can_be_rewritten_again(war
     warehouse.write(MONTHLY, events)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse_module, "write_empty", lambda *arguments: 1 / 0)
-        warehouse.replace_months(MONTHLY, {FEBRUARY, MARCH}, warehouse.read(MONTHLY).where("id = 2"))
+        warehouse.replace_periods(MONTHLY, {FEBRUARY, MARCH}, warehouse.read(MONTHLY).where("id = 2"))
     assert ids(warehouse.read(MONTHLY)) == [0, 1, 2, 3, 4]
     for kept, expected in (("id = 1", [0, 1, 4]), ("false", [0, 4]), ("id > 1", [0, 2, 3, 4])):
-        warehouse.replace_months(MONTHLY, {FEBRUARY, MARCH}, events.where(kept))
+        warehouse.replace_periods(MONTHLY, {FEBRUARY, MARCH}, events.where(kept))
         assert ids(warehouse.read(MONTHLY)) == expected
 
 
@@ -157,3 +158,19 @@ def test_a_root_may_hold_awkward_characters(spark, tmp_path, events):
     root = str(tmp_path / "the team's data")
     Warehouse(spark, root, "quoted").write(MONTHLY, events)
     assert ids(Warehouse(spark, root, "quoted_again").read(MONTHLY)) == [0, 1, 2, 3, 4]
+
+
+def test_a_year_with_other_columns_is_added_without_rewriting_the_rest(spark, warehouse, events):
+    warehouse.write(YEARLY, events)
+    assert "Exchange" not in YEARLY.arrange(events)._jdf.queryExecution().executedPlan().toString()
+    before, year = month_files(warehouse, YEARLY), {date(2021, 1, 1)}
+    later = spark.createDataFrame([("new", at("2021-01-01"), 5)], "note string, creation_date timestamp, id long")
+    with pytest.raises(TypeError, match="id"):
+        warehouse.replace_periods(YEARLY, year, later.withColumn("id", F.lit("five")), merge_columns=True)
+    warehouse.replace_periods(YEARLY, year, later, merge_columns=True)
+
+    expected = events.unionByName(later, allowMissingColumns=True)
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
+    for rows in (warehouse.read(YEARLY), spark.table(warehouse.sql_name(YEARLY)), reopened.read(YEARLY)):
+        assert rows.columns == expected.columns and rows_of(rows) == rows_of(expected)
+    assert before.items() <= month_files(warehouse, YEARLY).items()
