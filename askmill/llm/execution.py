@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.files import Files
-from askmill.scratch import materialize, shared_folder
+from askmill.scratch import scratch_folder, shared_folder
 
 # Text that a task works on at once. Its arrays take a few dozen times as much memory.
 CHUNK_BYTES = 4 * 2**20
@@ -24,6 +25,19 @@ CODE_ARCHIVE = "askmill-llm.zip"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Parquet looks at sizes only every hundred rows and reads thousands at once, which rows of a megabyte do not allow.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.enable.dictionary": False,
+}
+
+Kept = TypeVar("Kept")
+
+# The one large object that this worker holds between tasks, by what made it.
+_kept: dict[tuple, object] = {}
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -71,6 +85,15 @@ def map_chunks(
     return rows.mapInArrow(in_chunks, schema)
 
 
+def kept_by_worker(make: Callable[..., Kept], *arguments) -> Kept:
+    """``make(*arguments)``, kept from task to task. A worker has room for one such thing, whichever was used last."""
+    key = make, *arguments
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*arguments)
+    return _kept[key]
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task, and would keep its peak while idle."""
     pa.default_memory_pool().release_unused()
@@ -107,15 +130,36 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def pack_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The key of each run of equal keys, and each column's values in that run as one string of bytes.
+
+    Spark shuffles such blocks many times faster than it would a row for each value.
+    """
+    firsts = np.flatnonzero(starts_run(keys))
+
+    def as_bytes(column: np.ndarray) -> pa.Array:
+        offsets = np.append(firsts, len(keys)) * column[:1].nbytes
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column.ravel())]
+        return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
+
+    return keys[firsts], list(map(as_bytes, columns))
+
+
+def unpack(blocks: pa.Array, kind: type) -> np.ndarray:
+    """The values of some blocks of ``pack_by_key``, one block after another."""
+    return np.frombuffer(b"".join(blocks.to_pylist()), kind)
+
+
+def store(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Write a step to the shared folder, and free the disk that its shuffles took at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    folder, before = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(folder)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -6,10 +6,13 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.llm.execution import CHUNK_BYTES
+
 # Names that the operators use for their own working columns.
 CLASHING = (
     "words key id row hash position node site tile shard features raw vector margins calibrated toxicity "
-    "label text_key variant positions result group word bits listed_key listed_id kept root noise"
+    "label text_key variant positions result group word bits listed_key listed_id kept root noise "
+    "score sheet bucket length count size phrase part carried matrix number values"
 ).split()
 
 
@@ -29,6 +32,12 @@ def edited(text: str, places: list[int], seed: int) -> str:
     return " ".join(words)
 
 
+def long_text(seed: int = 0) -> str:
+    """A text that is longer than the chunks in which the operators work."""
+    generator = random.Random(seed)
+    return " ".join(generator.choices(prose(seed + 7000, 5000).split(), k=CHUNK_BYTES // 6))
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, a null id, a repeated row, and an id with two texts."""
     return [
