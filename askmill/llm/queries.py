@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.llm import (
+    collocations,
     decontamination,
     extraction,
     licenses,
@@ -12,14 +13,20 @@ from askmill.llm import (
     packing,
     quality,
     secrets,
+    sentence_pieces,
     substrings,
     toxicity,
+    whitening,
 )
+from askmill.llm.execution import store
 from askmill.llm.license_templates import COMMON_NAMES
 from askmill.llm.minhash import Similarity
 from askmill.llm.training import is_held_out
 from askmill.sources.folder import read_source
 
+# Embeddings are whitened on a grid of this many steps to 1, on which their sums are exact.
+GRID_STEPS = 256
+
 
 def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, where it names the three most common licenses, and all licenses that it points to.
@@ -139,3 +146,47 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per web page, the text of its article, and that text's length in code points."""
     extracted = extraction.extract_main_text(read_source(spark, corpus_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per embedding, its first four whitened components, fitted on the distinct vectors of a grid.
+
+    ``n`` is the number of those, and ``deviation`` the exact squared distance from their mean, times n
+    squared; it is null where that does not fit 64 bits.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    on_grid = F.transform(vector, lambda entry: F.floor(entry * GRID_STEPS)).alias("embedding")
+    points = read_source(spark, corpus_dir, "embeddings").where(whitening.is_finite(vector)).select("vec_id", on_grid)
+    model = whitening.fit_whitening(store(points.select("embedding").distinct()), components=4)
+
+    count, sums = F.lit(model.count).cast("long"), F.lit(model.sums.tolist()).try_cast("array<long>")
+    apart = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(entry, count), total))
+    squares = F.aggregate(apart, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    projected = model.transform(points.withColumn("deviation", squares), output="embedding")
+    return projected.select("vec_id", "deviation", F.posexplode("embedding").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, its number of SentencePiece ids, with digests of them and of the text that they decode to."""
+    both = sentence_pieces.round_trip(read_source(spark, corpus_dir, "documents").select("doc_id", "text"))
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases: ``a`` occurrences, ``l`` and ``r`` of their parts, in ``n`` words."""
+    found = collocations.find_collocations(read_source(spark, corpus_dir, "documents"))
+    named = found.withColumnsRenamed({"count": "a", "left": "l", "right": "r", "words": "n"})
+    return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
