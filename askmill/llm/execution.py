@@ -5,7 +5,8 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import TypeVar
 
@@ -71,14 +72,18 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], schema:
 
 
 def map_chunks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    text: str = "text",
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Apply ``compute`` to batches of rows that hold a few megabytes of ``text`` each."""
+    """Apply ``compute`` to batches of rows that hold about ``size`` bytes of ``text`` each."""
     prepare_workers(rows.sparkSession)
 
     def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch[text]):
+            for part in chunks(batch[text], size):
                 yield compute(batch[part])
         release_memory()
 
@@ -117,6 +122,24 @@ def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int,
             yield int(keys[start]), batch[start:end]
 
 
+def key_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each value of that column in turn, its batches, which are read only as they are asked for."""
+    return (map(itemgetter(1), runs) for _, runs in groupby(key_runs(batches, key), itemgetter(0)))
+
+
+def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """The batches, put together until they have ``size`` bytes, and whether a portion is all of them."""
+    held, filled, is_only = [], 0, True
+    for batch in batches:
+        if filled >= size:
+            yield pa.concat_batches(held), False
+            held, filled, is_only = [], 0, False
+        held.append(batch)
+        filled += batch.nbytes
+    if held:
+        yield pa.concat_batches(held), is_only
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Which values differ from the one before them."""
     changed = np.ones(len(values), bool)
@@ -150,13 +173,13 @@ def unpack(blocks: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(blocks.to_pylist()), kind)
 
 
-def store(rows: DataFrame, large_rows: bool = False) -> DataFrame:
-    """Write a step to the shared folder, and free the disk that its shuffles took at once."""
+def store(rows: DataFrame, large_rows: bool = False, folder: str | None = None) -> DataFrame:
+    """Write a step to a shared folder, by default a new one, and free the disk that its shuffles took at once."""
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
+    folder, before = folder or scratch_folder(spark, "step"), spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(folder)
+        rows.write.mode("overwrite").options(**_LARGE_ROW_OPTIONS if large_rows else {}).parquet(folder)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -15,8 +15,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.execution import (
+    key_groups,
     key_runs,
     map_chunks,
     pack_by_key,
+    portions,
     release_memory,
     starts_run,
     store,
@@ -186,9 +186,9 @@ def _select_frequent(batches: Iterable[pa.RecordBatch], min_count: int, portion:
     A bucket is read in portions, and an entry is passed on as soon as its fingerprint is known to be
     frequent. So a phrase that every sheet has is never held whole.
     """
-    for _, runs in groupby(key_runs(batches, "bucket"), itemgetter(0)):
+    for bucket in key_groups(batches, "bucket"):
         entries = sheets = frequent = np.zeros(0, np.int64)
-        for blocks in _portions((batch for _, batch in runs), portion * entries.itemsize):
+        for blocks, _ in portions(bucket, portion * entries.itemsize):
             sizes = pc.binary_length(blocks["entries"]).to_numpy() // entries.itemsize
             entries = np.append(entries, unpack(blocks["entries"], np.int64))
             sheets = np.append(sheets, np.repeat(blocks["sheet"].to_numpy(), sizes))
@@ -207,18 +207,6 @@ def _select_frequent(batches: Iterable[pa.RecordBatch], min_count: int, portion:
     release_memory()
 
 
-def _portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The batches, put together until they have so many bytes."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= size:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _spell_phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read the phrases that pointers name from their sheet, whose own row comes before them."""
     for _, rows in key_runs(batches, "sheet"):

@@ -2,6 +2,8 @@
 
 import random
 import string
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,21 @@ def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) ->
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string").coalesce(3))
 
 
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, object]:
+    """The bytes that an action writes to shuffles, and its result."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    ran = filter(tracker.getStageInfo, stages)
+    return sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in ran), result
+
+
 def bag(rows) -> list[tuple]:
     """Rows as tuples, in an order that nulls do not upset."""
     return sorted(map(tuple, rows), key=repr)
