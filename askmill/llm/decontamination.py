@@ -1,282 +1,103 @@
 """Find passages of benchmark items in documents, by q-gram filtering and banded alignment.
 
-Texts are compared in lower case, with each run of characters other than letters and digits read as
-one space. An item is cut into overlapping windows, so that a quoted part of it is found too.
+The corpus is scanned once, whatever the benchmark's size. A small benchmark's index is broadcast, and then
+nothing is shuffled. A larger one's is a table, to which only the regions that pass a filter are joined.
 
-By the q-gram lemma, a window of m characters that occurs with at most k edits shares at least
-``m + 1 - q * (k + 1)`` q-grams with that place, and all of them lie on k + 1 adjacent diagonals.
-Shared q-grams are counted in bands of twice that width that overlap by half, so no occurrence is
-missed. Only the bands that reach the bound are aligned.
-
-The corpus is never shuffled. The benchmark is indexed in blocks of bounded size, and each block is
-broadcast for one scan of the documents.
+Throughout, null and empty texts match nothing, on either side, and a text is searched whole however long
+it is. An empty benchmark is quoted nowhere, no documents give no rows, and other columns play no part.
 """
 
-import math
-import sys
-from dataclasses import dataclass
-from functools import cache, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import map_chunks, ranges, row_key, starts_run, store, whole_text
+from askmill.llm.execution import map_chunks, row_key, store, whole_text
+from askmill.llm.gram_table import candidate_pairs
+from askmill.llm.qgrams import CHUNK_BYTES, ItemIndex, Tolerance
 from askmill.llm.selection import drop_listed
 
-# Benchmark characters per broadcast index, which takes about 30 bytes for each.
-BLOCK_CHARACTERS = 4_000_000
-
-# Shared q-grams, and candidate windows, that a task holds at once.
-MAX_HITS = 2_000_000
-MAX_ALIGNMENTS = 20_000
-
-PASSAGES = "doc_id long, text_key long, item_id long, start long, end long, edits long"
-
-_SPACE = ord(" ")
-_BOUNDARY = 0
-_FILTER_BITS = 24
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """What counts as a passage: ``window`` characters of an item with ``error_rate`` of them edited.
-
-    Windows begin every ``stride`` characters. An item shorter than a window is one window, and an
-    item under ``min_length`` characters is too short to be evidence and is ignored.
-    """
-
-    window: int = 80
-    stride: int = 20
-    error_rate: float = 0.08
-    min_length: int = 30
-    q: int = 9
+# The largest benchmark whose index is broadcast; that takes about 80 MB.
+BROADCAST_CHARACTERS = 2_000_000
 
-    def __post_init__(self):
-        if self.min_length > self.window or self.bound(np.arange(self.min_length, self.window + 1)).min() < 1:
-            raise ValueError("With these settings a match need share no q-gram; lower q or the error rate.")
-
-    def edits(self, lengths: np.ndarray) -> np.ndarray:
-        return (lengths * self.error_rate + 1e-9).astype(np.int64)
-
-    def bound(self, lengths: np.ndarray) -> np.ndarray:
-        """The q-grams that windows of these lengths share with any match."""
-        return lengths + 1 - self.q * (self.edits(lengths) + 1)
+PASSAGES = "doc_id long, text_key long, item_id long, start long, end long, edits long, conclusive boolean"
 
 
 def find_passages(
     documents: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_characters: int = BLOCK_CHARACTERS,
+    broadcast_characters: int = BROADCAST_CHARACTERS,
 ) -> DataFrame:
     """Where items of ``benchmark(item_id, text)`` stand in documents.
 
-    A row is ``(doc_id, text_key, item_id, start, end, edits)``: a run of overlapping matched windows
-    in code points of the original text, end exclusive, and the edits of its closest window.
-    ``text_key`` tells apart texts that share an id. Null and empty texts match nothing, on either side;
-    null ids are reported as they are, and a repeated row gives its passages again.
+    A row is ``(doc_id, text_key, item_id, start, end, edits, conclusive)``: a run of overlapping matched
+    windows in code points of the original text, end exclusive, and the edits of its closest window. It
+    is not conclusive if the item is so short that it may stand there by chance. ``text_key`` tells apart
+    texts that share an id. Null ids are reported as they are, and a repeated row gives its passages again.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
-    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(characters / block_characters))
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("text_key"), whole_text().alias("text")
     )
+    if (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) > broadcast_characters:
+        verify = partial(_verify_pairs, tolerance=tolerance)
+        return map_chunks(candidate_pairs(texts, items, tolerance), verify, PASSAGES, size=CHUNK_BYTES)
 
-    def scan(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(rows, tolerance))
-        return map_chunks(texts, lambda batch: index.value.passages(batch), PASSAGES)
+    item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
+    shared = documents.sparkSession.sparkContext.broadcast((ItemIndex(item_texts, tolerance), item_ids))
 
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
+        index, ids = shared.value
+        rows, matched, *found = index.matches(batch["text"])
+        return _passages(batch, rows, ids.take(matched), *found, index.is_conclusive[matched])
+
+    return map_chunks(texts, scan, PASSAGES, size=CHUNK_BYTES)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row ``(doc_id, contaminated, passages)`` for each input row.
+    """One row ``(doc_id, contaminated, passages, short_matches)`` for each input row.
 
-    ``passages`` lists ``(start, end, item_id, edits)`` by start, and is empty for a clean document.
+    Both lists have ``(start, end, item_id, edits)`` by start. ``passages`` has the conclusive matches,
+    and is empty for a clean document; ``short_matches`` has the others.
     """
-    passage = F.struct("start", "end", "item_id", "edits")
+    passage, conclusive = F.struct("start", "end", "item_id", "edits"), F.col("conclusive")
     found = (
         find_passages(documents, benchmark, tolerance)
         .groupBy("text_key", F.col("doc_id").alias("id"))
-        .agg(F.array_sort(F.collect_set(passage)).alias("passages"))
-    )
-    same_row = (F.col("row") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    return (
-        documents.select("doc_id", row_key().alias("row"))
-        .join(found, same_row, "left")
-        .select(
-            "doc_id",
-            F.col("passages").isNotNull().alias("contaminated"),
-            F.coalesce("passages", F.array().cast(found.schema["passages"].dataType)).alias("passages"),
+        .agg(
+            F.collect_set(F.when(conclusive, passage)).alias("passages"),
+            F.collect_set(F.when(~conclusive, passage)).alias("short_matches"),
         )
     )
 
+    def listed(name: str) -> Column:
+        return F.array_sort(F.coalesce(name, F.array().cast(found.schema[name].dataType))).alias(name)
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows that hold no benchmark passage, with all their columns."""
-    leaked = find_passages(documents, benchmark, tolerance).select("doc_id", "text_key").distinct()
-    return drop_listed(documents, store(leaked))
-
-
-class ItemIndex:
-    """The q-grams and windows of a block of benchmark items, which are laid end to end."""
-
-    def __init__(self, items: pa.Table, tolerance: Tolerance):
-        self.tolerance = tolerance
-        self.item_ids = items["item_id"].combine_chunks()
-        self.characters, _ = _normalise(items["text"].to_pylist())
-        edges = np.flatnonzero(self.characters == _BOUNDARY)
-        self.starts = edges[:-1] + 1
-        lengths = edges[1:] - self.starts
-        lengths -= (lengths > 0) & (self.characters[edges[1:] - 1] == _SPACE)
-        lengths[lengths < tolerance.min_length] = 0
-
-        self.window_lengths = np.minimum(lengths, tolerance.window)
-        self.last_windows = lengths - self.window_lengths
-        self.bounds = tolerance.bound(self.window_lengths)
-        self.band = int(tolerance.edits(np.array(tolerance.window))) + 1
-
-        counts = np.maximum(lengths - tolerance.q + 1, 0)
-        positions = ranges(self.starts, counts)
-        hashes = _gram_hashes(self.characters, tolerance.q)[positions]
-        order = np.argsort(hashes, kind="stable")
-        self.gram_items = np.repeat(np.arange(len(lengths), dtype=np.int32), counts)[order]
-        self.gram_offsets = (positions[order] - self.starts[self.gram_items]).astype(np.int32)
-        self.hashes, self.first_gram, self.gram_counts = np.unique(hashes[order], return_index=True, return_counts=True)
-        self.present = np.zeros(1 << _FILTER_BITS, bool)
-        self.present[self.hashes >> (32 - _FILTER_BITS)] = True
-
-    def passages(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The passages in a batch of ``(doc_id, text_key, text)``."""
-        characters, origins = _normalise(batch["text"].to_pylist())
-        candidates = self._candidates(characters)
-        matched = [
-            self._align(characters, *candidates[:, first : first + MAX_ALIGNMENTS])
-            for first in range(0, candidates.shape[1], MAX_ALIGNMENTS)
-        ]
-        items, starts, ends, edits = _merge_overlaps(np.hstack([np.empty((4, 0), np.int64), *matched]))
-        edges = np.flatnonzero(characters == _BOUNDARY)
-        owners = np.searchsorted(edges, starts, "right") - 1
-        first_character = origins[edges[owners]] + 1
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "text_key": batch["text_key"].take(owners),
-                "item_id": self.item_ids.take(items),
-                "start": origins[starts] - first_character,
-                "end": origins[ends - 1] + 1 - first_character,
-                "edits": edits,
-            }
-        )
-
-    def _candidates(self, characters: np.ndarray) -> np.ndarray:
-        """Columns ``(item, window's offset, band's first diagonal)`` that meet the lemma's bound."""
-        hashes = _gram_hashes(characters, self.tolerance.q)
-        positions = np.flatnonzero(self.present[hashes >> (32 - _FILTER_BITS)])
-        grams = np.minimum(np.searchsorted(self.hashes, hashes[positions]), len(self.hashes) - 1)
-        shared = self.hashes[grams] == hashes[positions]
-        positions, grams = positions[shared], grams[shared]
-
-        # Stretches of text are counted one by one. They overlap by a whole window and its band.
-        stretch_ends = np.flatnonzero(starts_run(np.cumsum(self.gram_counts[grams]) // MAX_HITS))[1:]
-        found, first = [np.empty((3, 0), np.int64)], 0
-        for end in [*stretch_ends.tolist(), len(positions)] if len(positions) else []:
-            last = np.searchsorted(positions, positions[end - 1] + self.tolerance.window + 2 * self.band)
-            found.append(self._count_bands(positions[first:last], grams[first:last]))
-            first = end
-        return np.hstack(found)
-
-    def _count_bands(self, positions: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        counts = self.gram_counts[grams]
-        hits = ranges(self.first_gram[grams], counts)
-        items, offsets = self.gram_items[hits].astype(np.int64), self.gram_offsets[hits]
-        # A key is an item and half a band. Diagonals can be negative, so their numbers start mid-range.
-        halves = (items << 33) + (np.repeat(positions, counts) - offsets) // self.band + (1 << 32)
-        order = np.argsort(halves)
-        halves, offsets = halves[order], offsets[order]
-
-        firsts = np.flatnonzero(starts_run(halves))
-        bands = halves[firsts]
-        ends = np.searchsorted(halves, bands + 2)
-        enough = ends - firsts >= self.bounds[bands >> 33]
-        found = [np.empty((3, 0), np.int64)]
-        for band, first, end in zip(bands[enough].tolist(), firsts[enough].tolist(), ends[enough].tolist()):
-            item, diagonal = band >> 33, ((band & (1 << 33) - 1) - (1 << 32)) * self.band
-            windows = self._windows_meeting_bound(item, np.sort(offsets[first:end]))
-            # Edits before the first shared q-gram can lead into the half band below.
-            found.append(np.stack(np.broadcast_arrays(item, windows, diagonal - self.band)))
-        return np.hstack(found)
-
-    def _windows_meeting_bound(self, item: int, shared: np.ndarray) -> np.ndarray:
-        last = self.last_windows[item]
-        windows = np.append(np.arange(0, last, self.tolerance.stride), last)
-        last_gram = windows + self.window_lengths[item] - self.tolerance.q
-        inside = np.searchsorted(shared, last_gram, "right") - np.searchsorted(shared, windows)
-        return windows[inside >= self.bounds[item]]
-
-    def _align(self, text: np.ndarray, items: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Columns ``(item, start, end, edits)`` of the windows that align within their bands.
-
-        All candidates advance together, a row of the edit matrix at a time. A cell holds its edits in
-        the high bits and the column where its alignment began in the low ones.
-        """
-        width, lengths = 3 * self.band, self.window_lengths[items]
-        edit = 1 << width.bit_length()
-        columns, origins = np.arange(width), diagonals + windows
-        cells = np.tile(columns, (len(items), 1))
-        best, best_column = np.zeros_like(items), np.zeros_like(items)
-        for row in range(lengths.max()):
-            wanted = self.characters.take(self.starts[items] + windows + row, mode="clip")
-            seen = text.take((origins + row)[:, None] + columns, mode="clip")
-            # Crossing into another text costs more than any budget.
-            crossing = (seen == _BOUNDARY) * self.band
-            following = cells + edit * ((seen != wanted[:, None]) + crossing)
-            following[:, :-1] = np.minimum(following[:, :-1], cells[:, 1:] + edit)
-            skipped = edit * np.cumsum(1 + crossing, axis=1)
-            cells = np.minimum.accumulate(following - skipped, axis=1) + skipped
-            done = lengths == row + 1
-            best[done], best_column[done] = cells[done].min(axis=1), cells[done].argmin(axis=1)
-        found = np.stack([items, origins + best % edit, origins + lengths + best_column, best // edit])
-        return found[:, found[3] <= self.tolerance.edits(lengths)]
-
-
-@cache
-def _folding() -> np.ndarray:
-    """For each code point, its lower case if it is a letter or digit, and otherwise a space."""
-    folded = [ord(letter.lower()[0]) if letter.isalnum() else _SPACE for letter in map(chr, range(sys.maxunicode + 1))]
-    return np.array(folded, np.uint32)
+    same_row = (F.col("row") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    rows = documents.select("doc_id", row_key().alias("row")).join(found, same_row, "left")
+    contaminated = (F.size(listed("passages")) > 0).alias("contaminated")
+    return rows.select("doc_id", contaminated, listed("passages"), listed("short_matches"))
 
 
-def _normalise(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' folded characters, with a boundary around each text, and where each came from."""
-    characters = _folding()[np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)]
-    characters[np.cumsum([0, *(len(text) + 1 for text in texts)])] = _BOUNDARY
-    kept = characters != _SPACE
-    kept[1:] |= characters[:-1] > _SPACE
-    origins = np.flatnonzero(kept)
-    return characters[origins], origins
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The rows that hold no conclusive benchmark passage, with all their columns."""
+    leaked = find_passages(documents, benchmark, tolerance).where("conclusive").select("doc_id", "text_key")
+    return drop_listed(documents, store(leaked.distinct()))
 
 
-def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
-    """A 32-bit hash of each q-gram. A collision adds a candidate, and never hides one."""
-    hashes = np.zeros(max(len(characters) - q + 1, 0), np.uint32)
-    for step in range(q):
-        hashes += characters[step : step + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
-    return hashes
+def _verify_pairs(batch: pa.RecordBatch, tolerance: Tolerance) -> pa.RecordBatch:
+    """The passages of each row's own item in its part of a text."""
+    items = batch["item_text"].dictionary_encode()
+    index = ItemIndex(items.dictionary, tolerance)
+    found = index.matches(batch["text"])
+    rows, matched, starts, ends, edits = found[:, items.indices.to_numpy()[found[0]] == found[1]]
+    item_ids, origins = batch["item_id"].take(rows), batch["origin"].to_numpy()[rows]
+    return _passages(batch, rows, item_ids, origins + starts, origins + ends, edits, index.is_conclusive[matched])
 
 
-def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
-    """Merge the columns ``(item, start, end, edits)`` of an item that overlap."""
-    if not matches.size:
-        return matches
-    items, starts, ends, edits = matches[:, np.lexsort((matches[1], matches[0]))]
-    reach = np.maximum.accumulate((items << 32) + ends)
-    firsts = np.flatnonzero(np.append(True, (items[1:] << 32) + starts[1:] > reach[:-1]))
-    return np.stack(
-        [items[firsts], starts[firsts], np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)]
-    )
+def _passages(batch: pa.RecordBatch, rows: np.ndarray, *columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    names = [field.split()[0] for field in PASSAGES.split(",")]
+    return pa.record_batch([batch["doc_id"].take(rows), batch["text_key"].take(rows), *columns], names)

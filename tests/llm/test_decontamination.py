@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from askmill.llm import decontamination, queries
-from askmill.llm.decontamination import ItemIndex, Tolerance, find_passages, flag_contaminated, remove_contaminated
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from askmill.llm import qgrams, queries
+from askmill.llm.decontamination import find_passages, flag_contaminated, remove_contaminated
+from askmill.llm.qgrams import ItemIndex, Tolerance
+from tests.llm.corpus import bag, documents, long_text, odd_rows, prose
 
 ITEMS = [(1, prose(101, 40)), (2, prose(102, 40)), (3, prose(103, 7)), (4, "too short"), (5, None), (None, "")]
 
@@ -33,22 +34,21 @@ def mutated(generator: random.Random, text: str, edits: int) -> str:
     return text
 
 
-@pytest.mark.parametrize("max_hits", [50, decontamination.MAX_HITS])
+def quotes(text: str, item: str, tolerance: Tolerance) -> bool:
+    windows = [item[start : start + tolerance.window] for start in range(max(len(item) - tolerance.window, 0) + 1)]
+    return any(least_edits(window, text) <= len(window) * tolerance.error_rate for window in windows)
+
+
+@pytest.mark.parametrize("max_hits", [50, qgrams.MAX_HITS])
 def test_the_filter_loses_no_window_within_the_edit_budget(monkeypatch, max_hits):
-    monkeypatch.setattr(decontamination, "MAX_HITS", max_hits)
-    generator, tolerance = random.Random(max_hits), Tolerance(window=40, stride=10, error_rate=0.1, min_length=20, q=4)
+    monkeypatch.setattr(qgrams, "MAX_HITS", max_hits)
+    generator, tolerance = random.Random(max_hits), Tolerance(window=40, error_rate=0.1, min_length=20, q=4)
     items = ["".join(generator.choices("abcd", k=length)) for length in (25, 40, 63)]
     noise = ["".join(generator.choices("abcd", k=generator.randrange(30))) for _ in range(300)]
     texts = [noise[n] + mutated(generator, items[n % 3], generator.randrange(12)) + noise[-n] for n in range(150)]
-
-    def quotes(text: str, item: str) -> bool:
-        windows = [item[start : start + 40] for start in (*range(0, len(item) - 40, 10), max(len(item) - 40, 0))]
-        return any(least_edits(window, text) <= len(window) // 10 for window in windows)
-
-    index = ItemIndex(pa.table({"item_id": range(3), "text": items}), tolerance)
-    found = index.passages(pa.record_batch({"doc_id": range(150), "text_key": range(150), "text": texts}))
-    expected = {(doc, item) for doc in range(150) for item in range(3) if quotes(texts[doc], items[item])}
-    assert set(zip(found["doc_id"].to_pylist(), found["item_id"].to_pylist())) == expected
+    found = ItemIndex(pa.array(items), tolerance).matches(pa.array(texts))
+    expected = {(doc, item) for doc in range(150) for item in range(3) if quotes(texts[doc], items[item], tolerance)}
+    assert set(zip(*found[:2].tolist())) == expected
     assert 40 < len(expected) < 140
 
 
@@ -73,8 +73,45 @@ def test_copies_edits_and_parts_of_items_are_found_and_clean_rows_are_not(spark)
 
     kept = remove_contaminated(rows, benchmark(spark))
     assert kept.columns == rows.columns and bag(kept.select("doc_id", "text").collect()) == bag(clean)
-    in_blocks = find_passages(rows, benchmark(spark), block_characters=200)
-    assert bag(in_blocks.collect()) == bag(find_passages(rows, benchmark(spark)).collect())
+    by_table = find_passages(rows, benchmark(spark), broadcast_characters=200)
+    assert bag(by_table.collect()) == bag(find_passages(rows, benchmark(spark)).collect())
+
+
+def test_every_verbatim_window_is_found_wherever_it_begins():
+    item = prose(1, 50)
+    texts = [f"{prose(start, 9)}{item[start : start + 80]}{prose(-start, 9)}" for start in range(2, len(item) - 79)]
+    rows, _, _, _, edits = ItemIndex(pa.array([item]), Tolerance()).matches(pa.array(texts))
+    assert rows.tolist() == list(range(len(texts))) and not edits.any()
+
+
+@pytest.mark.parametrize("broadcast_characters", [0, 10**6])
+def test_one_scan_equals_the_full_edit_matrix_at_the_default_settings(spark, broadcast_characters):
+    generator, reads = random.Random(1), spark.sparkContext.accumulator(0)
+    items = ["".join(generator.choices("abcd", k=length)) for length in (30, 50, 80, 81, 95)]
+    noise = ["".join(generator.choices("abcd", k=generator.randrange(120))) for _ in range(100)]
+    texts = [noise[n] + mutated(generator, items[n % 5], generator.randrange(13)) + noise[-n] for n in range(100)]
+    expected = [(doc, item) for doc in range(100) for item in range(5) if quotes(texts[doc], items[item], Tolerance())]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = documents(spark, [*enumerate(texts), (100, f"{long_text()} {items[2]}")])
+    rows = rows.mapInArrow(counted, rows.schema)
+    found = find_passages(rows, benchmark(spark, list(enumerate(items))), broadcast_characters=broadcast_characters)
+    assert sorted(map(tuple, found.select("doc_id", "item_id").collect())) == [*expected, (100, 2)]
+    assert 30 < len(expected) < 80 and reads.value == 101
+
+
+def test_short_items_match_exactly_as_whole_words(spark):
+    items = benchmark(spark, [(1, "What is the capital of Peru?"), (2, "Lima"), (3, "LIMA!")])
+    texts = ["What is the capital of Peru?", "Somewhat is the capital of Peru", "Ah, Lima.", "sublimation", "lim a"]
+    rows = documents(spark, list(enumerate(texts)))
+    flagged = [(row.contaminated, *map(bag, row[2:])) for row in sorted(flag_contaminated(rows, items).collect())]
+    clean = False, [], []
+    assert flagged == [(True, [(0, 27, 1, 0)], []), clean, (False, [], [(4, 8, 2, 0), (4, 8, 3, 0)]), clean, clean]
+    assert bag(find_passages(rows, items, broadcast_characters=0).collect()) == bag(find_passages(rows, items).collect())
 
 
 def test_empty_tables(spark):
