@@ -106,17 +106,20 @@ def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document, whether it quotes the benchmark, which items, and where as ``item:start:end``."""
+    """Per document, whether it quotes the benchmark, which items, and where as ``item:start:end``.
+
+    ``short_matches`` has the items of a few words that stand in it, which prove nothing.
+    """
     flagged = decontamination.flag_contaminated(
         read_source(spark, corpus_dir, "documents"), read_source(spark, corpus_dir, "benchmark")
     )
-    places = F.transform("passages", lambda passage: F.concat_ws(":", passage.item_id, passage.start, passage.end))
-    return flagged.select(
-        "doc_id",
-        "contaminated",
-        F.size(F.array_distinct("passages.item_id")).cast("long").alias("n_items"),
-        F.array_join(places, ",").alias("passages"),
-    )
+
+    def listed(name: str) -> Column:
+        places = F.transform(name, lambda passage: F.concat_ws(":", passage.item_id, passage.start, passage.end))
+        return F.array_join(places, ",").alias(name)
+
+    items = F.size(F.array_distinct("passages.item_id")).cast("long")
+    return flagged.select("doc_id", "contaminated", items.alias("n_items"), listed("passages"), listed("short_matches"))
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -126,12 +129,16 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document, how likely it is toxic, and whether its label was kept from the model."""
+    """Per document, how likely it is toxic, by which scorer, and whether its label was kept from the model."""
     documents = read_source(spark, corpus_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(documents, read_source(spark, corpus_dir, "labels"))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return model.score(documents).select(
-        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        predicted.alias("predicted"),
+        F.lit(model.scorer).alias("scorer"),
     )
 
 

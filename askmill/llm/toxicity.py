@@ -1,10 +1,12 @@
 """Score toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression.
 
-Fitting takes a bounded sample of the labelled documents, cut into folds. The features of an example
-use a lexicon learned from the other folds, so the trees meet lexicons as unreliable as they will be
-on new text. One fold is kept from the trees, and calibrates their output.
+Fitting takes a bounded sample of the labelled documents, and deals each kind evenly into folds. The
+features of an example use a lexicon learned from the other folds, so the trees meet lexicons as unreliable
+as they will be on new text. One fold is kept from the trees, and calibrates their output. The lexicon is
+broadcast, and cannot have more terms than the sample's toxic texts.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askmill.llm.execution import map_chunks, text_function, unused_name, whole_text
@@ -21,14 +23,13 @@ from askmill.llm.training import MAX_EXAMPLES, in_fixed_order, label_counts, tra
 from askmill.llm.words import float_lists
 from askmill.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 FOLDS = 5
 TREES = 20
 TREE_DEPTH = 3
 THRESHOLD = 0.5
 
-# The strongest terms of the sample form the lexicon, which is broadcast.
-MAX_LEXICON_TERMS = 50_000
-
 # A term's share of toxic texts is shrunk as if it had also been seen in this many average ones.
 PRIOR_TEXTS = 3
 MIN_TOXIC_TEXTS = 2
@@ -40,52 +41,67 @@ UNCALIBRATED_SHARE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without examples of both kinds there are no trees, and the share of listed insults is the score."""
+    """Calibrated trees and their lexicon; or, without them, the share of listed insults as the score."""
 
     lexicon: dict[str, float]
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    @property
+    def scorer(self) -> str:
+        return "word_list" if self.trees is None else "trees"
+
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
-        """The rows with a score from 0 to 1, which depends on the text alone. Null text is empty text."""
-        features, raw, calibrated = (unused_name(documents, name) for name in ("features", "raw", "calibrated"))
+        """Every row with all its columns, and a score from 0 to 1 in ``column``, which must be a new name.
+
+        The score depends on the whole text alone, however long, so repeated rows get the same one. Null
+        text is empty text, and no rows give no rows.
+        """
+        if unused_name(documents, column.lower()) != column.lower():
+            raise ValueError(f"The documents already have a column {column}; choose another name for the score.")
+        features, raw, calibrated = (unused_name(documents, f"{column}_{step}") for step in range(3))
         rows = documents.withColumn(features, _features(documents.sparkSession, [self.lexicon], F.lit(0)))
         if self.trees is None:
             density = F.col(features)[FEATURES.index("insult_density")]
             return rows.withColumn(column, density / (density + 0.005)).drop(features)
-        rows = _with_tree_output(self.trees, rows, features, raw)
-        score = F.col(raw)
-        if self.calibration is not None:
-            names = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
-            rows = self.calibration.transform(rows, names)
-            score = (1 - UNCALIBRATED_SHARE) * F.col(calibrated) + UNCALIBRATED_SHARE * score
+        names = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
+        rows = self.calibration.transform(_with_tree_output(self.trees, rows, features, raw), names)
+        score = (1 - UNCALIBRATED_SHARE) * F.col(calibrated) + UNCALIBRATED_SHARE * F.col(raw)
         return rows.withColumn(column, score).drop(features, raw, calibrated)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
-    """Fit on at most ``max_examples`` documents of ``labels(doc_id, toxic)``, none of them held out."""
+    """Fit on at most ``max_examples`` documents of ``labels(doc_id, toxic)``, none of them held out.
+
+    Every fold needs a toxic and a clean text. With fewer there is a warning, and the model's ``scorer`` says
+    that it only has the word list.
+    """
     examples = training_examples(documents, labels, "toxic", max_examples)
     toxic, clean = label_counts(examples)
-    if not toxic or not clean:
+    if min(toxic, clean) < FOLDS:
+        logger.warning("%d toxic and %d clean texts are too few to learn from; using the word list.", toxic, clean)
         return ToxicityModel({})
-    examples = examples.withColumn("fold", F.pmod("text_key", F.lit(FOLDS)))
+    examples = in_folds(examples)
     *of_folds, lexicon = _learn_lexicons(examples, toxic / (toxic + clean))
     features = _features(documents.sparkSession, of_folds, F.col("fold"))
     with cached(in_fixed_order(examples.select("text_key", "label", "fold", features.alias("features")))) as table:
-        fitting, calibrating = table.where("fold > 0"), table.where("fold = 0")
-        if 0 in (*label_counts(fitting), *label_counts(calibrating)):
-            return ToxicityModel(lexicon, _fit_trees(table))
-        trees = _fit_trees(fitting)
-        outputs = _with_tree_output(trees, calibrating, "features", "raw")
+        trees = _fit_trees(table.where("fold > 0"))
+        outputs = _with_tree_output(trees, table.where("fold = 0"), "features", "raw")
         return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw").fit(outputs))
 
 
 def remove_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score under the threshold, with all their columns."""
+    """The rows that score under the threshold, repeated ones included, with all their columns whatever their names."""
     score = unused_name(documents, "toxicity")
     return model.score(documents, score).where(F.col(score) < threshold).drop(score)
 
 
+def in_folds(examples: DataFrame) -> DataFrame:
+    """Add the ``fold`` of each example of a bounded sample, dealing those of each label in turn."""
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("text_key"))
+    return examples.join(F.broadcast(examples.select("text_key", (turn % FOLDS).alias("fold"))), "text_key")
+
+
 def _learn_lexicons(examples: DataFrame, base_rate: float) -> list[dict[str, float]]:
     """A lexicon for each fold, from the other folds, and last the one from all examples."""
     clean, toxic = ([f"{label}_{fold}" for fold in range(FOLDS)] for label in ("clean", "toxic"))
@@ -102,16 +118,15 @@ def _learn_lexicons(examples: DataFrame, base_rate: float) -> list[dict[str, flo
 
     grouped = examples.select("text", (F.col("label") * FOLDS + F.col("fold")).cast("long").alias("group"))
     weights = [weight([fold for fold in range(FOLDS) if fold != left_out]) for left_out in range(FOLDS + 1)]
-    strongest = (
+    learned = (
         map_chunks(grouped, count, ", ".join(["term string", *(f"{name} long" for name in clean + toxic)]))
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in clean + toxic])
         .select("term", F.array(*weights).alias("weights"))
         .where(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .take(MAX_LEXICON_TERMS)
+        .collect()
     )
-    return [{term: weights[index] for term, weights in strongest if weights[index]} for index in range(FOLDS + 1)]
+    return [{term: weights[index] for term, weights in learned if weights[index]} for index in range(FOLDS + 1)]
 
 
 def _features(spark: SparkSession, lexicons: list[dict[str, float]], choice: Column) -> Column:

@@ -59,12 +59,15 @@ def test_insults_that_no_list_has_are_learned_and_odd_rows_stay(spark):
     assert remove_toxic(documents(spark, []), model).count() == 0
 
 
-def test_without_labels_the_listed_insults_decide(spark):
+def test_without_labels_the_listed_insults_decide(spark, caplog):
     rows = documents(spark, [(1, "you stupid idiot"), *odd_rows()])
-    scores = fit_toxicity(rows, labels(spark, [])).score(rows).collect()
-    assert bag((row.doc_id, row.score >= 0.5) for row in scores) == bag(
+    model = fit_toxicity(rows, labels(spark, []))
+    assert model.scorer == "word_list" and "too few" in caplog.text
+    assert bag((row.doc_id, row.chance >= 0.5) for row in model.score(rows, "chance").collect()) == bag(
         [(1, True), *((i, False) for i, _ in odd_rows())]
     )
+    with pytest.raises(ValueError, match="another name"):
+        model.score(rows)
 
 
 def test_toxicity_on_held_out_sample_data(spark, large_sample_dir):
