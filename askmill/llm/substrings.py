@@ -5,6 +5,9 @@ built alone. Prefixes are made longer until each has few suffixes, and are then
 fit a task's memory. A group's internal nodes at the wanted depth are its repeats, and repeats that
 overlap in a document join into maximal ones.
 
+There can be far more groups than partitions: a task gets its groups in order, and builds one tree at a
+time. A group that turns out too large is not held, but divided again by the rest of its suffixes' words.
+
 A suffix takes about 30 bytes in the shuffle, five times its word. The groups are therefore built in a
 few waves, each of which reads the texts again and frees its disk before the next begins.
 """
@@ -20,9 +23,20 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import map_chunks, starts_run, store, text_function, whole_text
-from askmill.llm.suffix_groups import FrequentPrefixes, Suffixes, repeated_leaves
+from askmill.llm.execution import (
+    key_groups,
+    map_chunks,
+    pack_by_key,
+    portions,
+    starts_run,
+    store,
+    text_function,
+    unpack,
+    whole_text,
+)
+from askmill.llm.suffix_groups import CHECK_BYTES, FrequentPrefixes, Suffixes, repeated_leaves
 from askmill.llm.words import MULTIPLIER, flat_words
+from askmill.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 GROUP_SUFFIXES = 500_000
@@ -35,6 +49,9 @@ SAMPLES_PER_FREQUENT_PREFIX = 32
 # The broadcast bound. Beyond it, groups become less even; the result is the same.
 MAX_FREQUENT_PREFIXES = 2_000_000
 
+# A group with more than this many times its share of suffixes is divided again.
+OVERSIZE = 3
+
 # Leaves travel in blocks: a row for each destination, with the leaves' columns packed as bytes.
 _LEAF_COLUMNS = {"doc_ids": np.int64, "variants": np.uint32, "positions": np.int32}
 _BLOCKS = "destination int, paths binary, " + ", ".join(f"{name} binary" for name in _LEAF_COLUMNS)
@@ -52,7 +69,8 @@ def remove_repeats(
     removed runs as word numbers, end exclusive; ``text`` is the other words, joined by single spaces.
 
     A null text has no words. Rows with the same id never remove from one another, and a row without
-    an id neither loses words nor causes any to be lost.
+    an id neither loses words nor causes any to be lost. Texts are searched whole however long they are,
+    other columns play no part, and no rows give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     # The variant tells apart texts that share an id.
@@ -70,13 +88,24 @@ def _repeated_windows(texts: DataFrame, window: int, group_suffixes: int, waves:
     waves = min(waves, max(1, math.ceil(suffix_count / group_suffixes)))
     groups = max(1, math.ceil(suffix_count / group_suffixes / waves))
 
+    leaf_bytes = window + CHECK_BYTES + sum(np.dtype(kind).itemsize for kind in _LEAF_COLUMNS.values())
+    sizes = {"groups": groups, "tree_bytes": int(OVERSIZE * group_suffixes * leaf_bytes)}
+
+    def by_destination(blocks: DataFrame) -> DataFrame:
+        tasks = min(groups, shuffle_partitions(texts.sparkSession))
+        return blocks.repartitionById(tasks, F.col("destination") % tasks).sortWithinPartitions("destination")
+
     def build(wave: int) -> DataFrame:
         route = partial(_route, window=window, frequent=frequent, groups=groups, waves=waves, wave=wave)
-        blocks = map_chunks(texts, route, _BLOCKS).repartitionById(groups, "destination")
-        return store(blocks.mapInArrow(partial(_build_tree, buckets=groups), _BLOCKS))
+        routed = by_destination(map_chunks(texts, route, _BLOCKS))
+        blocks = store(routed.mapInArrow(partial(_build_trees, **sizes), _BLOCKS))
+        if (divided := blocks.where(F.isnotnull("paths"))).isEmpty():
+            return blocks
+        rest = store(by_destination(divided).mapInArrow(partial(_grow_trees, **sizes), _BLOCKS))
+        return blocks.where(F.isnull("paths")).union(rest)
 
     repeats = reduce(DataFrame.union, map(build, range(waves)))
-    return store(repeats.repartitionById(groups, "destination").mapInArrow(_gather_by_text, _MARKS))
+    return store(by_destination(repeats).mapInArrow(_gather_by_text, _MARKS))
 
 
 def _survey_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> tuple[int, np.ndarray]:
@@ -141,30 +170,55 @@ def _route(
     )
 
 
-def _build_tree(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The repeated leaves of a task's group, in blocks for the buckets of their documents."""
-    held = []
-    for batch in batches:
-        held.append(batch.filter(batch["paths"].is_valid()))
-        yield batch.filter(batch["paths"].is_null())
-    if sum(map(len, held)):
-        blocks = pa.Table.from_batches(held)
-        columns = _unpack(blocks)
-        paths = np.frombuffer(b"".join(blocks["paths"].to_pylist()), np.uint8).reshape(len(columns[0]), -1)
-        repeated = repeated_leaves(paths, columns[0])
-        yield _pack(_bucket(columns[0][repeated], buckets), [column[repeated] for column in columns])
+def _build_trees(batches: Iterable[pa.RecordBatch], groups: int, tree_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The repeated leaves of each of a task's groups, in blocks for the buckets of their documents.
+
+    An oversized group is read in portions. Each is thinned out by its own tree, and the leaves that are
+    left go on, with their paths, to the groups that their whole windows hash to.
+    """
+    for blocks in key_groups(batches, "destination"):
+        for portion, is_whole in portions(blocks, tree_bytes):
+            repeats, columns, paths = _sift(portion, groups, keep_others=not is_whole)
+            yield repeats
+            if not is_whole:
+                checks = np.ascontiguousarray(paths[:, -CHECK_BYTES:]).view(np.uint64).ravel()
+                yield _pack(_spread(checks, groups), columns, paths)
+
+
+def _grow_trees(batches: Iterable[pa.RecordBatch], groups: int, tree_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same for divided groups, whose distinct windows are even in number, however often they occur.
+
+    A tree grows by a portion at a time, and keeps of each window only the leaves of its earliest document.
+    """
+    for blocks in key_groups(batches, "destination"):
+        kept = []
+        for portion, _ in portions(blocks, tree_bytes):
+            repeats, columns, paths = _sift(pa.concat_batches([*kept, portion]), groups, keep_others=True)
+            kept = [_pack(np.zeros(len(paths), np.int32), columns, paths).cast(portion.schema)]
+            yield repeats
+
+
+def _sift(blocks: pa.RecordBatch, buckets: int, keep_others: bool) -> tuple[pa.RecordBatch, list, np.ndarray]:
+    """Build the tree of some blocks. Gives their repeats as blocks, and the other leaves' columns and paths."""
+    known, undecided = blocks.filter(blocks["paths"].is_null()), blocks.filter(blocks["paths"].is_valid())
+    columns, paths = _unpack(undecided), unpack(undecided["paths"], np.uint8)
+    paths = paths.reshape(len(columns[0]), -1 if len(paths) else CHECK_BYTES)
+    repeated = repeated_leaves(paths, columns[0])
+    repeats = _pack(_bucket(columns[0][repeated], buckets), [column[repeated] for column in columns])
+    others = np.delete(np.arange(len(paths)), repeated) if keep_others else repeated[:0]
+    repeats = pa.concat_batches([known.cast(repeats.schema), repeats])
+    return repeats, [column[others] for column in columns], paths[others]
 
 
 def _gather_by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text of a task's bucket. A bucket has at most the suffixes of one group per wave."""
-    if not (held := list(batches)):
-        return
-    doc_ids, variants, positions = _unpack(pa.Table.from_batches(held))
-    order = np.lexsort((variants, doc_ids))
-    doc_ids, variants = doc_ids[order], variants[order].astype(np.int64)
-    firsts = np.flatnonzero(starts_run(doc_ids) | starts_run(variants))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(order)), pa.int32()), positions[order])
-    yield pa.record_batch({"doc_id": doc_ids[firsts], "variant": variants[firsts], "positions": lists})
+    """A row for each text of a task's buckets. A bucket has about the suffixes of one group per wave, at most."""
+    for blocks in key_groups(batches, "destination"):
+        doc_ids, variants, positions = _unpack(pa.concat_batches(list(blocks)))
+        order = np.lexsort((variants, doc_ids))
+        doc_ids, variants = doc_ids[order], variants[order].astype(np.int64)
+        firsts = np.flatnonzero(starts_run(doc_ids) | starts_run(variants))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(order)), pa.int32()), positions[order])
+        yield pa.record_batch({"doc_id": doc_ids[firsts], "variant": variants[firsts], "positions": lists})
 
 
 def _spread(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -181,25 +235,16 @@ def _bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
 
 def _pack(destinations: np.ndarray, columns: list[np.ndarray], paths: np.ndarray | None = None) -> pa.RecordBatch:
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(starts_run(destinations[order]))
-
-    def as_bytes(column: np.ndarray) -> pa.Array:
-        offsets = np.append(firsts, len(order)) * column[:1].nbytes
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column.take(order, axis=0).ravel())]
-        return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
-
     typed = map(np.asarray, columns, _LEAF_COLUMNS.values())
-    return pa.record_batch(
-        {
-            "destination": destinations[order[firsts]],
-            "paths": pa.nulls(len(firsts), pa.binary()) if paths is None else as_bytes(paths),
-            **dict(zip(_LEAF_COLUMNS, map(as_bytes, typed))),
-        }
-    )
+    parts = {"paths": paths, **dict(zip(_LEAF_COLUMNS, typed))}
+    given = {name: part.take(order, axis=0) for name, part in parts.items() if part is not None}
+    numbers, packed = pack_by_key(destinations[order], *given.values())
+    blocks = {"destination": numbers, "paths": pa.nulls(len(numbers), pa.binary())}
+    return pa.record_batch(blocks | dict(zip(given, packed)))
 
 
-def _unpack(blocks: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _LEAF_COLUMNS.items()]
+def _unpack(blocks: pa.RecordBatch) -> list[np.ndarray]:
+    return [unpack(blocks[name], kind) for name, kind in _LEAF_COLUMNS.items()]
 
 
 def _cut_windows(texts: pa.Array, positions: pa.Array, window: int) -> pa.Array:

@@ -14,6 +14,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from askmill.llm.execution import ranges, starts_run
 from askmill.llm.words import MULTIPLIER, extend_hashes, hash_words
 
+CHECK_BYTES = 8
+
+# The bitmap of frequent prefixes takes at most 32 MB.
+_MAX_BITMAP_BITS = 25
+
 # The words of this many suffixes fit in a core's own cache.
 _PATHS_AT_ONCE = 4096
 
@@ -66,14 +71,14 @@ class Suffixes:
 
     def paths(self) -> np.ndarray:
         """A row of bytes for each suffix: its words' symbols, and then its check."""
-        paths = np.empty((len(self.starts), self.depth + 8), np.uint8)
+        paths = np.empty((len(self.starts), self.depth + CHECK_BYTES), np.uint8)
         # The check is a polynomial of the words' hashes, each of which is already well mixed.
         powers = np.cumprod(np.full(self.depth, MULTIPLIER))
         for first in range(0, len(self.starts), _PATHS_AT_ONCE):
             rows = slice(first, first + _PATHS_AT_ONCE)
             words = sliding_window_view(self.word_hashes, self.depth)[self.starts[rows]]
             paths[rows, : self.depth] = words
-            paths[rows, self.depth :] = (words @ powers).view(np.uint8).reshape(-1, 8)
+            paths[rows, self.depth :] = (words @ powers).view(np.uint8).reshape(-1, CHECK_BYTES)
         return paths
 
     def _first_words(self) -> np.ndarray:
@@ -87,7 +92,7 @@ class FrequentPrefixes:
     """A bitmap of prefix hashes. A prefix that it holds by accident is only extended without need."""
 
     def __init__(self, hashes: np.ndarray):
-        self.shift = np.uint64(64 - max(16, (64 * len(hashes)).bit_length()))
+        self.shift = np.uint64(64 - min(max(16, (64 * len(hashes)).bit_length()), _MAX_BITMAP_BITS))
         self.bits = np.zeros(1 << 64 - int(self.shift), bool)
         self.bits[hashes >> self.shift] = True
 

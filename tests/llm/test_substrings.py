@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from askmill.llm import queries
+from askmill.llm import queries, substrings
 from askmill.llm.substrings import remove_repeats
 from askmill.llm.suffix_groups import FrequentPrefixes, Suffixes, deep_nodes
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, long_text, odd_rows, prose
 
 
 def without_repeats(rows: list[tuple], window: int) -> list[tuple]:
@@ -74,18 +74,47 @@ def test_passages_are_judged_on_the_input_and_odd_rows_are_defined(spark):
         (3, f"{prose(5, 40)}"),
         (4, f"{prose(6, 15)} {prose(6, 15)}"),
         (None, passage),
+        (5, f"{long_text()} {passage}"),
         *odd_rows(),
     ]
     assert_as_expected(spark, rows, 13)
 
 
-@pytest.mark.parametrize("group_suffixes", [40, 1500])
-def test_small_groups_in_waves_give_the_same_result_under_skew(spark, group_suffixes):
+def skewed_rows() -> list[tuple]:
     generator, common = random.Random(0), prose(7, 8)
     rows = [(number, " ".join(generator.choices("aaaabbcdefgh", k=generator.randrange(40)))) for number in range(150)]
     rows += [(200 + number, f"{prose(number, 3)} {common}") for number in range(100)] + [(400, "a " * 500)]
     generator.shuffle(rows)
-    assert_as_expected(spark, rows, 4, group_suffixes=group_suffixes, waves=2)
+    return rows
+
+
+@pytest.mark.parametrize("group_suffixes", [10, 40, 1500])
+def test_many_more_groups_than_partitions_give_the_same_result_under_skew(spark, monkeypatch, group_suffixes):
+    partitions, frame = [], type(spark.range(0))
+
+    def recorded(rows, count, column, repartition=frame.repartitionById):
+        partitions.append(count)
+        return repartition(rows, count, column)
+
+    monkeypatch.setattr(frame, "repartitionById", recorded)
+    assert_as_expected(spark, skewed_rows(), 4, group_suffixes=group_suffixes, waves=2)
+    assert max(partitions) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_groups_that_outgrow_a_task_are_divided_again(spark, monkeypatch, settings):
+    # No prefix is extended, so the suffixes that begin with the commonest word are all in one group.
+    monkeypatch.setattr(substrings, "MAX_FREQUENT_PREFIXES", 1)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    passed_on = []
+
+    def counted(rows, store=substrings.store):
+        stored = store(rows)
+        passed_on.append("paths" in rows.columns and stored.where("paths IS NOT NULL").count())
+        return stored
+
+    monkeypatch.setattr(substrings, "store", counted)
+    assert_as_expected(spark, skewed_rows(), 4, group_suffixes=20, waves=1)
+    assert any(passed_on)
 
 
 def test_no_rows_give_no_rows(spark):
