@@ -7,32 +7,38 @@ No pairs are ever listed, and no bucket is capped.
    mostly share a site. A set is sent once to each of its sites, not once per band or per partner.
 3. A task links a site's sets exactly. A site too large for that first sheds the sets that share too
    little with the others, as those with only a common passage do. The rest is cut into blocks, which
-   all get the site's first few sets as anchors; only sets that do not join the main group that way
-   are then compared with the other blocks.
-4. Groups from different tasks that share a set are closed into connected components.
+   all get a few of the site's sets as anchors. Sets that do not join the main group that way are *loose*.
+4. One block of loose sets is compared with the site's other blocks. If there are more, the site is split
+   into smaller ones by the sets' rarest shingles, and those are linked in the same way.
+5. Groups from different tasks that share a set are closed into connected components.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_runs, map_chunks, release_memory, row_key, store, whole_text
+from askmill.llm.execution import key_groups, map_chunks, release_memory, row_key, store, whole_text
 from askmill.llm.minhash import Similarity, band_keys, link_sets, shingle_sets
+from askmill.llm.prefix_filter import split_sites
 from askmill.llm.selection import drop_listed, join_listed, split_by_list
 from askmill.operators.graphs import connected_components
+from askmill.operators.ranking import top_per_group
 
 # The size of a block, with each set counted as at least SET_OVERHEAD shingles. A task holds two blocks.
 BLOCK_SHINGLES = 500_000
 SET_OVERHEAD = 500
+
+# A site's anchors are its first few sets by id, and as many of its smallest, which add least to a common text.
 ANCHORS = 4
 
+# Sets that still crowd one site after so many splits are compared block by block, which is exact too.
+SPLITS = 2
+
 
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -42,7 +48,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to, the row's own included. A text that is null
     or has no words has no shingles and no links. A row without an id takes no part, and its component
     is null. Rows that share an id are judged each by its own text, which ``text_key`` tells apart, but
-    groups with the same smallest id are one group.
+    groups with the same smallest id are one group. Texts are compared whole however long they are, other
+    columns play no part, and no rows give no rows.
     """
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("text_key"), whole_text().alias("text")
@@ -56,7 +63,7 @@ def near_duplicate_groups(
     ).select(F.col("doc_id").alias("node"), "bands")
 
     members = _site_members(texts, _sites(representatives), similarity)
-    components = _components(_labels(members, similarity.percent, block_shingles))
+    components = _components(reduce(DataFrame.union, _labels(members, similarity.percent, block_shingles)))
     of_class = store(
         classes.join(components, "node", "left").select("high", "low", F.coalesce("component", "node").alias("least"))
     )
@@ -144,15 +151,25 @@ def _site_members(texts: DataFrame, sites: DataFrame, similarity: Similarity) ->
     return sets.withColumn("site", F.explode("sites")).drop("sites")
 
 
-def _labels(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """``(site, node, label)``, which as edges connect exactly the sets that verified links connect."""
-    large = store(_block_counts(members, block_shingles).where("blocks > 1").select("site"))
-    whole = members.join(large, "site", "left_anti").withColumn("tile", F.col("site"))
-    labels = [store(_link_tiles(whole, percent))]
-    if not large.isEmpty():
+def _labels(members: DataFrame, percent: int, block_shingles: int) -> Iterator[DataFrame]:
+    """Frames of ``(site, node, label)``, which as edges connect exactly the sets that verified links connect."""
+    for splits_left in reversed(range(SPLITS + 1)):
+        large = store(_block_counts(members, block_shingles).where("blocks > 1").select("site"))
+        yield store(_link_tiles(members.join(large, "site", "left_anti").withColumn("tile", F.col("site")), percent))
+        if large.isEmpty():
+            return
         crowded = store(_able_to_link(members.join(large, "site", "left_semi"), percent))
-        labels += _link_blocks(crowded, percent, block_shingles)
-    return reduce(DataFrame.union, labels)
+        counts = store(_block_counts(crowded, block_shingles))
+        yield (within := _link_within_blocks(crowded, counts, percent))
+
+        marked = _mark_loose(crowded, within)
+        loose_counts = _block_counts(marked.where("loose"), block_shingles).withColumnRenamed("blocks", "loose_blocks")
+        counts = store(counts.join(loose_counts, "site"))
+        is_split = (F.col("loose_blocks") > 1) & F.lit(splits_left > 0)
+        yield _link_across_blocks(marked.join(counts.where(~is_split), "site"), percent)
+        if counts.where(is_split).isEmpty():
+            return
+        members = store(split_sites(marked.join(counts.where(is_split), "site", "left_semi"), percent))
 
 
 def _components(labels: DataFrame) -> DataFrame:
@@ -181,34 +198,32 @@ def _able_to_link(members: DataFrame, percent: int) -> DataFrame:
     return members.join(hopeless, ["site", "node", "size"], "left_anti")
 
 
-def _link_blocks(members: DataFrame, percent: int, block_shingles: int) -> list[DataFrame]:
-    """The labels from within the blocks of large sites, and those from between their blocks."""
-    counts = store(_block_counts(members, block_shingles))
-    blocked = members.join(counts, "site")
-    own_block, every_block = _block_of("blocks"), _each_block("blocks")
+def _link_within_blocks(members: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    keys, blocked = members.select("site", "node", "size"), members.join(counts, "site")
+    first, smallest = (top_per_group(keys, ["site"], order, ANCHORS) for order in (["node"], ["size", "node"]))
+    anchors = blocked.join(first.union(smallest), ["site", "node"], "left_semi")
+    tiles = blocked.withColumn("block", _block_of("blocks")).union(anchors.withColumn("block", _each_block("blocks")))
+    return store(_link_tiles(tiles.withColumn("tile", F.xxhash64("site", "block")), percent))
 
-    ranked = members.select(
-        "site", "node", F.row_number().over(Window.partitionBy("site").orderBy("node")).alias("rank")
-    )
-    anchors = blocked.join(ranked.where(F.col("rank") <= ANCHORS), ["site", "node"], "left_semi")
-    tiles = blocked.withColumn("block", own_block).union(anchors.withColumn("block", every_block))
-    within = store(_link_tiles(tiles.withColumn("tile", F.xxhash64("site", "block")), percent))
 
-    group_sizes = within.groupBy("site", "label").count()
+def _mark_loose(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add whether a set is outside its site's largest group."""
+    group_sizes = labels.groupBy("site", "label").count()
     main = group_sizes.groupBy("site").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    loose = store(members.join(within.join(main, ["site", "label"], "left_semi"), ["site", "node"], "left_anti"))
-    loose_counts = store(
-        _block_counts(loose, block_shingles).withColumnRenamed("blocks", "loose_blocks").join(counts, "site")
-    )
+    settled = store(labels.join(main, ["site", "label"], "left_semi").distinct())
+    return members.join(settled, ["site", "node"], "left").withColumn("loose", F.isnull("label")).drop("label")
+
+
+def _link_across_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Compare each of a site's ``loose_blocks`` with each of its ``blocks``."""
 
     def tiled(rows: DataFrame, loose_block: Column, block: Column) -> DataFrame:
-        placed = rows.join(loose_counts, "site").withColumn("loose_block", loose_block).withColumn("block", block)
+        placed = rows.withColumn("loose_block", loose_block).withColumn("block", block)
         return placed.withColumn("tile", F.xxhash64("site", "loose_block", "block"))
 
-    crossing = tiled(loose, _block_of("loose_blocks"), every_block).unionByName(
-        tiled(members, _each_block("loose_blocks"), own_block)
-    )
-    return [within, store(_link_tiles(crossing, percent))]
+    visitors = tiled(members.where("loose"), _block_of("loose_blocks"), _each_block("blocks"))
+    hosts = tiled(members, _each_block("loose_blocks"), _block_of("blocks"))
+    return store(_link_tiles(visitors.union(hosts), percent))
 
 
 def _block_of(count: str) -> Column:
@@ -228,8 +243,8 @@ def _link_tiles(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _label_tiles(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for _, runs in groupby(key_runs(batches, "tile"), itemgetter(0)):
-        tile = pa.concat_batches([batch for _, batch in runs])
+    for rows in key_groups(batches, "tile"):
+        tile = pa.concat_batches(list(rows))
         sets, bands = (list(tile[name].to_numpy(zero_copy_only=False)) for name in ("shingles", "bands"))
         labels = tile["node"].take(link_sets(sets, np.array(bands), percent))
         yield pa.record_batch({"site": tile["site"], "node": tile["node"], "label": labels})

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from askmill.llm import queries
+from askmill.llm import near_duplicates, queries
 from askmill.llm.minhash import Similarity, shingle_sets, signature
 from askmill.llm.near_duplicates import near_duplicate_groups, remove_near_duplicates
-from tests.llm.corpus import bag, documents, edited, odd_rows, prose
+from askmill.llm.prefix_filter import split_sites
+from tests.llm.corpus import bag, documents, edited, long_text, odd_rows, prose, shuffled_by
 
 
 def shingles(text: str | None, size: int) -> set[tuple]:
@@ -57,6 +58,8 @@ def test_the_threshold_is_exact_and_links_are_followed(spark):
         (33, "ÉTÉ"),
         (34, "été"),
         (None, "two words"),
+        (40, long_text()),
+        (41, f"{long_text()} and more"),
         *odd_rows(),
     ]
     assert_as_expected(spark, rows)
@@ -71,6 +74,32 @@ def test_large_sites_lose_no_link(spark):
     assert_as_expected(spark, list(enumerate(texts)), block_shingles=4000)
 
 
+def test_a_split_keeps_together_every_similar_pair_with_a_loose_set(spark):
+    generator = random.Random(0)
+    sets = [set(generator.sample(range(24), generator.randint(14, 20))) for _ in range(150)]
+    rows = [(0, node, len(shingles), sorted(shingles), node % 3 > 0) for node, shingles in enumerate(sets)]
+    members = spark.createDataFrame(rows, "site long, node long, size long, shingles array<long>, loose boolean")
+    sites = [set() for _ in sets]
+    for row in split_sites(members, 80).collect():
+        sites[row.node].add(row.site)
+    pairs = [pair for pair in combinations(range(150), 2) if pair[0] % 3 or pair[1] % 3]
+    similar = [(one, two) for one, two in pairs if 5 * len(sets[one] & sets[two]) >= 4 * len(sets[one] | sets[two])]
+    assert len(similar) > 20 and all(sites[one] & sites[other] for one, other in similar)
+
+
+def test_a_loose_family_of_twice_the_size_costs_about_twice_as_much(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SET_OVERHEAD", 0)
+    template = prose(1, 150)
+
+    def shuffled(size: int) -> int:
+        # Any two pages are about 0.75 alike, but for every tenth, which shares half of its own words with the next.
+        own = [f"{prose(2000 + number + (number % 10 == 0), 14)} {prose(1000 + number, 10)}" for number in range(size)]
+        rows = [(number, f"{template} {words}") for number, words in enumerate(own)]
+        return shuffled_by(spark, lambda: assert_as_expected(spark, rows, block_shingles=2000))[0]
+
+    assert shuffled(400) < 2.3 * shuffled(200)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     original = prose(1, 100)
     rows = documents(
