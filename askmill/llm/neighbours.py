@@ -1,46 +1,62 @@
 """Approximate nearest neighbours by cosine, along shifted Hilbert curves.
 
-All vectors are put in order along each of several curves, by range partitioning, and each order is cut
-into cells of equal size. A query is compared with its own cell and those on either side; what the
-windows find is merged and ranked by the exact cosine.
-
-How wide the windows must be depends on the data, so it is measured: a bounded sample of the queries is
-searched exactly, and the width is the least that finds enough of their true neighbours. Clustered
-vectors get narrow windows. Vectors without structure get wide ones, and cost nearly a full search.
+All vectors are put in order along each of several curves, and each order is range-partitioned into long
+runs. A query's window is the vectors within a certain reach of its own place. The query is sent once to
+each run that its window touches, and the task slides along the run from query to query. What the windows
+find is merged and ranked by the exact cosine.
+
+What it takes to find the neighbours depends on the data, so it is measured: a bounded sample of the queries
+is searched exactly, and the number of curves and the reach are the cheapest that find enough of their true
+neighbours. Clustered vectors get narrow windows. Vectors without structure get wide ones, and cost more
+than one full search.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_runs, prepare_workers, ranges, starts_run, store
+from askmill.llm.execution import key_groups, prepare_workers, ranges, starts_run, store
 from askmill.llm.hilbert import Curves
+from askmill.operators.joins import find_hot_keys, salt_lookup, salt_rows
 from askmill.operators.windows import split_window, sum_before
+from askmill.session import shuffle_partitions
 
-CELL_SIZE = 256
 TARGET_RECALL = 0.98
+MIN_CURVES = 2
+MIN_REACH = 256
+
+# A task holds one run of at most this many numbers, which are 64 MB.
+RUN_VALUES = 2**23
+
+# Shuffling a vector takes about as long as this many comparisons of it.
+SHUFFLE_COST = 500
 
 # The most queries that are searched exactly to choose the width. They are broadcast.
 PROBE_QUERIES = 256
 
-_ROWS_AT_ONCE = 1024
+_QUERIES_AT_ONCE, _VECTORS_AT_ONCE = 256, 4096
 _MAX_PENDING = 500_000
 _FOUND = "query_key long, query_id long, vec_key long, vec_id long, score double"
 
 # More than the rounding error of a matrix product of unit vectors.
 _SLACK = 1e-9
 
+_Rows = np.ndarray | slice
+
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
     curves: Curves = Curves(),
-    cell_size: int = CELL_SIZE,
+    min_reach: int = MIN_REACH,
     target_recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest vectors found, ties to the smaller id.
@@ -48,7 +64,7 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. A vector with the query's own id is no candidate.
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
     number, or differ in length from most others. Repeated rows count once; different queries that
-    share an id are each ranked from 1.
+    share an id are each ranked from 1. Other columns play no part, and an empty table gives no rows.
     """
     prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
@@ -57,28 +73,69 @@ def nearest_neighbours(
     both = vectors.withColumn("indexed", F.lit(1)).union(queries.withColumn("indexed", F.lit(0)))
     points = store(both.where(same_length).distinct())
 
-    placed = store(points.join(_cells(points, curves, cell_size), ["key", "indexed"]))
+    placed = store(points.join(_positions(points, curves), ["key", "indexed"]))
     indexed, asked = placed.where("indexed = 1"), placed.where("indexed = 0")
-    reach = _measure_reach(indexed, asked, k, target_recall)
-
-    last_cell = max(indexed.count() - 1, 0) // cell_size
-    # A query at a curve's end looks further the other way.
-    first = F.greatest(F.least(F.col("own") - reach, F.lit(last_cell - 2 * reach)), F.lit(0))
-    last = F.least(first + 2 * reach, F.lit(last_cell))
-    window = F.when(F.col("indexed") == 1, F.array("own")).otherwise(F.sequence(first, last))
-    visits = (
-        placed.select("*", F.posexplode("cells").alias("curve", "own"))
-        .withColumn("cell", F.explode(window))
-        .select("key", "vec_id", "vector", "indexed", (F.col("cell") * curves.count + F.col("curve")).alias("cell"))
-    )
+    size, distances = indexed.count(), _probe_distances(indexed, asked, k)
+    used, reach = choose_search(distances, size, asked.count(), max(min_reach, k + 1), target_recall)
+    # There is a run for every partition, unless they would not fit in memory.
+    longest = RUN_VALUES // (lengths[0].length if lengths else 1)
+    run_length = max(1, min(math.ceil(size * used / shuffle_partitions(placed.sparkSession)), longest))
+
+    def visits(rows: DataFrame, around: int) -> DataFrame:
+        """A row for each run within so many places of a point, on each curve in use."""
+        along = rows.select("*", F.posexplode(F.slice("positions", 1, used)).alias("curve", "position"))
+        first, last = F.greatest(F.col("position") - around, F.lit(0)), F.least(F.col("position") + around, F.lit(size))
+        runs = along.withColumn("run", F.explode(F.sequence(F.floor(first / run_length), F.floor(last / run_length))))
+        return runs.withColumn("run", F.col("run") * used + F.col("curve")).drop("positions", "curve")
+
+    # Very many queries may lie in one place. They are dealt to several tasks, which each get the run.
+    hot = find_hot_keys(visits(asked, reach), ["run"])
+    dealt = salt_lookup(visits(indexed, 0), ["run"], hot).union(salt_rows(visits(asked, reach), ["run"], hot))
     found = (
-        visits.repartition("cell")
-        .sortWithinPartitions("cell", F.desc("indexed"))
-        .mapInArrow(partial(_search_cells, k=k), _FOUND)
+        dealt.withColumn("run", F.xxhash64(*hot.with_salt(["run"])))
+        .repartition("run")
+        .sortWithinPartitions("run", F.desc("indexed"), "position")
+        .mapInArrow(partial(_search_runs, k=k, reach=reach), _FOUND)
     )
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def choose_search(
+    distances: np.ndarray, vectors: int, queries: int, min_reach: int, target_recall: float
+) -> tuple[int, int]:
+    """The number of curves and the reach that cost least, given how far true neighbours lie along each curve.
+
+    Each further curve shuffles all vectors again, but lets every window be narrower.
+    """
+    if not len(distances):
+        return MIN_CURVES, min_reach
+    nearest = np.minimum.accumulate(distances, axis=1)
+    reaches = np.maximum(np.quantile(nearest, target_recall, axis=0, method="higher"), min_reach).tolist()
+
+    def cost(count: int) -> int:
+        return count * (queries * min(2 * reaches[count - 1] + 1, vectors) + vectors * SHUFFLE_COST)
+
+    best = min(range(min(MIN_CURVES, len(reaches)), len(reaches) + 1), key=cost)
+    return best, reaches[best - 1]
+
+
+@dataclass(frozen=True)
+class _Points:
+    """Rows with ``key`` and ``vec_id``, their vectors as a matrix, and those vectors' lengths."""
+
+    rows: pa.RecordBatch
+    matrix: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Points":
+        matrix = _matrix(batch["vector"])
+        return cls(batch, matrix, np.sqrt(_dot(matrix, matrix)))
+
+    def __getitem__(self, part: slice) -> "_Points":
+        return _Points(self.rows[part], self.matrix[part], self.norms[part])
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     squares = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
@@ -88,11 +145,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cells(points: DataFrame, curves: Curves, cell_size: int) -> DataFrame:
-    """``(key, indexed, cells)``: for each curve, the cell in which a point falls. Only keys are sorted."""
+def _positions(points: DataFrame, curves: Curves) -> DataFrame:
+    """``(key, indexed, positions)``: for each curve, how many vectors come before a point. Only keys are sorted."""
 
     def curve_keys(vectors: pa.Array) -> pa.Array:
-        keys = curves.keys(_unit(_matrix(vectors)))
+        matrix = _matrix(vectors)
+        keys = curves.keys(matrix / np.sqrt(_dot(matrix, matrix))[:, None])
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), curves.count).cast(pa.list_(pa.int64()))
 
     keys = F.arrow_udf(curve_keys, "array<long>")("vector")
@@ -100,30 +158,27 @@ def _cells(points: DataFrame, curves: Curves, cell_size: int) -> DataFrame:
     along = along.select("key", "vec_id", "indexed", F.posexplode("places").alias("curve", "place"))
     # A query comes before vectors at the same place, so that of many copies it meets the smallest ids.
     ordered = split_window(along, ["curve"], ["place", "indexed", "vec_id", "key"], {"before": sum_before("indexed")})
-    cell = F.struct("curve", F.floor(F.col("before") / cell_size).alias("cell"))
-    return ordered.groupBy("key", "indexed").agg(F.array_sort(F.collect_list(cell))["cell"].alias("cells"))
+    by_curve = F.sort_array(F.collect_list(F.struct("curve", "before")))
+    return ordered.groupBy("key", "indexed").agg(by_curve["before"].alias("positions"))
 
 
-def _measure_reach(indexed: DataFrame, asked: DataFrame, k: int, target_recall: float) -> int:
-    """How many cells to either side hold the wanted share of the probe queries' true neighbours."""
+def _probe_distances(indexed: DataFrame, asked: DataFrame, k: int) -> np.ndarray:
+    """A row for each true neighbour of the probe queries: how far from its query it lies along each curve."""
     probes = asked.orderBy("key").limit(PROBE_QUERIES)
     sample = indexed.sparkSession.sparkContext.broadcast(probes.select("key", "vec_id", "vector").toArrow())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (
-            (queries, part) for batch in batches for part in _parts(batch) for queries in sample.value.to_batches()
-        )
-        return _merged((_nearest(queries, part, k) for queries, part in pairs), k)
+        asking = [_Points.of(queries) for queries in sample.value.to_batches() if len(queries)]
+        return _merged((_nearest(queries, _Points.of(batch), k) for batch in batches for queries in asking), k)
 
     truth = _best(indexed.select("key", "vec_id", "vector").mapInArrow(search, _FOUND), k)
     truth = truth.join(
-        F.broadcast(probes.select(F.col("key").alias("query_key"), F.col("cells").alias("own"))), "query_key"
+        F.broadcast(probes.select(F.col("key").alias("query_key"), F.col("positions").alias("own"))), "query_key"
     )
-    apart = F.array_min(F.zip_with("own", "cells", lambda own, other: F.abs(own - other)))
+    apart = F.zip_with("own", "positions", lambda own, other: F.abs(own - other))
     # There are at most k true neighbours for each probe.
-    distances = indexed.join(F.broadcast(truth), F.col("key") == F.col("vec_key")).select(apart).toArrow()[0].to_numpy()
-    needed = int(np.quantile(distances, target_recall, method="higher")) if len(distances) else 0
-    return max(needed, 1)
+    neighbours = indexed.join(F.broadcast(truth), F.col("key") == F.col("vec_key"))
+    return np.array([row[0] for row in neighbours.select(apart).collect()])
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -133,38 +188,49 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.dense_rank().over(in_order)).where(F.col("rank") <= k).distinct()
 
 
-def _search_cells(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Hold one cell's vectors at a time, which come first, and stream its visiting queries past them."""
+def _search_runs(batches: Iterable[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Hold one run's vectors at a time, which come first, and stream its queries along them."""
 
     def results() -> Iterator[pa.RecordBatch]:
-        current, members = None, []
-        for cell, batch in key_runs(batches, "cell"):
-            if cell != current:
-                current, members = cell, []
-            size = int(batch["indexed"].to_numpy().sum())
-            members += [batch[:size]] if size else []
-            for queries in _parts(batch[size:]) if members else []:
-                yield _nearest(queries, pa.concat_batches(members), k)
+        for rows in key_groups(batches, "run"):
+            members, run = [], None
+            for batch in rows:
+                size = int(batch["indexed"].to_numpy().sum())
+                members += [batch[:size]] if size else []
+                if members and size < len(batch):
+                    members, run = [], _Points.of(pa.concat_batches(members))
+                if run is not None:
+                    yield from _slide(_Points.of(batch[size:]), run, k, reach)
 
     return _merged(results(), k)
 
 
-def _nearest(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _slide(queries: _Points, run: _Points, k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Compare queries that lie close together with the stretch of the run that their windows cover."""
+    own, held = queries.rows["position"].to_numpy(), run.rows["position"].to_numpy()
+    begins = starts_run(own // reach)
+    begins[::_QUERIES_AT_ONCE] = True
+    for first, end in pairwise([*np.flatnonzero(begins).tolist(), len(own)]):
+        low, high = np.searchsorted(held, [own[first] - reach, own[end - 1] + reach + 1]).tolist()
+        for start in range(low, high, _VECTORS_AT_ONCE):
+            stretch = slice(start, min(start + _VECTORS_AT_ONCE, high))
+            beyond = (held[stretch] < own[first:end, None] - reach) | (held[stretch] > own[first:end, None] + reach)
+            yield _nearest(queries[first:end], run[stretch], k, beyond)
+
+
+def _nearest(queries: _Points, candidates: _Points, k: int, excluded: np.ndarray | bool = False) -> pa.RecordBatch:
     """Each query's ``k`` nearest candidates, shortlisted by a matrix product and then scored exactly."""
-    left, right = _matrix(queries["vector"]), _matrix(candidates["vector"])
-    rough = _unit(left) @ _unit(right).T
-    rough[queries["vec_id"].to_numpy()[:, None] == candidates["vec_id"].to_numpy()] = -np.inf
-    kth = np.sort(rough, axis=1)[:, -min(k, len(right))]
-    rows, columns = np.nonzero(rough >= np.maximum(kth - _SLACK, -2)[:, None])
-    scores = np.zeros(len(rows))
-    for dimension in range(left.shape[1]):
-        scores += left[rows, dimension] * right[columns, dimension]
+    rough = (queries.matrix / queries.norms[:, None]) @ (candidates.matrix / candidates.norms[:, None]).T
+    rough[excluded | (queries.rows["vec_id"].to_numpy()[:, None] == candidates.rows["vec_id"].to_numpy())] = -np.inf
+    place = max(rough.shape[1] - k, 0)
+    rows, columns = np.nonzero(rough >= np.maximum(np.partition(rough, place)[:, place] - _SLACK, -2)[:, None])
+    products = _dot(queries.matrix, candidates.matrix, rows, columns)
     found = {
-        "query_key": queries["key"].take(rows),
-        "query_id": queries["vec_id"].take(rows),
-        "vec_key": candidates["key"].take(columns),
-        "vec_id": candidates["vec_id"].take(columns),
-        "score": scores / (_norms(left)[rows] * _norms(right)[columns]),
+        "query_key": queries.rows["key"].take(rows),
+        "query_id": queries.rows["vec_id"].take(rows),
+        "vec_key": candidates.rows["key"].take(columns),
+        "vec_id": candidates.rows["vec_id"].take(columns),
+        "score": products / (queries.norms[rows] * candidates.norms[columns]),
     }
     return _top(pa.record_batch(found), k)
 
@@ -189,18 +255,10 @@ def _top(found: pa.RecordBatch, k: int) -> pa.RecordBatch:
     return found.take(ranges(firsts, np.minimum(np.diff(firsts, append=len(found)), k)))
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch[first : first + _ROWS_AT_ONCE] for first in range(0, len(batch), _ROWS_AT_ONCE))
-
-
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    """Summed in order, so that equal vectors get equal lengths wherever they lie in memory."""
-    return np.sqrt(np.cumsum(matrix * matrix, axis=1)[:, -1])
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / _norms(matrix)[:, None]
+def _dot(left: np.ndarray, right: np.ndarray, rows: _Rows = slice(None), others: _Rows = slice(None)) -> np.ndarray:
+    """Products of pairs of rows, summed in order, so that a pair gets the same one wherever it lies in memory."""
+    return sum(left[rows, dimension] * right[others, dimension] for dimension in range(left.shape[1]))

@@ -1,12 +1,14 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from askmill.llm import queries
+from askmill.llm import neighbours, queries
 from askmill.llm.hilbert import hilbert_keys
-from askmill.llm.neighbours import nearest_neighbours
-from tests.llm.corpus import with_clashing_columns
+from askmill.llm.neighbours import choose_search, nearest_neighbours
+from askmill.operators.joins import find_hot_keys
+from tests.llm.corpus import bag, shuffled_by, with_clashing_columns
 
 
 def embeddings(spark, rows):
@@ -31,19 +33,43 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_clustered_vectors_are_found_for_queries_beyond_the_probes(spark):
+def test_clustered_vectors_are_found_for_queries_beyond_the_probes_however_the_work_is_dealt(spark, monkeypatch):
     generator = np.random.default_rng(0)
     matrix = generator.normal(size=(200, 24)).repeat(20, axis=0) + 0.1 * generator.normal(size=(4000, 24))
     vectors = embeddings(spark, list(enumerate(matrix.tolist())))
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), cell_size=16).collect()
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), min_reach=16).collect()
     assert_recall(found, matrix, range(0, 4000, 5))
 
+    # Short runs, every one of which counts as crowded with queries.
+    monkeypatch.setattr(neighbours, "RUN_VALUES", 24 * 700)
+    monkeypatch.setattr("askmill.operators.joins.shuffle_partitions", lambda spark: 40)
+    monkeypatch.setattr(find_hot_keys, "__defaults__", (0,))
+    assert bag(nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), min_reach=16).collect()) == bag(found)
+
+
+def test_the_shuffle_grows_in_step_with_vectors_that_need_wide_windows(spark):
+    def shuffled(size: int) -> int:
+        matrix = np.random.default_rng(size).normal(size=(size, 64))
+        vectors = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(matrix)}))
+        asked = vectors.where("vec_id % 10 = 0")
+        size_in_bytes, found = shuffled_by(spark, lambda: nearest_neighbours(vectors, asked).collect())
+        assert_recall(found, matrix, range(0, size, 10))
+        return size_in_bytes
+
+    assert shuffled(10_000) < 5.5 * shuffled(2_000)
+
+
+def test_more_curves_are_used_only_where_they_pay():
+    distances = np.array([[900_000, 800_000, 10, 5], [20, 30, 40, 5]])
+    assert choose_search(distances, 10**6, 10**5, 8, 0.98) == (3, 20)
+    assert choose_search(distances, 10**6, 1, 8, 0.98) == (2, 800_000)
+
 
 def test_ties_go_to_smaller_ids_among_very_many_copies(spark):
     vectors = embeddings(
         spark, [(number, [1.0, 2.0, 3.0] if number % 3 else [1.0, -1.0, float(number)]) for number in range(600)]
     )
-    found = nearest_neighbours(vectors, vectors.where("vec_id IN (2, 599)"), cell_size=16).orderBy("query_id", "rank")
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (2, 599)"), min_reach=16).orderBy("query_id", "rank")
     assert [row.vec_id for row in found.collect()] == [1, 4, 5, 7, 8, 1, 2, 4, 5, 7]
 
 
