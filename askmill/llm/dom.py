@@ -1,7 +1,10 @@
 """A forgiving reading of a page as a tree of block elements and the blocks of text in them."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -38,12 +41,18 @@ FURNITURE_WORDS = frozenset(
     toolbar widget""".split()
 )
 
-# Browsers also stop nesting at such a depth. Deeper text belongs to the deepest element.
-MAX_DEPTH = 200
+# Words that only say where such an element is or how it is built, as in "share-bar" or "post-comments".
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block blog body bottom box btn button buttons container div entry form global icons
+    inline inner item items left link links list main media outer page panel post posts primary reader right row
+    secondary section site slot stories thread tools top unit user wrap wrapper""".split()
+)
 
 _WHITE = re.compile(f"[{WHITESPACE}]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LINKED_SITE = re.compile(r"\s*(?:[a-zA-Z]+:)?//([^/?#]*)|")
+_NEVER_SKIPPED = VOID | {"html", "body"}
 _STATE_WORDS = frozenset(("has", "with", "no", "tag", "category"))
 
 # Most tags are in this plain form, and need none of the general parser's care. None of these holds raw text.
@@ -63,6 +72,15 @@ _IMPLIED_ENDS = {
 }
 
 
+class Mark(IntEnum):
+    """How surely the markup disowns an element. A loose name, such as "related-work", has other words too."""
+
+    NONE = 0
+    LOOSE_NAME = 1
+    NAME = 2
+    DECLARED = 3
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """``node`` names the element's place in its site's tree: its host, and the labels from the root down."""
@@ -71,25 +89,22 @@ class Element:
     label: str
     node: int
     parent: "Element | None" = None
-    is_furniture: bool = False
+    mark: Mark = Mark.NONE
     is_article: bool = False
     children: dict[str, int] = field(default_factory=dict)
-    characters: int = 0
-
-    def lineage(self) -> list["Element"]:
-        """The element and its ancestors, innermost first."""
-        elements = [self]
-        while elements[-1].parent:
-            elements.append(elements[-1].parent)
-        return elements
 
 
 class Block(NamedTuple):
-    """A run of text between the edges of block elements, with its white space made single spaces."""
+    """A run of text between the edges of block elements, with its white space made single spaces.
+
+    ``unlinked`` is the text outside links, and ``links`` has for each linked word the site that it points
+    to, which is empty for a relative address.
+    """
 
     text: str
     element: Element
-    link_share: float
+    unlinked: str
+    links: list[str]
 
 
 @dataclass(frozen=True)
@@ -112,9 +127,9 @@ def parse_page(html: str, root: int = 0) -> Page:
     return Page(reader.elements, reader.blocks)
 
 
-def fingerprint(text: str, seed: int = 0) -> int:
-    """A non-negative 63-bit hash of a text, whatever numbers it holds."""
-    return xxhash.xxh3_64_intdigest(text.encode(errors="replace").translate(None, b"0123456789"), seed) >> 1
+def fingerprint(label: str, seed: int = 0) -> int:
+    """A non-negative 63-bit hash of a label, whatever numbers it holds: "post-17" is where "post-18" is."""
+    return xxhash.xxh3_64_intdigest(label.encode(errors="replace").translate(None, b"0123456789"), seed) >> 1
 
 
 class _Reader(HTMLParser):
@@ -122,9 +137,13 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("body", "", root)]
         self.open = self.elements[:]
+        # For each tag, the depths at which it is open, so that no end tag has to search the whole stack.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
-        self.in_link, self.linked = False, 0
+        # The site of the link that is open, if any; and the site of each linked piece, by its number.
+        self.link, self.linked = None, {}
+        self.in_code = False
         # The tag whose content is being skipped, how many of them are open, and whether it is inline.
         self.skipped, self.skipped_depth, self.skipped_inline = "", 0, False
 
@@ -141,10 +160,14 @@ class _Reader(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.pieces.append(" ")
-        elif tag in UNSHOWN or (tag not in VOID and tag not in ("html", "body") and _is_furniture(named)):
+        elif tag in UNSHOWN or (tag not in _NEVER_SKIPPED and self._mark(tag, named) >= Mark.NAME):
             self.skipped, self.skipped_depth, self.skipped_inline = tag, 1, tag not in UNSHOWN
         elif tag == "a":
-            self.in_link = "href" in named
+            # A title that links to its own page is still text.
+            is_link = "href" in named and self.open[-1].tag != "h1"
+            self.link = (_LINKED_SITE.match(named["href"])[1] or "") if is_link else None
+        elif tag == "code":
+            self.in_code = True
 
     def handle_endtag(self, tag: str) -> None:
         is_block = tag in FLOW or tag in LAYOUT
@@ -152,16 +175,19 @@ class _Reader(HTMLParser):
             self.skipped_depth -= tag == self.skipped
             self.skipped = self.skipped if self.skipped_depth else ""
         elif is_block:
-            self.skipped, self.in_link = "", False
+            self.skipped, self.link, self.in_code = "", None, False
             self.end_block()
-            self._close(HEADINGS if tag in HEADINGS else {tag}, set())
+            self._close(HEADINGS if tag in HEADINGS else (tag,))
         elif tag == "a":
-            self.in_link = False
+            self.link = None
+        elif tag == "code":
+            self.in_code = False
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
+            if self.link is not None:
+                self.linked[len(self.pieces)] = self.link
             self.pieces.append(data)
-            self.linked += len(data.strip()) if self.in_link else 0
 
     def parse_starttag(self, start: int) -> int:
         plain = _PLAIN_START.match(self.rawdata, start)
@@ -189,18 +215,20 @@ class _Reader(HTMLParser):
         if not self.pieces:
             return
         if text := _single_spaced("".join(self.pieces)):
-            self.blocks.append(Block(text, self.open[-1], self.linked / len(text)))
-            self.open[-1].characters += len(text)
-        self.pieces, self.linked = [], 0
+            links = []
+            for number, site in self.linked.items():
+                links += [site] * len(self.pieces[number].split())
+                self.pieces[number] = " "
+            unlinked = _single_spaced("".join(self.pieces)) if links else text
+            self.blocks.append(Block(text, self.open[-1], unlinked, links))
+        self.pieces, self.linked = [], {}
 
     def _open_element(self, tag: str, named: dict[str, str]) -> None:
         self.end_block()
         if self.open[-1].tag == "p" or (tag in HEADINGS and self.open[-1].tag in HEADINGS):
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if len(self.open) > MAX_DEPTH:
-            return
         parent = self.open[-1]
         # The ids of running text are mostly anchors, which differ from page to page.
         identifier = named.get("id", "") if tag in LAYOUT else ""
@@ -208,17 +236,34 @@ class _Reader(HTMLParser):
         parent.children[label] = order = parent.children.get(label, 0) + 1
         node = fingerprint(label, parent.node + (order if tag in LAYOUT or tag == "td" else 0))
         is_article = tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody"
-        is_furniture = tag in FURNITURE_TAGS or _is_furniture(named, tag)
-        self.elements.append(Element(tag, label, node, parent, is_furniture, is_article))
+        self.elements.append(Element(tag, label, node, parent, self._mark(tag, named), is_article))
+        self.depths[tag].append(len(self.open))
         self.open.append(self.elements[-1])
 
-    def _close(self, tags: set[str], barriers: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in barriers:
-                return
+    def _close(self, tags: Iterable[str], barriers: Iterable[str] = ()) -> None:
+        if self.open[-1].tag in tags:
+            self._close_from(len(self.open) - 1)
+        elif (depth := self._innermost(tags)) > self._innermost(barriers):
+            self._close_from(depth)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=0)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+
+    def _mark(self, tag: str, named: dict[str, str]) -> Mark:
+        if tag in FURNITURE_TAGS:
+            return Mark.DECLARED
+        if not named:
+            return Mark.NONE
+        if "hidden" in named or named.get("role") in FURNITURE_ROLES or _HIDDEN.search(named.get("style", "")):
+            return Mark.DECLARED
+        # In a listing, names such as "comment" describe the program.
+        if self.in_code or self.depths["pre"]:
+            return Mark.NONE
+        return _mark_of_names(f"{named.get('class', '')} {'' if tag in HEADINGS else named.get('id', '')}")
 
 
 def _single_spaced(text: str) -> str:
@@ -228,21 +273,12 @@ def _single_spaced(text: str) -> str:
     return text.strip(" ")
 
 
-def _is_furniture(named: dict[str, str], tag: str = "") -> bool:
-    if not named:
-        return False
-    if "hidden" in named or named.get("role") in FURNITURE_ROLES:
-        return True
-    if "style" in named and _HIDDEN.search(named["style"]):
-        return True
-    return _names_furniture(f"{named.get('class', '')} {'' if tag in HEADINGS else named.get('id', '')}")
-
-
 @lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
+def _mark_of_names(names: str) -> Mark:
+    mark = Mark.NONE
     for name in names.split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         # A class such as "has-sidebar" describes its element, and does not name it.
         if words & FURNITURE_WORDS and not words & _STATE_WORDS:
-            return True
-    return False
+            mark = max(mark, Mark.LOOSE_NAME if words - FURNITURE_WORDS - LAYOUT_WORDS else Mark.NAME)
+    return mark

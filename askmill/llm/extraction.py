@@ -1,201 +1,205 @@
-"""Extract the main text of web pages with a site style tree (Yi, Liu and Li, 2003).
+"""Extract the main text of web pages, by removing the branches that their site's style tree finds unimportant.
 
-The element trees of a host's pages are merged into one tree, kept as rows so that no task needs a
-whole host. A node's *presentation* importance is the entropy of the layouts that its children take
-from page to page. Its *content* importance is one minus the entropy with which each of its blocks of
-text is spread over the pages. A branch that is unimportant on both counts is the site's template, and
-is removed from every page.
-
-The tree says nothing about a host with few pages, or about adverts that change on each. So elements
+The tree says nothing about a host with few pages, or about adverts whose every word changes. So elements
 that the markup itself declares to be menus, footers, adverts or comments are removed too.
 """
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.dom import FLOW, HEADINGS, Block, Element, Page, fingerprint, parse_page
-from askmill.llm.execution import map_chunks, store, text_function, whole_text
-
-# A node must be on this many pages to be judged, and is noise under this importance.
-MIN_PAGES = 4
-MIN_IMPORTANCE = 0.3
+from askmill.llm.dom import FLOW, HEADINGS, Block, Element, Mark, Page, parse_page
+from askmill.llm.execution import store, text_function, whole_text
+from askmill.llm.style_tree import MIN_PAGES, style_tree
 
-# With each level of a branch below a node, its own presentation weighs more against its content.
-ATTENUATION = 0.9
+# A branch under this importance is noise. Within an article it has to be under this share of that.
+MIN_IMPORTANCE = 0.4
+WITHIN_ARTICLE = 0.25
 
-# Outside an article, a block that is mostly links is a menu.
+# Text with a greater share of links is a menu, unless an article has it and does not name it so.
 MAX_LINK_SHARE = 0.6
 
-_OBSERVATIONS = pa.schema(
-    [
-        ("node", pa.int64()),
-        ("kind", pa.string()),
-        ("feature", pa.int64()),
-        ("pages", pa.int64()),
-        ("characters", pa.int64()),
-        ("lineage", pa.list_(pa.int64())),
-    ]
-)
+# A block of an article's header that is shorter than this, and no sentence, is a byline or a date.
+MIN_LEAD_CHARACTERS = 80
+_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
+
+# An article's paragraphs, lists and tables are its own, however many pages share their wording.
+_RUNNING_TEXT = FLOW | frozenset("dl figure ol table tbody tfoot thead ul".split())
 
 
 def extract_main_text(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE
 ) -> DataFrame:
-    """One row ``(page_id, url, text)`` for each row of ``pages(page_id, url, html)``.
+    """One row ``(page_id, url, text)`` for each row of ``pages(page_id, url, html)``, repeated rows included.
 
     The text is the article's blocks in page order, joined by blank lines, with character references
     decoded and white space made single spaces. It is empty for null html, or if nothing remains. A page
-    whose URL names no host is judged by its markup alone, and so is one that the tree would leave empty,
-    as when a host has only copies of it.
+    whose URL names no host is judged by its markup alone, and so is one that the tree would leave empty.
+    A page may have any length and depth. Other columns play no part, and no rows give no rows.
     """
-    with_hosts = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    tree = style_tree(with_hosts.where(F.col("host").isNotNull()), min_pages)
-    noise = tree.where(F.greatest("importance", "most_content") < min_importance)
+    rooted = pages.select("page_id", "url", host_root("url").alias("root"), whole_text("html").alias("html"))
+    tree = style_tree(rooted.where(F.isnotnull("root")), min_pages).where(F.col("importance") < min_importance)
+    noise = F.collect_list(F.struct("node", (F.col("importance") / min_importance).alias("level")))
     # Stored, so that Spark can broadcast it if it is small, and else split a hot host's partition.
-    templates = store(noise.groupBy("root").agg(F.collect_list("node").alias("noise")))
+    templates = store(tree.groupBy(F.col("root").alias("site")).agg(noise.alias("noise")))
 
-    def extract(html: pa.Array, roots: pa.Array, noise: pa.Array) -> pa.Array:
-        rows = zip(html.to_pylist(), roots.to_pylist(), noise.to_pylist())
-        return pa.array(
-            [main_text(parse_page(page, root), set(nodes or ())) for page, root, nodes in rows], pa.string()
-        )
+    def extract(*columns: pa.Array) -> pa.Array:
+        texts = [
+            main_text(parse_page(html, root or 0), dict(zip(nodes or (), levels or ())))
+            for html, root, nodes, levels in zip(*(column.to_pylist() for column in columns))
+        ]
+        return pa.array(texts, pa.string())
 
     # Pages without a host match no template, and are scattered so that they do not meet in one task.
-    site = F.coalesce(_root(), F.xxhash64("page_id", "url"))
-    text = text_function(pages.sparkSession, extract, "string")("html", F.coalesce(_root(), F.lit(0)), "noise")
-    return with_hosts.join(templates, site == F.col("root"), "left").select("page_id", "url", text.alias("text"))
+    site = F.coalesce("root", F.xxhash64("page_id", "url"))
+    text = text_function(pages.sparkSession, extract, "string")("html", "root", "noise.node", "noise.level")
+    return rooted.join(templates, site == F.col("site"), "left").select("page_id", "url", text.alias("text"))
+
 
+def host_root(url: str) -> Column:
+    """The node at the root of the tree of a URL's host; null without a host."""
+    host = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    return F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1))
 
-def style_tree(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The merged trees of ``pages(host, html)``, a row for each node that is on ``min_pages`` pages.
 
-    The columns are ``root`` (the host's hash), ``node``, ``pages``, ``importance`` (of the branch, from
-    0 to 1) and ``most_content`` (the highest content importance of any node in the branch).
+def main_text(page: Page, noise: Mapping[int, float] | None = None) -> str:
+    """The page's article, without what the markup disowns and the branches at the ``noise`` nodes.
+
+    For each of those, ``noise`` has its importance as a share of the least that is no noise.
     """
-    schema = "node long, kind string, feature long, pages long, characters long, lineage array<long>"
-    observed = map_chunks(pages.select(_root().alias("root"), "html"), _observe, schema, text="html")
-    features = observed.groupBy("node", "kind", "feature").agg(
-        F.sum("pages").alias("pages"), F.sum("characters").alias("characters"), F.first("lineage").alias("lineage")
-    )
-
-    def total(kind: str, value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
-
-    spread = F.log("pages")
-    nodes = features.groupBy("node").agg(
-        total("layout", F.col("pages")).alias("pages"),
-        total("layout", F.col("pages") * spread).alias("layout_spread"),
-        total("text", F.col("characters")).alias("characters"),
-        total("text", F.col("characters") * spread).alias("text_spread"),
-        F.first("lineage", ignorenulls=True).alias("lineage"),
-    )
-
-    def diversity(weighted_spread: str, weight: str) -> Column:
-        """One minus the features' mean log count, to the base of the node's pages."""
-        entropy = F.try_divide(F.col(weighted_spread), F.col(weight) * spread)
-        return F.when(F.col("pages") >= min_pages, 1 - entropy).otherwise(1.0)
-
-    below = nodes.select(
-        "pages",
-        "characters",
-        F.element_at("lineage", -1).alias("root"),
-        diversity("layout_spread", "pages").alias("presentation"),
-        F.when(F.col("characters") > 0, diversity("text_spread", "characters")).alias("content"),
-        F.posexplode("lineage").alias("levels", "node"),
-    )
-    is_own = F.col("levels") == 0
-    branches = below.groupBy("root", "node").agg(
-        F.max(F.when(is_own, F.col("pages"))).alias("pages"),
-        F.max(F.when(is_own, F.col("presentation"))).alias("presentation"),
-        F.try_divide(F.sum(F.col("content") * F.col("characters")), F.sum("characters")).alias("content"),
-        F.max("content").alias("most_content"),
-        F.pow(F.lit(ATTENUATION), F.max("levels")).alias("content_weight"),
-    )
-    importance = (1 - F.col("content_weight")) * F.col("presentation") + F.col("content_weight") * F.col("content")
-    return branches.where((F.col("pages") >= min_pages) & F.col("content").isNotNull()).select(
-        "root", "node", "pages", importance.alias("importance"), "most_content"
-    )
-
-
-def main_text(page: Page, noise: Collection[int] = ()) -> str:
-    """The page's article, without the branches at the ``noise`` nodes and what the markup disowns."""
-    blocks = _article_blocks(page, noise) or _article_blocks(page, ())
+    blocks = (noise and _article_blocks(page, noise)) or _article_blocks(page, {})
     return "\n\n".join(block.text for block in blocks)
 
 
-def _article_blocks(page: Page, noise: Collection[int]) -> list[Block]:
-    article = _main_article(page)
-    # Wrappers around the article may have any name, and some sites put a whole page in a form.
-    wrappers = set(article.lineage()) if article else set()
+def _article_blocks(page: Page, noise: Mapping[int, float]) -> list[Block]:
+    own = Counter()
+    for block in page.blocks:
+        own[block.element] += len(block.unlinked) * noise.get(block.element.node, 1)
+    marked = _marked_elements(page, own)
+    declared = _declared_article(page, marked)
+    article = declared or _heaviest_container(page, own, marked)
+    # What holds the article or its title stays, whatever its name and however much template is around them.
+    wrappers, titled = _with_ancestors([article]), _with_ancestors(_titles(page, noise))
+    excused = _excused_elements(page, noise)
+
     removed, inside, in_header = set(), {article}, set()
-    for element in page.elements:
-        parent = element.parent
-        if parent in inside:
+    for element in page.elements[1:]:
+        parent, is_inside = element.parent, element.parent in inside
+        if is_inside:
             inside.add(element)
+        if element in wrappers:
+            continue
         if parent in in_header or element.tag == "header" or element.label.endswith(" header"):
             in_header.add(element)
-        # An article's plain paragraphs and headings are its own, however many pages share them.
-        is_running_text = element in inside and (element.tag in HEADINGS or element.label in FLOW)
-        is_noise = element.node in noise and not is_running_text
-        if element not in wrappers and (parent in removed or element.is_furniture or is_noise):
+        level = noise.get(element.node, 1)
+        is_noise = level < WITHIN_ARTICLE and element.tag not in _RUNNING_TEXT if is_inside else level < 1
+        # A part of a text can have any word in its name, so there a loose one needs other evidence.
+        is_excused = element in excused and (is_inside or element.tag == "section")
+        if parent in removed or (element in marked and not is_excused) or (is_noise and element not in titled):
             removed.add(element)
 
     def belongs(block: Block) -> bool:
-        if block.element in removed:
+        element = block.element
+        if element in removed or (declared and element not in inside):
             return False
-        if article:
-            return block.element in inside and (block.element not in in_header or block.element.tag in HEADINGS)
-        return block.element not in in_header and block.link_share <= MAX_LINK_SHARE
+        if element in in_header:
+            is_lead = len(block.text) >= MIN_LEAD_CHARACTERS or block.text.endswith(_SENTENCE_ENDS)
+            return element in inside and (element.tag in HEADINGS or is_lead)
+        return bool(declared) or len(block.unlinked) >= (1 - MAX_LINK_SHARE) * len(block.text)
 
     return list(filter(belongs, page.blocks))
 
 
-def _main_article(page: Page) -> Element | None:
-    """The innermost element that is marked as an article and has most of the text so marked."""
-    sizes = Counter()
-    for element in reversed(page.elements):
-        sizes[element] += element.characters
-        sizes[element.parent] += 0 if element.is_furniture else sizes[element]
-    marked = [element for element in page.elements if element.is_article and sizes[element]]
+def _marked_elements(page: Page, own: Counter) -> set[Element]:
+    """The elements that the markup disowns, but for those that turn out to wrap most of the page's text.
+
+    Some sites put a whole page in a form, or name its wrapper after the sidebar that it also holds.
+    """
+    declared = {element for element in page.elements if element.mark == Mark.DECLARED and element.tag != "form"}
+    sizes, around_titles = _branch_totals(page, own, declared), _with_ancestors(_titles(page, {}))
+    around_articles = _with_ancestors(element for element in page.elements if element.is_article)
+    around_text = _with_ancestors(element for element in page.elements if element.tag in FLOW)
+
+    def wraps_page(element: Element) -> bool:
+        if element in declared or 2 * sizes[element] <= sizes[page.elements[0]]:
+            return False
+        if around_articles and element not in around_articles:
+            return False
+        if element.tag == "form":
+            return element in around_articles or element in around_text
+        return element.mark == Mark.LOOSE_NAME or element in around_titles
+
+    return {element for element in page.elements if element.mark and not wraps_page(element)}
+
+
+def _declared_article(page: Page, marked: set[Element]) -> Element | None:
+    """The innermost element that the markup calls an article, and that has most of the text so called."""
+    sizes, disowned = _branch_totals(page, _lengths(page, "text"), marked), set()
+    for element in page.elements:
+        if element in marked or element.parent in disowned:
+            disowned.add(element)
+    articles = [element for element in page.elements if element.is_article and sizes[element]]
     # A comment or teaser can be an article too. Such a one counts only if there is no other.
-    free = [element for element in marked if not any(above.is_furniture for above in element.lineage())]
-    if not (candidates := free or [element for element in marked if 2 * sizes[element] > sizes[page.elements[0]]]):
+    free = [element for element in articles if element not in disowned]
+    if not (candidates := free or [element for element in articles if 2 * sizes[element] > sizes[page.elements[0]]]):
         return None
-    article = max(candidates, key=sizes.get)
-    for inner in candidates:
-        if 2 * sizes[inner] > sizes[article] and article in inner.lineage():
-            article = inner
+    article = outermost = max(candidates, key=sizes.get)
+    below, candidates = {article}, set(candidates)
+    for element in page.elements:
+        if element.parent in below:
+            below.add(element)
+            if element in candidates and 2 * sizes[element] > sizes[outermost]:
+                article = element
     return article
 
 
-def _host() -> Column:
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    return F.nullif(host, F.lit(""))
-
-
-def _root() -> Column:
-    """The node at the root of a host's tree; null without a host."""
-    return F.when(F.col("host").isNotNull(), F.shiftrightunsigned(F.xxhash64("host"), 1))
-
-
-def _observe(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Count, over a batch of pages, the layouts and texts that each node has, and describe each node once."""
-    pages, characters, lineages = Counter(), Counter(), {}
-    for root, html in zip(batch["root"].to_pylist(), batch["html"].to_pylist()):
-        page = parse_page(html, root)
-        layouts = {}
-        for element in page.elements:
-            layouts.setdefault(element.node, set()).update(element.children)
-            if element.node not in lineages:
-                lineages[element.node] = [above.node for above in element.lineage()]
-        texts = {(block.element.node, "text", fingerprint(block.text)): len(block.text) for block in page.blocks}
-        characters.update(texts)
-        pages.update(texts.keys())
-        pages.update((node, "layout", fingerprint(",".join(sorted(labels)))) for node, labels in layouts.items())
-    rows = [(*key, count, characters[key], None) for key, count in pages.items()]
-    rows += [(node, "place", 0, 1, 0, lineage) for node, lineage in lineages.items()]
-    return pa.record_batch(list(map(list, zip(*rows))) or [[]] * len(_OBSERVATIONS), schema=_OBSERVATIONS)
+def _heaviest_container(page: Page, own: Counter, marked: set[Element]) -> Element | None:
+    """The innermost box that has most of the text which is neither links nor noise."""
+    sizes = _branch_totals(page, own, marked)
+    chain = [page.elements[0]]
+    for element in page.elements:
+        if element.parent is chain[-1] and element not in marked and 2 * sizes[element] > sizes[chain[0]]:
+            chain.append(element)
+    return next((element for element in reversed(chain) if element.tag in ("div", "form", "center")), None)
+
+
+def _excused_elements(page: Page, noise: Mapping[int, float]) -> set[Element]:
+    """The loosely named elements against which nothing else speaks: not the tree, their links or a form in them."""
+    loose = {element for element in page.elements if element.mark == Mark.LOOSE_NAME and element.node not in noise}
+    if not loose:
+        return loose
+    sizes, unlinked = (_branch_totals(page, _lengths(page, field)) for field in ("text", "unlinked"))
+    loose -= _with_ancestors(element for element in page.elements if element.tag == "form")
+    return {element for element in loose if unlinked[element] >= (1 - MAX_LINK_SHARE) * sizes[element]}
+
+
+def _titles(page: Page, noise: Mapping[int, float]) -> list[Element]:
+    return [element for element in page.elements if element.tag == "h1" and element.node not in noise]
+
+
+def _lengths(page: Page, field: str) -> Counter:
+    lengths = Counter()
+    for block in page.blocks:
+        lengths[block.element] += len(getattr(block, field))
+    return lengths
+
+
+def _branch_totals(page: Page, own: Counter, cut_off: set[Element] = frozenset()) -> dict[Element, float]:
+    """Each element's own amount and those of its descendants. A branch that is cut off passes nothing up."""
+    totals = {element: own.get(element, 0) for element in page.elements}
+    for element in page.elements[:0:-1]:
+        if element not in cut_off:
+            totals[element.parent] += totals[element]
+    return totals
+
+
+def _with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

@@ -1,15 +1,22 @@
 import html
+import math
+import random
 import re
+from collections import Counter, defaultdict
+from statistics import mean
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from askmill.llm import dom, queries
 from askmill.llm.dom import parse_page
 from askmill.llm.extraction import extract_main_text, main_text
-from tests.llm.corpus import bag, prose, with_clashing_columns
+from askmill.llm.style_tree import style_tree
+from askmill.operators.joins import HotKeys
+from tests.llm.corpus import bag, long_text, prose, with_clashing_columns
 
 FRAGMENTS = [
     "<p>",
@@ -64,8 +71,21 @@ def article_of(number: int) -> str:
         ("<ul><li><a href=/>Home</a><li>One<li>Two <a href=/>x</a></ul><p hidden>No</p>", "One\n\nTwo x"),
         ("<p>Kept <span class=share>Share</span>whole<span class=ad>open</p><p>Next</p>", "Kept whole\n\nNext"),
         ("<div>" * 5000 + "Deep", "Deep"),
+        ("<article>" * 20_000 + "</li>" * 20_000 + "Deep", "Deep"),
+        (
+            "<article><p>A long opening</p><section id=related-work>Others</section><div id=social-history>Past</div>"
+            "<div class=related-reading><a href=/x>More</a></div><div class=share-bar>Share</div></article>",
+            "A long opening\n\nOthers\n\nPast",
+        ),
+        ("<article><pre>x <span class='token comment'># why</span></pre></article>", "x # why"),
+        ("<div class=content-sidebar-wrap><p>The text</p><div class=sidebar>Side</div></div>", "The text"),
+        ("<div class=sidebar-left><h1>Title</h1><p>Text</p></div><p class=cookie-law-info>OK?</p>", "Title\n\nText"),
+        ("<form><nav>Menu</nav><p>The text</p></form>", "The text"),
+        ("<article>Short</article><form><p>Leave a much longer reply</p></form>", "Short"),
+        ("<p>Short</p><div class=post-comments><p>A much longer comment</p></div>", "Short"),
+        ("<article><header><h1>T</h1><p>Lead paragraph.</p></header>Text</article>", "T\n\nLead paragraph.\n\nText"),
     ],
-    ids=range(9),
+    ids=range(18),
 )
 def test_markup_alone(page, text):
     assert main_text(parse_page(page)) == text
@@ -85,8 +105,85 @@ def test_the_tree_removes_a_site_s_template_and_only_that_site_s(spark):
     assert all(article_of(number) in texts[number] and "Welcome" in texts[number] for number in (20, 21))
 
 
+def varying_page(number: int) -> str:
+    """Nothing but boxes. The menu's every word varies, and so does part of the footer."""
+    menu = "".join(f'<div><a href="/{word}">{word}</a></div>' for word in prose(number + 500, 4 + number % 2).split())
+    slogan = ["Made with care", "Served with love"][number % 2]
+    return (
+        f"<div>{menu}</div><div><h2>{prose(number, 4)}</h2><p>{prose(number + 100, 30)}</p>"
+        f"<p>A line that all articles have.</p>{'<p></p><ul></ul>' * (number % 3 == 0)}</div>"
+        f"<div><p>{slogan} by Example Ltd in {prose(number + 900, 1)}. All rights reserved. Took {number} ms.</p></div>"
+    )
+
+
+def importances(htmls: list[str], min_pages: int = 4) -> dict[int, tuple[float, float, float]]:
+    """Each judged node's presentation, content and importance, straight from their definitions."""
+    styles, features, words = defaultdict(lambda: defaultdict(set)), defaultdict(lambda: defaultdict(set)), Counter()
+    below = defaultdict(set)
+    for number, page in enumerate(map(parse_page, set(htmls))):
+        links = defaultdict(list)
+        for element in page.elements:
+            styles[element.node][number] |= set(element.children)
+        for block in page.blocks:
+            node = (above := block.element).node
+            links[node] += block.links
+            features[node][number] |= {*block.unlinked.lower().split(), *enumerate(links[node])}
+            words[node] += len(block.text.split())
+            while above:
+                below[above.node].add(node)
+                above = above.parent
+
+    def is_judged(node: int) -> bool:
+        return len(styles[node]) >= min_pages and 100 * len(styles[node]) > len(set(htmls))
+
+    def surprise(node: int, found: list) -> float:
+        size, holders = len(styles[node]), Counter(found)
+        return mean(min(1, math.log(size / holders[feature], min(size, 100))) for feature in found)
+
+    def own_content(node: int) -> float:
+        return surprise(node, [one for page in features[node].values() for one in page]) if is_judged(node) else 1
+
+    results = {}
+    for node in filter(is_judged, below):
+        presentation = surprise(node, list(map(frozenset, styles[node].values())))
+        content = sum(words[part] * own_content(part) for part in below[node]) / sum(map(words.get, below[node]))
+        weight = 0.9 ** min(len(styles[node]), 100) ** presentation
+        results[node] = presentation, content, (1 - weight) * presentation + weight * content
+    return results
+
+
+def test_importances_equal_their_definitions_also_when_a_hot_host_is_counted_in_parts(spark, monkeypatch):
+    generator = random.Random(0)
+    htmls = [varying_page(number) + "<h3>Rare</h3>" * (number < 3) for number in generator.choices(range(200), k=250)]
+    rows = spark.createDataFrame([(0, page) for page in htmls], "root long, html string")
+    hot = HotKeys({rows.select(F.xxhash64("root")).first()[0]: 4})
+    monkeypatch.setattr("askmill.llm.style_tree.find_hot_keys", lambda *arguments: hot)
+    expected = {node: pytest.approx(values, abs=1e-9) for node, values in importances(htmls).items()}
+    assert {row.node: row[3:] for row in style_tree(rows).collect()} == expected
+
+
+def test_the_tree_alone_removes_menus_and_footers_whose_wording_varies_at_any_depth(spark):
+    hosts = {"shallow": ("", ""), "deep": ("<div>" * 500, ""), "closed": ("<div>" * 500, "</div>" * 500)}
+    rows = [
+        (number, f"https://{host}.example/", f"{opening}{varying_page(number)}{closing}")
+        for host, (opening, closing) in hosts.items()
+        for number in [*range(12), *[0] * 100]
+    ]
+    assert all(row.text == article_of(row.page_id) for row in extract_main_text(pages(spark, rows)).collect())
+    assert "Example Ltd" in main_text(parse_page(varying_page(0)))
+
+
+def test_an_article_keeps_its_numbers_and_their_fixed_wording(spark):
+    def parts(number: int) -> list[str]:
+        return [prose(number, 30), "Goals", str(number), str(7 * number), f"Final score: {number} to {number % 3}"]
+
+    layout = "<article><p>{}</p><table><tr><th>{}<td class=num>{}<td class=num>{}</table><p class=result>{}</article>"
+    rows = [(number, "https://site.example/", layout.format(*parts(number))) for number in range(8)]
+    assert all(row.text == "\n\n".join(parts(row.page_id)) for row in extract_main_text(pages(spark, rows)).collect())
+
+
 def test_copies_and_odd_rows_keep_their_text(spark):
-    long = prose(1, 30_000)
+    long = long_text()
     rows = [(1, "http://copies.example/", "<p>The only page</p>")] * 6
     rows += [
         (2, "http://a.example/", None), (None, None, ""), (4, "no url", f"<p>{long}"), (5, "http://a.example/", "plain")
@@ -122,8 +219,8 @@ MARKUP = [
 def test_plain_tags_read_as_the_general_parser_reads_them(html):
     def outline() -> tuple[list, list]:
         page = parse_page(html)
-        elements = [(element.node, element.label, element.is_furniture) for element in page.elements]
-        return elements, [(block.text, block.element.node, block.link_share) for block in page.blocks]
+        elements = [(element.node, element.label, element.mark) for element in page.elements]
+        return elements, [(block.text, block.element.node, block.unlinked, block.links) for block in page.blocks]
 
     never = re.compile("(?!)")
     with patch.multiple(dom, _PLAIN_START=never, _PLAIN_END=never):
