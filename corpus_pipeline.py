@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels`` and
 ``benchmark``, and works on all rows that the stage before it kept. Every stage but the last returns
-the columns that it was given. Null text is empty text throughout, and no rows in gives no rows out.
+the columns that it was given, whatever their names. Throughout, null text is empty text, a text is
+judged whole however long it is, and no rows in gives no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from askmill.llm.near_duplicates import remove_near_duplicates
 from askmill.llm.packing import pack_documents
 from askmill.llm.secrets import redact_secrets
 from askmill.llm.toxicity import fit_toxicity, remove_toxic
+from askmill.scratch import scratch_folder, scratch_scope
 from askmill.sources.folder import read_source
 
 
@@ -58,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder, and read back."""
-    docs = read_source(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder, and read back.
+
+    Two folders take turns and a stage's working files go when it ends, so at most two copies of the corpus exist.
+    """
+    docs, folder = read_source(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), folder=f"{folder}/{number % 2}")
     return docs
