@@ -1,14 +1,13 @@
 """Shingle sets, their circulant MinHash signatures, and exact links within a block of sets."""
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from askmill.llm.execution import ranges, starts_run
+from askmill.llm.execution import kept_by_worker, ranges, starts_run
 from askmill.llm.words import extend_hashes, sequence_hashes, split_words
 
 # Shingles are hashed into a universe of this many bits, which the two permutations rearrange.
@@ -54,7 +53,7 @@ def signature(shingles: np.ndarray, coordinates: int, seed: int = 0) -> np.ndarr
     The first permutation breaks any structure in the set. The second is shifted by one place for each
     coordinate, so all of a shingle's values are adjacent in memory and are read as one slice.
     """
-    first, shifts = _permutations(coordinates, seed)
+    first, shifts = kept_by_worker(_permutations, coordinates, seed)
     places = first[(shingles >> np.uint64(64 - UNIVERSE_BITS)).astype(np.int64)]
     least = np.full(coordinates, 1 << UNIVERSE_BITS, np.int32)
     for start in range(0, len(places), _SHINGLES_AT_ONCE):
@@ -105,7 +104,6 @@ def link_sets(sets: list[np.ndarray], bands: np.ndarray, percent: int) -> np.nda
     return groups
 
 
-@lru_cache(maxsize=1)
 def _permutations(coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and for each place the second one's values from there on, round the circle."""
     generator = np.random.default_rng(seed)

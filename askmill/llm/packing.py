@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from askmill.llm.execution import key_runs, map_chunks, prepare_workers, row_key, unused_name, whole_text
-from askmill.llm.tokens import TOKEN, worker_encoder
+from askmill.llm.execution import (
+    kept_by_worker,
+    key_runs,
+    map_chunks,
+    prepare_workers,
+    row_key,
+    unused_name,
+    whole_text,
+)
+from askmill.llm.tokens import TOKEN, Encoder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
@@ -61,7 +69,7 @@ def cut_documents(
     end, window = np.array([end_id], TOKEN).tobytes(), sequence_length * TOKEN.itemsize
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoded = worker_encoder(definition.value).encode(batch["text"])
+        encoded = kept_by_worker(Encoder, definition.value).encode(batch["text"])
         pieces = []
         for doc_id, text_key, ids in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), encoded):
             ids += end

@@ -1,20 +1,20 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import json
-from functools import lru_cache
-from itertools import islice, pairwise
+import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from askmill.llm.execution import chunks
+from askmill.llm.word_memory import WordMemory
 
 TOKEN = np.dtype("<u4")
 
-# What a worker remembers of the words that it has encoded: about 100 MB at most.
-MAX_REMEMBERED_WORDS = 550_000
-MAX_REMEMBERED_BYTES = 32
+# A worker remembers the ids of up to a million words, in 64 MB.
+MEMORY_BITS = 20
 
 # A call of the tokenizer costs more than a word does, so new words are encoded in strings of this many.
 WORDS_PER_CALL = 200
@@ -32,11 +32,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each of the tokenizer's own threads would keep its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _token_bytes(json.loads(definition))
-        self.remembered: dict[bytes, bytes] = {}
+        self.memory = WordMemory(MEMORY_BITS)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
@@ -48,26 +50,16 @@ class Encoder:
             return self._ids(encoded)
         words, bounds = _cut_before_spaces(encoded)
         distinct = words.dictionary_encode()
-        ids = pa.array(self._word_ids(distinct.dictionary), pa.large_binary()).take(distinct.indices)
+        ids = self.memory.ids_of(distinct.dictionary, self._word_ids).take(distinct.indices)
         _, offsets, data = ids.buffers()
         return [data[start:end].to_pybytes() for start, end in pairwise(np.frombuffer(offsets, np.int64)[bounds])]
 
-    def _word_ids(self, vocabulary: pa.Array) -> np.ndarray:
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self.remembered = dict(islice(self.remembered.items(), MAX_REMEMBERED_WORDS // 2))
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self.remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(ids, None))
-
-        data = np.frombuffer(b"".join(words[unknown]), np.uint8)
-        lengths = np.fromiter(map(len, words[unknown]), np.int64, len(unknown))
-        ends = np.cumsum(lengths)
+    def _word_ids(self, words: np.ndarray) -> np.ndarray:
+        data, lengths = np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words))
+        ends, ids = np.cumsum(lengths), np.empty(len(words), object)
         joinable = (data[ends - lengths] == ord(" ")) & _follow_visible(data, ends)
-        for chosen, encode in ((unknown[joinable], self._joined_ids), (unknown[~joinable], self._ids)):
+        for chosen, encode in ((joinable, self._joined_ids), (~joinable, self._ids)):
             ids[chosen] = np.array(encode(words[chosen].tolist()), object)
-        short = unknown[lengths <= MAX_REMEMBERED_BYTES]
-        self.remembered.update(zip(words[short], ids[short]))
         return ids
 
     def _joined_ids(self, words: list[bytes]) -> list[bytes]:
@@ -83,12 +75,6 @@ class Encoder:
         return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """The encoder that a Python worker keeps from task to task."""
-    return Encoder(definition)
-
-
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, if the tokenizer is one that keeps words apart."""
     splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
