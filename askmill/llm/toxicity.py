@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.llm.execution import map_chunks, text_function, unused_name, whole_text
@@ -97,9 +97,13 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
 
 def in_folds(examples: DataFrame) -> DataFrame:
-    """Add the ``fold`` of each example of a bounded sample, dealing those of each label in turn."""
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("text_key"))
-    return examples.join(F.broadcast(examples.select("text_key", (turn % FOLDS).alias("fold"))), "text_key")
+    """Add the ``fold`` of each example of a bounded sample. Those of each label are cut evenly by their hashes."""
+    keys, labels = (column.to_numpy() for column in examples.select("text_key", "label").toArrow().columns)
+    fold = F.lit(0)
+    for label in np.unique(labels).tolist():
+        for part in np.array_split(np.sort(keys[labels == label]), FOLDS)[1:]:
+            fold += ((F.col("label") == label) & (F.col("text_key") >= int(part[0]))).cast("int")
+    return examples.withColumn("fold", fold)
 
 
 def _learn_lexicons(examples: DataFrame, base_rate: float) -> list[dict[str, float]]:
