@@ -39,7 +39,8 @@ def scan_licenses(
     A match is ``(first_word, last_word, template, label, score)``, with words counted from 0, in
     order of position. Its score is the share of the template's words that stand in the span; it is
     at least ``min_coverage``, and 1 for an exact template, of which every place is reported.
-    Diagonals at most ``max_drift`` words apart are merged. A null or empty text has no words.
+    Diagonals at most ``max_drift`` words apart are merged. A null or empty text has no words, and any other
+    is scanned whole however long it is. Other columns play no part, and no rows give no rows.
     """
     spans = _verified_spans(_votes(documents, templates, k), max_drift, min_coverage)
     match = F.struct("first_word", "last_word", "template", "label", "score")

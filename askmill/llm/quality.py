@@ -83,6 +83,7 @@ def score_quality(documents: DataFrame, model: QualityModel, host: Column, path:
     All are probabilities of being good: ``evidence`` from the text alone, the posteriors from the other
     documents of the site, and ``score`` from both. Null text is empty text. A row without a host has the
     corpus's rate as its prior, and one without a path has its host's. Repeated rows each count.
+    A text is judged whole however long it is. Other columns play no part, and no rows give no rows.
     """
     evidence = text_function(documents.sparkSession, model.probabilities, "double")(whole_text())
     return with_site_priors(

@@ -66,7 +66,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     """One row ``(doc_id, spans)`` for each input row, repeated rows and null ids included.
 
     A span is ``(kind, start, end)`` in code points, with the end exclusive. Spans are ordered by
-    start, then as the rules are; those of different kinds may overlap. A null or empty text has none.
+    start, then as the rules are; those of different kinds may overlap. A null or empty text has none,
+    and any other is scanned whole however long it is. Other columns play no part, and no rows give no rows.
     """
     scan = text_function(documents.sparkSession, _scanner(tuple(rules)).spans, SPANS)
     return documents.select("doc_id", scan(whole_text()).alias("spans"))
@@ -75,7 +76,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with one ``mask`` for each run of overlapping secrets in ``text``.
 
-    A text without secrets, and a null one, stays as it is.
+    A text without secrets, and a null one, stays as it is. So do repeated rows, and columns of any other name.
     """
     scanner = _scanner(tuple(rules))
     redact = text_function(documents.sparkSession, lambda texts: scanner.redacted(texts, mask), "string")

@@ -1,17 +1,21 @@
 """Toxicity and quality. The insults and the junk here are made up for the test."""
 
+import math
 import random
+import string
+from collections import defaultdict
+from statistics import mean
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.llm import queries
+from askmill.llm import queries, toxic_features, toxicity
 from askmill.llm.quality import fit_quality, score_quality, url_site, with_site_priors
 from askmill.llm.toxic_features import FEATURES, text_features
-from askmill.llm.toxicity import fit_toxicity, remove_toxic
+from askmill.llm.toxicity import fit_toxicity, in_folds, remove_toxic
 from askmill.llm.training import is_held_out, training_examples
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, long_text, odd_rows, prose
 
 
 def labels(spark, rows):
@@ -44,6 +48,74 @@ def test_features_see_through_disguise_and_stay_within_a_text():
     assert rows[3]["stem_max"] == 3 and not any(rows[4].values())
 
 
+def plain_features(text: str, lexicon: dict[str, float]) -> list[float]:
+    """``FEATURES`` word by word, for texts whose only disguised word is "1d10t"."""
+    words = text.split()
+    forms = [word.lower().strip(".,!").replace("1d10t", "idiot") for word in words]
+    size, characters = max(len(words), 1), max(len("".join(words)), 1)
+    insults = [form in toxic_features.INSULTS for form in forms]
+    pronouns = [form in toxic_features.SECOND_PERSON for form in forms]
+    of_words = [lexicon.get(form, 0) for form in forms]
+    of_stems = [max(lexicon.get(f"{form[:letters]}*", 0) for letters in (5, 7)) for form in forms]
+    capitals = [sum(map(str.isupper, word)) for word in words]
+
+    features = [sum(insults), sum(insults) / size]
+    for weights in (of_words, of_stems):
+        strong = sum(weight >= 2.5 for weight in weights)
+        features += [sum(weight**2 for weight in weights) / size, strong, strong / size, max(weights, default=0)]
+    abusive = [at for at in range(len(words)) if insults[at] or of_words[at] >= 2.5]
+    return [
+        *features,
+        sum(any(pronouns[max(at - 4, 0) : at + 5]) for at in abusive),
+        sum(pronouns) / size,
+        sum(capitals) / characters,
+        sum(count > 2 and 2 * count > len(word) for count, word in zip(capitals, words)) / size,
+        text.count("!") / size,
+        sum(character in string.punctuation for character in text) / characters,
+        text.count("1d10t") / size,
+        math.log1p(len(words)),
+    ]
+
+
+def test_features_equal_a_word_by_word_version():
+    generator, lexicon = random.Random(0), {"blorb": 3.0, "meh": 1.6, "blorb*": 2.0, "snarfle*": 4.0}
+    words = "You your idiot! 1d10t IDIOTS blorb Blorbing, snarfles snarf meh. Été a b c d e f ...".split()
+    texts = [" ".join(generator.choices(words, k=size % 25)) for size in range(200)]
+    for found, text in zip(text_features(pa.array(texts), lexicon), texts):
+        assert found.tolist() == pytest.approx(plain_features(text, lexicon))
+
+
+def test_every_fold_gets_its_share_of_a_rare_label(spark):
+    examples = spark.range(105).selectExpr("xxhash64(id) AS text_key", "double(id < 5) AS label")
+    sizes = bag(in_folds(examples).groupBy("fold", "label").count().collect())
+    assert sizes == [(fold, label, size) for fold in range(5) for label, size in ((0, 20), (1, 1))]
+
+
+def test_calibration_is_the_best_monotone_fit_on_the_fold_that_the_trees_have_not_seen(spark, monkeypatch):
+    generator, seen = random.Random(0), []
+    marks = [(number, int(generator.random() < 0.1 + number % 4 / 4)) for number in range(400)]
+    texts = [prose(number, 20 + number % 7) + " idiot" * (number % 4) for number in range(400)]
+    rows = documents(spark, list(enumerate(texts)))
+
+    def recorded(estimator, outputs, fit=toxicity.IsotonicRegression.fit):
+        seen.extend(outputs.select("raw", "label", "fold").collect())
+        return fit(estimator, outputs)
+
+    monkeypatch.setattr(toxicity.IsotonicRegression, "fit", recorded)
+    monkeypatch.setattr(toxicity, "TREES", 3)
+    calibration, outputs = fit_toxicity(rows, labels(spark, marks)).calibration, {row.raw for row in seen}
+
+    def best_fit(output: float) -> float:
+        return max(
+            min(mean(row.label for row in seen if low <= row.raw <= high) for high in outputs if high >= output)
+            for low in outputs
+            if low <= output
+        )
+
+    assert {row.fold for row in seen} == {0} and len(outputs) > 3
+    assert [calibration.predict(output) for output in outputs] == pytest.approx(list(map(best_fit, outputs)))
+
+
 def test_insults_that_no_list_has_are_learned_and_odd_rows_stay(spark):
     generator, insults = random.Random(0), ["blorb", "snarfle", "quugly"]
     texts = [
@@ -97,10 +169,38 @@ def test_sparse_sites_are_shrunk_and_large_ones_speak_for_themselves(spark):
     assert of_site[None, None].score == pytest.approx(0.5)
 
 
+def test_posteriors_equal_a_row_by_row_version(spark):
+    generator = random.Random(1)
+    sites = [(f"host{host}", f"path{path}", (host + 2 * path) / 15) for host in range(6) for path in range(3)]
+    rows = [(host, path, rate + generator.uniform(0.01, 0.3)) for host, path, rate in generator.choices(sites, k=150)]
+    rate, of_host, of_path = mean(row[2] for row in rows), defaultdict(list), defaultdict(list)
+    for host, path, evidence in rows:
+        of_host[host].append(evidence)
+        of_path[host, path].append(evidence)
+
+    def strength(groups: dict, parent) -> float:
+        within = sum((value - mean(values)) ** 2 for values in groups.values() for value in values)
+        between = sum(len(values) * (mean(values) - parent(site)) ** 2 for site, values in groups.items())
+        noise = within / (len(rows) - len(groups))
+        return max(1, noise * len(rows) / (between - len(groups) * noise))
+
+    def shrunk(values: list[float], prior: float, weight: float, without: float | None = None) -> float:
+        others = [value for value in values if value != without]
+        return (sum(others) + weight * prior) / (len(others) + weight)
+
+    hosts = strength(of_host, lambda host: rate)
+    paths = strength(of_path, lambda site: shrunk(of_host[site[0]], rate, hosts))
+    for row in with_site_priors(spark.createDataFrame(rows, "host string, path string, evidence double")).collect():
+        by_host = shrunk(of_host[row.host], rate, hosts, row.evidence)
+        by_path = shrunk(of_path[row.host, row.path], by_host, paths, row.evidence)
+        odds = row.evidence / (1 - row.evidence) * (1 - rate) / rate * by_path / (1 - by_path)
+        assert row[3:] == pytest.approx((by_host, by_path, odds / (1 + odds)))
+
+
 @pytest.mark.parametrize("labelled", [0, 100])
 def test_every_row_gets_a_quality_score(spark, labelled):
     texts = [prose(number, 40) if number % 2 else f"buy{number} ### " * 20 for number in range(100)]
-    rows = documents(spark, [*enumerate(texts), *odd_rows()])
+    rows = documents(spark, [*enumerate(texts), *odd_rows(), (9999, long_text())])
     model = fit_quality(rows, labels(spark, [(number, 1 - number % 2) for number in range(labelled)]))
     site = url_site(
         F.when(F.col("doc_id") < 9003, F.concat(F.lit("https://Example.com/"), F.col("doc_id") % 3, F.lit("/x")))

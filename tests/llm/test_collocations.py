@@ -58,7 +58,7 @@ def test_fingerprints_are_the_polynomials_of_their_windows():
 
 
 @pytest.mark.parametrize("fingerprint_bits", [3, 46])
-def test_counts_are_exact_across_sheets_and_portions_even_if_most_fingerprints_collide(spark, settings, fingerprint_bits):
+def test_counts_are_exact_across_sheets_and_portions_even_if_fingerprints_collide(spark, settings, fingerprint_bits):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
     generator, tokens = random.Random(0), [*"aaabbcdeAÉé", "x\xa0y", "\0", ".", "\r", "\t", "b,"]
     rows = [(generator.choice(["en", "", None]), " ".join(generator.choices(tokens, k=size))) for size in range(90)]

@@ -111,7 +111,8 @@ def test_short_items_match_exactly_as_whole_words(spark):
     flagged = [(row.contaminated, *map(bag, row[2:])) for row in sorted(flag_contaminated(rows, items).collect())]
     clean = False, [], []
     assert flagged == [(True, [(0, 27, 1, 0)], []), clean, (False, [], [(4, 8, 2, 0), (4, 8, 3, 0)]), clean, clean]
-    assert bag(find_passages(rows, items, broadcast_characters=0).collect()) == bag(find_passages(rows, items).collect())
+    by_table = find_passages(rows, items, broadcast_characters=0)
+    assert bag(by_table.collect()) == bag(find_passages(rows, items).collect())
 
 
 def test_empty_tables(spark):

@@ -1,9 +1,11 @@
+import random
 import re
+from collections import defaultdict
 
 from askmill.llm import queries
 from askmill.llm.license_templates import COMMON_NAMES, NOTICES
 from askmill.llm.licenses import scan_licenses
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, long_text, odd_rows, prose
 
 MIT_GRANT = NOTICES[0].text.split()
 
@@ -29,6 +31,7 @@ def test_names_are_found_at_every_place_and_in_every_row(spark):
         (3, "mit license"),
         (3, "mit license"),
         (None, "apache license"),
+        (4, f"{long_text()} MIT license"),
         *odd_rows(),
     ]
     found = scan_licenses(documents(spark, rows), COMMON_NAMES).collect()
@@ -51,6 +54,39 @@ def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
     assert not scan_licenses(documents(spark, rows), max_drift=0).where("size(matches) > 0").count()
 
 
+def voted_spans(text: str, notice: str, k: int = 3, max_drift: int = 4) -> list[tuple[int, int, float]]:
+    """``(first_word, last_word, score)``, from comparing every run of the text with every run of the notice."""
+    words, wanted, diagonals, bands = words_of(text), words_of(notice), defaultdict(set), []
+    for at in range(len(words)):
+        for place in range(len(wanted) - k + 1):
+            if words[at : at + k] == wanted[place : place + k]:
+                diagonals[at - place] |= {(at + step, place + step) for step in range(k)}
+    for diagonal in sorted(diagonals):
+        if not any(diagonal - drift in diagonals for drift in range(1, max_drift + 1)):
+            bands.append(set())
+        bands[-1] |= diagonals[diagonal]
+    sides = [[set(side) for side in zip(*band)] for band in bands]
+    spans = [(min(here), max(here), min(len(here), len(there)) / len(wanted)) for here, there in sides]
+    return sorted(span for span in spans if span[2] >= 0.6)
+
+
+def test_merged_spans_equal_a_comparison_of_all_runs(spark):
+    generator = random.Random(0)
+
+    def garbled() -> str:
+        words = MIT_GRANT[:]
+        for seed in range(generator.randrange(9)):
+            at = generator.randrange(len(words))
+            words[at : at + generator.randrange(4)] = prose(seed, generator.randrange(7)).split()
+        return " ".join(words)
+
+    texts = [f"{garbled()} {prose(number, number % 5)} {garbled()}" for number in range(40)]
+    found = sorted(scan_licenses(documents(spark, list(enumerate(texts))), NOTICES[:1]).collect())
+    expected = [voted_spans(text, NOTICES[0].text) for text in texts]
+    assert [[(span.first_word, span.last_word, span.score) for span in row.matches] for row in found] == expected
+    assert 40 < sum(map(len, expected)) < 80
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 

@@ -1,5 +1,7 @@
 """The stages, one after another. The insults and the credential here are made up for the test."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from askmill.llm.execution import store
 from askmill.llm.tokens import TOKEN
-from tests.llm.corpus import bag, documents, edited, odd_rows, prose
+from askmill.scratch import shared_folder
+from tests.llm.corpus import bag, documents, edited, long_text, odd_rows, prose
 from tests.llm.test_packing import ids_of
 
 ITEM = prose(500, 40)
@@ -15,7 +18,7 @@ CLEAN = [(number, prose(number, 100)) for number in range(40)]
 TOXIC = [(number, f"{prose(number, 50)} you stupid idiot") for number in range(100, 130)]
 COPIES = [(200, CLEAN[0][1]), (201, edited(CLEAN[1][1], [50], 201))]
 LEAKED = [(300, f"{prose(300, 30)} {ITEM}")]
-SECRET, MASKED = ((400, f"{prose(400, 30)} password: {value}") for value in ("not-a-real-one", "[SECRET]"))
+SECRET, MASKED = ((400, f"{long_text()} password: {value}") for value in ("not-a-real-one", "[SECRET]"))
 
 
 def write_corpus(spark, folder, rows: list[tuple]) -> str:
@@ -45,9 +48,14 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
 
     pieces = corpus_pipeline.pack(spark, docs, folder).collect()
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(text)) for _, text in expected[-1])
-    assert [np.frombuffer(piece.ids, TOKEN).tolist() for piece in pieces if piece.doc_id == 400] == [ids_of(MASKED[1])]
+    masked = b"".join(piece.ids for piece in sorted(piece for piece in pieces if piece.doc_id == 400))
+    assert np.frombuffer(masked, TOKEN).tolist() == ids_of(MASKED[1])
 
 
 @pytest.mark.parametrize(("rows", "kept"), [([], set()), ([*CLEAN[:2], *COPIES], {0, 1})])
-def test_a_whole_run(spark, tmp_path, rows, kept):
+def test_a_whole_run_leaves_two_folders(spark, tmp_path, rows, kept):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("askmill-step-*")), set(shared.glob("askmill-corpus-*/*"))
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect()} == kept
+    assert set(shared.glob("askmill-step-*")) == before[0]
+    assert len(set(shared.glob("askmill-corpus-*/*")) - before[1]) == 2

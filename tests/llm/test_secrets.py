@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from askmill.llm import queries
 from askmill.llm.automaton import LANE_BYTES, compile_patterns
 from askmill.llm.secrets import GENERIC_RULES, RULES, Rule, Scanner, find_secrets, redact_secrets
-from tests.llm.corpus import bag, documents, odd_rows
+from tests.llm.corpus import bag, documents, long_text, odd_rows
 
 GENERIC = Scanner(GENERIC_RULES)
 ASSIGNMENT = re.compile(
@@ -77,7 +77,7 @@ def test_known_token_formats_are_found():
 
 
 def test_every_row_gets_its_spans(spark):
-    rows = [(1, "é token = '" + "ab12" * 8 + "' AKIA" + "Z" * 16), *odd_rows()]
+    rows = [(1, "é token = '" + "ab12" * 8 + "' AKIA" + "Z" * 16), (2, f"{long_text()} token=made-up"), *odd_rows()]
     found = find_secrets(documents(spark, rows)).collect()
     assert bag((row.doc_id, list(map(tuple, row.spans))) for row in found) == bag(
         (i, generic_spans(t)) for i, t in rows

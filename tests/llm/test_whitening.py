@@ -67,7 +67,8 @@ def test_the_report_fits_each_distinct_vector_once(spark, sample_dir, tmp_path):
     sample = spark.read.parquet(f"{sample_dir}/embeddings.parquet").select("vec_id", "embedding")
     copies = sample.where("vec_id < 40").withColumn("vec_id", -1 - F.col("vec_id"))
     rows = sorted(sample.union(copies).collect())
-    embeddings(spark, [*rows, (-100, None), (-101, [float("nan")] * 64)]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    unusable = [(-100, None), (-101, [float("nan")] * 64)]
+    embeddings(spark, [*rows, *unusable]).write.parquet(f"{tmp_path}/embeddings.parquet")
     grid = np.floor(256 * np.array([row.embedding for row in rows])).astype(np.int64)
     fit = np.unique(grid, axis=0)
     expected, explained = whitened_locally(fit, grid, 4)
