@@ -15,7 +15,7 @@ from askmill.functions.measures import row_count, total
 from askmill.functions.time import extract_year, month_bucket
 from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
-from askmill.plans import backfill, erasure, history, lookups, marts, refresh, staging, statements
+from askmill.plans import backfill, erasure, history, lookups, refresh, staging, statements
 from askmill.plans.journal import held_dates, latest_run_date
 from askmill.plans.star import Origin, Star
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED

@@ -267,7 +267,12 @@ class Warehouse:
         return f"SELECT {listed} FROM {self._stored_name(table, state)}{current}"
 
     def _tables_by_stored_name(self) -> dict[str, Table]:
-        return {self._stored_name(table, state).lower(): table for table, state in self._shown.copy().items()}
+        """Under the names of both folders, since another session may switch a table at any moment."""
+        return {
+            self._stored_name(table, either).lower(): table
+            for table, state in self._shown.copy().items()
+            for either in (state, TableState.replacing(state, state.schema, {}))
+        }
 
     def _stored_name(self, table: Table, state: TableState) -> str:
         return f"{self.sql_name(table)}_stored_{state.folder}"
