@@ -5,7 +5,7 @@ from askmill.plans.erasure import DELETED_USERS
 from askmill.plans.history import HISTORIES
 from askmill.plans.refresh import MART_MODELS, expose_bridge
 from askmill.plans.tables import BRIDGE, DIM_TAGS, RAW, STAGED
-from askmill.quality.completeness import EXPORT_CHECKS
+from askmill.quality.completeness import EXPORT_COUNTS
 from askmill.quality.quarantine import CLEAN, QUARANTINE
 from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
@@ -13,7 +13,7 @@ from askmill.sources.warehouse import Warehouse
 # Every table that a warehouse can hold.
 TABLES = (
     DELETED_USERS,
-    EXPORT_CHECKS,
+    EXPORT_COUNTS,
     *CLEAN.values(),
     *QUARANTINE.values(),
     *RAW.values(),

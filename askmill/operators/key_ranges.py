@@ -19,6 +19,8 @@ SAMPLES_PER_RANGE = 100
 # One task sorts the sample, so it is no larger than the one that Spark itself would draw.
 MAX_SAMPLES = 1_000_000
 
+_MERGES_SMALL_PARTITIONS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def partition_by_key_ranges(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Shuffle the rows into partitions of even size that hold consecutive ranges of ``keys``, nulls first.
@@ -41,10 +43,13 @@ def partition_by_key_ranges(rows: DataFrame, keys: Sequence[str], like: DataFram
 
 
 def _range_count(rows: DataFrame, size: int) -> int:
-    """Enough ranges for the bytes and for every core, but no more than the session's shuffles have."""
+    """The session's number of partitions. Where it merges small ones, just enough for the bytes and the cores."""
     spark = rows.sparkSession
-    wanted = max(math.ceil(estimated_bytes(rows) / INPUT_BYTES_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    return max(1, min(wanted, shuffle_partitions(spark), size // SAMPLES_PER_RANGE))
+    ranges = min(shuffle_partitions(spark), size // SAMPLES_PER_RANGE)
+    if all(spark.conf.get(setting).lower() == "true" for setting in _MERGES_SMALL_PARTITIONS):
+        needed = math.ceil(estimated_bytes(rows) / INPUT_BYTES_PER_PARTITION)
+        ranges = min(ranges, max(needed, spark.sparkContext.defaultParallelism))
+    return max(ranges, 1)
 
 
 def _boundaries(sample: DataFrame, ranges: int) -> str:

@@ -18,7 +18,7 @@ from askmill.sources.schemas import POST_SOURCES, SNAPSHOT_SOURCES
 from askmill.sources.warehouse import Warehouse
 
 # The findings of every attempt, numbered from 1. ``accepted`` says that all rows of the attempt passed.
-EXPORT_CHECKS = Table("audit", "export_checks")
+EXPORT_COUNTS = Table("audit", "export_counts")
 
 # Posts and accounts do get deleted, so a period may shrink by this many percent from run to run.
 ALLOWED_LOSS = 10
@@ -46,7 +46,7 @@ def check_exports(
     periods += [(name, WHOLE) for name in SNAPSHOT_SOURCES if run_date]
     counts = _row_counts(warehouse, {name for name, _ in periods}, years, run_date)
 
-    earlier = [warehouse.read(EXPORT_CHECKS)] if warehouse.exists(EXPORT_CHECKS) else []
+    earlier = [warehouse.read(EXPORT_COUNTS)] if warehouse.exists(EXPORT_COUNTS) else []
     attempt = 1 + (earlier[0].agg(F.max("attempt_number")).first()[0] if earlier else 0)
     findings, failures = [], []
     for name, period in periods:
@@ -56,7 +56,7 @@ def check_exports(
         if not passed:
             failures.append(f"{name} ({period}) has {landed} rows of {stored}")
     latest = warehouse.spark.createDataFrame(findings, _FINDINGS).withColumn("accepted", F.lit(not failures))
-    warehouse.write(EXPORT_CHECKS, stack([*earlier, latest]).repartition(1))
+    warehouse.write(EXPORT_COUNTS, stack([*earlier, latest]).repartition(1))
     if failures:
         raise ExportHeld(f"The export is held, as it has lost over {allowed_loss}%: {'; '.join(failures)}.")
 

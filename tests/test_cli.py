@@ -59,9 +59,10 @@ def test_the_layers_can_be_built_one_by_one(warehouse, site, capsys):
         run(warehouse, "sql")
         return len(capsys.readouterr().out.split())
 
-    assert tables_after("ingest", "--sources", site, "--run-date", "2024-04-01", "--years", "2020") == 4
-    assert tables_after("build", "staging") == 8
-    assert tables_after("build", "marts") == 13
+    # The four raw tables, and the counts of the export.
+    assert tables_after("ingest", "--sources", site, "--run-date", "2024-04-01", "--years", "2020") == 5
+    assert tables_after("build", "staging") == 9
+    assert tables_after("build", "marts") == 14
     assert latest_years(warehouse) == range(2020, 2021)
 
 

@@ -7,7 +7,7 @@ import pytest
 from askmill.plans import refresh
 from askmill.plans.journal import finished_run, held_dates
 from askmill.plans.tables import FACT_ANSWERS, RAW
-from askmill.quality.completeness import EXPORT_CHECKS, ExportHeld
+from askmill.quality.completeness import EXPORT_COUNTS, ExportHeld
 from askmill.sources.schemas import ANSWERS
 from tests.comparison import rows_of
 from tests.rows import answer, question, sources, tag, user
@@ -32,7 +32,7 @@ def test_a_held_refresh_changes_no_table_and_a_repeat_exports_again(spark, wareh
         assert sum(step.startswith("land_") for step in started) == 4 and started[-1] == "check_exports"
     assert contents(warehouse) == before
     assert finished_run(warehouse) == (YEARS, MARCH) and held_dates(warehouse) == {APRIL}
-    assert rows_of(warehouse.read(EXPORT_CHECKS).where("attempt_number = 2").drop("attempt_number", "run_date")) == [
+    assert rows_of(warehouse.read(EXPORT_COUNTS).where("attempt_number = 2").drop("attempt_number", "run_date")) == [
         ("posts_answers", "2020", 10, 8, False, False),
         ("posts_answers", "2021", 0, 50, True, False),
         ("posts_questions", "2020", 1, 1, True, False),
@@ -43,7 +43,7 @@ def test_a_held_refresh_changes_no_table_and_a_repeat_exports_again(spark, wareh
 
     refresh.full_refresh(site(spark, answers=9), warehouse, YEARS, APRIL, allowed_loss=10)
     assert warehouse.read(FACT_ANSWERS).count() == 9 and not held_dates(warehouse)
-    attempts = warehouse.read(EXPORT_CHECKS).groupBy("attempt_number", "run_date", "accepted").count()
+    attempts = warehouse.read(EXPORT_COUNTS).groupBy("attempt_number", "run_date", "accepted").count()
     assert rows_of(attempts) == [(1, MARCH, True, 6), (2, APRIL, False, 6), (3, APRIL, False, 6), (4, APRIL, True, 6)]
 
 

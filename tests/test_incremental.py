@@ -108,7 +108,7 @@ def test_batches_of_answers_are_each_added_once_even_after_a_stop(spark, warehou
         return incremental.add_rows(warehouse, FACT_ANSWERS, facts[name], name)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(warehouse_module, "save_state", lambda *arguments: 1 / 0)
+        patch.setattr(warehouse_module, "save_record", lambda *arguments: 1 / 0)
         add("same month")
     february, june = date(2020, 2, 1), date(2020, 6, 1)
     rewritten = [add(name) for name in ("first", "same month", "first", "late", "empty", "same month")]
