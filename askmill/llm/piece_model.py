@@ -7,6 +7,7 @@ step back where nothing fits. A position that has failed once would fail again,
 """
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from enum import IntEnum
 
@@ -15,8 +16,8 @@ import ahocorasick
 # Stands for a space in pieces.
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
-# The pairs whose compatibility a worker remembers: about 25 MB.
-MAX_REMEMBERED_PAIRS = 200_000
+# The pairs whose compatibility a worker remembers: about 35 MB.
+MAX_REMEMBERED_PAIRS = 1_000_000
 
 # Field numbers of the model file, a protocol buffer: of the model, a piece, the trainer and the normalizer.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -84,22 +85,25 @@ class Backtracker:
                 beginnings = (piece[:end] for end in range(len(piece) - 1, 1, -1))
                 self.shorter[piece] = next((other for other in beginnings if other in scores), piece[0])
         self.matcher.make_automaton()
-        self._compatible: dict[tuple[str, str], bool] = {}
+        # For each piece, whether others may follow it, as far as that has been worked out.
+        self._followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._remembered_pairs = 0
 
     def divide(self, text: str) -> list[str]:
-        longest = list(text)
+        longest, size, shorter, followers = list(text), len(text), self.shorter.get, self._followers
         for last, piece in self.matcher.iter(text) if self.shorter else ():
             longest[last + 1 - len(piece)] = piece
         # A bit for each position from which the rest of the text has no valid division.
-        failed = bytearray(len(text) // 8 + 1)
+        failed = bytearray(size // 8 + 1)
         chosen, position = [""], 0
-        while position < len(text):
+        while position < size:
             piece = longest[position]
             while True:
-                end = position + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and self.is_compatible(chosen[-1], piece):
-                    break
-                while (piece := self.shorter.get(piece)) is None:
+                end, fits = position + len(piece), followers[chosen[-1]].get(piece)
+                if fits is not False and not failed[end >> 3] >> (end & 7) & 1:
+                    if fits or self.is_compatible(chosen[-1], piece):
+                        break
+                while (piece := shorter(piece)) is None:
                     failed[position >> 3] |= 1 << (position & 7)
                     piece = chosen.pop()
                     position -= len(piece)
@@ -109,12 +113,12 @@ class Backtracker:
 
     def is_compatible(self, left: str, right: str) -> bool:
         """Whether merging the characters of both gives these two pieces. An empty ``left`` is the text's start."""
-        known = self._compatible.get((left, right))
-        if known is None:
-            if len(self._compatible) >= MAX_REMEMBERED_PAIRS:
-                self._compatible.clear()
-            known = self._compatible[left, right] = self.merge(left + right) == ([left, right] if left else [right])
-        return known
+        if self._remembered_pairs >= MAX_REMEMBERED_PAIRS:
+            self._followers.clear()
+            self._remembered_pairs = 0
+        fits = self._followers[left][right] = self.merge(left + right) == ([left, right] if left else [right])
+        self._remembered_pairs += 1
+        return fits
 
     def merge(self, text: str) -> list[str]:
         """Merging as it is defined: the best pair first, the leftmost of equals. Only for short texts."""

@@ -8,8 +8,9 @@ encoded whole however long it is.
 
 import os
 import re
+from array import array
 from collections.abc import Callable
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,17 +21,17 @@ from pyspark.sql import functions as F
 
 from askmill.llm.execution import chunks, kept_by_worker, prepare_workers, release_memory, unused_name, whole_text
 from askmill.llm.piece_model import SPACE, Backtracker, Kind, PieceModel
+from askmill.llm.word_memory import WordMemory
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-# What a worker remembers of the words that it has encoded: about 60 MB at most.
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_BYTES = 32
+# A worker remembers the ids of up to a million words, in 64 MB.
+MEMORY_BITS = 20
 
 # Text that is encoded at once.
 BYTES_AT_ONCE = 2**20
 
-_ID = np.dtype("<i4")
+_ID = np.dtype(np.intc)
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 
@@ -70,12 +71,14 @@ class Codec:
         model = PieceModel(content)
         self.adds_space, self.byte_ids, self.ids = model.adds_space, model.byte_ids(), model.ids_of(Kind.NORMAL)
         self.backtracker = Backtracker({piece: model.scores[number] for piece, number in self.ids.items()})
-        # Unless a piece goes on past the end of a word, no merge does.
-        self.keeps_words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.remembered: dict[bytes, bytes] = {}
+        self.memory = WordMemory(MEMORY_BITS)
+        shown = {number: piece.replace(SPACE, " ").encode() for piece, number in self.ids.items()}
+
+        # No merge crosses the gap between two bytes that no piece has side by side, unless it is within a character.
+        self.ends_word = np.tile(np.arange(256) >> 6 != 0b10, 256)
+        self.ends_word[[first << 8 | second for piece in shown.values() for first, second in pairwise(piece)]] = False
 
         self.kinds = np.array(model.kinds, np.uint8)
-        shown = {number: piece.replace(SPACE, " ").encode() for piece, number in self.ids.items()}
         shown |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
         shown |= dict.fromkeys(model.ids_of(Kind.UNKNOWN).values(), model.unknown_text)
         self.surfaces = pa.array([shown.get(number, b"") for number in range(len(self.kinds))], pa.binary())
@@ -93,34 +96,29 @@ class Codec:
         plain = pc.replace_substring(texts, SPACE, " ").cast(pa.binary()).to_pylist()
         words, bounds = self._words([b" " + text if text and self.adds_space else text for text in plain])
         distinct = words.dictionary_encode()
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self.remembered = dict(islice(self.remembered.items(), MAX_REMEMBERED_WORDS // 2))
-        known = self.remembered.get
-        of_distinct = [known(word) or self._encode_word(word) for word in distinct.dictionary.to_numpy(False)]
-        _, offsets, data = pa.array(of_distinct, pa.large_binary()).take(distinct.indices).buffers()
+        of_distinct = self.memory.ids_of(distinct.dictionary, lambda unknown: list(map(self._encode_word, unknown)))
+        _, offsets, data = of_distinct.take(distinct.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[bounds] // _ID.itemsize
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(data, _ID, ends[-1]))
 
     def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """The texts cut before each run of spaces, and where each text's words begin and end among them."""
+        """The texts cut wherever no merge can cross, and where each text's words begin and end among them."""
         joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        is_cut, is_space = np.zeros(len(joined) + 1, bool), np.frombuffer(joined, np.uint8) == ord(" ")
-        if self.keeps_words_apart:
-            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut, data = np.zeros(len(joined) + 1, bool), np.frombuffer(joined, np.uint8)
+        is_cut[1:-1] = self.ends_word.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, edges)
 
     def _encode_word(self, word: bytes) -> bytes:
-        ids = []
+        ids = array(_ID.char)
         for piece in self.backtracker.divide(word.decode().replace(" ", SPACE)):
-            ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[byte] for byte in piece.encode()]
-        encoded = np.array(ids, _ID).tobytes()
-        if len(word) <= MAX_REMEMBERED_BYTES:
-            self.remembered[word] = encoded
-        return encoded
+            if piece in self.ids:
+                ids.append(self.ids[piece])
+            else:
+                ids.extend(self.byte_ids[byte] for byte in piece.encode())
+        return ids.tobytes()
 
     def _decode_one(self, ids: np.ndarray) -> str:
         kinds = self.kinds[ids]

@@ -52,7 +52,7 @@ def test_any_ids_decode_as_in_the_library(ids):
 
 
 def test_runs_of_one_character_and_a_full_memory_change_nothing(monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(sentence_pieces, "MEMORY_BITS", 3)
     monkeypatch.setattr(sentence_pieces, "BYTES_AT_ONCE", 500)
     monkeypatch.setattr(piece_model, "MAX_REMEMBERED_PAIRS", 500)
     texts = [f"{unit * size}x" for unit in " =a" for size in range(70)] + ["ab" * 50_000, " " * 100_001, prose(1, 900)]
