@@ -22,6 +22,9 @@ from askmill.scratch import scratch_folder, shared_folder
 # Text that a task works on at once. Its arrays take a few dozen times as much memory.
 CHUNK_BYTES = 4 * 2**20
 
+# Where nothing is added up across texts, this much is as fast.
+SMALL_CHUNK_BYTES = 2**20
+
 CODE_ARCHIVE = "askmill-llm.zip"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,8 +39,9 @@ _LARGE_ROW_OPTIONS = {
 
 Kept = TypeVar("Kept")
 
-# The one large object that this worker holds between tasks, by what made it.
-_kept: dict[tuple, object] = {}
+# The one large object that this worker holds between tasks, by what made it: in use, or since the last release.
+_in_use: dict[tuple, object] = {}
+_idle: dict[tuple, object] = {}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -63,7 +67,7 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], schema:
     prepare_workers(spark)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        parts = [compute(*(column[rows] for column in columns)) for rows in chunks(columns[0])]
+        parts = [compute(*(column[rows] for column in columns)) for rows in chunks(columns[0], SMALL_CHUNK_BYTES)]
         release_memory()
         return pa.concat_arrays(parts)
 
@@ -91,16 +95,21 @@ def map_chunks(
 
 
 def kept_by_worker(make: Callable[..., Kept], *arguments) -> Kept:
-    """``make(*arguments)``, kept from task to task. A worker has room for one such thing, whichever was used last."""
+    """``make(*arguments)``, kept from task to task until one does not ask for it, or asks for something else."""
     key = make, *arguments
-    if key not in _kept:
-        _kept.clear()
-        _kept[key] = make(*arguments)
-    return _kept[key]
+    if key not in _in_use:
+        kept = _idle.get(key)
+        _in_use.clear()
+        _idle.clear()
+        _in_use[key] = make(*arguments) if kept is None else kept
+    return _in_use[key]
 
 
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task, and would keep its peak while idle."""
+    _idle.clear()
+    _idle.update(_in_use)
+    _in_use.clear()
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)

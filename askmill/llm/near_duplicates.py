@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.execution import key_groups, map_chunks, release_memory, row_key, store, whole_text
+from askmill.llm.execution import SMALL_CHUNK_BYTES, key_groups, map_chunks, release_memory, row_key, store, whole_text
 from askmill.llm.minhash import Similarity, band_keys, link_sets, shingle_sets
 from askmill.llm.prefix_filter import split_sites
 from askmill.llm.selection import drop_listed, join_listed, split_by_list
@@ -55,7 +55,7 @@ def near_duplicate_groups(
         F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("text_key"), whole_text().alias("text")
     )
     schema = "doc_id long, text_key long, n_shingles long, high long, low long, bands array<long>"
-    profiles = store(map_chunks(texts, partial(_profile, similarity=similarity), schema))
+    profiles = store(map_chunks(texts, partial(_profile, similarity=similarity), schema, size=SMALL_CHUNK_BYTES))
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = store(profiles.where(takes_part).groupBy("high", "low").agg(F.min("doc_id").alias("node")))
     representatives = profiles.join(
@@ -147,7 +147,7 @@ def _site_members(texts: DataFrame, sites: DataFrame, similarity: Similarity) ->
     )
     candidates = suspects.join(sites, "node")
     schema = "node long, sites array<long>, size long, shingles array<long>, bands array<long>"
-    sets = store(map_chunks(candidates, with_sets, schema).where("size > 0"))
+    sets = store(map_chunks(candidates, with_sets, schema, size=SMALL_CHUNK_BYTES).where("size > 0"))
     return sets.withColumn("site", F.explode("sites")).drop("sites")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from askmill.llm.execution import (
+    SMALL_CHUNK_BYTES,
     kept_by_worker,
     key_runs,
     map_chunks,
@@ -61,8 +62,10 @@ def cut_documents(
 
     A piece has ``doc_id``, ``text_key`` (which tells apart texts that share an id), ``start``,
     ``length``, ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty
-    text is the end id alone. Repeated rows and rows without an id are packed like any other. The
-    tokenizer file, by default in the folder ``$TOKENIZER_DIR``, is read here and sent to the executors.
+    text is the end id alone. Repeated rows and rows without an id are packed like any other. Other
+    columns play no part, and no rows give no rows.
+
+    The tokenizer file, by default in the folder ``$TOKENIZER_DIR``, is read here and sent to the executors.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
     definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
@@ -82,7 +85,7 @@ def cut_documents(
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("text_key"), whole_text().alias("text")
     )
-    return map_chunks(texts, cut, PIECES)
+    return map_chunks(texts, cut, PIECES, size=SMALL_CHUNK_BYTES)
 
 
 def shard_count(documents: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:

@@ -13,14 +13,14 @@ from askmill.llm.word_memory import WordMemory
 
 TOKEN = np.dtype("<u4")
 
-# A worker remembers the ids of up to a million words, in 64 MB.
-MEMORY_BITS = 20
+# A worker remembers the ids of up to half a million words, in 32 MB.
+MEMORY_BITS = 19
 
 # A call of the tokenizer costs more than a word does, so new words are encoded in strings of this many.
 WORDS_PER_CALL = 200
 
 # Text that is encoded at once. More is no faster, and the tokenizer's results take much memory.
-BYTES_AT_ONCE = 2**20
+BYTES_AT_ONCE = 2**19
 
 
 class Encoder:
