@@ -6,6 +6,7 @@ it can be found from left to right: take the longest piece that is compatible wi
 step back where nothing fits. A position that has failed once would fail again, which makes this linear.
 """
 
+import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
@@ -43,20 +44,22 @@ class PieceModel:
         parts = list(_fields(content))
         records = [dict(_fields(value)) for number, value in parts if number == _PIECES]
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(parts).get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in parts if number == wanted)))
+            for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         self.pieces = [record[_TEXT].decode() for record in records]
         self.scores = [struct.unpack("<f", record.get(_SCORE, bytes(4)))[0] for record in records]
         self.kinds = [Kind(record.get(_KIND, Kind.NORMAL)) for record in records]
         self.adds_space = bool(normalizer.get(_ADDS_SPACE, True))
+        self.collapses_spaces = bool(normalizer.get(_COLLAPSES_SPACES, True))
+        self.character_map = normalizer.get(_CHARACTER_MAP, b"")
+        self.has_byte_fallback = bool(trainer.get(_BYTE_FALLBACK))
         self.unknown_text = trainer.get(_UNKNOWN_TEXT, " \N{DOUBLE QUESTION MARK} ".encode())
 
         faults = {
             "is not of the merging kind": trainer.get(_MODEL_TYPE) != _BPE,
-            "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "has user-defined or unused pieces": not {Kind.USER_DEFINED, Kind.UNUSED}.isdisjoint(self.kinds),
-            "rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-            "collapses spaces": normalizer.get(_COLLAPSES_SPACES, True),
+            "has unused pieces": Kind.UNUSED in self.kinds,
+            "rewrites decoded text": denormalizer.get(_CHARACTER_MAP),
             "does not mark spaces in front": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPES_SPACES, True),
         }
         if found := [fault for fault, applies in faults.items() if applies]:
@@ -66,9 +69,14 @@ class PieceModel:
         return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
 
     def byte_ids(self) -> list[int]:
-        """For each byte, the id that stands for it where a character has no piece."""
+        """For each byte, the id that stands for it where a character has no piece; none without byte fallback."""
         ids = self.ids_of(Kind.BYTE)
-        return [ids[f"<0x{byte:02X}>"] for byte in range(256)]
+        return [ids[f"<0x{byte:02X}>"] for byte in range(256) if self.has_byte_fallback]
+
+    def user_pattern(self) -> str:
+        """A pattern of one group, which matches the longest user-defined piece. These are never merged or divided."""
+        longest_first = sorted(self.ids_of(Kind.USER_DEFINED), key=len, reverse=True)
+        return f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"
 
 
 class Backtracker:

@@ -4,6 +4,9 @@ Nothing is shuffled. The model file, by default in the folder ``$TOKENIZER_DIR``
 broadcast. Each function returns every input row with all its columns, repeated rows and null ids included,
 and replaces a column that has the name of one of its results. No rows give no rows, and a text is
 encoded whole however long it is.
+
+The model must be of the merging kind. It may rewrite characters, collapse spaces and have user-defined
+pieces. Without byte fallback, each run of characters that have no piece gives one unknown id.
 """
 
 import os
@@ -15,12 +18,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.llm.execution import chunks, kept_by_worker, prepare_workers, release_memory, unused_name, whole_text
 from askmill.llm.piece_model import SPACE, Backtracker, Kind, PieceModel
+from askmill.llm.piece_text import Normalizer, byte_pairs
 from askmill.llm.word_memory import WordMemory
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -69,8 +72,12 @@ class Codec:
 
     def __init__(self, content: bytes):
         model = PieceModel(content)
-        self.adds_space, self.byte_ids, self.ids = model.adds_space, model.byte_ids(), model.ids_of(Kind.NORMAL)
-        self.backtracker = Backtracker({piece: model.scores[number] for piece, number in self.ids.items()})
+        self.adds_space, self.collapses_spaces = model.adds_space, model.collapses_spaces
+        self.normalize, self.byte_ids = Normalizer(model), model.byte_ids()
+        merged, whole = model.ids_of(Kind.NORMAL), model.ids_of(Kind.USER_DEFINED)
+        self.ids, self.unknown_id = merged | whole, model.kinds.index(Kind.UNKNOWN)
+        self.user_pieces = re.compile(model.user_pattern()) if whole else None
+        self.backtracker = Backtracker({piece: model.scores[number] for piece, number in merged.items()})
         self.memory = WordMemory(MEMORY_BITS)
         shown = {number: piece.replace(SPACE, " ").encode() for piece, number in self.ids.items()}
 
@@ -80,7 +87,7 @@ class Codec:
 
         self.kinds = np.array(model.kinds, np.uint8)
         shown |= {number: bytes([byte]) for byte, number in enumerate(self.byte_ids)}
-        shown |= dict.fromkeys(model.ids_of(Kind.UNKNOWN).values(), model.unknown_text)
+        shown[self.unknown_id] = model.unknown_text
         self.surfaces = pa.array([shown.get(number, b"") for number in range(len(self.kinds))], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -93,19 +100,23 @@ class Codec:
         return pa.array(map(self._decode_one, np.split(ids, bounds[1:] - bounds[0])[:-1]), pa.string())
 
     def _encode_together(self, texts: pa.Array) -> pa.Array:
-        plain = pc.replace_substring(texts, SPACE, " ").cast(pa.binary()).to_pylist()
-        words, bounds = self._words([b" " + text if text and self.adds_space else text for text in plain])
+        words, bounds = self._words([self.normalize(text) for text in texts.cast(pa.binary()).to_pylist()])
         distinct = words.dictionary_encode()
         of_distinct = self.memory.ids_of(distinct.dictionary, lambda unknown: list(map(self._encode_word, unknown)))
         _, offsets, data = of_distinct.take(distinct.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[bounds] // _ID.itemsize
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(data, _ID, ends[-1]))
+        ids = np.frombuffer(data, _ID, ends[-1])
+        if not self.byte_ids:
+            is_unknown = ids == self.unknown_id
+            repeats = np.setdiff1d(np.flatnonzero(is_unknown[1:] & is_unknown[:-1]) + 1, ends)
+            ids, ends = np.delete(ids, repeats), ends - np.searchsorted(repeats, ends)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The texts cut wherever no merge can cross, and where each text's words begin and end among them."""
         joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        is_cut, data = np.zeros(len(joined) + 1, bool), np.frombuffer(joined, np.uint8)
-        is_cut[1:-1] = self.ends_word.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = self.ends_word.take(byte_pairs(joined))
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
@@ -113,21 +124,34 @@ class Codec:
 
     def _encode_word(self, word: bytes) -> bytes:
         ids = array(_ID.char)
-        for piece in self.backtracker.divide(word.decode().replace(" ", SPACE)):
+        for piece in self._divide(word.decode().replace(" ", SPACE)):
             if piece in self.ids:
                 ids.append(self.ids[piece])
-            else:
+            elif self.byte_ids:
                 ids.extend(self.byte_ids[byte] for byte in piece.encode())
+            else:
+                ids.append(self.unknown_id)
         return ids.tobytes()
 
+    def _divide(self, word: str) -> list[str]:
+        if not self.user_pieces:
+            return self.backtracker.divide(word)
+        first, *rest = self.user_pieces.split(word)
+        pieces = self.backtracker.divide(first)
+        for whole, following in zip(rest[::2], rest[1::2]):
+            pieces += [whole, *self.backtracker.divide(following)]
+        return pieces
+
     def _decode_one(self, ids: np.ndarray) -> str:
+        if self.collapses_spaces:
+            is_blank = (self.kinds[ids] == Kind.CONTROL) | (ids == self.ids.get(SPACE, -1))
+            ids = ids[~np.logical_and.accumulate(is_blank)]
         kinds = self.kinds[ids]
         # A control id shows nothing, but the bytes on its two sides do not form a character.
         controls = np.flatnonzero(kinds == Kind.CONTROL)
         text = "".join(self._text_of(part) for part in np.split(ids, controls))
-        if self.adds_space and text and kinds[np.argmax(kinds != Kind.CONTROL)] == Kind.NORMAL:
-            return text.removeprefix(" ")
-        return text
+        begins_with_piece = text and kinds[np.argmax(kinds != Kind.CONTROL)] in (Kind.NORMAL, Kind.USER_DEFINED)
+        return text.removeprefix(" ") if begins_with_piece and (self.adds_space or self.collapses_spaces) else text
 
     def _text_of(self, ids: np.ndarray) -> str:
         """Each byte that belongs to no character becomes U+FFFD."""

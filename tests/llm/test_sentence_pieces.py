@@ -1,5 +1,6 @@
 import hashlib
 import os
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from askmill.llm import piece_model, queries, sentence_pieces
-from askmill.llm.piece_model import Backtracker, PieceModel
+from askmill.llm.piece_model import Backtracker, Kind, PieceModel
 from askmill.llm.sentence_pieces import MODEL_FILE, Codec, decode_ids, encode_texts, round_trip
 from tests.llm.corpus import bag, documents, long_text, odd_rows, prose
 
@@ -22,6 +23,46 @@ FRAGMENTS = [*" \t\r\n\0.;){}=-01éß漢🙂▁�", " " * 7, "the", "ing", "tio
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
+def field(number: int, value: int | bytes) -> bytes:
+    """A field of a protocol buffer. Appended to a model, it adds a piece or overrides a setting."""
+
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + varint(value >> 7)
+
+    if isinstance(value, bytes):
+        return varint(number << 3 | 2) + varint(len(value)) + value
+    return varint(number << 3) + varint(value)
+
+
+def added_pieces(kind: Kind, *pieces: str) -> bytes:
+    return b"".join(field(1, field(1, piece.encode()) + field(3, kind)) for piece in pieces)
+
+
+USER_PIECES = ["<|turn|>", "<|turn|>\n", "<|tu", "▁<sep>", "hethe", "ﬁ①", "a  b"]
+VARIANTS = ["user", "collapse", "unknown", "map", "bare user", "bare collapse", "map user collapse unknown"]
+REWRITTEN = [*"ﬁ①Ａ¨\u00a0\u3000\u200b\x01\ufdfa", "e\u0301", "\u0323", "ｶﾞ", "\u1100\u1161\u11a8"]
+VARIED_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, *USER_PIECES, *REWRITTEN, "<sep>"]) | st.text(max_size=2))
+
+
+@cache
+def variant(changes: str) -> tuple[Codec, sentencepiece.SentencePieceProcessor]:
+    """The model with some of its settings changed, as this package and as the library read it."""
+    content = MODEL
+    if "unknown" in changes:
+        parts = piece_model._fields(MODEL)
+        content = b"".join(field(number, value) for number, value in parts if not value.startswith(b"\n\x06<0x"))
+    additions = {
+        "map": sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+        + field(3, field(3, True) + field(4, False) + field(5, True)),
+        "user": added_pieces(Kind.USER_DEFINED, *USER_PIECES),
+        "collapse": field(3, field(4, True)),
+        "bare": field(3, field(3, False)),
+        "unknown": field(2, field(35, False)),
+    }
+    content += b"".join(additions[change] for change in changes.split())
+    return Codec(content), sentencepiece.SentencePieceProcessor(model_proto=content)
+
+
 def merged(text: str, scores: dict[str, float]) -> list[str]:
     """Join the best pair, the leftmost of equals, until none is left."""
     symbols = list(text)
@@ -51,6 +92,30 @@ def test_any_ids_decode_as_in_the_library(ids):
     assert CODEC.decode(pa.array([[5], ids], pa.list_(pa.int32()))[1:]).to_pylist() == [LIBRARY.decode(ids)]
 
 
+@pytest.mark.parametrize("changes", VARIANTS)
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(VARIED_TEXTS.map("".join), max_size=4),
+    st.lists(st.sampled_from(["<unk>", "<s>", "<0x20>", "<0xC3>", "▁", "▁▁", "▁a", "a", *USER_PIECES]), max_size=6),
+)
+def test_models_with_other_settings_encode_and_decode_as_in_the_library(changes, texts, pieces):
+    codec, library = variant(changes)
+    expected = [library.encode(text) for text in texts]
+    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == expected
+    sequences = [*expected, [library.piece_to_id(piece) for piece in pieces]]
+    decoded = codec.decode(pa.array(sequences, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) for ids in sequences]
+
+
+def test_a_model_is_taken_from_its_path(spark, tmp_path):
+    _, library = variant(VARIANTS[-1])
+    (tmp_path / "own.model").write_bytes(library.serialized_model_proto())
+    listed = [*odd_rows(), (1, "  ".join([*USER_PIECES, *REWRITTEN, "\U00013000\U00013001"]))]
+    expected = [(doc_id, ids, library.decode(ids)) for doc_id, text in listed for ids in [library.encode(text or "")]]
+    result = round_trip(documents(spark, listed), str(tmp_path / "own.model"))
+    assert bag(result.select("doc_id", "ids", "decoded").collect()) == bag(expected)
+
+
 def test_runs_of_one_character_and_a_full_memory_change_nothing(monkeypatch):
     monkeypatch.setattr(sentence_pieces, "MEMORY_BITS", 3)
     monkeypatch.setattr(sentence_pieces, "BYTES_AT_ONCE", 500)
@@ -62,6 +127,8 @@ def test_runs_of_one_character_and_a_full_memory_change_nothing(monkeypatch):
 def test_a_model_that_cannot_be_followed_exactly_is_refused():
     with pytest.raises(ValueError, match="not of the merging kind"):
         PieceModel(b"")
+    with pytest.raises(ValueError, match="unused pieces"):
+        PieceModel(MODEL + added_pieces(Kind.UNUSED, "hethe"))
 
 
 def test_odd_rows_keep_their_columns_through_encoding_and_decoding(spark):
