@@ -154,7 +154,8 @@ def run_statement(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query, opening only the months that its conditions allow; or list the tables' names."""
     warehouse = _warehouse(spark, options)
     if options.query:
-        _deliver((scan_costs if options.dry_run else run_sql)(warehouse, options.query, options.range), options)
+        run = scan_costs if options.dry_run else run_sql
+        _deliver(run(warehouse, options.query, options.range, options.time_zone), options)
     else:
         print(*catalog.attach(warehouse), sep="\n")
 
@@ -302,6 +303,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("START", "END"),
         help="limit the facts to these UTC creation times",
     )
+    sub.add_argument("--time-zone", help="zone of the query's calendar fields and literal times, as in Europe/Paris")
     sub.add_argument("--dry-run", action="store_true", help="only show the folders, files and bytes it would open")
 
     sub = command("report", run_report, output)

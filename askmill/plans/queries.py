@@ -90,6 +90,14 @@ TIMED_STATEMENTS = {
     """,
 }
 
+# Statements that choose their rows by calendar fields. Each reads one fact.
+CALENDAR_STATEMENTS = {
+    "year": "SELECT creation_date, score FROM fact_answers WHERE EXTRACT(YEAR FROM creation_date) = 2015",
+    "decembers": "SELECT creation_date, score FROM fact_questions WHERE month(creation_date) = 12",
+    "quarter": "SELECT creation_date, score FROM fact_answers WHERE date_trunc('QUARTER', creation_date) = '2019-04'",
+    "leap_days": "SELECT creation_date, score FROM fact_answers WHERE date_format(creation_date, 'MM-dd') = '02-29'",
+}
+
 
 class PlannedStop(Exception):
     """Raised to interrupt a refresh during a restart drill."""
@@ -182,13 +190,30 @@ def sql_time_range_report(
 def plain_sql_month_pruning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the five monthly tables, run the ``TIMED_STATEMENTS``, and total each one's result by month."""
     warehouse = _with_monthly_tables(spark, source_dir)
+    return stack(
+        labelled(_by_month(statements.run_sql(warehouse, _on_databases(warehouse, statement))), statement_name=name)
+        for name, statement in TIMED_STATEMENTS.items()
+    )
+
 
-    def by_month(statement: str) -> DataFrame:
-        rows = statements.run_sql(warehouse, _on_databases(warehouse, statement)).toDF("created", "measure")
-        months = rows.groupBy(month_bucket("created").alias("creation_month"))
-        return months.agg(row_count().alias("row_count"), total("measure").alias("measure_sum"))
+def calendar_sql_pruning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store both facts, run the ``CALENDAR_STATEMENTS`` in UTC, and total each one's result by month.
 
-    return stack(labelled(by_month(statement), statement_name=name) for name, statement in TIMED_STATEMENTS.items())
+    ``months_opened`` is the number of folders that the whole statement opens.
+    """
+    warehouse = _with_tables(spark, source_dir, FACT_QUESTIONS, FACT_ANSWERS)
+    totals, costs = [], []
+    for name, statement in CALENDAR_STATEMENTS.items():
+        rows = statements.run_sql(warehouse, statement, time_zone="UTC")
+        totals.append(labelled(_by_month(rows), statement_name=name))
+        costs.append(labelled(statements.scan_costs(warehouse, statement, time_zone="UTC"), statement_name=name))
+    opened = stack(costs).select("statement_name", F.col("folders").alias("months_opened"))
+    return stack(totals).join(opened, "statement_name")
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    months = rows.toDF("created", "measure").groupBy(month_bucket("created").alias("creation_month"))
+    return months.agg(row_count().alias("row_count"), total("measure").alias("measure_sum"))
 
 
 def sql_months_opened(spark: SparkSession, source_dir: str) -> DataFrame:

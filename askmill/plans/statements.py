@@ -22,23 +22,29 @@ TimeRange = tuple[datetime, datetime]
 _COSTS = "layer string, table_name string, folders long, files long, bytes long"
 
 
-def run_sql(warehouse: Warehouse, statement: str, time_range: TimeRange | None = None) -> DataFrame:
+def run_sql(
+    warehouse: Warehouse, statement: str, time_range: TimeRange | None = None, time_zone: str | None = None
+) -> DataFrame:
     """Run a statement on the warehouse's tables. One that is named without a database is a mart.
 
-    Of each table, only the months or years are opened that the query's comparisons of its time column
-    with constants allow. With a ``time_range``, both facts hold only the rows created in it, however
-    the query reaches them. Nothing is changed in the session, so statements do not affect one another.
+    Of each table, only the months or years are opened that the query's conditions on its time column
+    allow: comparisons with constants, and conditions on its calendar fields. A query's fields and literal
+    times are those of ``time_zone``, by default the session's. With a ``time_range``, both facts hold only
+    the rows created in it, however the query reaches them. Nothing is changed in the session, so
+    statements do not affect one another.
     """
-    query = _query(warehouse, statement, time_range)
+    query = _query(warehouse, statement, time_range, time_zone)
     return warehouse.spark.sql(statement) if query is None else warehouse.prune(query)
 
 
-def scan_costs(warehouse: Warehouse, statement: str, time_range: TimeRange | None = None) -> DataFrame:
+def scan_costs(
+    warehouse: Warehouse, statement: str, time_range: TimeRange | None = None, time_zone: str | None = None
+) -> DataFrame:
     """The folders, files and bytes that ``run_sql`` would open of each table, without running the query.
 
     The bytes are those of whole files, of which a query reads only its own columns.
     """
-    if (query := _query(warehouse, statement, time_range)) is None:
+    if (query := _query(warehouse, statement, time_range, time_zone)) is None:
         raise ValueError("Only a query has scan costs.")
     folder = F.regexp_replace("path", "[^/]*$", "")
     costs = [
@@ -54,9 +60,11 @@ def scan_costs(warehouse: Warehouse, statement: str, time_range: TimeRange | Non
     return stack(costs) if costs else warehouse.spark.createDataFrame([], _COSTS)
 
 
-def _query(warehouse: Warehouse, statement: str, time_range: TimeRange | None) -> DataFrame | None:
+def _query(
+    warehouse: Warehouse, statement: str, time_range: TimeRange | None, time_zone: str | None
+) -> DataFrame | None:
     attach(warehouse)
-    query = query_in_database(warehouse.spark, statement, warehouse.database(FACT_QUESTIONS.layer))
+    query = query_in_database(warehouse.spark, statement, warehouse.database(FACT_QUESTIONS.layer), time_zone)
     if time_range is None:
         return query
     if query is None:

@@ -24,15 +24,25 @@ class Scan:
         return self.node.nodeName() == "InMemoryRelation"
 
 
-def query_in_database(spark: SparkSession, statement: str, database: str) -> DataFrame | None:
-    """A query whose bare table names mean those of ``database``; the session's own stays as it is.
+def query_in_database(
+    spark: SparkSession, statement: str, database: str, time_zone: str | None = None
+) -> DataFrame | None:
+    """A query whose bare table names mean those of ``database``, and whose times are those of ``time_zone``.
 
-    A statement that is not a query gives None, and is not run.
+    The session keeps its own database and zone. A statement that is not a query gives None, and is not run.
     """
-    session = spark._jsparkSession.cloneSession()
+    session, package = spark._jsparkSession.cloneSession(), spark._jvm.org.apache.spark.sql
     session.catalog().setCurrentDatabase(database)
-    state, do_not_run = session.sessionState(), spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
-    plan = state.executePlan(state.sqlParser().parsePlan(statement), do_not_run).analyzed()
+    if time_zone:
+        session.conf().set("spark.sql.session.timeZone", time_zone)
+    state = session.sessionState()
+    # Spark reads a literal time in the zone of the thread's active session.
+    package.classic.SparkSession.setActiveSession(session)
+    try:
+        parsed = state.sqlParser().parsePlan(statement)
+    finally:
+        package.classic.SparkSession.setActiveSession(spark._jsparkSession)
+    plan = state.executePlan(parsed, package.execution.CommandExecutionMode.SKIP()).analyzed()
     command = "org.apache.spark.sql.catalyst.plans.logical.Command"
     if any(is_instance_of(spark.sparkContext._gateway, node, command) for node in (plan, *items(plan.children()))):
         return None
@@ -54,6 +64,16 @@ def restrict_tables(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFr
     return _frame(spark, plan.transformUpWithSubqueries(spark._jvm.PythonUtils.toScalaMap(restricted)))
 
 
+def try_with_value(condition: JavaObject, attribute: JavaObject, value: Column) -> Column:
+    """A scan's condition with ``value`` in place of one of its columns; null where that would raise an error."""
+    spark = SparkSession.active()
+    replacement = spark._jvm.java.util.HashMap()
+    replacement.put(attribute, spark._jsparkSession.expression(value._jc))
+    restated = condition.transformUp(spark._jvm.PythonUtils.toScalaMap(replacement))
+    package = spark._jvm.org.apache.spark.sql
+    return Column(package.classic.ExpressionUtils.column(package.catalyst.expressions.TryEval(restated)))
+
+
 def items(sequence: JavaObject) -> list[JavaObject]:
     """The elements of a Scala collection."""
     iterator = sequence.iterator()
