@@ -1,7 +1,7 @@
 """Making a stored warehouse known to SQL, in a session whose catalog does not have it yet."""
 
 from askmill.analytics import marts as analytic_marts
-from askmill.plans.erasure import DELETED_USERS
+from askmill.plans.deleted_accounts import DELETED_USERS
 from askmill.plans.history import HISTORIES
 from askmill.plans.refresh import MART_MODELS, expose_bridge
 from askmill.plans.tables import BRIDGE, DIM_TAGS, RAW, STAGED

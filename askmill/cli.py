@@ -14,6 +14,7 @@ from askmill.analytics.dashboard import publish_extracts
 from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
 from askmill.plans import backfill, erasure, history, incremental, refresh
+from askmill.plans.deleted_accounts import screened_sources
 from askmill.plans.journal import latest_years
 from askmill.plans.staging import stage_answers
 from askmill.plans.statements import run_sql, scan_costs
@@ -92,7 +93,7 @@ def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     sources = _checked_sources(warehouse, options)
     if options.quarantine:
-        quarantine_posts(sources, warehouse)
+        quarantine_posts(screened_sources(warehouse, sources), warehouse)
         sources = clean_sources(sources, warehouse)
     refresh.ingest_raw(sources, warehouse, options.years, options.run_date, options.allowed_loss)
 

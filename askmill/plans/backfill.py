@@ -11,6 +11,7 @@ from functools import partial
 
 from askmill.parallel import run_together
 from askmill.plans import incremental, refresh
+from askmill.plans.deleted_accounts import screened_sources
 from askmill.plans.journal import RunJournal, finished_run
 from askmill.plans.staging import stage_answers
 from askmill.plans.tables import FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
@@ -51,6 +52,7 @@ def reload_years(sources: Sources, warehouse: Warehouse, years: Iterable[int], a
 
 
 def _land(sources: Sources, warehouse: Warehouse, years: Sequence[int]) -> None:
+    sources = screened_sources(warehouse, sources)
     exports = [partial(warehouse.landing.export_by_year, name, sources[name], years) for name in POST_SOURCES]
     run_together(warehouse.spark, exports)
 

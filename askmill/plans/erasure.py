@@ -1,8 +1,8 @@
 """Erasing deleted accounts: their own rows go from every layer, and their posts lose the link to them.
 
-The ids are recorded before anything is erased, so a run after a stop, or after a refresh has brought
-the values back, misses none. Only folders, years and months with an affected row are rewritten, never
-in place, and the earlier copies that are kept for readers are emptied. The results of streams are not covered.
+The ids are recorded before anything is erased, so a run after a stop misses none, and later loads leave
+them out. Only folders, years and months with an affected row are rewritten, never in place, and the earlier
+copies that are kept for readers are emptied. The results of streams are not covered.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from askmill.analytics.dashboard import drop_from_extract
 from askmill.analytics.marts import USER_ENGAGEMENT
 from askmill.parallel import run_together
+from askmill.plans.deleted_accounts import AFFECTED, DELETED_USERS, kept, remove, unlink
 from askmill.plans.tables import DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED, USER_HISTORY
 from askmill.quality.quarantine import CLEAN, QUARANTINE
 from askmill.scratch import materialize
@@ -23,7 +24,6 @@ from askmill.sources.layout import Table
 from askmill.sources.schemas import POST_SOURCES, USERS
 from askmill.sources.warehouse import Warehouse
 
-DELETED_USERS = Table("erasure", "deleted_users", cluster_by=("id",))
 LANDING, EXTRACTS = "landing", "extracts"
 
 POST_TABLES = (
@@ -42,12 +42,7 @@ ACCOUNT_TABLES = {
 }
 ACCOUNT_EXTRACTS = {"top_contributors": "user_id"}
 
-# Each link to an account, and the name that goes with it.
-LINKS = {"owner_user_id": "owner_display_name", "last_editor_user_id": "last_editor_display_name"}
-
-_AFFECTED, _KEPT = "_affected", "_kept"
-
-# Takes rows, and returns them as they should be, with the flags _AFFECTED and _KEPT.
+# Takes rows, and returns them as they should be, with the flags AFFECTED and KEPT.
 Erase = Callable[[DataFrame], DataFrame]
 
 
@@ -57,17 +52,17 @@ def erase_deleted_users(warehouse: Warehouse) -> dict[tuple[str, str], int]:
     Returns the number of rows removed or changed, by layer and table.
     """
     deleted = _record_deleted(warehouse)
-    unlink = partial(_unlink, deleted=deleted)
+    unlinked = partial(unlink, deleted=deleted)
     steps = {
-        (LANDING, USERS): partial(_erase_landed, warehouse, USERS, SNAPSHOT_DATE, partial(_remove, "id", deleted)),
-        **{(LANDING, name): partial(_erase_landed, warehouse, name, YEAR, unlink) for name in POST_SOURCES},
+        (LANDING, USERS): partial(_erase_landed, warehouse, USERS, SNAPSHOT_DATE, partial(remove, "id", deleted)),
+        **{(LANDING, name): partial(_erase_landed, warehouse, name, YEAR, unlinked) for name in POST_SOURCES},
     }
-    accounts = {table: partial(_remove, column, deleted) for table, column in ACCOUNT_TABLES.items()}
-    for table, erase in (dict.fromkeys(POST_TABLES, unlink) | accounts).items():
+    accounts = {table: partial(remove, column, deleted) for table, column in ACCOUNT_TABLES.items()}
+    for table, erase in (dict.fromkeys(POST_TABLES, unlinked) | accounts).items():
         if warehouse.exists(table):
             steps[table.layer, table.name] = partial(_erase_stored, warehouse, table, erase)
     for name, column in ACCOUNT_EXTRACTS.items():
-        steps[EXTRACTS, name] = partial(_erase_published, warehouse, name, partial(_remove, column, deleted))
+        steps[EXTRACTS, name] = partial(_erase_published, warehouse, name, partial(remove, column, deleted))
     return dict(zip(steps, run_together(warehouse.spark, steps.values())))
 
 
@@ -83,40 +78,15 @@ def _record_deleted(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DELETED_USERS)
 
 
-def _with_match(rows: DataFrame, column: str, deleted: DataFrame) -> tuple[DataFrame, Column]:
-    """Both sides come straight from files, so Spark broadcasts the ids or splits a hot partition."""
-    match = f"_deleted_{column}"
-    return rows.join(deleted.toDF(match), F.col(column) == F.col(match), "left"), F.isnotnull(match)
-
-
-def _unlink(rows: DataFrame, deleted: DataFrame) -> DataFrame:
-    columns, affected = {name: F.col(name) for name in rows.columns}, F.lit(False)
-    for link, name in LINKS.items():
-        rows, is_deleted = _with_match(rows, link, deleted)
-        affected |= is_deleted
-        columns |= {erased: F.when(~is_deleted, columns[erased]) for erased in (link, name) if erased in columns}
-    flags = affected.alias(_AFFECTED), F.lit(True).alias(_KEPT)
-    return rows.select(*(column.alias(name) for name, column in columns.items()), *flags)
-
-
-def _remove(column: str, deleted: DataFrame, rows: DataFrame) -> DataFrame:
-    matched, is_deleted = _with_match(rows, column, deleted)
-    return matched.select(*rows.columns, is_deleted.alias(_AFFECTED), (~is_deleted).alias(_KEPT))
-
-
 def _affected_rows(erased: DataFrame, part: Column) -> dict[date | int | None, int]:
-    return dict(erased.where(_AFFECTED).groupBy(part.alias("part")).count().collect())
-
-
-def _kept(erased: DataFrame) -> DataFrame:
-    return erased.where(_KEPT).drop(_AFFECTED, _KEPT)
+    return dict(erased.where(AFFECTED).groupBy(part.alias("part")).count().collect())
 
 
 def _erase_landed(warehouse: Warehouse, name: str, folder_column: str, erase: Erase) -> int:
     landed = warehouse.landing.browse(name, merge_schemas=True)
     counts = _affected_rows(erase(landed), F.col(folder_column))
     if counts:
-        rows = _kept(erase(landed.where(F.col(folder_column).isin(list(counts)))))
+        rows = kept(erase(landed.where(F.col(folder_column).isin(list(counts)))))
         warehouse.landing.replace_folders(name, rows, folder_column, set(counts))
     warehouse.landing.empty_spare_copies(name)
     return sum(counts.values())
@@ -126,12 +96,12 @@ def _erase_stored(warehouse: Warehouse, table: Table, erase: Erase) -> int:
     rows = warehouse.read(table)
     counts = _affected_rows(erase(rows), table.period_of(rows) if table.time_column else F.lit(None))
     if counts and table.time_column:
-        warehouse.replace_periods(table, counts, _kept(erase(warehouse.read_periods(table, counts))), like=rows)
+        warehouse.replace_periods(table, counts, kept(erase(warehouse.read_periods(table, counts))), like=rows)
     elif counts:
-        warehouse.write(table, _kept(erase(rows)), warehouse.state(table).notes, like=rows)
+        warehouse.write(table, kept(erase(rows)), warehouse.state(table).notes, like=rows)
     warehouse.empty_spare_copies(table)
     return sum(counts.values())
 
 
 def _erase_published(warehouse: Warehouse, name: str, erase: Erase) -> int:
-    return drop_from_extract(warehouse, name, lambda rows: _kept(erase(rows)))
+    return drop_from_extract(warehouse, name, lambda rows: kept(erase(rows)))

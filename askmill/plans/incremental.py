@@ -1,6 +1,7 @@
 """Updates between full refreshes, which rewrite only the months that they change.
 
 Each update can be repeated, also after a stop, and ends in the table that a rebuild would give.
+A batch loses its links to erased accounts before it is stored.
 """
 
 from collections.abc import Set
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.measures import row_count
 from askmill.functions.time import month_bucket
+from askmill.plans.deleted_accounts import screened_posts
 from askmill.plans.refresh import MART_MODELS, STAGED_VERSION
 from askmill.plans.staging import TIE_BREAKERS, VERSION_ORDER, stage_questions
 from askmill.plans.tables import STAGED
@@ -32,7 +34,7 @@ def merge_questions(warehouse: Warehouse, batch: DataFrame, replacing: Set[date]
     """
     table = STAGED[QUESTIONS]
     batch = batch.withColumn("id", F.coalesce("id", F.raise_error("A question to merge has no id.")))
-    incoming = stage_questions(batch)
+    incoming = stage_questions(screened_posts(warehouse, batch))
     if not warehouse.exists(table):
         warehouse.write(table, incoming, like=batch)
         return
@@ -80,7 +82,7 @@ def add_rows(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str)
     if batch_id in added:
         return set()
     months = distinct_months(rows)
-    grown = warehouse.read_periods(table, months).unionByName(rows)
+    grown = warehouse.read_periods(table, months).unionByName(screened_posts(warehouse, rows))
     warehouse.replace_periods(table, months, grown, {_BATCHES: [*added, batch_id]})
     return months
 

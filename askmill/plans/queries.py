@@ -16,6 +16,7 @@ from askmill.functions.time import extract_year, month_bucket
 from askmill.operators.frames import labelled, stack
 from askmill.parallel import run_together
 from askmill.plans import backfill, erasure, history, lookups, refresh, staging, statements
+from askmill.plans.deleted_accounts import LINKS
 from askmill.plans.journal import held_dates, latest_run_date
 from askmill.plans.star import Origin, Star
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
@@ -163,7 +164,7 @@ def erase_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def summary(layer: str, name: str, erased: int) -> DataFrame:
         rows = warehouse.landing.browse(name) if layer == erasure.LANDING else warehouse.read(posts[layer, name])
-        owned, edited = (F.count(link) if link in rows.columns else F.lit(None).cast("long") for link in erasure.LINKS)
+        owned, edited = (F.count(link) if link in rows.columns else F.lit(None).cast("long") for link in LINKS)
         counts = rows.agg(row_count().alias("row_count"), owned.alias("owned_rows"), edited.alias("edited_rows"))
         return labelled(
             counts.select(F.lit(erased).cast("long").alias("erased_rows"), "*"), layer=layer, table_name=name
@@ -176,6 +177,22 @@ def erase_deleted_users(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def erasure_survives_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the deleted accounts from the raw layer, then refresh from sources whose posts still name them.
+
+    Returns every row of both facts with its links, of which none leads to an erased account.
+    """
+    warehouse, sources = Warehouse.scratch(spark), read_sources(spark, source_dir)
+    warehouse.landing.export_archive(USERS, read_archive(spark, source_dir, USERS))
+    refresh.ingest_raw(sources, warehouse, YEARS, RUN_DATE)
+    erasure.erase_deleted_users(warehouse)
+    refresh.full_refresh(sources, warehouse, YEARS, RUN_DATE)
+    return stack(
+        labelled(warehouse.read(fact).select(F.col(key).alias("post_id"), *LINKS), table_name=fact.name)
+        for fact, key in ((FACT_QUESTIONS, "question_id"), (FACT_ANSWERS, "answer_id"))
+    )
+
+
 def sql_time_range_report(
     spark: SparkSession,
     source_dir: str,

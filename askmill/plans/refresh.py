@@ -2,7 +2,7 @@
 
 The steps of a stage are independent and run side by side. A stage starts only when every step of
 the one before has succeeded. Each step replaces its whole output, so any step can be run again, and
-readers keep a table's old rows until its new ones are complete.
+readers keep a table's old rows until its new ones are complete. An erased account is never landed again.
 """
 
 import logging
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from askmill.parallel import run_together
 from askmill.plans import marts
+from askmill.plans.deleted_accounts import screened_sources
 from askmill.plans.journal import RunJournal
 from askmill.plans.staging import STAGING_MODELS
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
@@ -80,7 +81,7 @@ def full_refresh(
         pending = [partial(run, *step) for step in stage.items() if not journal.is_done(step[0])]
         return run_together(warehouse.spark, pending)
 
-    finished = []
+    finished, sources = [], screened_sources(warehouse, sources)
     if quarantine:
         finished += run_stage({"quarantine_posts": partial(quarantine_posts, sources, warehouse)})
         sources = clean_sources(sources, warehouse)
@@ -106,7 +107,7 @@ def ingest_raw(
     # This run is never resumed, and it leaves no stopped refresh in a state to be resumed either.
     journal = RunJournal.record(warehouse, years, run_date)
     for stage in (
-        _landing_stage(sources, warehouse, years, run_date),
+        _landing_stage(screened_sources(warehouse, sources), warehouse, years, run_date),
         _check_stage(warehouse, journal, years, run_date, allowed_loss),
         _load_stage(warehouse, years, run_date),
     ):

@@ -78,7 +78,7 @@ def test_a_reload_equals_a_refresh_and_brings_back_older_states(spark, warehouse
     assert month_files(warehouse, FACT_QUESTIONS)["creation_month=2021-03-01"] == march["creation_month=2021-03-01"]
 
 
-def test_no_file_keeps_an_erased_account_and_a_later_refresh_is_erased_too(spark, warehouse):
+def test_no_file_keeps_an_erased_account_and_a_later_refresh_brings_none_back(spark, warehouse):
     questions = [
         question(1, "2020-01-05", owner_user_id=7, owner_display_name="gone", last_editor_user_id=1),
         question(2, "2020-06-05", owner_user_id=99),
@@ -102,7 +102,9 @@ def test_no_file_keeps_an_erased_account_and_a_later_refresh_is_erased_too(spark
     assert not any(erasure.erase_deleted_users(warehouse).values())
 
     refresh.full_refresh(today, warehouse, [2020], APRIL)
-    assert erasure.erase_deleted_users(warehouse) == counts | {("landing", "users"): 0}
+    # No snapshot has the account any more, so only the record can find it in rows that were landed by hand.
+    warehouse.landing.export_by_year(ANSWERS, today[ANSWERS], [2020])
+    assert erasure.erase_deleted_users(warehouse) == dict.fromkeys(counts, 0) | {("landing", ANSWERS): 2}
 
 
 def test_an_erased_name_is_in_no_file_of_the_refresh_command_even_after_a_stop(spark, warehouse, tmp_path):
