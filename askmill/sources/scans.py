@@ -4,7 +4,7 @@ Working on Spark's plan rather than on SQL text means that it does not matter ho
 or without its database, through a view, in a subquery, or by the DataFrame API.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -13,11 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Scan:
-    """A leaf of a plan, the catalog table that it reads, if any, and the filter that Spark puts right on it."""
+    """A leaf of a plan, the catalog table that it reads, if any, and the filter that Spark puts right on it.
+
+    It ``is_shared`` if it stands in a ``WITH`` clause, whose rows may be used in several places.
+    """
 
     node: JavaObject
     table: str | None
     condition: JavaObject | None
+    is_shared: bool
+
+    @property
+    def identity(self) -> int:
+        """Tells the reads of one table apart, before and after optimization: the id of the first column."""
+        return self.node.output().head().exprId().id()
 
     @property
     def is_cached(self) -> bool:
@@ -49,18 +58,23 @@ def query_in_database(
     return _frame(spark, plan)
 
 
+def stated_scans(rows: DataFrame) -> list[Scan]:
+    """The scans as the query states them."""
+    return list(_scans(_analyzed(rows)))
+
+
 def optimized_scans(rows: DataFrame) -> list[Scan]:
     """The scans after Spark has folded constants, inferred conditions across joins and pushed them all down."""
     return list(_scans(rows._jdf.queryExecution().optimizedPlan()))
 
 
-def restrict_tables(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """The frame with a condition on every read of some tables, which are named ``database.table`` in lower case."""
+def restrict_scans(rows: DataFrame, condition_of: Callable[[Scan], Column | None]) -> DataFrame:
+    """The frame with a condition on some of its reads. A scan names its table ``database.table``, in lower case."""
     spark, plan = rows.sparkSession, _analyzed(rows)
     restricted = spark._jvm.java.util.HashMap()
     for scan in _scans(plan):
-        if scan.table in conditions:
-            restricted.put(scan.node, _analyzed(_frame(spark, scan.node).where(conditions[scan.table])))
+        if (condition := condition_of(scan)) is not None:
+            restricted.put(scan.node, _analyzed(_frame(spark, scan.node).where(condition)))
     return _frame(spark, plan.transformUpWithSubqueries(spark._jvm.PythonUtils.toScalaMap(restricted)))
 
 
@@ -80,14 +94,15 @@ def items(sequence: JavaObject) -> list[JavaObject]:
     return [iterator.next() for _ in range(sequence.size())]
 
 
-def _scans(plan: JavaObject, condition: JavaObject | None = None) -> Iterator[Scan]:
+def _scans(plan: JavaObject, condition: JavaObject | None = None, is_shared: bool = False) -> Iterator[Scan]:
     kind, children = plan.nodeName(), items(plan.children())
+    is_shared |= kind == "CTERelationDef"
     if not children:
-        yield Scan(plan, _table_name(plan) if kind == "LogicalRelation" else None, condition)
+        yield Scan(plan, _table_name(plan) if kind == "LogicalRelation" else None, condition, is_shared)
     for child in children:
-        yield from _scans(child, plan.condition() if kind == "Filter" else None)
+        yield from _scans(child, plan.condition() if kind == "Filter" else None, is_shared)
     for subquery in items(plan.subqueries()):
-        yield from _scans(subquery)
+        yield from _scans(subquery, None, is_shared)
 
 
 def _table_name(relation: JavaObject) -> str | None:

@@ -32,8 +32,8 @@ from askmill.session import configure, size_shuffles
 from askmill.sources.copies import COPY, load_record, may_hold_rows, save_record, unfinished_writes, write_empty
 from askmill.sources.landing import Landing
 from askmill.sources.layout import Table
-from askmill.sources.pruning import needed_periods
-from askmill.sources.scans import restrict_tables
+from askmill.sources.pruning import needed_periods, prune
+from askmill.sources.scans import restrict_scans
 from askmill.sources.table_state import NO_PERIOD, Periods, TableState, period_name
 
 _VERSION_PROPERTY = "askmill.version"
@@ -211,12 +211,12 @@ class Warehouse:
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """The same rows, read from only the folders that the frame's own conditions on time allow."""
-        return self.restrict(rows, self.needed_periods(rows))
+        return prune(rows, self._tables_by_stored_name())
 
     def restrict(self, rows: DataFrame, conditions: Mapping[Table, Column]) -> DataFrame:
         """What a frame would give if each of the tables held only the rows that meet its condition."""
         tables = self._tables_by_stored_name()
-        return restrict_tables(rows, {name: conditions[table] for name, table in tables.items() if table in conditions})
+        return restrict_scans(rows, lambda scan: conditions.get(tables.get(scan.table)))
 
     def create_view(self, view: Table, query: str, **inputs: Table) -> DataFrame:
         """Create or replace a view, and return it. ``query`` names its inputs as ``{name}``."""
