@@ -8,12 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from askmill import catalog
 from askmill.analytics.dashboard import publish_extracts
 from askmill.analytics.marts import build_analytics_marts
 from askmill.functions.time import in_years
-from askmill.plans import backfill, erasure, history, incremental, refresh
+from askmill.plans import backfill, changes, erasure, history, incremental, refresh
 from askmill.plans.deleted_accounts import screened_sources
 from askmill.plans.journal import latest_years
 from askmill.plans.staging import stage_answers
@@ -27,10 +28,11 @@ from askmill.quality.queries import drifted_source_files, layer_reconciliation
 from askmill.reports import REPORTS, SOURCE_REPORTS, WAREHOUSE_REPORTS
 from askmill.scratch import cached, scratch_scope
 from askmill.session import build_session
-from askmill.sources.folder import Sources, read_sources
+from askmill.sources.folder import Sources, read_as_declared
 from askmill.sources.identity import source_identity
-from askmill.sources.schemas import ANSWERS, QUESTIONS, YEARS
+from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, YEARS
 from askmill.sources.warehouse import Warehouse
+from askmill.sources.widening import fits
 from askmill.streaming import ingest, monitors
 from askmill.streaming.arrivals import read_arrivals
 
@@ -75,26 +77,27 @@ def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         {"build_analytics": partial(build_analytics_marts, warehouse, options.years)},
         {"publish_extracts": partial(publish_extracts, warehouse, options.run_date)},
     ]
-    refresh.full_refresh(
-        _checked_sources(warehouse, options),
-        warehouse,
-        options.years,
-        options.run_date,
-        options.years_per_step,
-        quarantine=options.quarantine,
-        later_stages=later_stages,
-        allowed_loss=options.allowed_loss,
-    )
+    if options.changes_only:
+        sources = _sources_to_land(warehouse, options)
+        changes.refresh_changes(sources, warehouse, options.years, options.run_date, options.allowed_loss, later_stages)
+    else:
+        refresh.full_refresh(
+            _checked_sources(warehouse, options),
+            warehouse,
+            options.years,
+            options.run_date,
+            options.years_per_step,
+            quarantine=options.quarantine,
+            later_stages=later_stages,
+            allowed_loss=options.allowed_loss,
+        )
     warehouse_totals(warehouse).show(truncate=False)
 
 
 def run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only land the sources and load the raw layer."""
     warehouse = _warehouse(spark, options)
-    sources = _checked_sources(warehouse, options)
-    if options.quarantine:
-        quarantine_posts(screened_sources(warehouse, sources), warehouse)
-        sources = clean_sources(sources, warehouse)
+    sources = _sources_to_land(warehouse, options)
     refresh.ingest_raw(sources, warehouse, options.years, options.run_date, options.allowed_loss)
 
 
@@ -135,13 +138,13 @@ def run_repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the posts of years that the warehouse does not hold yet, rewriting only the months that change."""
-    added = backfill.widen_years(read_sources(spark, options.sources), _warehouse(spark, options), options.years)
+    added = backfill.widen_years(_sources(spark, options), _warehouse(spark, options), options.years)
     logger.info("Added the years %s.", added)
 
 
 def run_reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export some years of posts again, and replace just those in raw, staging and the facts."""
-    sources = read_sources(spark, options.sources)
+    sources = _sources(spark, options)
     backfill.reload_years(sources, _warehouse(spark, options), options.years, options.allowed_loss)
 
 
@@ -211,13 +214,30 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.storage, options.name)
 
 
+def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+    return {name: read_as_declared(spark, options.sources, name) for name in SCHEMAS}
+
+
+def _sources_to_land(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
+    sources = _checked_sources(warehouse, options)
+    if not options.quarantine:
+        return sources
+    quarantine_posts(screened_sources(warehouse, sources), warehouse)
+    return clean_sources(sources, warehouse)
+
+
 def _checked_sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
-    """The sources, once their columns are known to be right."""
+    """The sources, once every file is known to have each declared column, in its type or a narrower one."""
     drifted = drifted_source_files(warehouse.spark, options.sources).where("status != 'extra'")
-    if faults := drifted.groupBy("table_name", "column_name", "status").agg(F.min("path")).collect():
-        listed = ", ".join(f"{table}.{column} ({status}, as in {path})" for table, column, status, path in faults)
-        raise CheckFailed(f"The sources do not have the declared columns: {listed}.")
-    sources = read_sources(warehouse.spark, options.sources)
+    findings = drifted.groupBy("table_name", "column_name", "actual_type", "status").agg(F.min("path")).collect()
+    faults = [
+        f"{table}.{column} ({status}, as in {path})"
+        for table, column, found, status, path in findings
+        if found is None or not fits(DataType.fromDDL(found), SCHEMAS[table][column].dataType)
+    ]
+    if faults:
+        raise CheckFailed(f"The sources do not have the declared columns: {', '.join(faults)}.")
+    sources = _sources(warehouse.spark, options)
     for stale in check_freshness(sources, options.run_date).where("NOT passed").collect():
         logger.warning("%s shows no activity in the month before the run date.", stale.table_name)
     return sources
@@ -269,7 +289,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     sub = command("refresh", run_refresh, storage, loading, gate)
-    sub.add_argument("--years-per-step", type=int, help="land posts in restartable groups of years")
+    extent = sub.add_mutually_exclusive_group()
+    extent.add_argument("--years-per-step", type=int, help="land posts in restartable groups of years")
+    extent.add_argument("--changes-only", action="store_true", help="rewrite only the years of posts that differ")
     sub.add_argument("--history", action="store_true", help="also update the user and tag histories")
 
     command("ingest", run_ingest, storage, loading, gate)

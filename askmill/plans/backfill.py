@@ -9,6 +9,8 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from askmill.parallel import run_together
 from askmill.plans import incremental, refresh
 from askmill.plans.deleted_accounts import screened_sources
@@ -51,6 +53,13 @@ def reload_years(sources: Sources, warehouse: Warehouse, years: Iterable[int], a
         _load(warehouse, years)
 
 
+def restage_years(warehouse: Warehouse, name: str, years: Sequence[int]) -> None:
+    """Replace what a staged post table holds of some years by what the raw table gives now."""
+    rows = warehouse.read_periods(RAW[name], [date(year, 1, 1) for year in years])
+    restage = _restage_questions if name == QUESTIONS else _restage_answers
+    restage(warehouse, rows, years)
+
+
 def _land(sources: Sources, warehouse: Warehouse, years: Sequence[int]) -> None:
     sources = screened_sources(warehouse, sources)
     exports = [partial(warehouse.landing.export_by_year, name, sources[name], years) for name in POST_SOURCES]
@@ -58,12 +67,18 @@ def _land(sources: Sources, warehouse: Warehouse, years: Sequence[int]) -> None:
 
 
 def _load(warehouse: Warehouse, years: Sequence[int]) -> None:
-    run_together(warehouse.spark, [partial(load, warehouse, years) for load in (_load_questions, _load_answers)])
+    def load(name: str, fact: Table) -> None:
+        refresh.load_raw_years(warehouse, name, years)
+        restage_years(warehouse, name, years)
+        incremental.update_fact(warehouse, fact)
+
+    run_together(warehouse.spark, [partial(load, QUESTIONS, FACT_QUESTIONS), partial(load, ANSWERS, FACT_ANSWERS)])
+    # A view keeps the types that it was defined with, and the new years may have widened them.
+    refresh.expose_bridge(warehouse)
 
 
-def _load_questions(warehouse: Warehouse, years: Sequence[int]) -> None:
+def _restage_questions(warehouse: Warehouse, rows: DataFrame, years: Sequence[int]) -> None:
     raw, staged = RAW[QUESTIONS], STAGED[QUESTIONS]
-    rows = refresh.load_raw_years(warehouse, QUESTIONS, years)
     if outdated := _stored_months(warehouse, staged, years):
         # The questions staged there lose their rows, so those of other years compete again. Which years
         # have any is found from two narrow columns, and only those are read in full.
@@ -72,14 +87,11 @@ def _load_questions(warehouse: Warehouse, years: Sequence[int]) -> None:
         others = {year for year in incremental.distinct_months(rivals, raw.period_of(rivals)) if year.year not in years}
         rows = rows.unionByName(warehouse.read_periods(raw, others).join(ids, "id", "left_semi"))
     incremental.merge_questions(warehouse, rows, replacing=outdated)
-    incremental.update_fact(warehouse, FACT_QUESTIONS)
 
 
-def _load_answers(warehouse: Warehouse, years: Sequence[int]) -> None:
-    rows = stage_answers(refresh.load_raw_years(warehouse, ANSWERS, years))
+def _restage_answers(warehouse: Warehouse, rows: DataFrame, years: Sequence[int]) -> None:
     months = _stored_months(warehouse, STAGED[ANSWERS], years) | incremental.distinct_months(rows)
-    warehouse.replace_periods(STAGED[ANSWERS], months, rows)
-    incremental.update_fact(warehouse, FACT_ANSWERS)
+    warehouse.replace_periods(STAGED[ANSWERS], months, stage_answers(rows))
 
 
 def _stored_months(warehouse: Warehouse, table: Table, years: Sequence[int]) -> set[date]:

@@ -67,7 +67,7 @@ def erase_deleted_users(warehouse: Warehouse) -> dict[tuple[str, str], int]:
 
 
 def _record_deleted(warehouse: Warehouse) -> DataFrame:
-    known = warehouse.landing.browse(USERS)
+    known = warehouse.landing.browse(USERS, merge_schemas=True)
     if loaded := warehouse.state(RAW[USERS]).notes.get(SNAPSHOT_DATE):
         # The raw users also lack the new accounts of a snapshot that has been landed but not loaded.
         known = known.where(F.col(SNAPSHOT_DATE) < date.fromisoformat(loaded))

@@ -22,7 +22,9 @@ from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 
 DISPLACED = "_displaced"
-_BATCHES = "batches"
+
+# The note in which a table lists the batches that have been added to it.
+BATCHES = "batches"
 
 
 def merge_questions(warehouse: Warehouse, batch: DataFrame, replacing: Set[date] = frozenset()) -> None:
@@ -78,12 +80,12 @@ def add_rows(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: str)
     The batch's id is recorded together with its rows, so a batch that has been added is skipped. A
     write of the whole table forgets the ids, as it does the rows.
     """
-    added = warehouse.state(table).notes.get(_BATCHES, [])
+    added = warehouse.state(table).notes.get(BATCHES, [])
     if batch_id in added:
         return set()
     months = distinct_months(rows)
     grown = warehouse.read_periods(table, months).unionByName(screened_posts(warehouse, rows))
-    warehouse.replace_periods(table, months, grown, {_BATCHES: [*added, batch_id]})
+    warehouse.replace_periods(table, months, grown, {BATCHES: [*added, batch_id]})
     return months
 
 
@@ -97,18 +99,21 @@ def update_fact(warehouse: Warehouse, fact: Table, verify: bool = False) -> set[
     staged, built_from = warehouse.state(STAGED[name]), warehouse.state(fact).notes.get(STAGED_VERSION, 0)
     months = None if verify else staged.periods_changed_since(built_from)
     if months is None:
-        wanted = _month_fingerprints(model(warehouse.read(STAGED[name])))
-        months = {month for month, *_ in wanted ^ _month_fingerprints(warehouse.read(fact))}
+        by_month = month_bucket("creation_date")
+        wanted = fingerprints(model(warehouse.read(STAGED[name])), by_month)
+        months = {month for month, *_ in wanted ^ fingerprints(warehouse.read(fact), by_month)}
     rows = model(warehouse.read_periods(STAGED[name], months))
     warehouse.replace_periods(fact, months, rows, {STAGED_VERSION: staged.version})
     return months
 
 
-def _month_fingerprints(rows: DataFrame) -> set[tuple]:
+def fingerprints(rows: DataFrame, period: Column) -> set[tuple]:
+    """Each period with its number of rows and a digest of them, which does not depend on their order."""
     # Hashing skips nulls, so without the flags a value could move to a null neighbour unnoticed.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19)")
-    by_month = rows.groupBy(month_bucket("creation_date")).agg(row_count(), F.sum(row_hash))
-    return {tuple(row) for row in by_month.collect()}
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)")
+    by_period = rows.groupBy(period).agg(row_count(), F.sum(row_hash).cast("string"))
+    return {tuple(row) for row in by_period.collect()}
 
 
 def distinct_months(rows: DataFrame, month: Column | None = None) -> set[date]:

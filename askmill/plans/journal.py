@@ -33,6 +33,11 @@ class RunJournal:
             return latest
         return cls._begin(warehouse, parameters)
 
+    @classmethod
+    def start(cls, warehouse: Warehouse, years: Sequence[int], run_date: date) -> "RunJournal":
+        """Begin a run that is never resumed, since the tables' own versions tell the next one what is left."""
+        return cls._begin(warehouse, {"run_date": run_date.isoformat(), "years": list(years)})
+
     @classmethod
     def record(cls, warehouse: Warehouse, years: Sequence[int], run_date: date) -> "RunJournal":
         """Note the years and date of a run that has no steps to resume. It is finished by its one write."""
@@ -96,6 +101,11 @@ def finished_run(warehouse: Warehouse) -> tuple[list[int], date]:
     return run.parameters["years"], run.run_date
 
 
+def last_attempt_finished(warehouse: Warehouse) -> bool:
+    """Whether there has been a run, and the latest was neither stopped nor held."""
+    return next((run.is_finished and not run.is_held for run in _runs(warehouse)), False)
+
+
 def held_dates(warehouse: Warehouse) -> set[date]:
     """The run dates whose latest attempt was held, so that what is landed under them cannot be trusted."""
     latest_attempts = {run.run_date: run for run in reversed(list(_runs(warehouse)))}

@@ -35,6 +35,9 @@ Stage = dict[str, Callable[[], object]]
 # The note in which a mart records the version of the staging table that it reflects.
 STAGED_VERSION = "staged_version"
 
+# The same for a staging table and its raw table.
+RAW_VERSION = "raw_version"
+
 # Each table of the star schema, the staging table that it is built from, and its model.
 MART_MODELS = {
     FACT_QUESTIONS: (QUESTIONS, marts.fact_questions),
@@ -87,7 +90,7 @@ def full_refresh(
         sources = clean_sources(sources, warehouse)
     for stage in (
         _landing_stage(sources, warehouse, years, run_date, years_per_step),
-        _check_stage(warehouse, journal, years, run_date, allowed_loss),
+        check_stage(warehouse, journal, years, run_date, allowed_loss),
         _load_stage(warehouse, years, run_date),
         _staging_stage(warehouse),
         _marts_stage(warehouse),
@@ -108,7 +111,7 @@ def ingest_raw(
     journal = RunJournal.record(warehouse, years, run_date)
     for stage in (
         _landing_stage(screened_sources(warehouse, sources), warehouse, years, run_date),
-        _check_stage(warehouse, journal, years, run_date, allowed_loss),
+        check_stage(warehouse, journal, years, run_date, allowed_loss),
         _load_stage(warehouse, years, run_date),
     ):
         run_together(warehouse.spark, stage.values())
@@ -130,14 +133,14 @@ def load_raw_posts(warehouse: Warehouse, name: str, years: Iterable[int]) -> Non
     warehouse.write(RAW[name], warehouse.landing.load_years(name, years))
 
 
-def load_raw_years(warehouse: Warehouse, name: str, years: Sequence[int]) -> DataFrame:
-    """Add or replace some years of a raw post table from their slices, and return their rows.
+def load_raw_years(warehouse: Warehouse, name: str, years: Sequence[int]) -> None:
+    """Add or replace some years of a raw post table from their slices.
 
-    The files of other years are untouched. A column that only the slices have is added to the table.
+    The files of other years are untouched. A column that only the slices have is added to the table,
+    and one that they have in a wider type is widened.
     """
     periods, slices = [date(year, 1, 1) for year in years], warehouse.landing.load_years(name, years)
     warehouse.replace_periods(RAW[name], periods, slices, merge_columns=True)
-    return warehouse.read_periods(RAW[name], periods)
 
 
 def load_raw_snapshot(warehouse: Warehouse, name: str, run_date: date) -> None:
@@ -147,12 +150,13 @@ def load_raw_snapshot(warehouse: Warehouse, name: str, run_date: date) -> None:
 
 def build_staged_table(warehouse: Warehouse, name: str) -> None:
     """Rebuild one staging table from its raw table."""
-    write_staged(warehouse, name, warehouse.read(RAW[name]))
+    notes = {RAW_VERSION: warehouse.state(RAW[name]).version}
+    write_staged(warehouse, name, warehouse.read(RAW[name]), notes)
 
 
-def write_staged(warehouse: Warehouse, name: str, raw: DataFrame) -> None:
+def write_staged(warehouse: Warehouse, name: str, raw: DataFrame, notes: dict | None = None) -> None:
     """Store the staging model of some raw rows. Their keys choose the files' ranges, so the model runs once."""
-    warehouse.write(STAGED[name], STAGING_MODELS[name](raw), like=raw)
+    warehouse.write(STAGED[name], STAGING_MODELS[name](raw), notes, like=raw)
 
 
 def build_mart(warehouse: Warehouse, table: Table) -> None:
@@ -193,9 +197,11 @@ def _landing_stage(
     }
 
 
-def _check_stage(
+def check_stage(
     warehouse: Warehouse, journal: RunJournal, years: Sequence[int], run_date: date, allowed_loss: int | None
 ) -> Stage:
+    """The gate between landing and raw, which ends the run as held if it raises. Without a loss, there is none."""
+
     def check() -> None:
         try:
             check_exports(warehouse, years, run_date, allowed_loss)

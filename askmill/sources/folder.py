@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askmill.functions.time import in_years
 from askmill.session import configure, with_sized_shuffles
 from askmill.sources.schemas import POST_SOURCES, SCHEMAS, SNAPSHOT_ARCHIVES, YEARS
+from askmill.sources.widening import fits
 
 # Source tables by name. Jobs take these, so a source may as well be a catalog table.
 Sources = Mapping[str, DataFrame]
@@ -24,6 +26,14 @@ def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = SC
     return {name: read_source(spark, source_dir, name) for name in names}
 
 
+def read_as_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One of the four sources, with the declared type for each column that its files have in a narrower one."""
+    rows, declared = read_source(spark, source_dir, name), {field.name: field for field in SCHEMAS[name]}
+    wanted = [(field, declared.get(field.name, field)) for field in rows.schema]
+    schema = StructType([wide if fits(field.dataType, wide.dataType) else field for field, wide in wanted])
+    return rows if schema == rows.schema else spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
+
+
 def read_as_raw(
     spark: SparkSession, source_dir: str, name: str, years: Iterable[int] = YEARS
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from askmill.files import Files
 from askmill.functions.time import extract_year, in_years
 from askmill.session import configure, with_sized_shuffles
 from askmill.sources.copies import COPY, load_record, may_hold_rows, save_record, unfinished_writes, write_empty
+from askmill.sources.widening import read_merged
 
 YEAR = "year"
 SNAPSHOT_DATE = "snapshot_date"
@@ -104,10 +105,10 @@ class Landing:
     def load_years(self, table: str, years: Iterable[int]) -> DataFrame:
         """The rows of exactly the given slices. A missing slice is an error.
 
-        The schema is the union of the files' columns, matched by name.
+        The schema is the union of the files' columns, matched by name, each in a type that holds all its values.
         """
         folders = self._current_folders(table, [f"{YEAR}={year}" for year in sorted(set(years))])
-        return with_sized_shuffles(self.spark.read.parquet(*folders, mergeSchema=True))
+        return with_sized_shuffles(read_merged(self.spark.read, folders))
 
     def load_snapshot(self, table: str, snapshot_date: date) -> DataFrame:
         """The rows of exactly one date's copy. A missing copy is an error."""
@@ -118,7 +119,13 @@ class Landing:
         if not (names := sorted(self._current_copies(table))):
             raise MissingExportError(f"No complete export is at {self.table_folder(table)}.")
         reader = self.spark.read.option("basePath", self.table_folder(table))
-        return reader.parquet(*self._current_folders(table, names), mergeSchema=merge_schemas).drop(COPY)
+        folders = self._current_folders(table, names)
+        return (read_merged(reader, folders) if merge_schemas else reader.parquet(*folders)).drop(COPY)
+
+    def years(self, table: str) -> list[int]:
+        """The years of which a table has a slice, even an empty one, oldest first."""
+        folders = (name.split("=") for name in self._current_copies(table))
+        return sorted(int(value) for column, value in folders if column == YEAR)
 
     def snapshot_dates(self, table: str) -> list[date]:
         """The dates on which a table was landed, oldest first."""

@@ -35,6 +35,7 @@ from askmill.sources.layout import Table
 from askmill.sources.pruning import needed_periods, prune
 from askmill.sources.scans import restrict_scans
 from askmill.sources.table_state import NO_PERIOD, Periods, TableState, period_name
+from askmill.sources.widening import common_schema, conform
 
 _VERSION_PROPERTY = "askmill.version"
 
@@ -136,10 +137,12 @@ class Warehouse:
 
         Other periods' files are untouched. ``rows`` may be derived from the table itself, and ``like``
         is as for ``write``. With ``merge_columns``, a column that only the table or only the rows have
-        is null on the other side.
+        is null on the other side. A column whose types differ gets one that holds both, or else
+        ``SchemaConflict`` is raised before anything is written.
         """
         stored, before = self.read(table), self.state(table)
-        rows = _with_columns_of(stored, rows) if merge_columns else rows.select(*stored.columns)
+        rows = rows if merge_columns else rows.select(*stored.columns)
+        rows = conform(rows, common_schema({"the stored table": stored.schema, "the new rows": rows.schema}))
         [partition], state = table.partition_columns, before.rewriting(periods, notes or {})
         if periods:
 
@@ -161,14 +164,19 @@ class Warehouse:
             unfilled = set(periods) - {period for (period,) in written.get.get("periods") or ()}
             write_empty(rows, [self._period_folder(table, state, period_name(period)) for period in unfilled])
             self.spark.catalog.recoverPartitions(self._stored_name(table, state))
+        if is_reshaped := rows.dtypes != stored.dtypes:
+            fields = [*rows.schema.toNullable().jsonValue()["fields"], before.schema["fields"][-1]]
+            state = replace(state, schema=before.schema | {"fields": fields})
+        if not (periods or notes or is_reshaped):
+            return
+        save_record(self.files, self.location(table), asdict(state))
+        if rows.dtypes[: len(stored.columns)] != stored.dtypes:
+            # The catalog cannot change a column's type, so it is told of the table afresh.
+            self._register(table, state)
+            return
         if added := rows.schema[len(stored.columns) :].toNullable():
-            *fields, last = before.schema["fields"]
-            state = replace(state, schema=before.schema | {"fields": [*fields, *added.jsonValue()["fields"], last]})
-        if periods or notes or added:
-            save_record(self.files, self.location(table), asdict(state))
-            if added:
-                self.spark.sql(f"ALTER TABLE {self._stored_name(table, state)} ADD COLUMNS ({added.toDDL()})")
-            self._point_view(table, state)
+            self.spark.sql(f"ALTER TABLE {self._stored_name(table, state)} ADD COLUMNS ({added.toDDL()})")
+        self._point_view(table, state)
 
     def empty_spare_copies(self, table: Table) -> None:
         """Overwrite what earlier and failed writes have left, so that only the current rows are in files."""
@@ -310,13 +318,5 @@ def _in_periods(period: Column, periods: Periods) -> Column:
     return dated | period.isNull() if None in periods else dated
 
 
-def _with_columns_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows with the stored columns first, and then their own. One table's files cannot differ in a type."""
-    types = dict(stored.dtypes)
-    if retyped := [name for name, found in rows.dtypes if types.get(name, found) != found]:
-        raise TypeError(f"The columns {retyped} have other types than in the stored table.")
-    return stored.limit(0).unionByName(rows, allowMissingColumns=True)
-
-
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
