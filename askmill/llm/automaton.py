@@ -7,6 +7,7 @@ Patterns use Python's syntax for literals, classes, groups, alternatives and gre
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 from re import _parser as syntax
 
 import numpy as np
@@ -43,7 +44,8 @@ class Automaton:
         """The positions of the bytes after which any pattern accepts, and which patterns do.
 
         The bytes are cut into lanes that advance together, each from the start state. A lane that
-        should have begun in another state is stepped again until it rejoins its first run.
+        should have begun in another state is stepped again until it rejoins its first run. A state
+        that outlasts a whole lane, as in a long run of spaces, is then carried on from lane to lane.
         """
         lanes = -(-len(data) // LANE_BYTES)
         padded = np.full(lanes * LANE_BYTES, SEPARATOR[0], np.uint8)
@@ -55,15 +57,20 @@ class Automaton:
         states, state = np.empty(steps.shape, np.int32), entering
         for step, symbols in enumerate(steps):
             state = states[step] = table.take(state * width + symbols)
-        while len(wrong := np.flatnonzero(entering[1:] != states[-1, :-1]) + 1):
-            state = entering[wrong] = states[-1, wrong - 1]
-            for step, symbols in enumerate(steps):
-                state = table.take(state * width + symbols[wrong])
-                differs = state != states[step, wrong]
-                wrong, state = wrong[differs], state[differs]
-                if not len(wrong):
-                    break
-                states[step, wrong] = state
+        wrong = np.flatnonzero(entering[1:] != states[-1, :-1]) + 1
+        state = entering[wrong] = states[-1, wrong - 1]
+        for step, symbols in enumerate(steps):
+            state = table.take(state * width + symbols[wrong])
+            differs = state != states[step, wrong]
+            wrong, state = wrong[differs], state[differs]
+            if not len(wrong):
+                break
+            states[step, wrong] = state
+        for lane in np.flatnonzero(entering[1:] != states[-1, :-1]) + 1:
+            while lane < lanes and entering[lane] != states[-1, lane - 1]:
+                run = accumulate(steps[:, lane].tolist(), self.transitions.item, initial=states.item(-1, lane - 1))
+                entering[lane], *states[:, lane] = run
+                lane += 1
 
         step, lane = np.nonzero((self.accepts != 0).take(states))
         positions = lane * LANE_BYTES + step

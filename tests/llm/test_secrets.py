@@ -104,3 +104,15 @@ def test_the_report_matches_regular_expressions_on_sample_data(spark, sample_dir
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
+
+
+@settings(deadline=None, max_examples=50)
+@given(st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, LANE_BYTES - 1, 3 * LANE_BYTES]))))
+def test_states_that_outlast_many_lanes_equal_a_scan_byte_by_byte(runs):
+    data = "".join(fragment * count for fragment, count in [("token", 1), (" ", 5000), ("=x", 1), *runs]).encode()[::-1]
+    automaton, state, expected = GENERIC.starts, GENERIC.starts.start, []
+    for position, byte in enumerate(data):
+        state = automaton.transitions.item(state, automaton.classes.item(byte))
+        if accepted := automaton.accepts.item(state):
+            expected.append((position, accepted))
+    assert expected and list(zip(*automaton.scan(np.frombuffer(data, np.uint8)))) == expected
