@@ -7,12 +7,14 @@ A vector takes part if it is not null or empty, holds only finite numbers, and h
 such vectors have, the shortest in a tie. Other rows are left out of both the fit and the result.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmill.files import Files
 from askmill.llm.row_blocks import BLOCK_VALUES, centred_blocks, unstack
 
 
@@ -32,6 +34,17 @@ class Whitening:
     identity_error: float
     block_values: int = BLOCK_VALUES
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that later batches and queries are turned into the same space."""
+        Files(spark).write_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A saved model, exact to the last bit. A file that is missing or was cut short is an error."""
+        if not (saved := Files(spark).read_json(path)):
+            raise ValueError(f"No whole whitening model is at {path}.")
+        return cls(**saved | {name: np.array(saved[name], float) for name in ("sums", "matrix", "explained")})
+
     def transform(self, rows: DataFrame, column: str = "embedding", output: str = "whitened") -> DataFrame:
         """The rows that take part, with all their columns, and each vector's components as ``output``.
 

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.llm import queries, row_blocks
-from askmill.llm.whitening import fit_whitening
+from askmill.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import bag, with_clashing_columns
 from tests.test_recovery import lose_executor
 
@@ -38,6 +38,17 @@ def test_many_blocks_far_from_the_origin_equal_a_local_decomposition_also_after_
     assert bag(result.collect()) == bag(before)
 
 
+@pytest.mark.parametrize("components", [0, 2])
+def test_a_saved_model_comes_back_exactly_and_a_cut_one_is_refused(spark, tmp_path, components):
+    generator, file = np.random.default_rng(1), tmp_path / "model.json"
+    model = Whitening(7, generator.normal(size=3), generator.normal(size=(3, components)), np.ones(components), 1e-16)
+    model.save(spark, str(file))
+    np.testing.assert_equal(vars(Whitening.load(spark, str(file))), vars(model))
+    (tmp_path / "cut.json").write_text(file.read_text()[:-1])
+    with pytest.raises(ValueError, match="cut.json"):
+        Whitening.load(spark, str(tmp_path / "cut.json"))
+
+
 def test_no_task_of_the_projection_gets_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(row_blocks, "BLOCKS_PER_TASK", 4)
     rows = spark.range(0, 256, numPartitions=2).selectExpr("array(double(id)) AS vector", "id AS carried")
