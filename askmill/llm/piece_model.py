@@ -24,6 +24,7 @@ MAX_REMEMBERED_PAIRS = 1_000_000
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_TEXT = 3, 24, 35, 44
+_BEGIN_PIECE, _END_PIECE = 46, 47
 _CHARACTER_MAP, _ADDS_SPACE, _COLLAPSES_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 _BPE = 2
 
@@ -55,6 +56,8 @@ class PieceModel:
         self.character_map = normalizer.get(_CHARACTER_MAP, b"")
         self.has_byte_fallback = bool(trainer.get(_BYTE_FALLBACK))
         self.unknown_text = trainer.get(_UNKNOWN_TEXT, " \N{DOUBLE QUESTION MARK} ".encode())
+        self.begin_piece = trainer.get(_BEGIN_PIECE, b"<s>").decode()
+        self.end_piece = trainer.get(_END_PIECE, b"</s>").decode()
 
         faults = {
             "is not of the merging kind": trainer.get(_MODEL_TYPE) != _BPE,
@@ -68,6 +71,12 @@ class PieceModel:
     def ids_of(self, kind: Kind) -> dict[str, int]:
         return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
 
+    def control_id(self, piece: str) -> int:
+        """The id of a piece that no text can give, such as ``begin_piece``."""
+        if (number := self.ids_of(Kind.CONTROL).get(piece)) is None:
+            raise ValueError(f"The model has no control piece {piece}.")
+        return number
+
     def byte_ids(self) -> list[int]:
         """For each byte, the id that stands for it where a character has no piece; none without byte fallback."""
         ids = self.ids_of(Kind.BYTE)

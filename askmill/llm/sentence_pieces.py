@@ -38,10 +38,19 @@ _ID = np.dtype(np.intc)
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 
-def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add the ``ids`` of each ``text``, without begin or end ids. A null or empty text has none."""
-    encode = _with_codec(documents.sparkSession, model_path, Codec.encode, "array<int>")
-    return documents.withColumn("ids", encode(whole_text()))
+def encode_texts(
+    documents: DataFrame, model_path: str | None = None, begin: bool = False, end: bool = False
+) -> DataFrame:
+    """Add the ``ids`` of each ``text``, between the model's ``begin`` and ``end`` ids if those are asked for.
+
+    A null or empty text has no ids of its own. No text gives either of the two, even if it spells their pieces.
+    """
+    ids = _with_codec(documents.sparkSession, model_path, Codec.encode, "array<int>")(whole_text())
+    if begin or end:
+        model = PieceModel(_model_content(model_path))
+        ids = F.array_prepend(ids, model.control_id(model.begin_piece)) if begin else ids
+        ids = F.array_append(ids, model.control_id(model.end_piece)) if end else ids
+    return documents.withColumn("ids", ids)
 
 
 def decode_ids(sequences: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -163,10 +172,14 @@ class Codec:
             return _UNDECODABLE.sub("\N{REPLACEMENT CHARACTER}", joined.decode(errors="surrogateescape"))
 
 
+def _model_content(model_path: str | None) -> bytes:
+    return Path(model_path or Path(os.environ["TOKENIZER_DIR"]) / MODEL_FILE).read_bytes()
+
+
 def _with_codec(
     spark: SparkSession, model_path: str | None, compute: Callable[[Codec, pa.Array], pa.Array], schema: str
 ) -> Callable[[Column], Column]:
-    content = Path(model_path or Path(os.environ["TOKENIZER_DIR"]) / MODEL_FILE).read_bytes()
+    content = _model_content(model_path)
     # A model that cannot be used fails here, and not in every task.
     PieceModel(content)
     prepare_workers(spark)

@@ -158,3 +158,17 @@ def test_the_report_matches_the_library_on_sample_data(spark, sample_dir):
         for row, ids in zip(rows, LIBRARY.encode([row.text for row in rows]))
     ]
     assert bag(queries.piece_round_trip(spark, sample_dir).collect()) == bag(expected)
+
+
+@pytest.mark.parametrize(("begin", "end"), [(True, False), (False, True), (True, True)])
+def test_begin_and_end_ids_are_those_of_the_library(spark, begin, end):
+    texts = [None, "", "<s> spelled out </s>"]
+    found = encode_texts(documents(spark, list(enumerate(texts))), begin=begin, end=end).select("doc_id", "ids")
+    expected = LIBRARY.encode([text or "" for text in texts], add_bos=begin, add_eos=end)
+    assert [row.ids for row in sorted(found.collect())] == expected
+
+
+def test_a_begin_piece_that_is_no_control_piece_is_refused():
+    model = PieceModel(MODEL + field(2, field(46, b"the")))
+    with pytest.raises(ValueError, match="no control piece the"):
+        model.control_id(model.begin_piece)
