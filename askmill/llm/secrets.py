@@ -6,7 +6,7 @@ begins. Only the few marked places are then read forwards to find where the matc
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +62,17 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, with_context: bool = False) -> DataFrame:
     """One row ``(doc_id, spans)`` for each input row, repeated rows and null ids included.
 
     A span is ``(kind, start, end)`` in code points, with the end exclusive. Spans are ordered by
     start, then as the rules are; those of different kinds may overlap. A null or empty text has none,
     and any other is scanned whole however long it is. Other columns play no part, and no rows give no rows.
+
+    A span covers a rule's value. ``with_context`` makes it the whole match, such as a password with its name.
     """
-    scan = text_function(documents.sparkSession, _scanner(tuple(rules)).spans, SPANS)
+    spans = partial(_scanner(tuple(rules)).spans, with_context=with_context)
+    scan = text_function(documents.sparkSession, spans, SPANS)
     return documents.select("doc_id", scan(whole_text()).alias("spans"))
 
 
@@ -95,11 +98,11 @@ class Scanner:
         self.matchers = [compile_patterns([pattern]) for pattern in patterns]
         self.contexts = [compile_patterns([rule.context]) for rule in rules]
 
-    def spans(self, texts: pa.Array) -> pa.Array:
-        """Each text's spans, in code points."""
+    def spans(self, texts: pa.Array, with_context: bool = False) -> pa.Array:
+        """Each text's spans, in code points: the values, or else the whole matches."""
         encoded = texts.cast(pa.binary()).to_pylist()
         spans = []
-        for text, found in zip(encoded, self._byte_spans(encoded)):
+        for text, found in zip(encoded, self._byte_spans(encoded, with_context)):
             if found and not text.isascii():
                 begins_character = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
                 before = np.concatenate([[0], np.cumsum(begins_character)])
@@ -120,7 +123,7 @@ class Scanner:
             results.append(mask.encode().join([*kept, text[position:]]).decode(errors="replace") if found else None)
         return pa.array(results, pa.string())
 
-    def _byte_spans(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
+    def _byte_spans(self, texts: list[bytes], with_context: bool = False) -> list[list[tuple[int, int, int]]]:
         """Each text's sorted ``(start, rule, end)``, in bytes."""
         data = SEPARATOR.join(texts)
         origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -128,20 +131,21 @@ class Scanner:
         starts, accepted = (len(data) - 1 - from_end)[::-1], accepted[::-1]
         found = [[] for _ in texts]
         for rule in range(len(self.rules)):
-            for start, end in self._values(data, rule, starts[accepted >> rule & 1 == 1]):
+            for match, value, end in self._matches(data, rule, starts[accepted >> rule & 1 == 1]):
+                start = match if with_context else value
                 owner = np.searchsorted(origins, start, "right") - 1
                 found[owner].append((int(start - origins[owner]), rule, int(end - origins[owner])))
         return [sorted(spans) for spans in found]
 
-    def _values(self, data: bytes, rule: int, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The reportable values among a rule's matches, given every place where one begins."""
+    def _matches(self, data: bytes, rule: int, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """A rule's reportable matches as ``(start, start of the value, end)``, given every place where one begins."""
         end = 0
         while (following := np.searchsorted(starts, end)) < len(starts):
             start = int(starts[following])
             end = self.matchers[rule].longest_match(data, start, len(data))
             value = self.contexts[rule].longest_match(data, start, end - 1)
             if value is not None and end - value >= self.rules[rule].min_length:
-                yield value, end
+                yield start, value, end
 
 
 _scanner = cache(Scanner)

@@ -23,8 +23,8 @@ FRAGMENTS = [
 ]
 
 
-def generic_spans(text: str | None) -> list[tuple[str, int, int]]:
-    found = [(*match.span(2), 0) for match in ASSIGNMENT.finditer(text or "") if len(match[2]) >= 6]
+def generic_spans(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
+    found = [(*match.span(group), 0) for match in ASSIGNMENT.finditer(text or "") if len(match[2]) >= 6]
     found += [(*match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20]
     found += [(*match.span(), 2) for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24]
     return [(GENERIC_RULES[rule].kind, start, end) for start, end, rule in sorted(found, key=lambda span: span[::2])]
@@ -42,6 +42,13 @@ def test_spans_equal_those_of_regular_expressions(texts):
     assert scanned(GENERIC, texts) == [generic_spans(text) for text in texts]
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join), max_size=6))
+def test_spans_with_context_equal_the_whole_matches_of_regular_expressions(texts):
+    found = GENERIC.spans(pa.array(texts, pa.string()), with_context=True).to_pylist()
+    assert [[tuple(span.values()) for span in spans] for spans in found] == [generic_spans(text, 0) for text in texts]
+
+
 def test_a_match_that_is_too_short_still_uses_up_its_text():
     assert scanned(GENERIC, ["token: token: abcdefgh"]) == [[]]
 
@@ -95,12 +102,20 @@ def test_no_rows_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).count() == redact_secrets(documents(spark, [])).count() == 0
 
 
+def test_the_report_begins_an_assignment_at_its_name_but_measures_only_its_value(spark, tmp_path):
+    rows = [(1, "🙂 Token = '" + "ab12" * 6 + "' password=short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = queries.secret_scan(spark, str(tmp_path)).collect()
+    listed = "assign:2:35,hex:11:35"
+    assert tuple(row) == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_the_report_matches_regular_expressions_on_sample_data(spark, sample_dir):
     texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
     report = queries.secret_scan(spark, sample_dir).collect()
     assert len(report) == len(texts) and any(row.n_assign for row in report)
     for row in report:
-        spans = generic_spans(texts[row.doc_id])
+        spans = generic_spans(texts[row.doc_id], group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
