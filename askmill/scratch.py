@@ -68,6 +68,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """The same rows for several jobs: the shuffles behind them run now, and each job reads those files.
+
+    Nothing more is stored, and what an executor loses is computed again. This is
+    ``createDataFrame(rows.rdd, rows.schema)`` without a conversion of the rows.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    computed = frame.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(computed, frame.schema(), False), spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single machine may go without the setting."""
     context = spark.sparkContext

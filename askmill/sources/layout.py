@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType
 
 from askmill.functions.time import utc_date
 from askmill.operators.key_ranges import partition_by_key_ranges
+from askmill.scratch import shuffled_once
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,22 @@ class Table:
         is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
         return F.trunc(self.time_column if is_date else utc_date(self.time_column), self.period)
 
-    def arrange(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def arrange(self, rows: DataFrame, like: DataFrame | None = None, reusable: bool = False) -> DataFrame:
         """Add the partition column, and distribute and sort the rows as their files should be.
 
         Ranges over month and keys together give each task a few neighbouring months, or one part
         of a large month. So no task writes a whole busy month, no month gets a file from every
         task, and Parquet's min/max statistics let a lookup by key skip most files. The ranges are
         chosen from the keys of ``like``, if given. Years are few, and need no shuffle unless there are keys.
+        A ``reusable`` result is shuffled at once, and not again however often it is written.
         """
         rows = self._with_partition(rows)
         if not self.cluster_by and (not self.time_column or self.period == "year"):
             return rows
         order = [*self.partition_columns, *self.cluster_by]
         like = None if like is None else self._with_partition(like)
-        return partition_by_key_ranges(rows, order, like).sortWithinPartitions(*order)
+        ranges = partition_by_key_ranges(rows, order, like)
+        return (shuffled_once(ranges) if reusable else ranges).sortWithinPartitions(*order)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({partition: self.period_of(rows) for partition in self.partition_columns})

@@ -12,6 +12,7 @@ failed one left. The state also lets a session with an empty catalog pick the ta
 The view ``<table>`` shows exactly the columns that were written, and none that names a folder.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping
@@ -20,6 +21,8 @@ from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +40,8 @@ from askmill.sources.scans import restrict_scans
 from askmill.sources.table_state import NO_PERIOD, Periods, TableState, period_name
 from askmill.sources.widening import common_schema, conform
 
+logger = logging.getLogger(__name__)
+
 _VERSION_PROPERTY = "askmill.version"
 
 
@@ -45,15 +50,21 @@ class IncompleteTableError(RuntimeError):
 
 
 class Warehouse:
-    """All storage of one installation: the landing area and the tables under one root folder."""
+    """All storage of one installation: the landing area and the tables under one root folder.
+
+    A ``write`` whose job fails is tried up to ``write_attempts`` times in all, from the same shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "askmill"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "askmill", write_attempts: int = 1):
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A warehouse name is a plain identifier, not {name!r}.")
+        if write_attempts < 1:
+            raise ValueError("A write needs at least one attempt.")
         self.spark = configure(spark)
         self.files = Files(spark)
         self.root = self.files.absolute(root)
         self.name = name
+        self.write_attempts = write_attempts
         self.landing = Landing(spark, f"{self.root}/landing")
         self._layers: set[str] = set()
         self._shown: dict[Table, TableState] = {}
@@ -107,16 +118,16 @@ class Warehouse:
 
         If ``rows`` is costly to compute, ``like`` may give a cheaper frame with about the same keys.
         """
-        arranged = table.arrange(rows, like)
+        arranged = table.arrange(rows, like, reusable=self.write_attempts > 1)
         state = TableState.replacing(self._saved_state(table), arranged.schema.jsonValue(), notes or {})
-        (
-            arranged.withColumns({COPY: F.lit(0)} if table.time_column else {})
-            .write.format("parquet")
-            .mode("overwrite")
-            .options(path=self._folder(table, state), partitionOverwriteMode="static")
-            .partitionBy(*_folder_columns(table))
-            .saveAsTable(self._stored_name(table, state))
-        )
+        for attempt in range(1, self.write_attempts + 1):
+            try:
+                self._fill_folder(table, state, arranged)
+                break
+            except (PySparkException, Py4JJavaError):
+                if attempt == self.write_attempts:
+                    raise
+                logger.warning("Attempt %d to write %s failed", attempt, self.location(table), exc_info=True)
         save_record(self.files, self.location(table), asdict(state))
         self._point_view(table, state)
 
@@ -234,6 +245,17 @@ class Warehouse:
         self._define_view(self.sql_name(view), query.format(**names))
         return self.spark.table(self.sql_name(view))
 
+    def _fill_folder(self, table: Table, state: TableState, arranged: DataFrame) -> None:
+        """Overwrite the folder of a state that is not saved yet, and so has no readers."""
+        (
+            arranged.withColumns({COPY: F.lit(0)} if table.time_column else {})
+            .write.format("parquet")
+            .mode("overwrite")
+            .options(path=self._folder(table, state), partitionOverwriteMode="static")
+            .partitionBy(*_folder_columns(table))
+            .saveAsTable(self._stored_name(table, state))
+        )
+
     def _saved_state(self, table: Table) -> TableState | None:
         record = load_record(self.files, self.location(table))
         return record and TableState(**record)
