@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 # True if the session's owner has left the number of shuffle partitions to this library.
 SIZE_SHUFFLES = "spark.askmill.sizeShuffles"
 
@@ -93,5 +95,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def storage_codec(spark: SparkSession) -> str:
+    """The compression of landed files and tables, unless the session's owner has set one.
+
+    Every layer holds all the texts, which take over a third less with Zstandard than with Spark's Snappy.
+    """
+    return spark.conf.get(PARQUET_CODEC, None) or "zstd"
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

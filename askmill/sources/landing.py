@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from askmill.files import Files
 from askmill.functions.time import extract_year, in_years
-from askmill.session import configure, with_sized_shuffles
+from askmill.session import configure, storage_codec, with_sized_shuffles
 from askmill.sources.copies import COPY, load_record, may_hold_rows, save_record, unfinished_writes, write_empty
 from askmill.sources.widening import read_merged
 
@@ -62,7 +62,8 @@ class Landing:
         """Replace one date's copy of a table, and leave the other dates alone."""
         name = f"{SNAPSHOT_DATE}={snapshot_date}"
         spare = _spare_copy(self._current_copies(table), name)
-        rows.write.mode("overwrite").parquet(self._copy_folder(table, name, spare))
+        writer = rows.write.mode("overwrite").option("compression", storage_codec(self.spark))
+        writer.parquet(self._copy_folder(table, name, spare))
         self._switch(table, {name: spare}, rows)
 
     def export_archive(self, table: str, archive: DataFrame, dates: Iterable[date] = ()) -> None:
@@ -83,7 +84,7 @@ class Landing:
             rows.observe(written, F.collect_set(column).alias("values"))
             .withColumn(COPY, F.col(column).cast("string").isin(in_second).cast("int"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", compression=storage_codec(self.spark))
             .partitionBy(column, COPY)
             .parquet(self.table_folder(table))
         )

@@ -31,7 +31,7 @@ from askmill.files import Files
 from askmill.functions.time import in_range
 from askmill.parallel import run_together
 from askmill.scratch import at_scope_end, scratch_folder
-from askmill.session import configure, size_shuffles
+from askmill.session import configure, size_shuffles, storage_codec
 from askmill.sources.copies import COPY, load_record, may_hold_rows, save_record, unfinished_writes, write_empty
 from askmill.sources.landing import Landing
 from askmill.sources.layout import Table
@@ -252,6 +252,7 @@ class Warehouse:
             .write.format("parquet")
             .mode("overwrite")
             .options(path=self._folder(table, state), partitionOverwriteMode="static")
+            .option("compression", storage_codec(self.spark))
             .partitionBy(*_folder_columns(table))
             .saveAsTable(self._stored_name(table, state))
         )

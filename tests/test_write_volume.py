@@ -1,10 +1,15 @@
 """How much a write shuffles and stores."""
 
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from askmill.functions.time import new_year
 from askmill.quality.clustering import audit_clustering
+from askmill.session import PARQUET_CODEC
 from askmill.sources.layout import Table
 from askmill.sources.warehouse import Warehouse
 from tests.comparison import rows_of
@@ -17,6 +22,11 @@ def notes(spark):
     return spark.range(SIZE).withColumns({"creation_date": new_year(2020), "body": F.col("id").cast("string")})
 
 
+def codecs_in(folder: str) -> set[str]:
+    footers = [pq.read_metadata(file) for file in Path(folder.removeprefix("file:")).rglob("part-*.parquet")]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def test_a_failed_write_is_retried_from_the_same_shuffle(spark, warehouse, monkeypatch):
     reads, seen = spark.sparkContext.accumulator(0), []
     warehouse = Warehouse(spark, warehouse.root, warehouse.name, write_attempts=2)
@@ -43,3 +53,20 @@ def test_a_write_that_fails_every_time_raises_and_keeps_the_table(spark, warehou
     with pytest.raises(Exception, match="unwritable"):
         warehouse.write(plain, notes(spark).withColumn("body", F.raise_error("unwritable").cast("string")))
     assert rows_of(warehouse.read(plain)) == rows_of(notes(spark))
+
+
+def test_landed_files_and_tables_are_stored_with_zstandard(spark, warehouse):
+    warehouse.landing.export_by_year("sliced", notes(spark), [2020])
+    warehouse.landing.export_snapshot("dated", notes(spark), date(2024, 4, 1))
+    warehouse.write(NOTES, notes(spark))
+    folders = [*map(warehouse.landing.table_folder, ("sliced", "dated")), warehouse.location(NOTES)]
+    assert list(map(codecs_in, folders)) == [{"ZSTD"}] * 3
+
+
+def test_the_owners_codec_is_kept(spark, warehouse):
+    spark.conf.set(PARQUET_CODEC, "gzip")
+    try:
+        warehouse.write(NOTES, notes(spark))
+    finally:
+        spark.conf.unset(PARQUET_CODEC)
+    assert codecs_in(warehouse.location(NOTES)) == {"GZIP"}
