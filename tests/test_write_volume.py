@@ -70,3 +70,10 @@ def test_the_owners_codec_is_kept(spark, warehouse):
     finally:
         spark.conf.unset(PARQUET_CODEC)
     assert codecs_in(warehouse.location(NOTES)) == {"GZIP"}
+
+
+def test_rewritten_months_are_stored_with_zstandard(spark, warehouse):
+    warehouse.write(NOTES, notes(spark))
+    warehouse.replace_periods(NOTES, [date(2020, 1, 1)], warehouse.read(NOTES).withColumn("body", F.lit("")))
+    warehouse.empty_spare_copies(NOTES)
+    assert codecs_in(warehouse.location(NOTES)) == {"ZSTD"}
