@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from askmill.operators.ranking import latest_per_key
 from askmill.session import INPUT_BYTES_PER_PARTITION, estimated_bytes, shuffle_partitions
 
 # With this many sampled keys in each, ranges differ in size by about a tenth.
@@ -28,18 +29,39 @@ def partition_by_key_ranges(rows: DataFrame, keys: Sequence[str], like: DataFram
     Pass ``like`` when even the keys of ``rows`` are costly to compute, and a cheaper frame has about
     the same ones. It decides only how even the partitions are. A mass of equal keys spans several.
     """
-    like = rows if like is None else like
+    # The input partition breaks ties. Unlike a random number, it is the same when a task reruns.
+    origin = F.xxhash64(F.spark_partition_id()).alias("_origin")
+    ranges, number = _choose_ranges(rows if like is None else like, keys, origin)
+    return rows.repartition(1) if ranges == 1 else rows.repartitionById(ranges, number)
+
+
+def latest_in_key_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """``latest_per_key`` and ``partition_by_key_ranges`` in one shuffle.
+
+    All rows of a key reach one task before any is dropped, so thin out a mass of equal keys first.
+    """
+    ranges, number = _choose_ranges(rows if like is None else like, keys)
+    if ranges == 1:
+        return latest_per_key(rows.repartition(1), keys, order)
+    # With the range among its keys, the window needs no shuffle of its own.
+    placed = rows.withColumn("_range", number).repartitionById(ranges, "_range")
+    return latest_per_key(placed, [*keys, "_range"], order).drop("_range")
+
+
+def _choose_ranges(like: DataFrame, keys: Sequence[str], *tie_breakers: Column) -> tuple[int, Column]:
+    """The number of ranges, and the range that a row belongs to."""
     size = like.count()
     ranges = _range_count(like, size)
     if ranges == 1:
-        return rows.repartition(1)
-    # The input partition breaks ties. Unlike a random number, it is the same when a task reruns.
-    key = F.struct(*keys, F.xxhash64(F.spark_partition_id()).alias("_origin"))
+        return ranges, F.lit(0)
+    key = F.struct(*keys, *tie_breakers)
     fraction = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / size
     sample = like.select(*keys).sample(fraction, seed=0).select(key.alias("key"))
     key_type = sample.schema["key"].dataType.toNullable()
     boundaries = F.from_json(F.lit(_boundaries(sample, ranges)), ArrayType(key_type))
-    return rows.repartitionById(ranges, _range_of(key.cast(key_type), boundaries, ranges))
+    return ranges, _range_of(key.cast(key_type), boundaries, ranges)
 
 
 def _range_count(rows: DataFrame, size: int) -> int:

@@ -16,7 +16,7 @@ from askmill.parallel import run_together
 from askmill.plans import marts
 from askmill.plans.deleted_accounts import screened_sources
 from askmill.plans.journal import RunJournal
-from askmill.plans.staging import STAGING_MODELS
+from askmill.plans.staging import STAGING_MODELS, TIE_BREAKERS, VERSION_ORDER, colocate_versions
 from askmill.plans.tables import BRIDGE, DIM_TAGS, DIM_USERS, FACT_ANSWERS, FACT_QUESTIONS, RAW, STAGED
 from askmill.quality.completeness import ExportHeld, check_exports
 from askmill.quality.quarantine import clean_sources, quarantine_posts
@@ -155,8 +155,16 @@ def build_staged_table(warehouse: Warehouse, name: str) -> None:
 
 
 def write_staged(warehouse: Warehouse, name: str, raw: DataFrame, notes: dict | None = None) -> None:
-    """Store the staging model of some raw rows. Their keys choose the files' ranges, so the model runs once."""
-    warehouse.write(STAGED[name], STAGING_MODELS[name](raw), notes, like=raw)
+    """Store the staging model of some raw rows. Their keys choose the files' ranges, so the model runs once.
+
+    Each question's newest row is chosen in the shuffle that lays out the files.
+    """
+    table = STAGED[name]
+    if name == QUESTIONS:
+        versions = colocate_versions(raw, table)
+        warehouse.write(table, versions, notes, like=raw, latest_by=(*VERSION_ORDER, *TIE_BREAKERS))
+    else:
+        warehouse.write(table, STAGING_MODELS[name](raw), notes, like=raw)
 
 
 def build_mart(warehouse: Warehouse, table: Table) -> None:

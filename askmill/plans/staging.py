@@ -7,8 +7,13 @@ missing is an error.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from askmill.functions.measures import row_count
+from askmill.operators.joins import HOT_KEY_ROWS
 from askmill.operators.ranking import latest_per_key, row_number_by_key
+from askmill.scratch import shuffled_once
+from askmill.sources.layout import Table
 from askmill.sources.schemas import ANSWERS, QUESTIONS, SCHEMAS, TAGS, USERS
 
 # Of two exported rows of a question, the one that is greater in these columns is the newer.
@@ -20,6 +25,9 @@ TIE_BREAKERS = (
     "body",
 )
 
+# The places of at most this many questions are broadcast, which takes some tens of megabytes.
+MAX_MOVED_QUESTIONS = 500_000
+
 
 def latest_questions(raw: DataFrame, columns: Sequence[str], **derived: Column) -> DataFrame:
     """The given columns of each question's newest row, and columns derived from that row.
@@ -37,6 +45,37 @@ def stage_questions(raw: DataFrame) -> DataFrame:
     return latest_questions(raw, SCHEMAS[QUESTIONS].names)
 
 
+def colocate_versions(raw: DataFrame, table: Table) -> DataFrame:
+    """Each question's newest row, and no other rows than those with its period and cluster keys in ``table``.
+
+    The shuffle that lays out the table then brings a question's rows together, so bodies need no shuffle
+    by id before it. A question has moved if its rows differ in place, as when its owner was deleted.
+    Those questions and their newest places are found without reading a body.
+
+    ``stage_questions`` is the better start, and is returned, if too many have moved to broadcast them,
+    if one question would burden a task, or if most rows are repeats, which it drops ahead of its shuffle.
+    """
+    raw = raw.select(*SCHEMAS[QUESTIONS].names)
+    place = F.struct(table.period_of(raw).alias("period"), *(key for key in table.cluster_by if key != "id"))
+    questions = shuffled_once(
+        raw.groupBy(F.col("id").alias("_id")).agg(
+            row_count().alias("versions"), (F.min(place) != F.max(place)).alias("has_moved")
+        )
+    )
+    moved, most, mean = questions.agg(F.count_if("has_moved"), F.max("versions"), F.avg("versions")).first()
+    if most is None or moved > MAX_MOVED_QUESTIONS or most > HOT_KEY_ROWS or mean > 2:
+        return stage_questions(raw)
+    if not moved:
+        return raw
+    same_question = F.col("id").eqNullSafe(F.col("_id"))
+    rivals = raw.join(F.broadcast(questions.where("has_moved")), same_question, "left_semi")
+    # The body is the last tie breaker, so it only ever decides between rows of one place.
+    newest = latest_questions(rivals, [name for name in raw.columns if name != "body"])
+    places = newest.select(F.col("id").alias("_id"), place.alias("_place"))
+    placed = raw.join(F.broadcast(places), same_question, "left")
+    return placed.where(F.isnull("_place") | (place == F.col("_place"))).select(*raw.columns)
+
+
 def stage_answers(raw: DataFrame) -> DataFrame:
     """Every answer row. Unlike questions, repeated ids all stay."""
     return raw.select(*SCHEMAS[ANSWERS].names)

@@ -1,5 +1,6 @@
 """How a table's rows are laid out in files: a folder for each month or year, and key order inside it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from askmill.functions.time import utc_date
-from askmill.operators.key_ranges import partition_by_key_ranges
+from askmill.operators.key_ranges import latest_in_key_ranges, partition_by_key_ranges
 from askmill.scratch import shuffled_once
 
 
@@ -36,7 +37,9 @@ class Table:
         is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
         return F.trunc(self.time_column if is_date else utc_date(self.time_column), self.period)
 
-    def arrange(self, rows: DataFrame, like: DataFrame | None = None, reusable: bool = False) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, like: DataFrame | None = None, reusable: bool = False, latest_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add the partition column, and distribute and sort the rows as their files should be.
 
         Ranges over month and keys together give each task a few neighbouring months, or one part
@@ -44,13 +47,19 @@ class Table:
         task, and Parquet's min/max statistics let a lookup by key skip most files. The ranges are
         chosen from the keys of ``like``, if given. Years are few, and need no shuffle unless there are keys.
         A ``reusable`` result is shuffled at once, and not again however often it is written.
+        With ``latest_by``, rows of one period with equal keys give way to the one that is greatest in those columns.
         """
+        if latest_by and not self.cluster_by:
+            raise ValueError(f"{self.name} has no cluster keys to tell the versions of a row by.")
         rows = self._with_partition(rows)
         if not self.cluster_by and (not self.time_column or self.period == "year"):
             return rows
         order = [*self.partition_columns, *self.cluster_by]
         like = None if like is None else self._with_partition(like)
-        ranges = partition_by_key_ranges(rows, order, like)
+        if latest_by:
+            ranges = latest_in_key_ranges(rows, order, latest_by, like)
+        else:
+            ranges = partition_by_key_ranges(rows, order, like)
         return (shuffled_once(ranges) if reusable else ranges).sortWithinPartitions(*order)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:

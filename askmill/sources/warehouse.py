@@ -15,7 +15,7 @@ The view ``<table>`` shows exactly the columns that were written, and none that
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
@@ -112,13 +112,20 @@ class Warehouse:
         return state
 
     def write(
-        self, table: Table, rows: DataFrame, notes: Mapping[str, object] | None = None, like: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        notes: Mapping[str, object] | None = None,
+        like: DataFrame | None = None,
+        latest_by: Sequence[str] = (),
     ) -> None:
         """Create the table, or replace its rows, its columns and its ``notes``, all at once.
 
         If ``rows`` is costly to compute, ``like`` may give a cheaper frame with about the same keys.
+        With ``latest_by``, of the rows that share a period and all cluster keys only the one that is
+        greatest in those columns is stored, at no further shuffle.
         """
-        arranged = table.arrange(rows, like, reusable=self.write_attempts > 1)
+        arranged = table.arrange(rows, like, reusable=self.write_attempts > 1, latest_by=latest_by)
         state = TableState.replacing(self._saved_state(table), arranged.schema.jsonValue(), notes or {})
         for attempt in range(1, self.write_attempts + 1):
             try:

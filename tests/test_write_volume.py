@@ -1,5 +1,6 @@
 """How much a write shuffles and stores."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.functions.time import new_year
+from askmill.plans import refresh, staging
+from askmill.plans.tables import STAGED
 from askmill.quality.clustering import audit_clustering
 from askmill.session import PARQUET_CODEC
 from askmill.sources.layout import Table
+from askmill.sources.schemas import QUESTIONS
 from askmill.sources.warehouse import Warehouse
 from tests.comparison import rows_of
+from tests.rows import frame, question
 
 NOTES = Table("trusted", "notes", "creation_date", ("id",))
 SIZE = 1000
@@ -77,3 +82,62 @@ def test_rewritten_months_are_stored_with_zstandard(spark, warehouse):
     warehouse.replace_periods(NOTES, [date(2020, 1, 1)], warehouse.read(NOTES).withColumn("body", F.lit("")))
     warehouse.empty_spare_copies(NOTES)
     assert codecs_in(warehouse.location(NOTES)) == {"ZSTD"}
+
+
+def question_versions() -> list[dict]:
+    """Made-up questions, half of them with a second row: a copy, a tie, or a state with another owner or month."""
+    first = {"created": "2020-01-01", "active": "2021-01-01", "owner_user_id": 7, "body": "m"}
+    changes = [
+        {},
+        {"body": "z"},
+        {"owner_user_id": 9, "body": "a"},
+        {"owner_user_id": None, "active": "2022-01-01"},
+        {"owner_user_id": None, "active": None},
+        {"created": "2015-06-01", "active": "2022-01-01"},
+        {"created": "2022-06-01", "active": "2020-01-01"},
+        {"created": None, "active": "2022-01-01"},
+    ]
+    rows = [question(number, **first) for number in (None, *range(SIZE))]
+    rows += [question(number, **first | changes[number % len(changes)]) for number in range(SIZE // 2)]
+    return [*rows, question(None, **first | changes[3])]
+
+
+def staging_plan(warehouse, raw, monkeypatch) -> str:
+    """Stage the questions, check the stored rows and their layout, and return the plan of the write."""
+    plans, fill = [], warehouse._fill_folder
+
+    def explain_and_fill(table, state, arranged):
+        plans.append(raw.sparkSession._jvm.PythonSQLUtils.explainString(arranged._jdf.queryExecution(), "formatted"))
+        fill(table, state, arranged)
+
+    monkeypatch.setattr(warehouse, "_fill_folder", explain_and_fill)
+    refresh.write_staged(warehouse, QUESTIONS, raw)
+    assert rows_of(warehouse.read(STAGED[QUESTIONS])) == rows_of(staging.stage_questions(raw))
+    assert not audit_clustering(warehouse, STAGED[QUESTIONS]).where("overlapping_files > 0").count()
+    return plans[0]
+
+
+def shuffles_of_bodies(plan: str) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*body#", plan))
+
+
+@pytest.mark.parametrize("ranges", [1, 8])
+def test_staging_shuffles_the_bodies_of_questions_once(spark, warehouse, settings, monkeypatch, ranges):
+    settings({"spark.sql.shuffle.partitions": ranges})
+    plan = staging_plan(warehouse, frame(spark, QUESTIONS, question_versions()), monkeypatch)
+    assert shuffles_of_bodies(plan) == 1
+
+
+@pytest.mark.parametrize(
+    "bounds, copies", [({"MAX_MOVED_QUESTIONS": 10}, 0), ({"HOT_KEY_ROWS": 10}, 20), ({}, 2 * SIZE)]
+)
+def test_many_moved_or_repeated_questions_are_deduplicated_first(spark, warehouse, monkeypatch, bounds, copies):
+    for name, value in bounds.items():
+        monkeypatch.setattr(staging, name, value)
+    plan = staging_plan(warehouse, frame(spark, QUESTIONS, question_versions() + [question(1)] * copies), monkeypatch)
+    assert "Broadcast" not in plan and re.search(r"Exchange .*\n.*WindowGroupLimit", plan)
+
+
+def test_versions_cannot_be_told_without_cluster_keys(spark, warehouse):
+    with pytest.raises(ValueError, match="no cluster keys"):
+        warehouse.write(Table("raw", "notes"), notes(spark), latest_by=["body"])
